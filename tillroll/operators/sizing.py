@@ -1,0 +1,42 @@
+"""Size checks that decide between the plan for small inputs and the plan for large ones."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tillroll.sources.scratch import materialize
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything the frame reads, from file metadata. Sources of unknown size count as huge."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(index).computeStats().sizeInBytes()) for index in range(scans.size()))
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that the frame reads fits `spark.sql.autoBroadcastJoinThreshold`.
+
+    This bounds the frame itself as long as it filters, aggregates or looks up rows. Materialize a frame that
+    multiplies its rows before asking.
+    """
+    return input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """The frame in a form whose size `is_small` can tell: materialized, unless its inputs are small anyway."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Spread an input of too few file splits over all cores, ahead of costly work per row.
+
+    Larger inputs already have a split per core and are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if input_bytes(rows) >= cores * _settings(rows).filesOpenCostInBytes():
+        return rows
+    return rows.repartition(cores, by)

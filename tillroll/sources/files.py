@@ -1,0 +1,57 @@
+"""Small control files (manifests, stage markers) on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder addressed by a Hadoop URI such as `hdfs://...`, `s3a://...` or a local path."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = self._path_class(location)
+        self._file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._file_system.makeQualified(path)
+        self.uri: str = self._path.toString()
+
+    def _child(self, name: str):
+        return self._path_class(self._path, name)
+
+    def has(self, name: str) -> bool:
+        return self._file_system.exists(self._child(name))
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries; none if it does not exist."""
+        if not self._file_system.exists(self._path):
+            return []
+        return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
+
+    def read_json(self, name: str) -> Any:
+        stream = self._file_system.open(self._child(name))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def create_json(self, name: str, content: Any) -> None:
+        """Make a JSON file appear whole or not at all. Raises FileExistsError if the name is taken."""
+        pending = self._child(f"_pending-{uuid4().hex}")
+        stream = self._file_system.create(pending, False)
+        try:
+            stream.write(json.dumps(content, indent=1).encode())
+        finally:
+            stream.close()
+        if self.has(name) or not self._file_system.rename(pending, self._child(name)):
+            raise FileExistsError(f"{self.uri}/{name}")
+
+    def create_temporary(self, prefix: str) -> str:
+        """Make a new, uniquely named subfolder that lasts until this application ends, and return its URI."""
+        made = self._child(f"{prefix}-{uuid4().hex}")
+        self._file_system.mkdirs(made)
+        self._file_system.deleteOnExit(made)
+        return made.toString()

@@ -1,0 +1,62 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table outlives any executor, cuts the lineage of iterative jobs, lets each consumer read only its
+columns, and tells the planner how large the result really is.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from functools import lru_cache
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.sources.files import Folder
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+    return context.getCheckpointDir()
+
+
+@lru_cache(maxsize=8)
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    return Folder(spark, shared).create_temporary("tillroll")
+
+
+def scratch_path(spark: SparkSession, purpose: str = "rows") -> str:
+    """An unused path in a folder of this application's own, which goes away when the application ends."""
+    return f"{_own_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
+
+
+def save(rows: DataFrame, target: str | None = None) -> DataFrame:
+    """Write the rows as a new Parquet table and read them back. An existing `target` is never overwritten."""
+    path = target or scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a scratch table."""
+    return save(rows)
+
+
+def materialize_observed(rows: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
+    """Like `materialize`, with the value of one aggregate taken during the write."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, metric.alias("metric")))
+    return stored, observation.get["metric"]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, with the number of rows."""
+    return materialize_observed(rows, F.count("*"))
