@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.model import CATEGORICAL_COLUMNS
 from tillroll.operators.reshape import union_all
-from tillroll.quality import csv_cells, domains, figures, keys, reconcile
+from tillroll.quality import constraints, csv_cells, domains, figures, keys, reconcile
 from tillroll.sources.csv_files import read_csv_records
 from tillroll.sources.scratch import materialize_observed, save
 from tillroll.sources.tables import read_export, table_path
@@ -50,7 +50,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str, *, target: str | None
 
 def check_stored_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the stored tables against every constraint of the model, and count the rows that break each."""
-    return keys.constraint_summary(open_warehouse(spark, data_dir))
+    return constraints.constraint_summary(open_warehouse(spark, data_dir))
 
 
 def check_closed_domain(spark: SparkSession, data_dir: str) -> DataFrame:

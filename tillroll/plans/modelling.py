@@ -63,6 +63,7 @@ def repeat_purchase_model(
     model = repeat_purchase.fit_model(snapshots)
     if model is not None:
         model.save(f"{folder}/model")
+        model = type(model).load(f"{folder}/model")
     predictions = repeat_purchase.predict(model, snapshots)
     save(repeat_purchase.quality_report(predictions), f"{folder}/quality")
     return predictions

@@ -20,5 +20,5 @@ def has_statement(job: str) -> bool:
 def statement(name: str) -> str:
     """The SQL text of a job or a part, with all the parts that it names filled in."""
     folder = _FOLDER if has_statement(name) else _FOLDER / "parts"
-    template = Template((folder / f"{name}.sql").read_text(encoding="utf-8"))
+    template = Template((folder / f"{name}.sql").read_text(encoding="utf-8").strip())
     return template.safe_substitute({part: statement(part) for part in template.get_identifiers()})

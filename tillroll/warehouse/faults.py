@@ -53,13 +53,8 @@ def split_faulty(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def cell_faults(rows: DataFrame, fields: Sequence[Field] = LOADED_FIELDS) -> DataFrame:
     """One row per fault: `line_no`, `sale_date`, `column_name`, `rule` and the `cell_text`."""
-    cells = {
-        field.name: (rule, F.expr(f"CAST({field.name} AS string)")) for field, rule in zip(fields, _rules(rows, fields))
-    }
-    faulty = rows.where(has_fault(rows, fields))
-    return melt(faulty, cells, ["column_name", "rule", "cell_text"], keep=["line_no", "sale_date"]).where(
-        "rule IS NOT NULL"
-    )
+    cells = [F.struct(F.lit(field.name).alias("column_name"), rule.alias("rule"), F.expr(f"CAST({field.name} AS string) AS cell_text")) for field, rule in zip(fields, _rules(rows, fields))]
+    return rows.select("line_no", "sale_date", F.inline(F.when(has_fault(rows, fields), F.array(*cells)))).where("rule IS NOT NULL")
 
 
 def _blocking_lines(rows: DataFrame) -> DataFrame:
