@@ -13,7 +13,7 @@ from tillroll.model import TOTAL
 from tillroll.operators.ranking import with_running_totals
 from tillroll.operators.reshape import melt
 from tillroll.operators.sketches import distinct_sketch
-from tillroll.sources.scratch import materialize_observed
+from tillroll.runtime.scratch import materialize
 from tillroll.warehouse import Warehouse
 from tillroll.warehouse.views import totals_per_sale
 
@@ -29,7 +29,8 @@ def buying_habits(warehouse: Warehouse) -> DataFrame:
         total("total_amount").alias("revenue"),
         F.expr("coalesce(sum(n_discounted) / sum(n_items), 0) AS discount_share"),
     )
-    buyers, latest_day = materialize_observed(buyers, F.max("last_day"))
+    buyers = materialize(buyers)
+    (latest_day,) = buyers.agg(F.max("last_day")).first()
     recency = F.lit(latest_day) - F.col("last_day")
     return buyers.select("customer_id", recency.alias("recency_days"), "n_sales", "revenue", "discount_share")
 

@@ -10,20 +10,25 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import is_discounted, report_ratio
 from tillroll.model import CATEGORICAL_COLUMNS, CONTACT_COLUMNS, CUSTOMERS, EXPORT_COLUMNS, PRODUCTS
 from tillroll.operators import profiling
+from tillroll.operators.dependencies import inconsistent_keys
+from tillroll.operators.ranking import numbered
 from tillroll.warehouse.offers import PROFILE_COLUMNS, dated
 
 N_PRICE_BINS = 30
 
 
 def column_profile(export: DataFrame) -> DataFrame:
+    """Each column's type, its filled, null and distinct counts, and its value in the file's first row."""
     return profiling.column_profile(export, EXPORT_COLUMNS, order="line_no")
 
 
 def missing_values(export: DataFrame) -> DataFrame:
+    """The columns that have nulls, with their number and percentage."""
     return profiling.missing_values(export, EXPORT_COLUMNS)
 
 
 def blank_values(export: DataFrame) -> DataFrame:
+    """Empty and blank text per column. Contact details and sale totals, often left out, are watched for both."""
     return profiling.blank_values(export, EXPORT_COLUMNS, watched=[*CONTACT_COLUMNS, "total_amount"])
 
 
@@ -33,15 +38,17 @@ def basket_sizes(export: DataFrame) -> DataFrame:
 
 
 def inconsistent_products(export: DataFrame) -> DataFrame:
-    return profiling.inconsistent_keys(export, PRODUCTS.key, PRODUCTS.attributes)
+    """The products whose rows disagree on a name, label or price."""
+    return inconsistent_keys(export, PRODUCTS.key, PRODUCTS.attributes)
 
 
 def inconsistent_customers(export: DataFrame) -> DataFrame:
-    """Names and email are expected to change, so they are not examined."""
-    return profiling.inconsistent_keys(export, CUSTOMERS.key, PROFILE_COLUMNS)
+    """The customers whose rows disagree. Names and email are expected to change, so they are not examined."""
+    return inconsistent_keys(export, CUSTOMERS.key, PROFILE_COLUMNS)
 
 
 def label_frequencies(export: DataFrame) -> DataFrame:
+    """The values of the nine categorical columns, most frequent first."""
     return profiling.value_frequencies(export, CATEGORICAL_COLUMNS)
 
 
@@ -50,23 +57,25 @@ def discount_frequencies(export: DataFrame) -> DataFrame:
     counts = export.where("discount_percent IS NOT NULL").groupBy("discount_percent").agg(
         F.count("*").alias("n_rows"), F.count_if(is_discounted()).alias("n_discounted")
     )
-    return profiling.numbered(counts, [F.desc("n_rows"), "discount_percent"])
+    return numbered(counts, [F.desc("n_rows"), "discount_percent"])
 
 
 def line_breakdowns(export: DataFrame) -> DataFrame:
     """Lines per category, country and channel, tallest bar first, and per age band in the bands' own order."""
     counts = profiling.value_counts(export, ["category", "country", "channel", "age_range"])
     height = F.expr("if(column_name = 'age_range', 0, n_rows)")
-    return profiling.numbered(counts, [height.desc(), "label_text"], within=["column_name"])
+    return numbered(counts, [height.desc(), "label_text"], within=["column_name"])
 
 
 def price_histogram(export: DataFrame) -> DataFrame:
+    """The prices before discount, in bins of equal width."""
     return profiling.money_histogram(export, "original_price", N_PRICE_BINS)
 
 
 def daily_sales(export: DataFrame) -> DataFrame:
+    """The distinct sales of each day that has rows, in date order."""
     days = dated(export).groupBy("sale_date").agg(F.count_distinct("sale_id").alias("n_sales"))
-    return profiling.numbered(days, ["sale_date"])
+    return numbered(days, ["sale_date"])
 
 
 REPORTS = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_parent
-from tillroll.sources.scratch import materialize
+from tillroll.runtime.scratch import materialize
 from tillroll.warehouse import Warehouse
 
 # A day counts half as much toward a category's level as one that is this many days later.
@@ -34,8 +34,8 @@ def category_forecast(warehouse: Warehouse, start: date, n_days: int = 28) -> Da
     be missing rather than idle.
     """
     daily = materialize(_daily_units(warehouse, start, n_days))
-    weekday = F.expr("pmod(day, 7)")
-    history = daily.where("day < 0").withColumns({"weekday": weekday, "weight": F.pow(2, F.col("day") / HALF_LIFE_DAYS)})
+    weekday, weight = F.expr("pmod(day, 7)"), F.pow(2, F.col("day") / HALF_LIFE_DAYS)
+    history = daily.where("day < 0").withColumns({"weekday": weekday, "weight": weight})
     shop_days = history.groupBy("day", "weekday", "weight").agg(F.sum("units").alias("units"))
     pattern = shop_days.groupBy("weekday").agg(F.avg("units").alias("usual_units"), F.sum("weight").alias("weight"))
     usual_total = pattern.agg(F.expr("sum(weight * usual_units)")).scalar()

@@ -16,8 +16,9 @@ from tillroll.model import CUSTOMERS
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import join_parent
 from tillroll.operators.reshape import melt
-from tillroll.session import concurrently
-from tillroll.sources.scratch import materialize
+from tillroll.runtime.scratch import materialize
+from tillroll.runtime.session import concurrently
+from tillroll.runtime.sizing import measured
 
 GUEST_ACCOUNT = 1
 
@@ -49,8 +50,9 @@ _NAMES = ("first_name", "last_name")
 
 def _links(keys: DataFrame) -> DataFrame:
     """From `customer_id`, `kind` and `key`: each account's link to its key's `anchor`, with the key's `n_accounts`."""
+    keys = measured(keys)
     anchors = keys.groupBy("kind", "key").agg(F.min("customer_id").alias("anchor"), F.count("*").alias("n_accounts"))
-    return join_parent(keys, anchors.where("n_accounts > 1"), ["kind", "key"]).where("customer_id != anchor")
+    return join_parent(keys, measured(anchors.where("n_accounts > 1")), ["kind", "key"]).where("customer_id != anchor")
 
 
 def identity_groups(customers: DataFrame) -> DataFrame:
@@ -91,21 +93,19 @@ def _sightings(accounts: DataFrame) -> DataFrame:
 
 
 def _usual_traits(sightings: DataFrame) -> DataFrame:
-    """Per `customer_id`, a struct `traits` with the value that each trait has most often."""
-    counts = (
-        sightings.unpivot(["customer_id", "weight"], list(_TRAIT_POINTS), "trait", "value")
-        .where("value IS NOT NULL")
-        .groupBy("customer_id", "trait", "value")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    usual = (F.expr(f"max(if(trait = '{trait}', struct(weight, value), NULL)).value AS {trait}") for trait in _TRAIT_POINTS)
-    return counts.groupBy("customer_id").agg(F.struct(*usual).alias("traits"))
+    """Per `customer_id`, a struct `traits` with each trait from the weightiest sighting that shows it."""
+    usual = (f"max(if({trait} IS NULL, NULL, struct(weight, {trait}))).{trait} AS {trait}" for trait in _TRAIT_POINTS)
+    return sightings.groupBy("customer_id").agg(F.expr(f"struct({', '.join(usual)}) AS traits"))
 
 
 def _candidate_pairs(sightings: DataFrame) -> DataFrame:
     """Pairs that ever shared a match key, with the `n_accounts` of the rarest one."""
-    parts = {kind: [F.expr(f"array({', '.join(traits)})")] for kind, traits in _MATCH_KEYS.items()}
-    keys = melt(sightings, parts, ["kind", "key"], keep=["customer_id"]).where(~F.exists("key", F.isnull))
+
+    def hashed(traits: Sequence[str]) -> Column:
+        return F.expr(f"if({' OR '.join(f'{trait} IS NULL' for trait in traits)}, NULL, xxhash64({', '.join(traits)}))")
+
+    hashes = {kind: [hashed(traits)] for kind, traits in _MATCH_KEYS.items()}
+    keys = melt(sightings, hashes, ["kind", "key"], keep=["customer_id"]).where("key IS NOT NULL")
     return _links(keys.distinct()).groupBy(F.expr("anchor AS customer_a"), F.expr("customer_id AS customer_b")).agg(
         F.expr("bool_or(kind = 'email') AS shared_email"),
         F.expr("bool_or(startswith(kind, 'name')) AS shared_name"),
@@ -133,7 +133,8 @@ def similar_accounts(
     accounts = customers.select(*columns).unionByName(export.select(*columns))
     account_id = F.col("customer_id")
     sightings = materialize(_sightings(accounts.where(account_id.isNotNull() & ~account_id.isin(*shared_accounts))))
-    pairs, traits = concurrently(export.sparkSession, materialize, [_candidate_pairs(sightings), _usual_traits(sightings)])
+    parts = [_candidate_pairs, _usual_traits]
+    pairs, traits = concurrently(export.sparkSession, lambda part: materialize(part(sightings)), parts)
     compared = pairs
     for side in "ab":
         compared = join_parent(compared, traits.toDF(f"customer_{side}", side), f"customer_{side}", keys_from=pairs)

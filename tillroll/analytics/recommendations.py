@@ -7,6 +7,7 @@ catalogue per customer: a product with no link can only win on popularity, so th
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,8 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import join_parent
 from tillroll.operators.ranking import with_position
 from tillroll.operators.reshape import union_tagged
-from tillroll.session import concurrently
-from tillroll.sources.scratch import materialize
+from tillroll.runtime.scratch import materialize
 from tillroll.warehouse import Warehouse
 
 # The model's shape: how many following purchases count as "around the same time", how many links a product
@@ -27,6 +27,9 @@ N_LINKS = 30
 SHRINKAGE = 100
 POPULARITY_WEIGHT = 0.1
 
+# Links are whole multiples of this, so that their sum does not depend on the order in which tasks deliver them.
+LINK_UNIT = 1e-9
+
 # Longer purchase histories are dealt into slices of about this size, which separate tasks work on.
 SLICE_SIZE = 1000
 
@@ -40,46 +43,9 @@ def purchases(warehouse: Warehouse, *, before: date = date.max, since: date = da
     return sold.groupBy(*_PAIR).agg(F.min("sale_date").alias("sale_date"))
 
 
-def _best(scored: DataFrame, owner: str, choice: str, top: int) -> DataFrame:
-    ranking = Window.partitionBy(owner).orderBy(F.desc("score"), choice)
-    return scored.withColumn("position", F.row_number().over(ranking)).where(F.col("position") <= top)
-
-
-def _history_sizes(bought: DataFrame) -> DataFrame:
-    return bought.groupBy("customer_id").agg(
-        F.count("*").alias("n_bought"), F.ceil(F.count("*") / SLICE_SIZE).alias("n_slices")
-    )
-
-
-def _product_links(bought: DataFrame) -> DataFrame:
-    """Per `product_id`, its `links`: the products most often bought near it, with their share of such cases."""
-    shuffled = F.xxhash64(*_PAIR)
-    history = Window.partitionBy("customer_id", F.pmod(shuffled, "n_slices")).orderBy("sale_date", shuffled)
-    following = F.collect_list("product_id").over(history.rowsBetween(1, CONTEXT))
-    together = (
-        join_parent(bought, _history_sizes(bought), "customer_id")
-        .select("product_id", following.alias("following"))
-        .selectExpr("product_id AS one", "explode(following) AS other")
-        .selectExpr("stack(2, one, other, other, one) AS (product_id, linked_id)")
-        .groupBy("product_id", "linked_id")
-        .agg(F.count("*").alias("score"))
-    )
-    totals = together.groupBy("product_id").agg((F.sum("score") + SHRINKAGE).alias("total"))
-    return _best(together, "product_id", "linked_id", N_LINKS).join(totals, "product_id").groupBy("product_id").agg(
-        F.expr("collect_list(struct(linked_id AS product_id, score / total AS score)) AS links")
-    )
-
-
-def _popularity(bought: DataFrame) -> DataFrame:
-    """Each product's `rank` by number of buyers, and its popularity `score`."""
-    ranked = with_position(bought.groupBy("product_id").count(), [F.desc("count"), "product_id"], name="rank")
-    share = F.col("count") / bought.agg(F.count("*")).scalar()
-    return ranked.select("rank", "product_id", (share * POPULARITY_WEIGHT).alias("score"))
-
-
 @dataclass(frozen=True)
 class Recommender:
-    """A model fitted to the `purchases` of a period."""
+    """A model of the `purchases` that were `bought` in a period: each product's `links` and `popularity`."""
 
     bought: DataFrame
     links: DataFrame
@@ -87,19 +53,15 @@ class Recommender:
 
     @classmethod
     def fit(cls, bought: DataFrame) -> Recommender:
+        """Learn from the `purchases` of a period."""
         bought = materialize(bought)
-        parts = concurrently(bought.sparkSession, lambda part: materialize(part(bought)), [_product_links, _popularity])
-        return cls(bought, *parts)
+        popularity = materialize(_popularity(bought))
+        return cls(bought, materialize(_product_links(bought, popularity)), popularity)
 
     def recommend(self, top: int) -> DataFrame:
         """Each customer's `top` products by `score` among those that others bought and they did not."""
         linked = join_parent(self.bought, self.links, "product_id").select("customer_id", F.inline("links"))
-        # Summing whole numbers makes the score independent of the order in which tasks deliver its terms.
-        evidence = linked.unionByName(self._popular_choices(top).withColumn("score", F.lit(0.0))).groupBy(*_PAIR).agg(
-            F.expr("sum(CAST(score * 1e9 AS bigint)) / 1e9 AS linked")
-        )
-        scored = join_parent(evidence, self.popularity, "product_id", keys_from=self.bought)
-        return self._best_unbought(scored.selectExpr(*_PAIR, "linked + score AS score"), top)
+        return self._best_unbought(linked.unionByName(self._popular_choices(top)), top)
 
     def best_sellers(self, top: int) -> DataFrame:
         """The baseline to beat: each customer's `top` unbought products by popularity alone."""
@@ -111,14 +73,59 @@ class Recommender:
         ranks = slices.repartition("customer_id", "slice").selectExpr(
             "customer_id", f"explode(sequence(slice, n_bought + {top}, n_slices)) AS rank"
         )
-        return join_parent(ranks, self.popularity, "rank").drop("rank")
+        return join_parent(ranks, self.popularity, "rank").selectExpr(*_PAIR, "0 AS strength", "popularity")
 
-    def _best_unbought(self, scored: DataFrame, top: int) -> DataFrame:
-        best = _best(scored.join(self.bought, _PAIR, "left_anti"), "customer_id", "product_id", top)
+    def _best_unbought(self, choices: DataFrame, top: int) -> DataFrame:
+        # A purchase enters as a choice without strength, so one aggregation both scores and rules out.
+        scored = choices.unionByName(self.bought.select(*_PAIR), allowMissingColumns=True).groupBy(*_PAIR).agg(
+            (F.sum("strength") * LINK_UNIT + F.max("popularity")).alias("score"),
+            F.bool_or(F.isnull("strength")).alias("is_bought"),
+        )
+        best = _best(scored.where("NOT is_bought"), "customer_id", "product_id", top)
         return best.select("customer_id", "position", "product_id", "score")
 
 
-def hit_report(offers: dict[str, DataFrame], later: DataFrame) -> DataFrame:
+def hit_report(offers: Mapping[str, DataFrame], later: DataFrame) -> DataFrame:
     """Per `method`: its `n_offers`, and the `n_hits` among them that the `later` purchases bear out."""
     outcomes = union_tagged(offers, "method").join(later, _PAIR, "left")
     return outcomes.groupBy("method").agg(F.count("*").alias("n_offers"), F.count("sale_date").alias("n_hits"))
+
+
+def _best(scored: DataFrame, owner: str, choice: str, top: int) -> DataFrame:
+    """Spark applies the limit in each task before it shuffles, so no task sorts all choices of a hot owner."""
+    ranking = Window.partitionBy(owner).orderBy(F.desc("score"), choice)
+    return scored.withColumn("position", F.row_number().over(ranking)).where(F.col("position") <= top)
+
+
+def _history_sizes(bought: DataFrame) -> DataFrame:
+    return bought.groupBy("customer_id").agg(
+        F.count("*").alias("n_bought"), F.ceil(F.count("*") / SLICE_SIZE).alias("n_slices")
+    )
+
+
+def _popularity(bought: DataFrame) -> DataFrame:
+    """Each product's `rank` by number of buyers, and the `popularity` bonus that it adds to a score."""
+    ranked = with_position(bought.groupBy("product_id").count(), [F.desc("count"), "product_id"], name="rank")
+    share = F.col("count") / bought.agg(F.count("*")).scalar()
+    return ranked.select("rank", "product_id", (share * POPULARITY_WEIGHT).alias("popularity"))
+
+
+def _product_links(bought: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Per `product_id`, its `links`: the products most often bought near it, with their share of such cases."""
+    shuffled = F.xxhash64(*_PAIR)
+    history = Window.partitionBy("customer_id", F.pmod(shuffled, "n_slices")).orderBy("sale_date", shuffled)
+    following = F.collect_list("product_id").over(history.rowsBetween(1, CONTEXT))
+    together = (
+        join_parent(bought, _history_sizes(bought), "customer_id")
+        .select("product_id", following.alias("following"))
+        .selectExpr("product_id AS one", "explode(following) AS other")
+        .selectExpr("stack(2, one, other, other, one) AS (source_id, product_id)")
+        .groupBy("source_id", "product_id")
+        .agg(F.count("*").alias("score"))
+    )
+    totals = together.groupBy("source_id").agg((F.sum("score") + SHRINKAGE).alias("total"))
+    strongest = _best(together, "source_id", "product_id", N_LINKS).join(totals, "source_id")
+    link = f"struct(product_id, bigint(score / total / {LINK_UNIT}) AS strength, popularity)"
+    return join_parent(strongest, popularity, "product_id").groupBy("source_id").agg(
+        F.expr(f"collect_list({link}) AS links")
+    ).withColumnRenamed("source_id", "product_id")

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import with_running_totals
+from tillroll.operators.reshape import literal_rows
 
 HORIZON_DAYS = 30
 TRAINING_PERIODS = 3
@@ -45,21 +45,36 @@ def customer_snapshots(sales: DataFrame, cutoff: date) -> DataFrame:
     return snapshots.where("n_sales > 0").withColumns({name: F.expr(value) for name, value in FEATURES.items()})
 
 
-def fit_model(snapshots: DataFrame) -> PipelineModel | None:
-    """Fit to the snapshots before the cutoff; None if the history is too short to have any."""
-    training = snapshots.where("periods_back > 0").withColumn("label", F.col("bought").cast("double"))
-    if training.isEmpty():
-        return None
-    regression = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)
-    return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), regression]).fit(training)
+@dataclass(frozen=True)
+class RepeatModel:
+    """The log-odds of a repeat purchase: an intercept plus a weight per feature. Unfitted, it gives even odds."""
 
+    intercept: float = 0.0
+    weights: dict[str, float] = field(default_factory=dict)
 
-def predict(model: PipelineModel | None, snapshots: DataFrame) -> DataFrame:
-    """Each buyer's `probability` of buying in the horizon after the cutoff; even odds without a model."""
-    current = snapshots.where("periods_back = 0")
-    probability = F.lit(0.5) if model is None else vector_to_array(F.col("probability"))[1]
-    scored = current if model is None else model.transform(current)
-    return scored.select("customer_id", "n_sales", "recency_days", "bought", probability.alias("probability"))
+    @classmethod
+    def fit(cls, snapshots: DataFrame) -> RepeatModel:
+        """Fit to the `customer_snapshots` before the cutoff, if the history is long enough to have any."""
+        training = snapshots.where("periods_back > 0").select(
+            array_to_vector(F.array(*FEATURES)).alias("features"), F.col("bought").cast("double").alias("label")
+        )
+        if training.isEmpty():
+            return cls()
+        fitted = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(training)
+        return cls(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist())))
+
+    def predict(self, snapshots: DataFrame) -> DataFrame:
+        """Each buyer's `probability` of buying in the horizon after the cutoff."""
+        log_odds = sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+        return snapshots.where("periods_back = 0").select(
+            "customer_id", "n_sales", "recency_days", "bought", (1 / (1 + F.exp(-log_odds))).alias("probability")
+        )
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The model as one row per `term` with its `weight`."""
+        terms = {"intercept": self.intercept, **self.weights}
+        rows = ({"term": term, "weight": weight} for term, weight in terms.items())
+        return literal_rows(spark, rows, "term string, weight double")
 
 
 def quality_report(predictions: DataFrame) -> DataFrame:
@@ -70,7 +85,9 @@ def quality_report(predictions: DataFrame) -> DataFrame:
     scores = predictions.selectExpr(
         "bought", "stack(2, 'model', probability, 'baseline', double(-recency_days)) AS (method, score)"
     )
-    ties = scores.groupBy("method", "score").agg(F.expr("count_if(bought) AS yes"), F.expr("count_if(NOT bought) AS no"))
+    ties = scores.groupBy("method", "score").agg(
+        F.expr("count_if(bought) AS yes"), F.expr("count_if(NOT bought) AS no")
+    )
     ranked = with_running_totals(ties, ["score"], ["method"], no_up_to=F.col("no"))
     totals = ranked.groupBy("method").agg(
         F.expr("double(sum(yes)) AS yes"),

@@ -10,7 +10,7 @@ from tillroll.functions.measures import is_discounted, item_total, report_percen
 from tillroll.model import BRANDS, CATEGORIES, CHANNELS, CUSTOMERS, TOTAL
 from tillroll.operators.joins import join_parent
 from tillroll.operators.ranking import with_running_totals
-from tillroll.operators.sizing import measured
+from tillroll.runtime.sizing import measured
 from tillroll.warehouse import Warehouse
 from tillroll.warehouse.labels import described, with_label_texts
 from tillroll.warehouse.views import register_star_view, register_totals_view, totals_per_sale

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.reshape import literal_rows
-from tillroll.session import concurrently
+from tillroll.runtime.session import concurrently
 
 FEATURES = {
     "recency": "log1p(recency_days)",
@@ -41,7 +41,8 @@ def segment_buyers(buyers: DataFrame, n_segments: int = 5, n_starts: int = 4) ->
 
     def fit(seed: int) -> KMeansModel:
         # One seeding step per segment finds enough distinct points even when most buyers are alike.
-        return KMeans(k=n_segments, seed=seed, initSteps=n_segments, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+        k_means = KMeans(k=n_segments, seed=seed, initSteps=n_segments, maxIter=50, tol=0.01, predictionCol="segment")
+        return k_means.fit(points)
 
     best = min(concurrently(spark, fit, range(n_starts)), key=lambda model: model.summary.trainingCost)
     model = (

@@ -1,8 +1,7 @@
 """Turning the text cells of CSV and JSON exports into typed values.
 
 Spark's casts alone are too lenient (they accept padding, exponents and `2025-6-1`), so each cell is matched
-against the export's grammar first. The expressions are generated per field as SQL text, which is many times
-quicker to build than the same tree of Column calls.
+against the export's grammar first. Functions that take a field read the text column of the field's name.
 """
 
 from __future__ import annotations
@@ -25,19 +24,12 @@ NUMBER = rf"{INTEGER}(?:\.[0-9]+)?"
 DAY_THEN_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T]|\z)"
 
 
-def missing_to_null(cell: Column) -> Column:
-    """The cell, or null if it spells a missing value."""
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+def _present_sql(cell: str) -> str:
+    return f"{cell} NOT IN ({', '.join(map(repr, MISSING_TOKENS))})"
 
 
-def is_number(cell: Column) -> Column:
-    """Whether the cell is an optional sign, ASCII digits and an optional fraction, and nothing else."""
-    return cell.rlike(rf"\A{NUMBER}\z")
-
-
-def is_integer(cell: Column) -> Column:
-    """Whether the cell is a number without a fraction that fits 64 signed bits."""
-    return cell.rlike(rf"\A{INTEGER}\z") & cell.try_cast("bigint").isNotNull()
+def _number_sql(cell: str) -> str:
+    return rf"{cell} RLIKE r'\A{NUMBER}\z'"
 
 
 def _typed_sql(field: Field) -> str:
@@ -47,32 +39,49 @@ def _typed_sql(field: Field) -> str:
     if field.type == "date":
         return rf"CASE WHEN {cell} RLIKE r'\A{DAY_THEN_TIME}' THEN try_cast(left({cell}, 10) AS date) END"
     digits = cell if field.type.startswith("decimal") else f"substring_index({cell}, '.', 1)"
-    return rf"CASE WHEN {cell} RLIKE r'\A{NUMBER}\z' THEN try_cast({digits} AS {field.type}) END"
+    return f"CASE WHEN {_number_sql(cell)} THEN try_cast({digits} AS {field.type}) END"
 
 
 def _malformed_sql(field: Field) -> str:
-    return f"({_typed_sql(field)}) IS NULL AND {field.name} IS NOT NULL"
+    return f"coalesce(({_typed_sql(field)}) IS NULL AND {_present_sql(field.name)}, false)"
+
+
+def missing_to_null(cell: str) -> Column:
+    """The named text column, or null where it spells a missing value."""
+    return F.expr(f"CASE WHEN {_present_sql(cell)} THEN {cell} END AS {cell}")
+
+
+def is_number(cell: str) -> Column:
+    """Whether the named text column is an optional sign, ASCII digits and an optional fraction, and no more."""
+    return F.expr(_number_sql(cell))
+
+
+def is_integer(cell: str) -> Column:
+    """Whether the named text column is a number without a fraction that fits 64 signed bits."""
+    return F.expr(rf"{cell} RLIKE r'\A{INTEGER}\z' AND try_cast({cell} AS bigint) IS NOT NULL")
 
 
 def typed_cell(field: Field) -> Column:
-    """The text column named after `field` as the field's type; null where it is malformed.
+    """The cell as the field's type; null where it cannot be read as that.
 
     Integers drop their fraction, money rounds half away from zero, and dates drop their time of day.
     """
     return F.expr(f"{_typed_sql(field)} AS {field.name}")
 
 
+def is_malformed(field: Field) -> Column:
+    """Whether the cell holds something, other than a missing token, that `typed_cell` cannot read."""
+    return F.expr(_malformed_sql(field))
+
+
 def malformed_cells(fields: Iterable[Field]) -> Column:
-    """The names of the text columns that hold a value which `typed_cell` cannot read."""
-    names = (f"CASE WHEN {_malformed_sql(field)} THEN '{field.name}' END"
-             for field in fields if field.type != "string")
-    return F.expr(f"array_compact(array({', '.join(names)}))")
+    """The names of the row's malformed cells; null if it has none."""
+    tests = {field.name: _malformed_sql(field) for field in fields if field.type != "string"}
+    names = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in tests.items())
+    return F.expr(f"CASE WHEN {' OR '.join(tests.values())} THEN array_compact(array({names})) END")
 
 
 def cell_problem(field: Field) -> Column:
-    """Why the text column is malformed: `bad_date`, `not_a_number` or `out_of_range`; null if it is not."""
-    if field.type == "date":
-        problem = "'bad_date'"
-    else:
-        problem = rf"if({field.name} RLIKE r'\A{NUMBER}\z', 'out_of_range', 'not_a_number')"
-    return F.expr(f"CASE WHEN {_malformed_sql(field)} THEN {problem} END")
+    """Why the cell is malformed: `bad_date`, `not_a_number` or `out_of_range`; null if it is not."""
+    number_problem = f"if({_number_sql(field.name)}, 'out_of_range', 'not_a_number')"
+    return F.when(is_malformed(field), F.expr("'bad_date'" if field.type == "date" else number_problem))

@@ -43,4 +43,5 @@ def broken_rule(field: Field, malformed: str | None = None) -> Column:
 def cut_padding(field: Field) -> Column:
     """The text without the trailing spaces that exceed its length limit. Text that is too long stays whole."""
     cell, limit = field.name, field.max_length
-    return F.expr(f"if(octet_length({cell}) <= {limit} OR {_too_long_sql(field)}, {cell}, left({cell}, {limit}))")
+    is_overpadded = f"octet_length({cell}) > {limit} AND length(rtrim({cell})) <= {limit}"
+    return F.expr(f"if({is_overpadded}, left({cell}, {limit}), {cell})")

@@ -18,9 +18,10 @@ _PLAIN_LETTERS = {
 }
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(text: Column) -> Column:
     """Whether the text is empty or only Unicode white space, tabs and no-break spaces included."""
-    return F.regexp_like(text, F.lit(r"\A\p{IsWhite_Space}*+\z"))
+    # Text that starts with a visible ASCII character is settled by a comparison and spared the pattern.
+    return ~text.between("!", "~") & text.rlike(r"\A\p{IsWhite_Space}*+\z")
 
 
 def folded(text: Column | str) -> Column:

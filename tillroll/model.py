@@ -165,3 +165,6 @@ ENTITIES = (CUSTOMERS, PRODUCTS, SALES, SALE_ITEMS)
 
 # Every table comes after its parents.
 TABLES = (*LABEL_TABLES, *ENTITIES)
+
+# The ten foreign keys, each as its child and its parent table.
+FOREIGN_KEYS = tuple((child, parent) for child in ENTITIES for parent in child.parents)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_parent
-from tillroll.sources.scratch import materialize, materialize_counted
+from tillroll.runtime.scratch import materialize
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -45,8 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     for seed in count():
         passes.append(materialize(_leaders(edges, seed)))
-        edges, n_edges = materialize_counted(_contract(edges, passes[-1]))
-        if not n_edges:
+        edges = materialize(_contract(edges, passes[-1]))
+        if edges.isEmpty():
             break
 
     components = passes.pop()

@@ -8,19 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_values(columns: Sequence[str], order: Sequence[str]) -> Column:
-    """An aggregate: the `columns` of the group's lowest row by `order`, together and nulls included."""
-    return F.min_by(F.struct(*columns), F.struct(*order) if len(order) > 1 else order[0])
-
-
 def first_rows(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
-    """One row per key with the `columns` of its first row, and any further `aggregates` over all its rows.
+    """One row per key with the `columns` of its lowest row by `order`, and further `aggregates` over all its rows.
 
-    `dropDuplicates` would keep an arbitrary row. As an aggregation, this sends one row per key and task
-    through the shuffle, however hot the key is.
+    The values come together from that one row, nulls included; `dropDuplicates` would keep an arbitrary row.
+    As an aggregation, this sends one row per key and task through the shuffle, however hot the key is.
     """
+    members = ", ".join(f"`{column}`" for column in dict.fromkeys([*order, *columns]))
     further = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    grouped = rows.groupBy(*keys).agg(first_values(columns, order).alias("_first"), *further)
-    return grouped.select(*keys, "_first.*", *aggregates)
+    grouped = rows.groupBy(*keys).agg(F.expr(f"min(struct({members})) AS _first"), *further)
+    return grouped.select(*keys, *(F.expr(f"_first.`{column}` AS `{column}`") for column in columns), *aggregates)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_parent
 from tillroll.operators.reshape import union_all
-from tillroll.session import concurrently
-from tillroll.sources.scratch import materialize, materialize_counted
+from tillroll.runtime.scratch import materialize
+from tillroll.runtime.session import concurrently
 
 # Baskets up to this size list their pairs directly. Larger ones are only probed for pairs that can be frequent.
 LISTED_BASKET_SIZE = 256
@@ -39,15 +39,16 @@ class Baskets:
         members = materialize(lines.toDF("basket", "item").dropna().distinct())
         items = members.groupBy("item").agg(F.count("*").alias("n_baskets")).where(f"n_baskets >= {min_baskets}")
         large = members.groupBy("basket").agg(F.count("*").alias("basket_size")).where(f"basket_size > {listed_size}")
-        (items, _), (large, n_large) = concurrently(lines.sparkSession, materialize_counted, [items, large])
-        return cls(members, items, large if n_large else None, min_baskets, listed_size)
+        items, large = concurrently(lines.sparkSession, materialize, [items, large])
+        return cls(members, items, None if large.isEmpty() else large, min_baskets, listed_size)
 
     def frequent_pairs(self) -> DataFrame:
         """Each frequent pair `item_a` < `item_b`, with the baskets `n_both`, `n_a` and `n_b` that hold them."""
         counts = self._pair_occurrences().groupBy("rarer.item", "commoner.item").agg(
             F.count("*"), F.max("rarer.n_baskets"), F.max("commoner.n_baskets")
         )
-        return counts.toDF("one", "other", "n_both", "n_one", "n_other").where(f"n_both >= {self.min_baskets}").selectExpr(
+        frequent = counts.toDF("one", "other", "n_both", "n_one", "n_other").where(f"n_both >= {self.min_baskets}")
+        return frequent.selectExpr(
             "least(one, other) AS item_a",
             "greatest(one, other) AS item_b",
             "n_both",
@@ -65,10 +66,10 @@ class Baskets:
         levels = []
         while True:
             counted = occurrences.groupBy("stem", "tip").agg(F.count("*").alias("n_baskets"))
-            frequent, n_frequent = materialize_counted(counted.where(f"n_baskets >= {self.min_baskets}"))
+            frequent = materialize(counted.where(f"n_baskets >= {self.min_baskets}"))
             levels.append(frequent.selectExpr("sort_array(array_append(stem, tip)) AS items", "n_baskets"))
             # A set of the next size needs as many frequent subsets as it has items.
-            if n_frequent < len(levels) + 2:
+            if frequent.count() < len(levels) + 2:
                 return _with_maximal_flag(union_all(levels))
             held = materialize(join_parent(occurrences, frequent, ["stem", "tip"]))
             siblings = held.selectExpr("basket", "stem", "tip AS next_tip", "n_baskets AS next_baskets")

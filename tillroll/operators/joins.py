@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows, and that broadcast only what is small."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.sizing import is_small
 from tillroll.operators.sketches import heavy_hitters
+from tillroll.runtime.sizing import is_small
 
-# Keys rarer than this are left to Spark's adaptive skew handling, which caps the hot keys at 1,000.
+# Rarer keys are left to Spark's adaptive skew handling, so at most 1,000 keys are ever salted.
 MIN_HOT_SHARE = 0.001
 
 
@@ -35,11 +35,13 @@ def join_parent(
     if is_small(parents):
         return children.join(F.broadcast(parents), keys, how)
     plain = children if keys_from is None else keys_from
-    n_salts = int(children.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = [] if is_small(plain) else _hot_key_hashes(plain, keys, max(0.5 / n_salts, MIN_HOT_SHARE))
+    n_partitions = int(children.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = [] if is_small(plain) else _hot_key_hashes(plain, keys, max(0.5 / n_partitions, MIN_HOT_SHARE))
     if not hot:
         return children.join(parents, keys, how)
 
+    # Salts are hashed to partitions like any key, so it takes several per partition to fill them evenly.
+    n_salts = 8 * n_partitions
     is_hot = F.xxhash64(*keys).isin(hot)
     row_id = next(column for column in plain.columns if column not in keys and column in children.columns)
     child_salt = F.when(is_hot, F.pmod(F.hash(row_id), F.lit(n_salts))).otherwise(0)
@@ -51,3 +53,17 @@ def join_parent(
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_share: float) -> list[int]:
     hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
     return [row.key_value for row in heavy_hitters(hashes, ["key_hash"], min_share).collect()]
+
+
+def same_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A `left_semi` or `left_anti` join on `keys` in which null equals null."""
+    theirs = others.selectExpr(*(f"`{key}` AS `_their_{key}`" for key in keys))
+    return rows.join(theirs, F.expr(" AND ".join(f"`{key}` <=> `_their_{key}`" for key in keys)), how)
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows whose `keys` are `wanted`: just those if the wanted keys are few, and otherwise all.
+
+    It never shuffles `rows`, so it is a cheap first cut ahead of an exact join or aggregation.
+    """
+    return same_keys(rows, F.broadcast(wanted), keys, "left_semi") if is_small(wanted) else rows

@@ -8,36 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillroll.operators.sizing import is_small
-from tillroll.sources.scratch import materialize
+from tillroll.operators.joins import narrowed_to
+from tillroll.runtime.sizing import input_bytes, is_small, measured
 
 # Ids are compared in blocks of 2**12 neighbours, so a billion consecutive ids make 250,000 blocks.
 ID_BLOCK_BITS = 12
 
 
-def same_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A `left_semi` or `left_anti` join on `keys` in which null equals null."""
-    theirs = others.select(*keys).toDF(*(f"_their_{key}" for key in keys))
-    return rows.join(theirs, [F.col(key).eqNullSafe(F.col(f"_their_{key}")) for key in keys], how)
-
-
 def near_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows whose id or date `key` may occur in the batch, found without shuffling `stored`.
 
-    A day's ids are far too many to broadcast, but they lie close together. Their range is pushed down to the
-    scan, and their blocks are broadcast to filter what is left. If even the blocks are too many, the range
-    alone applies. Either way no matching row is lost; the caller's exact join follows.
+    This keeps the cost of a load from growing with history. A day's ids are far too many to broadcast, but they
+    lie close together: their range is pushed down to the scan, and their blocks filter what is left. No matching
+    row is lost, and the caller's exact join follows.
     """
-    if is_small(stored):
+    if is_small(stored) or input_bytes(stored) <= input_bytes(batch):
         return stored
     value = F.col(key)
     block = F.shiftright(key, ID_BLOCK_BITS) if isinstance(stored.schema[key].dataType, IntegralType) else value
-    blocks = materialize(batch.groupBy(block.alias("_block")).agg(F.min(key).alias("low"), F.max(key).alias("high")))
+    blocks = measured(batch.groupBy(block.alias("_block")).agg(F.min(key).alias("low"), F.max(key).alias("high")))
     low, high, has_null = blocks.agg(F.min("low"), F.max("high"), F.bool_or(F.isnull("_block"))).first()
     in_range = stored.where(value.between(F.lit(low), F.lit(high)) | (value.isNull() & F.lit(bool(has_null))))
-    if not is_small(blocks):
-        return in_range
-    return in_range.join(F.broadcast(blocks.select("_block")), block.eqNullSafe(F.col("_block")), "left_semi")
+    return narrowed_to(in_range.withColumn("_block", block), blocks, ["_block"]).drop("_block")
 
 
 def absent_from(offers: DataFrame, stored: DataFrame, key: str, *, keys_from: DataFrame | None = None) -> DataFrame:
@@ -55,18 +47,28 @@ def insert_absent(stored: DataFrame, offers: DataFrame, key: str, *, keys_from:
     return stored.withColumn("is_new", F.lit(False)).unionByName(inserted.withColumn("is_new", F.lit(True)))
 
 
+def side_by_side(stored: DataFrame, offers: DataFrame, key: str, how: str) -> DataFrame:
+    """Per `key`, the stored row as the struct `old` and the offered one as `new`; null for the side that has none."""
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        members = ", ".join(f"`{column}`" for column in rows.columns if column != key)
+        return rows.select(key, F.expr(f"struct({members}) AS {name}"))
+
+    return packed(stored, "old").join(packed(offers, "new"), key, how)
+
+
 def upsert(stored: DataFrame, offers: DataFrame, key: str, overwrite: Sequence[str]) -> DataFrame:
     """Insert the offers with an unseen key; for known keys take only the `overwrite` columns, even if null.
 
     The added `action` column is `inserted`, `updated` (a value changed) or `unchanged`.
     """
-    columns = [column for column in stored.columns if column != key]
-    both = stored.select(key, F.struct(*columns).alias("old")).join(
-        offers.select(key, F.struct(*columns).alias("new")), key, "full"
-    )
-    # Whole rows are coalesced rather than values, so that an offered null replaces a stored value.
-    newest, oldest = F.coalesce("new", "old"), F.coalesce("old", "new")
-    values = [(newest if column in overwrite else oldest)[column].alias(column) for column in columns]
+
+    def value(column: str) -> str:
+        # The row decides rather than the value, so that an offered null replaces a stored value.
+        preferred, other = ("new", "old") if column in overwrite else ("old", "new")
+        return f"if({preferred} IS NULL, {other}.`{column}`, {preferred}.`{column}`) AS `{column}`"
+
     same = " AND ".join(f"old.`{column}` <=> new.`{column}`" for column in overwrite)
     action = f"CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL OR {same} THEN 'unchanged' ELSE 'updated' END"
-    return both.select(key, *values, F.expr(action).alias("action"))
+    values = (value(column) for column in stored.columns if column != key)
+    return side_by_side(stored, offers, key, "full").selectExpr(f"`{key}`", *values, f"{action} AS action")

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -12,65 +11,51 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import cents, report_percent, whole_quotient
 from tillroll.functions.text import is_blank
 from tillroll.operators.joins import join_parent
-from tillroll.operators.ranking import with_position
-from tillroll.operators.reshape import literal_rows, melt, union_all
-from tillroll.operators.sizing import measured, spread
+from tillroll.operators.ranking import numbered
+from tillroll.operators.reshape import literal_rows, typed_cells
+from tillroll.runtime.sizing import measured
 
 
-def _cells_by_type(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """`column_name` and `value` of every cell, one frame per type, so that nothing has to become text."""
-    types = dict(rows.dtypes)
-    same_type = defaultdict(list)
-    for column in columns:
-        same_type[types[column]].append(column)
-    return (rows.unpivot(list(keep), group, "column_name", "value") for group in same_type.values())
-
-
-def _per_column(rows: DataFrame, figures: dict[str, Sequence[Column]], names: Sequence[str]) -> DataFrame:
-    """Aggregates of all columns, taken in one pass and returned as a row per `column_name`."""
-    totals = rows.agg(*(F.array(*aggregates).alias(column) for column, aggregates in figures.items()))
-    return totals.unpivot([], list(figures), "column_name", "figures").selectExpr(
-        "column_name", *(f"figures[{index}] AS {name}" for index, name in enumerate(names))
+def _per_column(rows: DataFrame, columns: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
+    """A row per `column_no` and `column_name` with SQL aggregates, in which `{0}` is the column, from one pass."""
+    arrays = (
+        f"array({', '.join(figure.format(f'`{column}`') for column in columns)}) AS {name}"
+        for name, figure in figures.items()
+    )
+    return (
+        rows.selectExpr(*arrays)
+        .select("*", F.posexplode(F.lit(list(columns))).alias("column_no", "column_name"))
+        .selectExpr("column_no", "column_name", *(f"{name}[column_no] AS {name}" for name in figures))
     )
 
 
-def numbered(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
-    """The rows of a report with their `position` in it."""
-    return with_position(rows, order, within).withColumn("position", F.col("position").cast("int"))
-
-
-def column_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per `column_name`: `n_non_null`, `n_null` and `n_distinct`. A table without rows gives no rows."""
-    values = union_all(
-        cells.groupBy("column_name", "value").count().selectExpr("column_name", "value IS NULL AS is_null", "count")
-        for cells in _cells_by_type(rows, columns)
-    )
-    return values.groupBy("column_name").agg(
-        F.expr("sum(if(is_null, 0, count)) AS n_non_null"),
-        F.expr("sum(if(is_null, count, 0)) AS n_null"),
-        F.expr("count_if(NOT is_null) AS n_distinct"),
-    )
+def filled_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`n_non_null` and the exact `n_distinct` per `column_no`. A column without any value has no row."""
+    cells = typed_cells(rows, columns)
+    values = cells.groupBy(*cells.columns).count()
+    return values.groupBy("column_no").agg(F.expr("sum(count) AS n_non_null"), F.expr("count(*) AS n_distinct"))
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
-    """Per column: its position, type and `column_counts`, and as `example` its value in the first row by `order`."""
+    """Per column: its position, type, filled, null and distinct counts, and its value in the first row by `order`."""
     types = dict(rows.dtypes)
     first_row = rows.where(F.col(order) == rows.agg(F.min(order)).scalar())
-    examples = first_row.selectExpr(*(f"max(CAST(`{column}` AS string)) AS `{column}`" for column in columns))
-    headings = {column: (F.lit(position), F.lit(types[column]), column) for position, column in enumerate(columns, 1)}
-    return (
-        melt(examples, headings, ["column_name", "position", "column_type", "example"])
-        .join(column_counts(rows, columns), "column_name", "left")
-        .fillna(0)
-        .select("column_name", "position", "column_type", "n_non_null", "n_null", "n_distinct", "example")
+    examples = _per_column(first_row, columns, {"example": "max(CAST({0} AS string))"})
+    return examples.join(filled_counts(rows, columns), "column_no", "left").fillna(0).select(
+        "column_name",
+        F.expr("column_no + 1 AS position"),
+        F.get(F.lit([types[column] for column in columns]), "column_no").alias("column_type"),
+        "n_non_null",
+        (rows.agg(F.count("*")).scalar() - F.col("n_non_null")).alias("n_null"),
+        "n_distinct",
+        "example",
     )
 
 
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`n_missing` and `pct_missing` of each column that has nulls."""
-    figures = {column: (F.count("*"), F.expr(f"count_if(`{column}` IS NULL)")) for column in columns}
     return (
-        _per_column(rows, figures, ["n_rows", "n_missing"])
+        _per_column(rows, columns, {"n_rows": "count(*)", "n_missing": "count(*) - count({0})"})
         .where("n_missing > 0")
         .select("column_name", "n_missing", report_percent(F.col("n_missing"), F.col("n_rows")).alias("pct_missing"))
     )
@@ -82,18 +67,16 @@ def blank_values(rows: DataFrame, columns: Sequence[str], watched: Sequence[str]
     For `watched` columns, `missing_or_blank` is the null count if there are nulls and else the blank count.
     """
     types = dict(rows.dtypes)
-    none = F.lit(0)
-    figures = {
-        column: (
-            F.expr(f"count_if(`{column}` IS NULL)"),
-            F.expr(f"count_if(`{column}` = '')") if types[column] == "string" else none,
-            F.count_if(is_blank(column)) if types[column] == "string" else none,
-        )
-        for column in columns
-    }
-    figure = F.when(F.col("column_name").isin(*watched), F.expr("if(n_null > 0, n_null, n_blank)"))
-    return _per_column(rows, figures, ["n_null", "n_empty", "n_blank"]).select(
-        "column_name", "n_empty", "n_blank", figure.alias("missing_or_blank")
+    texts = rows.unpivot([], [column for column in columns if types[column] == "string"], "column_name", "text")
+    blanks = texts.where(is_blank(F.col("text"))).groupBy("column_name").agg(
+        F.expr("count_if(text = '') AS n_empty"), F.expr("count(*) AS n_blank")
+    )
+    return (
+        literal_rows(rows.sparkSession, ({"column_name": column} for column in columns), "column_name string")
+        .join(blanks, "column_name", "left")
+        .fillna(0)
+        .join(_per_column(rows, watched, {"n_null": "count_if({0} IS NULL)"}), "column_name", "left")
+        .selectExpr("column_name", "n_empty", "n_blank", "if(n_null = 0, n_blank, n_null) AS missing_or_blank")
     )
 
 
@@ -121,50 +104,6 @@ def group_sizes(rows: DataFrame, key: str, counted: str) -> DataFrame:
     return numbered(sizes.groupBy("size").agg(F.count("*").alias("n_groups")), ["size"])
 
 
-def inconsistent_keys(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
-    """The keys with several values in any attribute, and per attribute their distinct count `n_<attribute>`."""
-    # Several distinct counts multiply their input, so the many identical rows of a key are folded first.
-    variants = rows.select(key, *attributes).dropna(subset=key).distinct()
-    counts = variants.groupBy(key).agg(*(F.count_distinct(column).alias(f"n_{column}") for column in attributes))
-    return counts.where(" OR ".join(f"`n_{column}` > 1" for column in attributes))
-
-
-def key_dependencies(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """How well each key determines each other column, over the `n_rows` rows in which both have a value.
-
-    Of `n_keys` key values, `n_broken_keys` occur with several values. `n_rows_off` rows would have to change
-    for the dependency to hold.
-    """
-    rows = spread(rows, rows.columns[0])
-    per_key = union_all(
-        cells.where("value IS NOT NULL")
-        .groupBy(key, "column_name", "value")
-        .count()
-        .groupBy(key, "column_name")
-        .agg(F.expr("sum(count) AS n_rows"), F.expr("sum(count) - max(count) AS n_rows_off"))
-        .selectExpr(f"'{key}' AS key_column", "column_name", "n_rows", "n_rows_off")
-        for key in keys
-        for cells in _cells_by_type(rows.dropna(subset=key), [other for other in columns if other != key], [key])
-    )
-    pairs = literal_rows(
-        rows.sparkSession,
-        ({"key_column": key, "column_name": column, "n_rows": 0, "n_rows_off": 0}
-         for key in keys for column in columns if column != key),
-        "key_column string, column_name string, n_rows bigint, n_rows_off bigint",
-    )
-    return (
-        per_key.unionByName(pairs)
-        .groupBy("key_column", "column_name")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("count_if(n_rows > 0) AS n_keys"),
-            F.expr("count_if(n_rows_off > 0) AS n_broken_keys"),
-            F.expr("sum(n_rows_off) AS n_rows_off"),
-        )
-        .withColumn("holds", F.col("n_broken_keys") == 0)
-    )
-
-
 def money_histogram(rows: DataFrame, column: str, n_bins: int) -> DataFrame:
     """`n_rows` in each of `n_bins` equal bins from the lowest to the highest amount, empty bins included.
 
@@ -195,3 +134,9 @@ def preview(rows: DataFrame, order: str, n_rows: int) -> DataFrame:
     """The first `n_rows` rows by the unique column `order`, led by their `position`."""
     position = F.expr(f"row_number() OVER (ORDER BY `{order}`) AS position")
     return rows.orderBy(order).limit(n_rows).select(position, "*")
+
+
+def preview_table(table: DataFrame, order: str, n_rows: int) -> DataFrame:
+    """`preview` of a wide stored table. The `order` column alone is scanned, and tells which row groups to read."""
+    last = table.select(order).orderBy(order).limit(n_rows).agg(F.max(order)).scalar()
+    return preview(table.where(F.col(order) <= last), order, n_rows)

@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.sizing import is_small, measured
-from tillroll.sources.scratch import materialize
+from tillroll.runtime.scratch import materialize
+from tillroll.runtime.sizing import is_small, measured
 
-
-def _running(rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], values: dict[str, Column]):
-    so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
+Order = Sequence[Column | str]
 
 
-def with_running_totals(
-    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), **values: Column
-) -> DataFrame:
+def with_running_totals(rows: DataFrame, order: Order, within: Sequence[str] = (), **values: Column) -> DataFrame:
     """Add the running sum of each of `values` up to and including the row, by `order` within each group.
 
     `order` must leave no ties, and neither the values nor the `within` columns may be null.
@@ -42,8 +37,16 @@ def with_running_totals(
     )
 
 
-def with_position(
-    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), name: str = "position"
-) -> DataFrame:
+def with_position(rows: DataFrame, order: Order, within: Sequence[str] = (), name: str = "position") -> DataFrame:
     """Number the rows of each group from 1 by `order`, like `row_number` but for groups of any size."""
     return with_running_totals(rows, order, within, **{name: F.lit(1)})
+
+
+def numbered(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
+    """The rows of a report with their `position` in it, as a 32-bit integer."""
+    return with_position(rows, order, within).withColumn("position", F.col("position").cast("int"))
+
+
+def _running(rows: DataFrame, within: Sequence[str], order: Order, values: Mapping[str, Column]) -> DataFrame:
+    so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})

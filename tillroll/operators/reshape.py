@@ -12,10 +12,7 @@ from pyspark.sql import functions as F
 
 
 def melt(
-    rows: DataFrame,
-    cells: Mapping[str, Sequence[Column | str]],
-    names: Sequence[str],
-    keep: Sequence[str] = (),
+    rows: DataFrame, cells: Mapping[str, Sequence[Column | str]], names: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """One output row per input row and entry of `cells`: the `keep` columns, the entry's name and its values.
 
@@ -25,6 +22,23 @@ def melt(
     return rows.select(*keep, F.stack(F.lit(len(cells)), *flat).alias(*names))
 
 
+def typed_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per non-null cell: the `keep` columns, its `column_no` in `columns`, and one slot per column type.
+
+    The cell's value stands in the slot of its type. Columns of any types can thus be grouped by value in one
+    pass, without the cost of turning numbers and dates into text.
+    """
+    types = dict(rows.dtypes)
+    slots = {kind: f"slot_{index}" for index, kind in enumerate(dict.fromkeys(types[column] for column in columns))}
+    entries = (
+        f"if(`{column}` IS NULL, NULL, {column_no}), "
+        + ", ".join(f"`{column}`" if kind == types[column] else f"CAST(NULL AS {kind})" for kind in slots)
+        for column_no, column in enumerate(columns)
+    )
+    cells = f"stack({len(columns)}, {', '.join(entries)}) AS (column_no, {', '.join(slots.values())})"
+    return rows.select(*keep, F.expr(cells)).where("column_no IS NOT NULL")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
@@ -32,10 +46,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """All rows of all frames, with each frame's name in a first column called `tag`."""
-    return union_all(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
+    return union_all(frame.selectExpr(f"{name!r} AS {tag}", "*") for name, frame in frames.items())
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows of constants, such as a report's row headings. Unlike `createDataFrame`, it runs no Python task."""
-    constants = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
+    constants = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{schema}>>")
     return spark.range(0, 1, 1, 1).select(F.inline(constants))

@@ -20,17 +20,18 @@ TRACKED_ITEMS = 10_000
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_sketch(column: str) -> Column:
-    """An aggregate: a mergeable sketch of the column's distinct non-null values, whatever their type."""
-    return F.expr(f"hll_sketch_agg(CASE WHEN `{column}` IS NOT NULL THEN xxhash64(`{column}`) END, {REGISTER_BITS})")
+def distinct_sketch(ids: str) -> Column:
+    """An aggregate: a mergeable sketch of the distinct non-null values of an integer column."""
+    return F.hll_sketch_agg(ids, REGISTER_BITS)
 
 
 def approx_cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: `column_name`, the exact `n_non_null` and the estimate `approx_distinct`."""
-    figures = rows.agg(*(
+    """Per column of any type: `column_name`, the exact `n_non_null` and the estimate `approx_distinct`."""
+    hashes = rows.selectExpr(*(f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`)) AS `{name}`" for name in columns))
+    figures = hashes.agg(*(
         F.array(F.count(column), F.hll_sketch_estimate(distinct_sketch(column))).alias(column) for column in columns
     ))
-    return figures.unpivot([], list(columns), "column_name", "figures").selectExpr(
+    return figures.unpivot([], None, "column_name", "figures").selectExpr(
         "column_name", "figures[0] AS n_non_null", "figures[1] AS approx_distinct"
     )
 
@@ -49,7 +50,7 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_share: float) ->
     return (
         melt(sketched, {column: [column] for column in columns}, ["column_name", "sketch"])
         .select("column_name", "sketch.n_rows", F.inline("sketch.top").alias("key_value", "approx_rows"))
-        .where(F.col("approx_rows") >= F.col("n_rows") * min_share)
+        .where(f"key_value IS NOT NULL AND approx_rows >= n_rows * {min_share}D")
         .select("column_name", "key_value", "n_rows", "approx_rows")
     )
 

@@ -3,3 +3,37 @@
 Keyword arguments are the job's parameters. A job that writes takes a `target`; without one it writes to a
 scratch folder that lasts until the application ends. No job changes the data folder.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from inspect import isfunction
+
+from pyspark.sql import DataFrame
+
+from tillroll.plans import (
+    checks,
+    exchange,
+    loading,
+    merging,
+    modelling,
+    normalizing,
+    profiling,
+    reporting,
+    streams,
+    upkeep,
+)
+
+Job = Callable[..., DataFrame]
+
+_MODULES = (loading, exchange, normalizing, merging, upkeep, checks, profiling, reporting, modelling, streams)
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job by its name. A job is a public function of one of this package's modules."""
+    return {
+        name: member
+        for module in _MODULES
+        for name, member in vars(module).items()
+        if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.model import CATEGORICAL_COLUMNS
+from tillroll.model import CATEGORICAL_COLUMNS, FOREIGN_KEYS
 from tillroll.operators.reshape import union_all
 from tillroll.quality import constraints, csv_cells, domains, figures, keys, reconcile
+from tillroll.runtime.scratch import materialize, save
 from tillroll.sources.csv_files import read_csv_records
-from tillroll.sources.scratch import materialize_observed, save
 from tillroll.sources.tables import read_export, table_path
 from tillroll.warehouse.catalog import open_warehouse
 from tillroll.warehouse.faults import judged_faults
@@ -38,12 +37,10 @@ def check_unique_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Count orphans, unused parents and export misses for each foreign key; write any orphan rows to `target`."""
     warehouse = open_warehouse(spark, data_dir)
-    summary, broken = materialize_observed(
-        keys.foreign_key_summary(warehouse, read_export(spark, data_dir)),
-        F.collect_set(F.expr("if(n_orphans > 0, column_name, NULL)")),
-    )
+    summary = materialize(keys.foreign_key_summary(warehouse, read_export(spark, data_dir)))
+    broken = {row.column_name for row in summary.where("n_orphans > 0").collect()}
     if broken:
-        pairs = [(child, parent) for child, parent in keys.FOREIGN_KEYS if parent.key in broken]
+        pairs = [(child, parent) for child, parent in FOREIGN_KEYS if parent.key in broken]
         save(union_all(keys.orphan_rows(warehouse, *pair) for pair in pairs), target)
     return summary
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.scratch import save
+from tillroll.runtime.scratch import save
 from tillroll.sources.tables import read_export
 from tillroll.warehouse import single_table
 from tillroll.warehouse.catalog import open_warehouse

@@ -14,7 +14,7 @@ from tillroll.analytics.recommendations import Recommender, hit_report, purchase
 from tillroll.analytics.segments import segment_buyers
 from tillroll.functions.dates import parse_load_date
 from tillroll.model import CUSTOMERS
-from tillroll.sources.scratch import materialize, save, scratch_path
+from tillroll.runtime.scratch import materialize, save, scratch_path
 from tillroll.sources.tables import read_export
 from tillroll.warehouse.catalog import open_warehouse
 from tillroll.warehouse.labels import described
@@ -33,7 +33,9 @@ def match_similar_customers(spark: SparkSession, data_dir: str, *, min_score: fl
     return identity.similar_accounts(customers, read_export(spark, data_dir), min_score)
 
 
-def customer_segments(spark: SparkSession, data_dir: str, *, n_segments: int = 5, target: str | None = None) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, *, n_segments: int = 5, target: str | None = None
+) -> DataFrame:
     """Cluster the buyers by recency, frequency, spend and use of discounts; store the scaling and the centres."""
     segments, model = segment_buyers(buying_habits(open_warehouse(spark, data_dir)), n_segments)
     save(model, f"{target or scratch_path(spark, 'segments')}/model")
@@ -60,11 +62,9 @@ def repeat_purchase_model(
     folder = target or scratch_path(spark, "repeat-purchase")
     sales = open_warehouse(spark, data_dir)["sales"]
     snapshots = materialize(repeat_purchase.customer_snapshots(sales, parse_load_date(cutoff)))
-    model = repeat_purchase.fit_model(snapshots)
-    if model is not None:
-        model.save(f"{folder}/model")
-        model = type(model).load(f"{folder}/model")
-    predictions = repeat_purchase.predict(model, snapshots)
+    model = repeat_purchase.RepeatModel.fit(snapshots)
+    save(model.as_table(spark), f"{folder}/model")
+    predictions = model.predict(snapshots)
     save(repeat_purchase.quality_report(predictions), f"{folder}/quality")
     return predictions
 

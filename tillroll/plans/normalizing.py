@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.model import CUSTOMERS, PRODUCTS, SALES, Table
-from tillroll.operators.profiling import numbered
-from tillroll.sources.scratch import scratch_path
-from tillroll.sources.store import Replace
+from tillroll.operators.ranking import numbered
+from tillroll.runtime.scratch import scratch_path
+from tillroll.sources.store import Replace, TableStore
 from tillroll.sources.tables import read_export
-from tillroll.warehouse.catalog import open_store, open_warehouse
+from tillroll.warehouse.catalog import open_warehouse
 from tillroll.warehouse.day_sets import day_set_sizes, write_day_sets
 from tillroll.warehouse.labels import label_ids, stored_labels, with_label_ids
 from tillroll.warehouse.offers import daily_offers, dated, label_offers
@@ -60,4 +60,4 @@ def split_3nf(spark: SparkSession, data_dir: str, *, target: str | None = None)
     """Publish the export as five tables in third normal form, plus `rows_set_aside`, and join them back together."""
     export = read_export(spark, data_dir)
     tables = split_tables(export) | {"rows_set_aside": incomplete_rows(export)}
-    return reassemble(open_store(spark, target).latest().commit({name: Replace(rows) for name, rows in tables.items()}))
+    return reassemble(TableStore(spark, target).latest().commit({name: Replace(rows) for name, rows in tables.items()}))

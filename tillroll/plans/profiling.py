@@ -9,18 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.analytics import exploration
 from tillroll.functions.measures import is_discounted
 from tillroll.model import EXPORT_COLUMNS
-from tillroll.operators import profiling, sketches
-from tillroll.session import concurrently
-from tillroll.sources.store import Replace
+from tillroll.operators import dependencies, profiling, sketches
+from tillroll.runtime.session import concurrently
+from tillroll.sources.store import Replace, TableStore
 from tillroll.sources.tables import read_export
-from tillroll.warehouse.catalog import open_store
 
 
 def profile_export(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Publish all reports of the exploratory analysis together at `target`, and return its headline figures."""
     export = read_export(spark, data_dir)
     reports = concurrently(spark, lambda report: (report.__name__, Replace(report(export))), exploration.REPORTS)
-    return exploration.headline(export, open_store(spark, target).latest().commit(dict(reports)))
+    return exploration.headline(export, TableStore(spark, target).latest().commit(dict(reports)))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +53,13 @@ def customer_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_dependencies(
-    spark: SparkSession, data_dir: str, *, keys: Sequence[str] = ("item_id", "sale_id", "customer_id", "product_id", "channel")
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keys: Sequence[str] = ("item_id", "sale_id", "customer_id", "product_id", "channel"),
 ) -> DataFrame:
     """Measure how far each key determines each other column, which is what the normal form assumes."""
-    return profiling.key_dependencies(read_export(spark, data_dir), keys, EXPORT_COLUMNS)
+    return dependencies.key_dependencies(read_export(spark, data_dir), keys, EXPORT_COLUMNS)
 
 
 def domain_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,7 @@ def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str, *, n_rows: int = 5) -> DataFrame:
     """Show the first rows of the export in file order."""
-    return profiling.preview(read_export(spark, data_dir), "line_no", n_rows)
+    return profiling.preview_table(read_export(spark, data_dir), "line_no", n_rows)
 
 
 def approx_column_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.analytics import baskets, customers, revenue
 from tillroll.functions.dates import parse_load_date
 from tillroll.operators.profiling import preview
-from tillroll.sources.scratch import materialize
-from tillroll.sources.store import Upsert
+from tillroll.sources.store import TableStore, Upsert
 from tillroll.warehouse import views
-from tillroll.warehouse.catalog import open_store, open_warehouse
+from tillroll.warehouse.catalog import open_warehouse
 from tillroll.warehouse.loads import days_between
 
 
@@ -87,8 +86,9 @@ def approx_rolling_buyers(
     After a load, pass its `first_day` (YYYYMMDD), and only the sketches from that day on are computed anew.
     """
     sales = days_between(open_warehouse(spark, data_dir)["sales"], first_day and parse_load_date(first_day), None)
-    sketches = Upsert(materialize(customers.daily_buyer_sketches(sales)), ["sale_date", "channel_id"])
-    return customers.rolling_buyers(open_store(spark, target).latest().commit({"buyer_sketches": sketches})["buyer_sketches"])
+    sketches = Upsert(customers.daily_buyer_sketches(sales), ["sale_date", "channel_id"])
+    stored = TableStore(spark, target).latest().commit({"buyer_sketches": sketches})
+    return customers.rolling_buyers(stored["buyer_sketches"])
 
 
 def product_pairs(spark: SparkSession, data_dir: str, *, min_sales: int = 3) -> DataFrame:

@@ -6,7 +6,8 @@ WITH items AS (
 ),
 totals AS (SELECT sale_id, sum(${amount}) AS sale_total FROM items GROUP BY sale_id),
 figures AS (
-    SELECT item_id, unnest(['discounted', 'discount_percent', 'unit_price', 'item_total', 'total_amount']) AS column_name,
+    SELECT item_id,
+           unnest(['discounted', 'discount_percent', 'unit_price', 'item_total', 'total_amount']) AS column_name,
            line_no,
            unnest([discounted::VARCHAR, discount_percent, unit_price::VARCHAR, item_total::VARCHAR,
                    total_amount::VARCHAR]) AS stated,

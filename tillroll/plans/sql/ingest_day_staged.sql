@@ -1,7 +1,7 @@
 WITH ${csv_records},
 ${faults},
 day_rows AS (FROM incoming WHERE sale_date = '2025-06-17'),
-accepted AS (SELECT *, sale_date AS first_load, sale_date AS last_load FROM day_rows SEMI JOIN loadable USING (line_no)),
+accepted AS (SELECT *, 1 AS first_load, 1 AS last_load FROM day_rows SEMI JOIN loadable USING (line_no)),
 ${loaded_tables},
 offers AS (
     SELECT DISTINCT table_name,

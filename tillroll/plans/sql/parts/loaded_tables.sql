@@ -18,7 +18,8 @@ offered_labels AS (
 labels AS MATERIALIZED (
     SELECT *, NULL AS added_by FROM wh_labels
     UNION ALL
-    SELECT 1e18::BIGINT + row_number() OVER (), * FROM offered_labels ANTI JOIN wh_labels USING (lookup_name, label_text)
+    SELECT 1e18::BIGINT + row_number() OVER (), *
+    FROM offered_labels ANTI JOIN wh_labels USING (lookup_name, label_text)
 ),
 label_ids AS (SELECT lookup_name, label_text, min(label_id) AS id FROM labels GROUP BY ALL),
 channels AS MATERIALIZED (

@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.model import EXPORT_SCHEMA
+from tillroll.sources.store import TableStore
 from tillroll.sources.tables import table_path
 from tillroll.streaming import summaries
 from tillroll.streaming.csv_drop import csv_drop, file_report
 from tillroll.streaming.ingest import warehouse_ingest
 from tillroll.streaming.runner import StoredStream, stream_parquet
-from tillroll.warehouse.catalog import open_store, open_warehouse, working_copy
+from tillroll.warehouse.catalog import open_warehouse, working_copy
 from tillroll.warehouse.views import star_schema
 
 # A backlog is worked off in batches of this many files, each of which is published before the next begins.
@@ -25,7 +26,7 @@ def _export_stream(spark: SparkSession, data_dir: str, files_per_batch: int) ->
 
 
 def _caught_up(summary: StoredStream, target: str | None) -> DataFrame:
-    tables = summary.catch_up(open_store(summary.rows.sparkSession, target))
+    tables = summary.catch_up(TableStore(summary.rows.sparkSession, target))
     return tables.read(summary.name, summaries.RESULT_SCHEMAS[summary.name])
 
 
@@ -47,7 +48,7 @@ def stream_csv_files(
 ) -> DataFrame:
     """Stage each CSV export that arrives in the drop folder `source` once, and report on every file."""
     stream = csv_drop(spark, source or table_path(data_dir, "export_csv"), files_per_batch)
-    return file_report(stream.catch_up(open_store(spark, target)))
+    return file_report(stream.catch_up(TableStore(spark, target)))
 
 
 def stream_new_items(

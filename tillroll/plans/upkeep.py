@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.scratch import save
+from tillroll.runtime.scratch import save
+from tillroll.sources.store import TableStore
 from tillroll.sources.tables import read_export
-from tillroll.warehouse.catalog import open_store, open_warehouse, working_copy
+from tillroll.warehouse.catalog import open_warehouse, working_copy
 from tillroll.warehouse.history import contact_history
 from tillroll.warehouse.labels import LABEL, stored_labels
 from tillroll.warehouse.maintenance import LABEL_KEY, Rename, fold_variants, label_use, rename_labels
@@ -49,7 +50,7 @@ def merge_label_variants(spark: SparkSession, data_dir: str, *, target: str | No
 
 def refresh_sale_totals(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Add the export's new items to the sale totals stored at `target`, and list the totals that moved."""
-    totals = start_totals(open_store(spark, target), open_warehouse(spark, data_dir)["sale_items"])
+    totals = start_totals(TableStore(spark, target), open_warehouse(spark, data_dir).copy_of("sale_items"))
     return refresh_totals(totals, read_export(spark, data_dir))
 
 

@@ -7,12 +7,30 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.constraints import broken_rule, rule_tests
+from tillroll.functions.constraints import rule_tests
 from tillroll.model import TABLES, Table
-from tillroll.operators.reshape import literal_rows, melt, union_all, union_tagged
+from tillroll.operators.reshape import literal_rows, union_all, union_tagged
 from tillroll.warehouse import Warehouse
+from tillroll.warehouse.faults import cell_faults
 
-_VIOLATION = ["column_name", "rule", "cell_text"]
+
+def constraint_violations(warehouse: Warehouse) -> DataFrame:
+    """The offending `cell_text` values per table, column and `rule`, with the `n_rows` that each entry stands for."""
+    return union_tagged({table.name: union_all(_violations(warehouse, table)) for table in TABLES}, "table_name")
+
+
+def constraint_summary(warehouse: Warehouse) -> DataFrame:
+    """One row per constraint, kept or not: the `n_rows` that break it and the lowest such value as `example`."""
+    constraint = ["table_name", "column_name", "rule"]
+    broken = constraint_violations(warehouse).groupBy(*constraint).agg(
+        F.sum("n_rows").alias("n_rows"), F.min("cell_text").alias("example")
+    )
+    declared = literal_rows(
+        broken.sparkSession,
+        (dict(zip(constraint, (table.name, *entry))) for table in TABLES for entry in _constraints(table)),
+        "table_name string, column_name string, rule string",
+    )
+    return declared.join(broken, constraint, "left").fillna(0)
 
 
 def _unique_columns(table: Table) -> tuple[str, ...]:
@@ -28,36 +46,18 @@ def _constraints(table: Table) -> Iterator[tuple[str, str]]:
 
 def _violations(warehouse: Warehouse, table: Table) -> Iterator[DataFrame]:
     rows = warehouse[table.name]
-    cells = {field.name: (broken_rule(field), F.expr(f"CAST({field.name} AS string)")) for field in table.fields}
-    faulty = rows.where(F.coalesce(*(rule for rule, _ in cells.values())).isNotNull())
-    yield melt(faulty, cells, _VIOLATION).where("rule IS NOT NULL").withColumn("n_rows", F.lit(1))
 
-    def values(column: str) -> DataFrame:
+    def value_counts(column: str) -> DataFrame:
         return rows.where(f"{column} IS NOT NULL").groupBy(column).count()
 
     def violating(counts: DataFrame, column: str, rule: str) -> DataFrame:
-        return counts.selectExpr(f"'{column}'", f"'{rule}'", f"string({column})", "count").toDF(*_VIOLATION, "n_rows")
+        return counts.selectExpr(
+            f"'{column}' AS column_name", f"'{rule}' AS rule", f"string({column}) AS cell_text", "count AS n_rows"
+        )
 
+    yield cell_faults(rows, table.fields, keep=["1 AS n_rows"])
     for column in _unique_columns(table):
-        yield violating(values(column).where("count > 1"), column, "not_unique")
+        yield violating(value_counts(column).where("count > 1"), column, "not_unique")
     for parent in table.parents:
-        yield violating(values(parent.key).join(warehouse[parent.name], parent.key, "left_anti"), parent.key, "no_parent")
-
-
-def constraint_violations(warehouse: Warehouse) -> DataFrame:
-    """The offending `cell_text` values per table, column and `rule`, with the `n_rows` that each entry stands for."""
-    return union_tagged({table.name: union_all(_violations(warehouse, table)) for table in TABLES}, "table_name")
-
-
-def constraint_summary(warehouse: Warehouse) -> DataFrame:
-    """One row per constraint, kept or not: the `n_rows` that break it and the lowest such value as `example`."""
-    constraint = ["table_name", "column_name", "rule"]
-    broken = constraint_violations(warehouse).groupBy(*constraint).agg(
-        F.sum("n_rows").alias("n_rows"), F.min("cell_text").alias("example")
-    )
-    declared = literal_rows(
-        broken.sparkSession,
-        (dict(zip(constraint, (table.name, *entry))) for table in TABLES for entry in _constraints(table)),
-        "table_name string, column_name string, rule string",
-    )
-    return declared.join(broken, constraint, "left").fillna(0)
+        orphans = value_counts(parent.key).join(warehouse[parent.name], parent.key, "left_anti")
+        yield violating(orphans, parent.key, "no_parent")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.cells import cell_problem, is_integer, is_number, missing_to_null
-from tillroll.model import EXPORT_FIELDS
+from tillroll.model import EXPORT_FIELDS, Field
 from tillroll.operators.reshape import melt
 from tillroll.sources.csv_exports import file_headers, split_records, text_rows
 
@@ -14,12 +14,13 @@ from tillroll.sources.csv_exports import file_headers, split_records, text_rows
 def malformed_cell_report(records: DataFrame) -> DataFrame:
     """One row per cell that does not parse as, or does not fit, its column's type, with the `problem`."""
     fields = [field for field in EXPORT_FIELDS if field.type != "string"]
-    judged = text_rows(records).withColumns({f"{field.name}_problem": cell_problem(field) for field in fields})
-    cells = {field.name: (field.name, f"{field.name}_problem") for field in fields}
+    types = sorted({field.type for field in fields})
+    cells = {field.name: (field.name, F.lit(field.type)) for field in fields}
+    problems = (F.when(F.col("cell_type") == kind, cell_problem(Field("cell_text", kind))) for kind in types)
     return (
-        melt(judged, cells, ["column_name", "cell_text", "problem"], keep=["line_no", "file_name"])
+        melt(text_rows(records), cells, ["column_name", "cell_text", "cell_type"], keep=["line_no", "file_name"])
+        .select("line_no", "column_name", "file_name", "cell_text", F.coalesce(*problems).alias("problem"))
         .where("problem IS NOT NULL")
-        .select("line_no", "column_name", "file_name", "cell_text", "problem")
     )
 
 
@@ -29,20 +30,15 @@ def inferred_types(records: DataFrame) -> DataFrame:
     As in data-frame tools, integers with gaps are `float`, and so is a column without any value.
     """
     headers = file_headers(records)
-    cell = F.col("cell")
-    generality = F.when(~is_number(cell), 2).when(is_integer(cell), 0).otherwise(1)
     # Every record gives one cell per header cell, null where the record is short.
     cells = split_records(records, headers).where("NOT corrupt").selectExpr(
-        "file_name", "posexplode(concat(cells, array_repeat(NULL, size(header) - size(cells)))) AS (index, cell)"
+        "file_name", "posexplode(concat(cells, array_repeat(NULL, n_columns - size(cells)))) AS (index, cell)"
     )
-    seen = (
-        cells.withColumn("cell", missing_to_null(cell))
-        .groupBy("file_name", "index")
-        .agg(
-            F.count("cell").alias("n_present"),
-            F.count_if(cell.isNull()).alias("n_missing"),
-            F.max(F.when(cell.isNotNull(), generality).otherwise(1)).alias("generality"),
-        )
+    # The narrowest type that holds a cell, counted from the narrowest of all.
+    integer, fractional, text = range(3)
+    width = F.when(~is_number("cell"), text).when(is_integer("cell"), integer).otherwise(fractional)
+    seen = cells.select("file_name", "index", missing_to_null("cell")).groupBy("file_name", "index").agg(
+        F.count("*").alias("n_cells"), F.count("cell").alias("n_present"), F.max(width).alias("width")
     )
     return (
         headers.selectExpr("file_name", "posexplode(header) AS (index, column_name)")
@@ -51,8 +47,8 @@ def inferred_types(records: DataFrame) -> DataFrame:
             "file_name",
             "index + 1 AS position",
             "column_name",
-            "CASE generality WHEN 0 THEN 'integer' WHEN 2 THEN 'text' ELSE 'float' END AS inferred_type",
+            f"CASE width WHEN {integer} THEN 'integer' WHEN {text} THEN 'text' ELSE 'float' END AS inferred_type",
             "coalesce(n_present, 0) AS n_present",
-            "coalesce(n_missing, 0) AS n_missing",
+            "coalesce(n_cells - n_present, 0) AS n_missing",
         )
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
@@ -14,8 +14,8 @@ from tillroll.operators.firsts import first_rows
 from tillroll.operators.fuzzy import near_matches
 from tillroll.operators.joins import join_parent
 from tillroll.operators.profiling import value_counts
-from tillroll.operators.sizing import measured
-from tillroll.sources.scratch import materialize
+from tillroll.runtime.scratch import materialize
+from tillroll.runtime.sizing import measured
 from tillroll.warehouse import Warehouse
 from tillroll.warehouse.labels import LABEL, stored_labels
 from tillroll.warehouse.offers import dated, label_cells
@@ -24,10 +24,10 @@ from tillroll.warehouse.offers import dated, label_cells
 def unapproved_labels(warehouse: Warehouse, export: DataFrame) -> DataFrame:
     """Each export cell whose label or channel is not stored, with `n_rows`, the rows that share the value."""
     cells = label_cells(export, keep=["line_no", "item_id"]).drop("campaign_name")
-    counts = cells.groupBy(*LABEL).agg(F.count("*").alias("n_rows"))
-    unknown = measured(join_parent(counts, stored_labels(warehouse), LABEL, "left_anti"))
+    unknown = materialize(join_parent(cells, stored_labels(warehouse), LABEL, "left_anti"))
+    counts = measured(unknown.groupBy(*LABEL).agg(F.count("*").alias("n_rows")))
     column_of = F.create_map(*(F.lit(name) for table in LABEL_TABLES for name in (table.name, table.label)))
-    return join_parent(cells, unknown, LABEL).select(
+    return join_parent(unknown, counts, LABEL).select(
         "line_no", column_of[F.col("lookup_name")].alias("column_name"), "item_id", "label_text", "n_rows"
     )
 
@@ -60,7 +60,8 @@ def monthly_drift(export: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = measured(value_counts(rows, columns, within=["month_start"]))
     month = ["column_name", "month_start"]
 
-    def last_month(value: str, *series: str):
+    def last_month(value: str, *series: str) -> Column:
+        """The series' value a month earlier: 0 after a gap, and null in its first month."""
         by_month = Window.partitionBy(*series).orderBy("month_start")
         follows = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
         return F.when(follows, F.lag(value).over(by_month)).when(~follows, 0)

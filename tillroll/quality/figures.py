@@ -11,15 +11,7 @@ from tillroll.model import SHOP_FIGURES, TOTAL
 from tillroll.operators.firsts import first_rows
 from tillroll.operators.joins import join_parent
 from tillroll.operators.reshape import melt
-from tillroll.operators.sizing import measured
-
-
-def _percent_agrees(stated: Column, computed: Column) -> Column:
-    """Text such as `12.5%` is compared by its exact value; any other text counts as null."""
-    fits_two_decimals = stated.rlike(rf"\A{INTEGER}(?:\.[0-9]{{1,2}}0*)?%\z")
-    value = F.when(fits_two_decimals, F.substring_index(stated, "%", 1).try_cast(TOTAL))
-    is_equal = F.coalesce(value == computed, F.lit(False))
-    return F.when(stated.rlike(rf"\A{NUMBER}%\z"), is_equal).otherwise(computed.isNull())
+from tillroll.runtime.sizing import measured
 
 
 def wrong_figures(export: DataFrame) -> DataFrame:
@@ -28,26 +20,37 @@ def wrong_figures(export: DataFrame) -> DataFrame:
     inputs = ["line_no", "sale_id", "quantity", "original_price", "discount_applied"]
     rows = export.where("item_id IS NOT NULL").withColumn("discount_applied", discount_or_zero())
     items = measured(first_rows(rows, ["item_id"], [*inputs, *figures], ["line_no"]))
-    sales = items.groupBy("sale_id").agg(F.sum(item_total()).alias("sale_total"))
-    formulas = {
+    own_figures = {
         "discounted": is_discounted().cast("int"),
         "discount_percent": discount_ratio() * 100,
         "unit_price": unit_price(),
         "item_total": item_total(),
-        "total_amount": F.col("sale_total"),
     }
-    computed = join_parent(items, sales, "sale_id", "left").withColumns(
-        {f"computed_{figure}": formula.cast(TOTAL) for figure, formula in formulas.items()}
-    )
+    # Only the sale's total needs a join, so only the columns for that figure go through its shuffle.
+    totals = items.groupBy("sale_id").agg(F.sum(item_total()).alias("sale_total"))
+    in_sales = join_parent(items, totals, "sale_id", "left")
+    return _mismatches(items, own_figures).unionByName(_mismatches(in_sales, {"total_amount": F.col("sale_total")}))
+
 
-    def compared(figure: str) -> tuple[Column, Column, Column]:
+def _mismatches(items: DataFrame, formulas: dict[str, Column]) -> DataFrame:
+    computed = items.withColumns({f"computed_{figure}": formula for figure, formula in formulas.items()})
+
+    def mismatch(figure: str) -> list[Column]:
         stated, value = F.col(figure), F.col(f"computed_{figure}")
         agrees = _percent_agrees(stated, value) if figure == "discount_percent" else stated.eqNullSafe(value)
-        return stated.cast("string"), value, agrees
+        return [F.when(~agrees, F.struct(stated.cast("string").alias("stated"), value.cast(TOTAL).alias("computed")))]
 
-    cells = {figure: compared(figure) for figure in figures}
+    cells = {figure: mismatch(figure) for figure in formulas}
     return (
-        melt(computed, cells, ["column_name", "stated", "computed", "agrees"], keep=["item_id", "line_no"])
-        .where("NOT agrees")
-        .select("item_id", "column_name", "line_no", "stated", "computed")
+        melt(computed, cells, ["column_name", "mismatch"], keep=["item_id", "line_no"])
+        .where("mismatch IS NOT NULL")
+        .select("item_id", "column_name", "line_no", "mismatch.*")
     )
+
+
+def _percent_agrees(stated: Column, computed: Column) -> Column:
+    """Text such as `12.5%` is compared by its exact value; any other text counts as null."""
+    fits_two_decimals = stated.rlike(rf"\A{INTEGER}(?:\.[0-9]{{1,2}}0*)?%\z")
+    value = F.when(fits_two_decimals, F.substring_index(stated, "%", 1).try_cast(TOTAL))
+    has_no_value = ~F.coalesce(stated.rlike(rf"\A{NUMBER}%\z"), F.lit(False))
+    return F.when(computed.isNull(), has_no_value).otherwise(value.eqNullSafe(computed))

@@ -11,6 +11,7 @@ from tillroll.operators.firsts import first_rows
 from tillroll.operators.joins import join_parent
 from tillroll.operators.merge import near_keys
 from tillroll.operators.reshape import melt
+from tillroll.runtime.sizing import measured
 from tillroll.warehouse import Warehouse
 from tillroll.warehouse.offers import dated
 from tillroll.warehouse.views import star_schema
@@ -20,8 +21,9 @@ def differing_cells(warehouse: Warehouse, export: DataFrame) -> DataFrame:
     """For items on both sides, each cell in which the item's first export row and the star view disagree."""
     columns = [column for column in LOADED_COLUMNS if column != "item_id"]
     rows = near_keys(export, warehouse["sale_items"], "item_id").withColumn("discount_applied", discount_or_zero())
-    exported = first_rows(rows, ["item_id"], ["line_no", *columns], ["line_no"])
-    both = exported.alias("exported").join(star_schema(warehouse).alias("stored"), "item_id")
+    exported = measured(first_rows(rows, ["item_id"], ["line_no", *columns], ["line_no"]))
+    star = star_schema({**warehouse, "sale_items": near_keys(warehouse["sale_items"], exported, "item_id")})
+    both = exported.alias("exported").join(star.alias("stored"), "item_id")
     cells = {
         column: [
             F.expr(f"if(exported.{column} <=> stored.{column}, NULL, CAST({side}.{column} AS string))")
@@ -49,7 +51,8 @@ def load_gaps(warehouse: Warehouse, export: DataFrame) -> DataFrame:
     )
     stored_sales = warehouse["sales"].groupBy("sale_date").agg(F.count("*").alias("n_stored_sales"))
     status = "CASE WHEN n_missing = 0 THEN 'complete' WHEN n_stored_sales = 0 THEN 'never_loaded' ELSE 'incomplete' END"
-    return days.join(stored_sales, "sale_date", "left").fillna(0, ["n_stored_sales"]).withColumn("status", F.expr(status))
+    counts = days.join(stored_sales, "sale_date", "left").fillna(0, ["n_stored_sales"])
+    return counts.withColumn("status", F.expr(status))
 
 
 def stale_prices(warehouse: Warehouse, export: DataFrame) -> DataFrame:

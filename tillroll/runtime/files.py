@@ -1,11 +1,14 @@
-"""Small control files (manifests, stage markers) on any file system that Spark can reach."""
+"""Small control files (manifests, stage markers) and temporary folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -19,39 +22,47 @@ class Folder:
         self._path = self._file_system.makeQualified(path)
         self.uri: str = self._path.toString()
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._path_class(self._path, name)
 
+    def _new_subfolder(self, prefix: str) -> JavaObject:
+        made = self._child(f"{prefix}-{uuid4().hex}")
+        self._file_system.mkdirs(made)
+        return made
+
     def has(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of that name."""
         return self._file_system.exists(self._child(name))
 
     def names(self) -> list[str]:
-        """The names of the folder's entries; none if it does not exist."""
-        if not self._file_system.exists(self._path):
-            return []
+        """The names of the folder's entries."""
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
     def read_json(self, name: str) -> Any:
-        stream = self._file_system.open(self._child(name))
-        try:
+        """The content of a file made by `create_json`."""
+        with closing(self._file_system.open(self._child(name))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def create_json(self, name: str, content: Any) -> None:
         """Make a JSON file appear whole or not at all. Raises FileExistsError if the name is taken."""
         pending = self._child(f"_pending-{uuid4().hex}")
-        stream = self._file_system.create(pending, False)
-        try:
+        with closing(self._file_system.create(pending, False)) as stream:
             stream.write(json.dumps(content, indent=1).encode())
-        finally:
-            stream.close()
         if self.has(name) or not self._file_system.rename(pending, self._child(name)):
+            self._file_system.delete(pending, False)
             raise FileExistsError(f"{self.uri}/{name}")
 
-    def create_temporary(self, prefix: str) -> str:
+    def subfolder_until_exit(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that lasts until this application ends, and return its URI."""
-        made = self._child(f"{prefix}-{uuid4().hex}")
-        self._file_system.mkdirs(made)
+        made = self._new_subfolder(prefix)
         self._file_system.deleteOnExit(made)
         return made.toString()
+
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named subfolder that lasts until the block ends, and yield its URI."""
+        made = self._new_subfolder(prefix)
+        try:
+            yield made.toString()
+        finally:
+            self._file_system.delete(made, True)

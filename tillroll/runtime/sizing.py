@@ -1,10 +1,19 @@
-"""Size checks that decide between the plan for small inputs and the plan for large ones."""
+"""Size checks that decide between the plan for small inputs and the plan for large ones.
+
+Every broadcast and every single-task window in the library stands behind `is_small`. Setting
+`spark.sql.autoBroadcastJoinThreshold` to -1 therefore forces the plans for large inputs everywhere.
+"""
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
-from tillroll.sources.scratch import materialize
+from tillroll.runtime.scratch import materialize
+
+
+def _settings(rows: DataFrame) -> JavaObject:
+    return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -13,10 +22,6 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(scans.apply(index).computeStats().sizeInBytes()) for index in range(scans.size()))
 
 
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
-
-
 def is_small(rows: DataFrame) -> bool:
     """Whether all that the frame reads fits `spark.sql.autoBroadcastJoinThreshold`.
 
@@ -32,11 +37,11 @@ def measured(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Spread an input of too few file splits over all cores, ahead of costly work per row.
+    """Spread an input that may be a single row group over all cores, ahead of costly work per row.
 
-    Larger inputs already have a split per core and are not shuffled.
+    Larger inputs come in many splits and are not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(rows) >= cores * _settings(rows).filesOpenCostInBytes():
+    if input_bytes(rows) > _settings(rows).filesMaxPartitionBytes():
         return rows
-    return rows.repartition(cores, by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, by)

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.cells import malformed_cells, missing_to_null, typed_cell
-from tillroll.model import EXPORT_COLUMNS, EXPORT_FIELDS, LOADED_FIELDS
+from tillroll.functions.cells import is_malformed, malformed_cells, missing_to_null, typed_cell
+from tillroll.model import EXPORT_COLUMNS, EXPORT_FIELDS, FIELDS, LOADED_FIELDS
 from tillroll.operators.joins import join_parent
-from tillroll.operators.sizing import measured, spread
+from tillroll.runtime.sizing import measured, spread
 from tillroll.sources.csv_files import ENDS_INSIDE_QUOTES, QUOTED_TEXT
 
 _CELL_THEN_COMMA = rf'\G((?:{QUOTED_TEXT}")?+[^,]*+),'
-_BYTE_ORDER_MARK = "﻿"
+_LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
 def _unquoted(cell: Column) -> Column:
@@ -27,60 +27,73 @@ def _unquoted(cell: Column) -> Column:
 
 
 def _cells(record: Column) -> Column:
-    """A record's cells. Unlike `from_csv`, this tells an empty last cell from an absent one."""
+    """A record's cells. Unlike `from_csv`, this needs no fixed schema and tells an empty last cell from none."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_THEN_COMMA))
     return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(record, ","))
 
 
 def file_headers(records: DataFrame) -> DataFrame:
-    """One row per file: its `header_line`, the `header` cells, and the `positions` of the export columns in it."""
+    """One row per `file_name`: its `header_line` and the cells of that `header`."""
     first_lines = measured(records.groupBy("file_name").agg(F.min("line_no").alias("line_no")).select("line_no"))
-    header = _cells(F.regexp_replace("csv_text", rf"\A{_BYTE_ORDER_MARK}", ""))
-    positions = F.transform(F.lit(list(EXPORT_COLUMNS)), lambda name: (F.array_position("header", name) - 1).cast("int"))
-    headers = join_parent(records, first_lines, "line_no", "left_semi").select(
-        "file_name", F.col("line_no").alias("header_line"), header.alias("header")
+    header = _cells(F.regexp_replace("csv_text", _LEADING_BYTE_ORDER_MARK, ""))
+    return measured(
+        join_parent(records, first_lines, "line_no", "left_semi")
+        .select("file_name", F.col("line_no").alias("header_line"), header.alias("header"))
     )
-    return measured(headers.withColumn("positions", positions))
 
 
 def split_records(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """The records below the headers, with their file's header columns, their `cells` and a `corrupt` flag."""
+    """The records below the `file_headers`, with their `cells`, a `corrupt` flag and their file's layout.
+
+    The layout is `n_columns` and, for each export column, `<column>_at`: the index of its cell, or -1.
+    """
+    layouts = headers.selectExpr(
+        "file_name", "header_line", "size(header) AS n_columns",
+        *(f"int(array_position(header, '{column}') - 1) AS {column}_at" for column in EXPORT_COLUMNS),
+    )
     text = F.col("csv_text")
-    body = join_parent(spread(records, "line_no"), headers, "file_name").where("line_no != header_line")
     # A filter on a plain projection is pushed below it, and would split the record again for each cell it names.
-    split_once = body.withColumn("cells", F.explode_outer(F.array(_cells(text))))
-    unfinished = text.contains('"') & text.rlike(ENDS_INSIDE_QUOTES)
-    return split_once.withColumn("corrupt", F.expr("size(cells) > size(header)") | unfinished).drop("csv_text")
+    split_once = spread(records, "line_no").select(
+        "line_no", "file_name",
+        (text.contains('"') & text.rlike(ENDS_INSIDE_QUOTES)).alias("unfinished"),
+        F.explode_outer(F.array(_cells(text))).alias("cells"),
+    )
+    body = join_parent(split_once, layouts, "file_name", keys_from=records).where("line_no != header_line")
+    return body.withColumn("corrupt", F.expr("size(cells) > n_columns OR unfinished"))
 
 
 def text_rows(records: DataFrame) -> DataFrame:
-    """`line_no`, `file_name`, the export columns as text, and `corrupt`.
+    """`line_no`, `file_name`, the export columns as unquoted text, and `corrupt`.
 
-    Missing tokens, absent columns, absent trailing cells and all cells of a corrupt record are null.
+    Absent columns, absent trailing cells and all cells of a corrupt record are null.
     """
-    values = F.transform("positions", lambda position: missing_to_null(F.get("cells", position)))
-    bound = split_records(records, file_headers(records)).select(
-        "line_no", "file_name", "corrupt", F.when(~F.col("corrupt"), values).alias("values")
+    return (
+        split_records(records, file_headers(records))
+        .withColumn("cells", F.expr("if(corrupt, NULL, cells)"))
+        .selectExpr(
+            "line_no", "file_name", *(f"get(cells, {column}_at) AS {column}" for column in EXPORT_COLUMNS), "corrupt"
+        )
     )
-    cells = (f"`values`[{index}] AS {column}" for index, column in enumerate(EXPORT_COLUMNS))
-    return bound.selectExpr("line_no", "file_name", *cells, "corrupt")
 
 
 def typed_rows(records: DataFrame) -> DataFrame:
-    """Like `text_rows`, in the declared types. A cell that cannot be typed is null and named in `malformed`."""
+    """Like `text_rows`, in the declared types and with null for missing tokens.
+
+    A cell that cannot be typed is null too, and is named in `malformed`; `bad_date` says if the sale date is.
+    """
     return text_rows(records).select(
-        "line_no", "file_name", *map(typed_cell, EXPORT_FIELDS), "corrupt",
+        "line_no",
+        "file_name",
+        *(missing_to_null(field.name) if field.type == "string" else typed_cell(field) for field in EXPORT_FIELDS),
+        "corrupt",
+        is_malformed(FIELDS["sale_date"]).alias("bad_date"),
         malformed_cells(LOADED_FIELDS).alias("malformed"),
     )
 
 
-def _has_bad_date() -> Column:
-    return F.array_contains("malformed", "sale_date")
-
-
 def spoils_file() -> Column:
-    """Whether a typed row makes its file unreadable."""
-    return F.col("corrupt") | _has_bad_date()
+    """Whether a typed row makes its file unreadable. Only the sale date has to be typed to tell."""
+    return F.expr("corrupt OR bad_date")
 
 
 def file_checks(rows: DataFrame) -> DataFrame:
@@ -88,7 +101,7 @@ def file_checks(rows: DataFrame) -> DataFrame:
     return rows.groupBy("file_name").agg(
         F.count("*").alias("n_records"),
         F.count_if("corrupt").alias("n_corrupt"),
-        F.count_if(_has_bad_date()).alias("n_bad_dates"),
+        F.count_if("bad_date").alias("n_bad_dates"),
     )
 
 
@@ -98,5 +111,6 @@ def unreadable_files(rows: DataFrame) -> DataFrame:
 
 
 def without_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The typed rows of all other files, less the `corrupt` flag."""
-    return join_parent(rows, files.select("file_name"), "file_name", "left_anti").select(*rows.drop("corrupt").columns)
+    """The records or typed rows of all other files, less the flags that only an unreadable file sets."""
+    kept = join_parent(rows, files.select("file_name"), "file_name", "left_anti")
+    return kept.selectExpr(*(column for column in rows.columns if column not in ("corrupt", "bad_date")))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.operators.joins import join_parent
 from tillroll.operators.ranking import with_position, with_running_totals
-from tillroll.sources.scratch import materialize
+from tillroll.runtime.scratch import materialize
 from tillroll.sources.tables import SCHEMAS
 
 # An opening quote and all that follows it up to, but without, its closing quote.
@@ -22,6 +22,9 @@ QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 # Text that, read from the start of a record, stops in the middle of a quoted cell.
 ENDS_INSIDE_QUOTES = rf'\A(?:(?:{QUOTED_TEXT}"|(?!"))[^,]*+,)*+{QUOTED_TEXT}\z'
 
+# A quote that stays open for longer is a stray one, and must not gather half a file into one record.
+MAX_RECORD_LINES = 10_000
+
 
 def is_record_table(location: str) -> bool:
     """Whether the location is a Parquet table of already numbered records rather than CSV files."""
@@ -95,6 +98,6 @@ def _lines_of_long_records(numbered: DataFrame) -> DataFrame:
             F.max("line_no").alias("last_line"),
             F.min_by("opens", "line_no").alias("opens"),
         )
-        .where("opens")
+        .where(f"opens AND last_line - first_line < {MAX_RECORD_LINES}")
         .select(F.explode(F.sequence("first_line", "last_line")).alias("line_no"), "first_line")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.cells import typed_cell
 from tillroll.model import EXPORT_COLUMNS, EXPORT_FIELDS
-from tillroll.operators.sizing import spread
+from tillroll.runtime.sizing import spread
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -27,8 +27,8 @@ def read_json_records(spark: SparkSession, location: str, schema: str) -> DataFr
 
 def read_json_lines(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Like `read_json_records`, with each line's own `json_text` after its values."""
-    record = F.from_json("value", schema, {"mode": "FAILFAST"})
-    return spark.read.text(location).select(record.alias("record"), "value").selectExpr("record.*", "value AS json_text")
+    lines = spark.read.text(location).withColumn("record", F.from_json("value", schema, {"mode": "FAILFAST"}))
+    return lines.selectExpr("record.*", "value AS json_text")
 
 
 def _objects(json_text: str) -> Column:

@@ -1,12 +1,14 @@
 """Publishing several Parquet tables together or not at all.
 
-Spark writes each table's new files into a fresh folder under `data/`. They become visible only when the next
-numbered manifest under `versions/`, which lists the paths of every table, has been created. Nothing is ever
-overwritten or removed, so a failed run leaves no trace for readers and earlier versions stay readable.
+Spark commits one table at a time, but a load must change eleven at once. So Spark writes each table's new files
+into a fresh folder under `data/`, and they become visible only when the next numbered manifest under `versions/`,
+which lists the paths of every table, has been created. Nothing is ever overwritten or removed, so a failed run
+leaves no trace for readers and earlier versions stay readable.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -17,9 +19,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.merge import near_keys, same_keys
-from tillroll.session import concurrently
-from tillroll.sources.files import Folder
+from tillroll.operators.joins import same_keys
+from tillroll.operators.merge import near_keys
+from tillroll.runtime.files import Folder
+from tillroll.runtime.scratch import save, scratch_path
+from tillroll.runtime.session import concurrently
 
 
 class PublishConflict(RuntimeError):
@@ -27,76 +31,94 @@ class PublishConflict(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Link:
-    """Take over the files of a plain Parquet scan without copying them. They are only ever read."""
+class Change:
+    """What the next version does to one table."""
 
     rows: DataFrame
 
     def write(self, paths: list[str], folder: str) -> list[str]:
-        return [unquote(uri) for uri in self.rows.inputFiles()]
+        """Write any new files into the unused `folder`, and return the paths that replace the table's `paths`."""
+        raise NotImplementedError
 
 
 @dataclass(frozen=True)
-class Append:
-    """Add rows to a table."""
+class Link(Change):
+    """Make the Parquet data at `locations`, which `rows` reads, the table without copying it. It is only read."""
 
-    rows: DataFrame
+    locations: Sequence[str] = ()
+
+    def write(self, paths: list[str], folder: str) -> list[str]:
+        return list(self.locations)
+
+
+class Append(Change):
+    """Add rows to a table."""
 
     def write(self, paths: list[str], folder: str) -> list[str]:
         self.rows.write.parquet(folder)
         return [*paths, folder]
 
 
-@dataclass(frozen=True)
-class Replace:
+class Replace(Change):
     """Make these rows the whole table."""
 
-    rows: DataFrame
-
     def write(self, paths: list[str], folder: str) -> list[str]:
-        return Append(self.rows).write([], folder)
+        self.rows.write.parquet(folder)
+        return [folder]
 
 
 @dataclass(frozen=True)
-class ReplaceDays:
-    """Store rows in a folder per `sale_date`, in place of what the table held for those days."""
+class ReplaceDays(Change):
+    """Store rows in a folder per `sale_date`, in place of what the table held for those days and any `cleared` one."""
 
-    rows: DataFrame
+    cleared: Sequence[date] = ()
 
     def write(self, paths: list[str], folder: str) -> list[str]:
         by_day = self.rows.withColumn("day", F.col("sale_date")).hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet(folder)
-        days = {name for name in Folder(self.rows.sparkSession, folder).names() if name.startswith("day=")}
-        kept = [path for path in paths if path.rpartition("/")[2] not in days]
-        return [*kept, *(f"{folder}/{day}" for day in sorted(days))]
+        written = sorted(name for name in Folder(self.rows.sparkSession, folder).names() if name.startswith("day="))
+        replaced = {*written, *(f"day={day}" for day in self.cleared)}
+        kept = [path for path in paths if path.rpartition("/")[2] not in replaced]
+        return [*kept, *(f"{folder}/{day}" for day in written)]
 
 
 @dataclass(frozen=True)
-class Upsert:
-    """Add rows in place of the stored ones with the same keys, rewriting only the files that hold those.
+class Upsert(Change):
+    """Add rows in place of the stored ones with the same `keys`, the first of which must be an id or a date.
 
-    `rows` is read several times, so it should be materialized. The first key must be an id or a date.
+    Only the stored files that hold such a key are written anew, without it.
     """
 
-    rows: DataFrame
     keys: Sequence[str]
 
     def write(self, paths: list[str], folder: str) -> list[str]:
-        if not paths:
-            return Append(self.rows).write(paths, folder)
-        reader = self.rows.sparkSession.read.schema(self.rows.schema)
-        stored = reader.parquet(*paths)
-        located = stored.select(*self.keys, F.col("_metadata.file_path").alias("file"))
-        replaced = same_keys(near_keys(located, self.rows, self.keys[0]), self.rows, self.keys, "left_semi")
-        touched = {urlparse(row.file).path: row.file for row in replaced.select("file").distinct().collect()}
+        added, kept = f"{folder}/added", f"{folder}/kept"
+        rows = save(self.rows, added)
+        reader = rows.sparkSession.read.schema(rows.schema)
+        touched = self._files_holding(rows, reader.parquet(*paths)) if paths else []
         if not touched:
-            return Append(self.rows).write(paths, folder)
-        survivors = same_keys(reader.parquet(*map(unquote, touched.values())), self.rows, self.keys, "left_anti")
-        untouched = [unquote(uri) for uri in stored.inputFiles() if urlparse(uri).path not in touched]
-        return Append(self.rows.unionByName(survivors)).write(untouched, folder)
+            return [*paths, added]
+        same_keys(reader.parquet(*touched), rows, self.keys, "left_anti").write.parquet(kept)
+
+        dropped = set(map(_path_part, touched))
+        remaining = []
+        for path in paths:
+            if any(file.startswith(_path_part(path)) for file in dropped):
+                files = map(unquote, reader.parquet(path).inputFiles())
+                remaining.extend(file for file in files if _path_part(file) not in dropped)
+            else:
+                remaining.append(path)
+        return [*remaining, kept, added]
+
+    def _files_holding(self, rows: DataFrame, stored: DataFrame) -> list[str]:
+        located = stored.select(*self.keys, F.col("_metadata.file_path").alias("file"))
+        replaced = same_keys(near_keys(located, rows, self.keys[0]), rows, self.keys, "left_semi")
+        return [unquote(row.file) for row in replaced.select("file").distinct().collect()]
 
 
-Change = Link | Append | Replace | ReplaceDays | Upsert
+def _path_part(uri: str) -> str:
+    """Spark spells one file as `file:/a` in some places and as `file:///a` in others."""
+    return urlparse(uri, allow_fragments=False).path
 
 
 @dataclass(frozen=True, eq=False)
@@ -108,9 +130,12 @@ class Snapshot(Mapping[str, DataFrame]):
     schemas: dict[str, str] = field(default_factory=dict)
     paths: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    _listed: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._scan(self.schemas[name], self.paths[name])
+        if name not in self._listed:
+            self._listed[name] = self.read(name, self.schemas[name])
+        return self._listed[name]
 
     def __contains__(self, name: object) -> bool:
         return name in self.schemas
@@ -121,16 +146,18 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.schemas)
 
-    def _scan(self, schema: str, paths: Sequence[str]) -> DataFrame:
-        return self.store.spark.read.schema(schema).parquet(*paths)
-
     def read(self, name: str, schema: str) -> DataFrame:
         """A table under the caller's schema: columns its files lack are null, and an unknown table is empty."""
-        return self._scan(schema, self.paths.get(name, []))
+        return self.store.spark.read.schema(schema).parquet(*self.paths.get(name, []))
 
     def read_day(self, name: str, day: date) -> DataFrame:
         """One day of a table written with `ReplaceDays`, without opening any other day's folder."""
-        return self._scan(self.schemas[name], [path for path in self.paths[name] if path.endswith(f"/day={day}")])
+        folders = [path for path in self.paths[name] if path.endswith(f"/day={day}")]
+        return self.store.spark.read.schema(self.schemas[name]).parquet(*folders)
+
+    def copy_of(self, name: str) -> Change:
+        """The change that gives another store this table."""
+        return Link(self[name], self.paths[name])
 
     def prepare(self, changes: Mapping[str, Change], **notes: Any) -> Snapshot:
         """Write the changes and return the next version, which no reader sees until it is published."""
@@ -149,24 +176,32 @@ class Snapshot(Mapping[str, DataFrame]):
 
 
 class TableStore:
-    """A folder of versioned tables.
+    """A folder of tables that are published together; without a `location`, a new one in scratch space.
 
-    Two writers cannot both publish the same version where renaming a file is atomic, as on HDFS. On an
-    object store, run one writer at a time; readers are safe either way.
+    Two writers cannot both publish the same version where a rename refuses to overwrite, as on HDFS. Elsewhere,
+    run one writer at a time. Readers are safe either way.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
-        self._manifests = Folder(spark, f"{location}/versions")
+        self._manifests = Folder(spark, f"{location or scratch_path(spark, 'store')}/versions")
         self.root = self._manifests.uri.removesuffix("/versions")
 
+    def _lacks(self, version: int) -> bool:
+        return not self._manifests.has(f"{version:08d}.json")
+
     def latest(self) -> Snapshot:
         """The newest published version; version 0, without tables, if there is none."""
-        versions = [int(name.removesuffix(".json")) for name in self._manifests.names() if name.endswith(".json")]
-        return self.at(max(versions)) if versions else Snapshot(self)
+        # Versions have no gaps, so a binary search finds the last without listing them all.
+        too_high = 1
+        while not self._lacks(too_high):
+            too_high *= 2
+        return self.at(bisect_left(range(1, too_high), True, key=self._lacks))
 
     def at(self, version: int) -> Snapshot:
-        return Snapshot(self, version, **self._manifests.read_json(f"{version:08d}.json"))
+        """A published version by its number."""
+        manifest = self._manifests.read_json(f"{version:08d}.json") if version else {}
+        return Snapshot(self, version, **manifest)
 
     def publish(self, prepared: Snapshot) -> Snapshot:
         """Make a prepared version visible, in one step."""

@@ -6,11 +6,13 @@ A data folder holds each table as `<name>.parquet`, which may be one file or a f
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.model import EXPORT_SCHEMA, LOOKUPS, TABLES
+from tillroll.runtime.files import Folder
+from tillroll.sources.store import Change, Link, Replace
 
 SCHEMAS = {
     "sales_export": EXPORT_SCHEMA,
@@ -21,12 +23,16 @@ SCHEMAS = {
     **{f"wh_{table.name}": table.schema for table in TABLES if table not in LOOKUPS},
 }
 
+_LOOKUPS = {lookup.name: lookup for lookup in LOOKUPS}
+
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables in `SCHEMAS`."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -36,21 +42,31 @@ def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class WarehouseDump(Mapping[str, DataFrame]):
-    """The eleven tables as a data folder's `wh_*` tables hold them, with the six lookups in `wh_labels`."""
+    """The eleven tables as a data folder's `wh_*` tables hold them, with the six lookups in `wh_labels`.
+
+    A table's files are listed when it is first asked for, so a job needs only the tables that it reads.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._data_dir = data_dir
+        self._read = cache(partial(read_table, spark, data_dir))
 
     def __getitem__(self, name: str) -> DataFrame:
-        lookup = next((table for table in LOOKUPS if table.name == name), None)
-        if lookup is None:
-            return read_table(self._spark, self._data_dir, f"wh_{name}")
-        labels = read_table(self._spark, self._data_dir, "wh_labels")
-        return labels.where(F.col("lookup_name") == name).select("label_id", "label_text").toDF(*lookup.columns)
+        if name not in _LOOKUPS:
+            return self._read(f"wh_{name}")
+        key, text = _LOOKUPS[name].columns
+        labels = self._read("wh_labels").where(f"lookup_name = '{name}'")
+        return labels.selectExpr(f"label_id AS {key}", f"label_text AS {text}")
 
     def __iter__(self) -> Iterator[str]:
         return (table.name for table in TABLES)
 
     def __len__(self) -> int:
         return len(TABLES)
+
+    def copy_of(self, name: str) -> Change:
+        """The change that gives a store this table. Only the lookups, which share their files, are written."""
+        if name in _LOOKUPS:
+            return Replace(self[name])
+        return Link(self[name], [Folder(self._spark, table_path(self._data_dir, f"wh_{name}")).uri])

@@ -5,37 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_parent
+from tillroll.runtime.scratch import materialize
 from tillroll.sources.csv_exports import file_checks, typed_rows, without_files
 from tillroll.sources.csv_files import is_record_table, records_from_lines, text_lines
-from tillroll.sources.scratch import materialize
 from tillroll.sources.store import Append, Change, Snapshot
 from tillroll.sources.tables import SCHEMAS
-from tillroll.streaming.runner import StoredStream, stream_parquet
+from tillroll.streaming.runner import StoredStream, file_stream_options, stream_parquet
 
 STAGED_ROWS = "staged_rows"
 FILE_LOG = "file_log"
-FILE_LOG_SCHEMA = "file_name string, n_records bigint, n_corrupt bigint, n_bad_dates bigint, status string"
-
-
-def _stage_records(tables: Snapshot, batch: DataFrame) -> dict[str, Change]:
-    logged = tables.read(FILE_LOG, "file_name string")
-    records = materialize(join_parent(batch, logged, "file_name", "left_anti").select(*batch.columns))
-    rows = materialize(typed_rows(records))
-    files = materialize(
-        records.groupBy("file_name")
-        .agg(F.max("line_no").alias("last_line_no"))
-        .join(file_checks(rows), "file_name", "left")
-        .fillna(0)
-        .withColumn("status", F.expr("if(n_corrupt + n_bad_dates > 0, 'unreadable', 'staged')"))
-    )
-    return {FILE_LOG: Append(files), STAGED_ROWS: Append(without_files(rows, files.where("status = 'unreadable'")))}
-
-
-def _stage_lines(tables: Snapshot, lines: DataFrame) -> dict[str, Change]:
-    """Number a batch of files after those that arrived before it, and stage them."""
-    (lines_before,) = tables.read(FILE_LOG, "last_line_no bigint").agg(F.max("last_line_no")).first()
-    return _stage_records(tables, records_from_lines(lines).withColumn("line_no", F.col("line_no") + (lines_before or 0)))
+_FILE_LOG_SCHEMA = "file_name string, n_records bigint, n_corrupt bigint, n_bad_dates bigint, status string"
 
 
 def csv_drop(spark: SparkSession, location: str, files_per_batch: int) -> StoredStream:
@@ -46,11 +25,31 @@ def csv_drop(spark: SparkSession, location: str, files_per_batch: int) -> Stored
     if is_record_table(location):
         # One export may span several parts of the table, so all parts that have arrived form one batch.
         return StoredStream("csv_drop", stream_parquet(spark, location, SCHEMAS["export_csv"]), _stage_records)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(**file_stream_options(files_per_batch))
     return StoredStream("csv_drop", text_lines(reader, location), _stage_lines)
 
 
 def file_report(tables: Snapshot) -> DataFrame:
     """The file log with `n_staged`, the rows that the staging table really holds of each file."""
     staged = tables.read(STAGED_ROWS, "file_name string").groupBy("file_name").agg(F.count("*").alias("n_staged"))
-    return tables.read(FILE_LOG, FILE_LOG_SCHEMA).join(staged, "file_name", "left").fillna(0)
+    return tables.read(FILE_LOG, _FILE_LOG_SCHEMA).join(staged, "file_name", "left").fillna(0)
+
+
+def _stage_records(tables: Snapshot, batch: DataFrame) -> dict[str, Change]:
+    records = without_files(batch, tables[FILE_LOG]) if FILE_LOG in tables else batch
+    rows = typed_rows(records)
+    files = materialize(
+        records.groupBy("file_name")
+        .agg(F.max("line_no").alias("last_line_no"))
+        .join(file_checks(rows), "file_name", "left")
+        .fillna(0)
+        .withColumn("status", F.expr("if(n_corrupt + n_bad_dates > 0, 'unreadable', 'staged')"))
+    )
+    return {FILE_LOG: Append(files), STAGED_ROWS: Append(without_files(rows, files.where("status = 'unreadable'")))}
+
+
+def _stage_lines(tables: Snapshot, lines: DataFrame) -> dict[str, Change]:
+    """Number a batch of files after those that arrived before it, and stage them."""
+    (last_line_no,) = tables.read(FILE_LOG, "last_line_no bigint").agg(F.max("last_line_no")).first()
+    records = records_from_lines(lines).withColumn("line_no", F.col("line_no") + (last_line_no or 0))
+    return _stage_records(tables, records)

@@ -7,15 +7,15 @@ stands earlier then takes its place. Rows that were there before the stream have
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.model import CHANNELS, CONTACT_COLUMNS, CUSTOMERS, ENTITIES, LOAD_ORDER, Table
 from tillroll.operators.firsts import first_rows
-from tillroll.operators.merge import near_keys
-from tillroll.session import concurrently
-from tillroll.sources.scratch import materialize, materialize_observed
-from tillroll.sources.store import Append, Change, Snapshot, Upsert
+from tillroll.operators.merge import near_keys, side_by_side
+from tillroll.runtime.session import concurrently
+from tillroll.runtime.sizing import measured
+from tillroll.sources.store import Change, Snapshot, Upsert
 from tillroll.streaming.runner import StoredStream
 from tillroll.warehouse.faults import split_faulty
 from tillroll.warehouse.labels import with_label_ids
@@ -23,6 +23,35 @@ from tillroll.warehouse.merge import merge_labels
 from tillroll.warehouse.offers import conform, customer_offers, first_offers, label_offers, latest_contact_order
 from tillroll.warehouse.quarantine import quarantine
 
+# The tables whose values depend on which row of a key comes first.
+_CONTESTED = (CHANNELS, *ENTITIES)
+
+
+def warehouse_ingest(export: DataFrame) -> StoredStream:
+    """Merge each batch into the eleven tables of a store, and its faulty rows into `quarantine`, together."""
+    return StoredStream("ingest", export, _merge_batch)
+
+
+def _merge_batch(warehouse: Snapshot, batch: DataFrame) -> dict[str, Change]:
+    # Spark cannot prune the columns of a batch, so a large one is written down for its many narrow readers.
+    clean, faulty = split_faulty(measured(batch))
+    rows = conform(clean)
+    ids, changes = merge_labels(warehouse, label_offers(rows))
+    merged = concurrently(batch.sparkSession, lambda table: _merge_table(warehouse, table, rows, ids), _CONTESTED)
+    return changes | {table.name: change for table, change in zip(_CONTESTED, merged)} | quarantine(warehouse, faulty)
+
+
+def _merge_table(warehouse: Snapshot, table: Table, rows: DataFrame, ids: DataFrame) -> Change:
+    offers = _offers(rows, ids, table)
+    stored = near_keys(warehouse.read(table.name, offers.schema.toDDL()), offers if table.label else rows, table.key)
+    wins = {column: _offer_wins(column) for column in offers.columns[1:]}
+    changed = (
+        side_by_side(stored, offers, table.key, "right")
+        .where(" OR ".join(dict.fromkeys(wins.values())))
+        .selectExpr(table.key, *(f"if({won}, new.{column}, old.{column}) AS {column}" for column, won in wins.items()))
+    )
+    return Upsert(changed, [table.key])
+
 
 def _offers(rows: DataFrame, ids: DataFrame, table: Table) -> DataFrame:
     """The batch's best row for each key of the table, in the table's columns and with its origins."""
@@ -36,37 +65,11 @@ def _offers(rows: DataFrame, ids: DataFrame, table: Table) -> DataFrame:
         firsts = customer_offers(rows, **origins)
     else:
         firsts = first_offers(rows, table, **origins)
-    return with_label_ids(firsts, ids, table.label_parents).select(*table.columns, *origins)
+    return with_label_ids(firsts, ids, table.label_parents).selectExpr(*table.columns, *origins)
 
 
-def _offer_wins(column: str) -> Column:
-    """Whether the `new` row rather than the `old` one supplies the column."""
+def _offer_wins(column: str) -> str:
+    """The SQL condition under which the `new` row rather than the `old` one supplies the column."""
     if column in (*CONTACT_COLUMNS, "contact_origin"):
-        return F.expr("old.contact_origin IS NULL OR new.contact_origin > old.contact_origin")
-    return F.expr("old IS NULL OR new.origin < old.origin")
-
-
-def _merge_table(warehouse: Snapshot, table: Table, offers: DataFrame) -> Change:
-    key, columns = table.key, offers.columns[1:]
-    stored = near_keys(warehouse.read(table.name, offers.schema.toDDL()), offers, key)
-    contests = offers.select(key, F.struct(*columns).alias("new")).join(
-        stored.select(key, F.struct(*columns).alias("old")), key, "left"
-    )
-    values = (F.when(_offer_wins(name), F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name) for name in columns)
-    won = contests.where(_offer_wins("origin") | _offer_wins(columns[-1]))
-    rows, replaces = materialize_observed(won.select(key, *values, F.isnotnull("old").alias("replaces")), F.bool_or("replaces"))
-    return Upsert(rows.drop("replaces"), [key]) if replaces else Append(rows.drop("replaces"))
-
-
-def _merge_batch(warehouse: Snapshot, batch: DataFrame) -> dict[str, Change]:
-    clean, faulty = split_faulty(materialize(batch))
-    rows = conform(clean)
-    ids, changes = merge_labels(warehouse, label_offers(rows))
-    contested = (CHANNELS, *ENTITIES)
-    merged = concurrently(batch.sparkSession, lambda table: _merge_table(warehouse, table, _offers(rows, ids, table)), contested)
-    return changes | {table.name: change for table, change in zip(contested, merged)} | quarantine(warehouse, faulty)
-
-
-def warehouse_ingest(export: DataFrame) -> StoredStream:
-    """Merge each batch into the eleven tables of a store, and its faulty rows into `quarantine`, together."""
-    return StoredStream("ingest", export, _merge_batch)
+        return "old.contact_origin IS NULL OR new.contact_origin > old.contact_origin"
+    return "old IS NULL OR new.origin < old.origin"

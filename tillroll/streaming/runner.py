@@ -3,50 +3,57 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.merge import near_keys, same_keys
-from tillroll.sources.scratch import materialize
+from tillroll.operators.joins import same_keys
+from tillroll.operators.merge import near_keys
+from tillroll.runtime.scratch import materialize, scratch_scope
 from tillroll.sources.store import Append, Change, Snapshot, TableStore, Upsert
 
-# From the published tables and a batch of rows to the changes that the batch makes.
-BatchStep = Callable[[Snapshot, DataFrame], Mapping[str, Change]]
-
 
 def stream_parquet(spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at a location, and those that appear there later, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(**file_stream_options(files_per_batch))
     # A file stream refuses the path of a single file, but follows a pattern to a file or a folder alike.
     folder, slash, name = location.rstrip("/").rpartition("/")
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
+def file_stream_options(files_per_batch: int | None) -> dict[str, str | int]:
+    """Reader options under which no file is missed. By default Spark skips those a week older than the newest."""
+    return {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+
+
+@dataclass(frozen=True)
 class StoredStream:
-    """A stream whose batches are folded into the tables of a store.
+    """A stream of `rows` whose batches are folded into the tables of a store.
 
-    The id of a batch is published in the same manifest as its changes. If the job stops between publishing a
-    batch and Spark recording it, Spark delivers the batch again and it is recognised and skipped.
+    `step` takes the published tables and a batch, and returns the changes that the batch makes. The id of the
+    batch is published in the same manifest as those changes. If the job stops between publishing a batch and
+    Spark recording it, Spark delivers the batch again and it is recognised and skipped.
     """
 
-    def __init__(self, name: str, rows: DataFrame, step: BatchStep, output_mode: str = "append"):
-        self.name = name
-        self.rows = rows
-        self.step = step
-        self.output_mode = output_mode
+    name: str
+    rows: DataFrame
+    step: Callable[[Snapshot, DataFrame], Mapping[str, Change]]
+    output_mode: str = "append"
 
     def apply_batch(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
         """Publish the batch's changes, unless they have been published before."""
         tables = store.latest()
         progress = f"{self.name}_batch"
-        if batch_id > tables.notes.get(progress, -1):
-            tables.commit(self.step(tables, batch), **{progress: batch_id})
-        else:
+        published_id = tables.notes.get(progress, -1)
+        if batch_id > published_id:
+            with scratch_scope(store.spark):
+                tables.commit(self.step(tables, batch), **{progress: batch_id})
+        elif batch_id == published_id:
             # A stateful query commits its own state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"the checkpoint of {self.name} is at batch {batch_id}, its tables at {published_id}")
 
     def start(self, store: TableStore, **trigger: str | bool) -> StreamingQuery:
         """Start from the checkpoint kept in the store; `trigger` is that of `DataStreamWriter.trigger`."""
@@ -64,18 +71,17 @@ class StoredStream:
 
 
 def accumulate(
-    tables: Snapshot, name: str, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    tables: Snapshot, name: str, partial: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
 ) -> dict[str, Change]:
-    """The change that folds `rows` into a table with one row per key.
+    """The change that folds a batch's `partial` result, one row per key, into the table of the result so far.
 
-    `combine` reduces rows to one per key in the same columns, and must not depend on their order or grouping.
+    `combine` reduces such rows to one per key in the same columns, and must not depend on their order.
     """
-    partial = combine(rows)
     if name not in tables:
         return {name: Append(partial)}
     partial = materialize(partial)
     stored = same_keys(near_keys(tables[name], partial, keys[0]), partial, keys, "left_semi")
-    return {name: Upsert(materialize(combine(partial.unionByName(stored))), keys)}
+    return {name: Upsert(combine(partial.unionByName(stored)), keys)}
 
 
 def first_sightings(tables: Snapshot, name: str, rows: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,6 @@ from tillroll.model import CATEGORIES, CONTACT_COLUMNS, LOAD_ORDER, MONEY, SALE_
 from tillroll.operators.firsts import first_rows
 from tillroll.operators.joins import join_parent
 from tillroll.operators.merge import absent_from
-from tillroll.sources.scratch import materialize
 from tillroll.sources.store import Append, Change, Snapshot, Upsert
 from tillroll.streaming.runner import StoredStream, accumulate, first_sightings
 from tillroll.warehouse import Warehouse
@@ -60,23 +61,25 @@ def daily_sales(export: DataFrame) -> StoredStream:
         ones = batch.selectExpr("sale_date", "1 AS n_rows", "0 AS n_sales").unionByName(
             sales.selectExpr("sale_date", "0 AS n_rows", "1 AS n_sales")
         )
-        return {"counted_sales": Append(sales)} | accumulate(tables, "daily_sales", ones, ["sale_date"], combine)
+        days = accumulate(tables, "daily_sales", combine(ones), ["sale_date"], combine)
+        return {"counted_sales": Append(sales)} | days
 
     return StoredStream("daily_sales", dated(export).select("sale_id", "sale_date"), step)
 
 
 def customer_contacts(export: DataFrame) -> StoredStream:
     """Each customer's names and email from the first row of their latest day, with their first and last days."""
+    latest_columns = [*CONTACT_COLUMNS, "last_date", "line_no"]
 
     def combine(rows: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*CONTACT_COLUMNS, "last_date", "line_no"), latest_contact_order("last_date"))
+        latest = F.max(F.struct(latest_contact_order("last_date"), *latest_columns))
         customers = rows.groupBy("customer_id").agg(
             latest.alias("latest"), F.min("first_date").alias("first_date"), F.sum("n_rows").alias("n_rows")
         )
-        return customers.select("customer_id", "latest.*", "first_date", "n_rows")
+        return customers.select("customer_id", *(f"latest.{name}" for name in latest_columns), "first_date", "n_rows")
 
     def step(tables: Snapshot, batch: DataFrame) -> dict[str, Change]:
-        return accumulate(tables, "customer_contacts", batch, ["customer_id"], combine)
+        return accumulate(tables, "customer_contacts", combine(batch), ["customer_id"], combine)
 
     rows = dated(export, "customer_id").selectExpr(
         "customer_id", *CONTACT_COLUMNS, "sale_date AS first_date", "sale_date AS last_date", "line_no", "1 AS n_rows"
@@ -87,10 +90,12 @@ def customer_contacts(export: DataFrame) -> StoredStream:
 def fault_counts(export: DataFrame) -> StoredStream:
     """The faults per day, column and rule. The calendar bounds these groups, so Spark's state store holds them."""
     keys = ["sale_date", "column_name", "rule"]
-    counts = cell_faults(export).groupBy(*keys).agg(F.count("*").alias("n_faults"), F.min("line_no").alias("first_line_no"))
+    counts = cell_faults(export).groupBy(*keys).agg(
+        F.count("*").alias("n_faults"), F.min("line_no").alias("first_line_no")
+    )
 
     def step(_: Snapshot, updated: DataFrame) -> dict[str, Change]:
-        return {"fault_counts": Upsert(materialize(updated), keys)}
+        return {"fault_counts": Upsert(updated, keys)}
 
     return StoredStream("fault_counts", counts, step, output_mode="update")
 
@@ -101,9 +106,9 @@ def category_revenue(export: DataFrame, warehouse: Warehouse, window_days: int =
     Rows that repeat one already in `counted_lines` add nothing. Unknown products fall under a null category.
     """
     products = with_label_texts(warehouse["products"], warehouse, [CATEGORIES]).select("product_id", "category")
-    keys = ["window_start", "category"]
+    keys = ("window_start", "category")
 
-    def sums(rows: DataFrame, *by: str) -> DataFrame:
+    def combine(rows: DataFrame, by: Sequence[str] = keys) -> DataFrame:
         return rows.groupBy(*by).agg(
             F.sum("n_rows").alias("n_rows"), F.sum("units").alias("units"), total("revenue").alias("revenue")
         )
@@ -115,11 +120,11 @@ def category_revenue(export: DataFrame, warehouse: Warehouse, window_days: int =
         )
         # Days are summed before they are copied into their windows. Plain dates keep time zones out of it.
         windows = (
-            sums(amounts, "sale_date", "category")
+            combine(amounts, by=["sale_date", "category"])
             .withColumn("days_in", F.expr(f"explode(sequence(0, {window_days - 1}))"))
             .withColumn("window_start", F.date_sub("sale_date", "days_in"))
         )
-        revenue = accumulate(tables, "category_revenue", windows, keys, lambda rows: sums(rows, *keys))
+        revenue = accumulate(tables, "category_revenue", combine(windows), keys, combine)
         return {"counted_lines": Append(lines)} | revenue
 
     usable = dated(export, "item_id", "product_id", "original_price").where("quantity > 0")

@@ -4,19 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tillroll.model import LOOKUPS, TABLES
-from tillroll.sources.scratch import scratch_path
-from tillroll.sources.store import Link, Replace, Snapshot, TableStore
+from tillroll.model import TABLES
+from tillroll.sources.store import Link, Snapshot, TableStore
 from tillroll.sources.tables import WarehouseDump
-from tillroll.warehouse import Warehouse
 
 
-def open_store(spark: SparkSession, location: str | None) -> TableStore:
-    """The store at `location`, or a new scratch store that lasts as long as the application."""
-    return TableStore(spark, location or scratch_path(spark, "store"))
-
-
-def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
+def open_warehouse(spark: SparkSession, location: str) -> Snapshot | WarehouseDump:
     """The newest version published at `location`, or else the `wh_*` tables that lie there."""
     return TableStore(spark, location).latest() or WarehouseDump(spark, location)
 
@@ -27,17 +20,13 @@ def create_warehouse(store: TableStore) -> Snapshot:
     return current or current.commit({table.name: Link(current.read(table.name, table.schema)) for table in TABLES})
 
 
-def copy_warehouse(source: Warehouse, store: TableStore) -> Snapshot:
-    """Publish `source` as the store's first version, unless the store already holds a warehouse.
+def working_copy(spark: SparkSession, data_dir: str, target: str | None) -> Snapshot:
+    """The warehouse that a job changes: what `target` has published, or at first a copy of the one in `data_dir`.
 
-    The copy is shallow: the large tables keep pointing at the source's files, which loads never change.
+    The copy is shallow: the large tables keep pointing at the stored files, which loads never change.
     """
-    current = store.latest()
-    return current or current.commit(
-        {table.name: (Replace if table in LOOKUPS else Link)(source[table.name]) for table in TABLES}
-    )
-
-
-def working_copy(spark: SparkSession, data_dir: str, target: str | None) -> Snapshot:
-    """The warehouse that a job changes: what `target` has published, or at first a copy of the stored one."""
-    return copy_warehouse(open_warehouse(spark, data_dir), open_store(spark, target))
+    current = TableStore(spark, target).latest()
+    if current:
+        return current
+    source = open_warehouse(spark, data_dir)
+    return current.commit({table.name: source.copy_of(table.name) for table in TABLES})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.model import LABEL_TABLES, SALE_ITEMS, TABLES, Table
 from tillroll.operators.reshape import union_tagged
-from tillroll.session import concurrently
+from tillroll.runtime.session import concurrently
 from tillroll.warehouse.offers import daily_offers, dated, offered_columns
 
 _WAREHOUSE_NAMES = {table.label: table.text_column for table in LABEL_TABLES} | {"channel_campaigns": "campaign_name"}

@@ -13,18 +13,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.constraints import broken_rule
 from tillroll.model import CUSTOMERS, LOADED_FIELDS, PRODUCTS, Field
-from tillroll.operators.reshape import melt, union_tagged
+from tillroll.operators.joins import narrowed_to
+from tillroll.runtime.scratch import materialize
+from tillroll.runtime.sizing import is_small
 
-EVERY_ROW = "every_row"
+FIRST_ROW_KEYS = (CUSTOMERS.key, PRODUCTS.key)
 
-# For each key, the fields that are read from its first row of the day alone.
-FIRST_ROW_FIELDS = {
-    table.key: tuple(field for field in table.fields[1:] if field in LOADED_FIELDS) for table in (CUSTOMERS, PRODUCTS)
-}
-
-# For each field, the key whose first row it is checked on, or EVERY_ROW.
-_SCOPES = dict.fromkeys(LOADED_FIELDS, EVERY_ROW) | {
-    field: key for key, fields in FIRST_ROW_FIELDS.items() for field in fields
+# The columns that are read from a key's first row of the day alone, each with that key.
+FIRST_ROW_COLUMNS = {
+    field.name: table.key for table in (CUSTOMERS, PRODUCTS) for field in table.fields[1:] if field in LOADED_FIELDS
 }
 
 
@@ -34,64 +31,68 @@ def _rules(rows: DataFrame, fields: Sequence[Field]) -> list[Column]:
     return [broken_rule(field, malformed) for field in fields]
 
 
-def has_fault(rows: DataFrame, fields: Sequence[Field] = LOADED_FIELDS) -> Column:
-    """Whether a row of `rows` has a fault in any of the fields."""
-    return F.coalesce(*_rules(rows, fields)).isNotNull()
-
-
-def row_faults(rows: DataFrame) -> Column:
-    """A row's faults as a map from column name to rule."""
-    rules = F.map_from_arrays(F.lit([field.name for field in LOADED_FIELDS]), F.array(*_rules(rows, LOADED_FIELDS)))
-    return F.map_filter(rules, lambda _, rule: rule.isNotNull())
+def cell_faults(
+    rows: DataFrame, fields: Sequence[Field] = LOADED_FIELDS, keep: Sequence[str] = ("line_no", "sale_date")
+) -> DataFrame:
+    """One row per fault in the fields: the `keep` columns, `column_name`, `rule` and the `cell_text`."""
+    names = ", ".join(f"'{field.name}'" for field in fields)
+    texts = ", ".join(f"string({field.name})" for field in fields)
+    return (
+        rows.select("*", F.posexplode(F.array(*_rules(rows, fields))).alias("field_no", "rule"))
+        .where("rule IS NOT NULL")
+        .selectExpr(
+            *keep, f"elt(field_no + 1, {names}) AS column_name", "rule", f"elt(field_no + 1, {texts}) AS cell_text"
+        )
+    )
 
 
 def split_faulty(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows without any fault, and the others with their `faults`."""
-    faulty = has_fault(rows)
-    return rows.where(~faulty), rows.where(faulty).withColumn("faults", row_faults(rows))
-
-
-def cell_faults(rows: DataFrame, fields: Sequence[Field] = LOADED_FIELDS) -> DataFrame:
-    """One row per fault: `line_no`, `sale_date`, `column_name`, `rule` and the `cell_text`."""
-    cells = [F.struct(F.lit(field.name).alias("column_name"), rule.alias("rule"), F.expr(f"CAST({field.name} AS string) AS cell_text")) for field, rule in zip(fields, _rules(rows, fields))]
-    return rows.select("line_no", "sale_date", F.inline(F.when(has_fault(rows, fields), F.array(*cells)))).where("rule IS NOT NULL")
-
-
-def _blocking_lines(rows: DataFrame) -> DataFrame:
-    """`scope`, `sale_date` and `line_no` of each row with a blocking fault among the fields of that scope."""
-    dated = rows.where("sale_date IS NOT NULL")
-    always = [field for field, scope in _SCOPES.items() if scope == EVERY_ROW]
-    lines = {EVERY_ROW: dated.where(has_fault(rows, always))}
-    for key, fields in FIRST_ROW_FIELDS.items():
-        # Two minima per day and key say whether its first row is faulty, with no window over a hot key.
-        first_faulty = F.min(F.when(has_fault(rows, fields), F.col("line_no")))
-        lines[key] = (
-            dated.where(f"{key} IS NOT NULL")
-            .groupBy("sale_date", key)
-            .agg(F.min("line_no").alias("line_no"), first_faulty.alias("first_faulty"))
-            .where("line_no = first_faulty")
-        )
-    return union_tagged({scope: found.select("sale_date", "line_no") for scope, found in lines.items()}, "scope")
+    """The rows without any fault, and the others with their `faults` as a map from column name to rule."""
+    rules = _rules(rows, LOADED_FIELDS)
+    has_fault = F.coalesce(*rules).isNotNull()
+    by_column = F.map_from_arrays(F.lit([field.name for field in LOADED_FIELDS]), F.array(*rules))
+    faults = F.map_filter(by_column, lambda _, rule: rule.isNotNull())
+    faulty = materialize(rows.where(has_fault).withColumn("faults", faults))
+    if not is_small(faulty):
+        return rows.where(~has_fault), faulty
+    # Leaving out known lines spares each later reader the columns that it would need only to validate again.
+    return rows.join(F.broadcast(faulty.select("line_no")), "line_no", "left_anti"), faulty
 
 
 def judged_faults(rows: DataFrame) -> DataFrame:
-    """`cell_faults` with a `blocking` flag that tells whether the fault stops the load of its day."""
-    scopes = F.map_from_arrays(F.lit([field.name for field in _SCOPES]), F.lit(list(_SCOPES.values())))
-    blocking = _blocking_lines(rows).select("line_no", "scope", F.lit(True).alias("blocking"))
-    return (
-        cell_faults(rows)
-        .withColumn("scope", scopes[F.col("column_name")])
-        .join(blocking, ["line_no", "scope"], "left")
-        .selectExpr("line_no", "column_name", "sale_date", "rule", "cell_text", "blocking IS NOT NULL AS blocking")
+    """`cell_faults` with a `blocking` flag that tells whether the fault stops the load of its day.
+
+    All columns are scanned once. First rows are then looked up from the id columns, as a minimum per day and
+    key, and as long as faults are rare only for the keys that have one.
+    """
+    owners = ", ".join(f"'{column}', '{key}'" for column, key in FIRST_ROW_COLUMNS.items())
+    faults = materialize(cell_faults(rows, keep=["line_no", "sale_date", *FIRST_ROW_KEYS])).withColumn(
+        "owner", F.expr(f"map({owners})[column_name]")
+    )
+
+    def day_keys(frame: DataFrame, keep: str) -> DataFrame:
+        return frame.unpivot(["sale_date", keep], list(FIRST_ROW_KEYS), "key_column", "key_value").dropna()
+
+    day_key = ["sale_date", "key_column", "key_value"]
+    suspects = day_keys(faults, "owner").where("owner = key_column")
+    first_lines = (
+        narrowed_to(day_keys(rows, "line_no"), suspects, day_key)
+        .groupBy(*day_key)
+        .agg(F.min("line_no").alias("line_no"))
+        .selectExpr("line_no", "key_column AS owner", "true AS is_first")
+    )
+    return faults.join(first_lines, ["line_no", "owner"], "left").selectExpr(
+        "line_no", "column_name", "sale_date", "rule", "cell_text",
+        "coalesce(is_first, owner IS NULL AND sale_date IS NOT NULL) AS blocking",
     )
 
 
-def day_verdicts(rows: DataFrame) -> DataFrame:
-    """Per `sale_date` with rows: its `status` (`loaded` or `rejected`), `n_rows` and `blocking_rows`."""
+def day_verdicts(rows: DataFrame, faults: DataFrame) -> DataFrame:
+    """Per `sale_date`, given the rows' `judged_faults`: `status` (loaded or rejected), `n_rows` and `blocking_rows`."""
     sizes = rows.where("sale_date IS NOT NULL").selectExpr("sale_date", "1 AS n_rows", "0 AS blocking_rows")
-    blocked = _blocking_lines(rows).drop("scope").distinct().selectExpr("sale_date", "0 AS n_rows", "1 AS blocking_rows")
+    blocked = faults.where("blocking").select("sale_date", "line_no").distinct()
     return (
-        sizes.unionByName(blocked)
+        sizes.unionByName(blocked.selectExpr("sale_date", "0 AS n_rows", "1 AS blocking_rows"))
         .groupBy("sale_date")
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("blocking_rows").alias("blocking_rows"))
         .selectExpr("sale_date", "if(blocking_rows > 0, 'rejected', 'loaded') AS status", "n_rows", "blocking_rows")

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.model import CONTACT_COLUMNS
-from tillroll.operators.firsts import first_values
+from tillroll.operators.firsts import first_rows
 from tillroll.warehouse.offers import dated
 
 
-def _customer_days():
+def _customer_days() -> WindowSpec:
     # This only ever runs over one row per day, so even the guest account's window is as short as the calendar.
     return Window.partitionBy("customer_id").orderBy("sale_date")
 
 
 def daily_contacts(export: DataFrame) -> DataFrame:
     """Per `customer_id` and `sale_date`: the `contact` details offered that day, and the `previous` day's."""
-    offered = dated(export, "customer_id").groupBy("customer_id", "sale_date").agg(
-        first_values(CONTACT_COLUMNS, ["line_no"]).alias("contact")
+    return (
+        first_rows(dated(export, "customer_id"), ["customer_id", "sale_date"], CONTACT_COLUMNS, ["line_no"])
+        .select("customer_id", "sale_date", F.struct(*CONTACT_COLUMNS).alias("contact"))
+        .withColumn("previous", F.lag("contact").over(_customer_days()))
     )
-    return offered.withColumn("previous", F.lag("contact").over(_customer_days()))
 
 
 def contact_history(export: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from tillroll.model import CONTACT_COLUMNS, ENTITIES
 from tillroll.operators.joins import join_parent
 from tillroll.operators.merge import absent_from
 from tillroll.operators.reshape import union_tagged
-from tillroll.sources.scratch import materialize_observed
+from tillroll.runtime.scratch import materialize
 from tillroll.sources.store import Append, Snapshot, TableStore
 from tillroll.warehouse import Warehouse
-from tillroll.warehouse.faults import day_verdicts
+from tillroll.warehouse.faults import day_verdicts, judged_faults
 from tillroll.warehouse.history import daily_contacts
 from tillroll.warehouse.labels import LABEL, stored_labels
 from tillroll.warehouse.loads import days_between, rows_of_loaded_days
@@ -65,7 +65,8 @@ def prepare_next_days(warehouse: Snapshot, export: DataFrame, last_day: date | N
     rows = days_between(export, None, last_day)
     if done := warehouse.notes.get(_PROGRESS):
         rows = rows.where(F.col("sale_date") > date.fromisoformat(done))
-    verdicts, through = materialize_observed(day_verdicts(rows), F.max("sale_date").cast("string"))
+    verdicts = materialize(day_verdicts(rows, judged_faults(rows)))
+    (through,) = verdicts.agg(F.max("sale_date").cast("string")).first()
     if through is None:
         return None
     loaded = rows_of_loaded_days(rows, verdicts)

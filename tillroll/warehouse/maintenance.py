@@ -12,7 +12,7 @@ from tillroll.functions.text import folded
 from tillroll.model import CUSTOMERS, LABEL_TABLES, LOOKUPS, PRODUCTS, Table
 from tillroll.operators.joins import join_parent
 from tillroll.operators.reshape import literal_rows, melt, union_all
-from tillroll.sources.scratch import materialize_observed
+from tillroll.runtime.scratch import materialize
 from tillroll.sources.store import Replace, Snapshot
 from tillroll.warehouse import Warehouse
 from tillroll.warehouse.labels import LABEL, label_table, stored_labels
@@ -98,9 +98,8 @@ def fold_variants(warehouse: Snapshot) -> tuple[Snapshot, DataFrame]:
 
     Returns the published warehouse and the `variant_survivors`. Tables that no variant affects are not written.
     """
-    survivors, affected = materialize_observed(
-        variant_survivors(warehouse), F.collect_set(F.expr("if(label_id != survivor_id, lookup_name, NULL)"))
-    )
+    survivors = materialize(variant_survivors(warehouse))
+    (affected,) = survivors.where("label_id != survivor_id").agg(F.collect_set("lookup_name")).first()
     remaining = survivors.where("label_id = survivor_id")
     changes = {lookup.name: Replace(label_table(remaining, lookup)) for lookup in LOOKUPS if lookup.name in affected}
     for table in (CUSTOMERS, PRODUCTS):

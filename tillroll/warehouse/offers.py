@@ -89,12 +89,13 @@ def customer_offers(
     rows: DataFrame, first_load: str = "sale_date", last_load: str = "sale_date", **aggregates: Column
 ) -> DataFrame:
     """Each customer as a series of loads would leave them: profile from the first, contact from the last."""
-    contact = F.max_by(F.struct(*CONTACT_COLUMNS), latest_contact_order(last_load))
+    contact = F.max(F.struct(latest_contact_order(last_load), *CONTACT_COLUMNS))
     customers = first_rows(
         dated(rows, "customer_id"), ["customer_id"], PROFILE_COLUMNS, [first_load, "line_no"],
         contact=contact, **aggregates,
     )
-    return customers.select("customer_id", "contact.*", *PROFILE_COLUMNS, *aggregates)
+    latest = (f"contact.{column}" for column in CONTACT_COLUMNS)
+    return customers.selectExpr("customer_id", *latest, *PROFILE_COLUMNS, *aggregates)
 
 
 def offer_counts() -> list[Column]:

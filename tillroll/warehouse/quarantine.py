@@ -2,50 +2,60 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.functions.measures import item_total
 from tillroll.model import LOAD_ORDER
+from tillroll.operators.firsts import first_rows
 from tillroll.operators.joins import join_parent
 from tillroll.operators.merge import absent_from, near_keys
 from tillroll.sources.store import Append, Change, Snapshot
-from tillroll.warehouse import Warehouse
 from tillroll.warehouse.faults import split_faulty
 from tillroll.warehouse.merge import merge_rows
 
 QUARANTINE = "quarantine"
 
 
+@dataclass(frozen=True)
+class QuarantineLoad:
+    """A finished load: the warehouse `before` and `after` it, and the export's `clean` and `faulty` rows."""
+
+    before: Snapshot
+    after: Snapshot
+    clean: DataFrame
+    faulty: DataFrame
+
+    def row_outcomes(self) -> DataFrame:
+        """What the load did with each row: `quarantined`, `already_stored`, `inserted` or `repeat`.
+
+        Unless it is quarantined, a row also shows the sale date, customer and total of its item as now stored.
+        """
+        lines = self.clean.select("line_no", "item_id")
+        items = near_keys(self.after["sale_items"], lines, "item_id")
+        stored = join_parent(items, self.after["sales"], "sale_id", "left").select(
+            "item_id", "sale_date", "customer_id", item_total().alias("item_total")
+        )
+        old = near_keys(self.before["sale_items"], lines, "item_id").selectExpr("item_id", "true AS was_stored")
+        firsts = first_rows(self.clean, ["item_id"], ["line_no"], LOAD_ORDER).toDF("item_id", "first_line")
+        fates = firsts.join(stored, "item_id").join(old, "item_id", "left")
+        outcome = "if(was_stored, 'already_stored', if(line_no = first_line, 'inserted', 'repeat'))"
+        loaded = join_parent(lines, fates, "item_id").selectExpr(
+            "line_no", "item_id", "0 AS n_faults", f"{outcome} AS outcome", "sale_date", "customer_id", "item_total"
+        )
+        held = self.faulty.selectExpr("line_no", "item_id", "size(faults) AS n_faults", "'quarantined' AS outcome")
+        return loaded.unionByName(held, allowMissingColumns=True)
+
+
 def quarantine(warehouse: Snapshot, faulty: DataFrame) -> dict[str, Change]:
     """The change that adds faulty rows to the `quarantine` table, once per `line_no`."""
     held = warehouse.read(QUARANTINE, "line_no bigint")
     return {QUARANTINE: Append(absent_from(faulty.dropDuplicates(["line_no"]), held, "line_no"))}
 
 
-def load_with_quarantine(warehouse: Snapshot, rows: DataFrame) -> Snapshot:
+def load_with_quarantine(warehouse: Snapshot, rows: DataFrame) -> QuarantineLoad:
     """Load every row without a fault, and publish the others with their `faults` in the same version."""
     clean, faulty = split_faulty(rows)
-    return warehouse.commit(merge_rows(warehouse, clean) | quarantine(warehouse, faulty))
-
-
-def row_outcomes(rows: DataFrame, before: Warehouse, after: Warehouse) -> DataFrame:
-    """What such a load did with each row: `quarantined`, `already_stored`, `inserted` or `repeat`.
-
-    Unless it is quarantined, a row also shows the sale date, customer and total of its item as now stored.
-    """
-    clean, faulty = split_faulty(rows)
-    items = near_keys(after["sale_items"], rows, "item_id")
-    stored = join_parent(items, after["sales"], "sale_id", "left").select(
-        "item_id", "sale_date", "customer_id", item_total().alias("item_total")
-    )
-    old = near_keys(before["sale_items"], rows, "item_id").selectExpr("item_id", "true AS was_stored")
-    firsts = clean.groupBy("item_id").agg(F.min_by("line_no", F.struct(*LOAD_ORDER)).alias("first_line"))
-    fates = firsts.join(stored, "item_id").join(old, "item_id", "left")
-    loaded = join_parent(clean.select("line_no", "item_id"), fates, "item_id", keys_from=rows).selectExpr(
-        "line_no", "item_id", "0 AS n_faults",
-        "CASE WHEN was_stored THEN 'already_stored' WHEN line_no = first_line THEN 'inserted' ELSE 'repeat' END AS outcome",
-        "sale_date", "customer_id", "item_total",
-    )
-    held = faulty.selectExpr("line_no", "item_id", "size(faults) AS n_faults", "'quarantined' AS outcome")
-    return loaded.unionByName(held, allowMissingColumns=True)
+    published = warehouse.commit(merge_rows(warehouse, clean) | quarantine(warehouse, faulty))
+    return QuarantineLoad(warehouse, published, clean, faulty)

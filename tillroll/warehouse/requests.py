@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import DEFAULT_LOAD_DATE, compact_date
 from tillroll.operators.joins import join_parent
 from tillroll.operators.ranking import with_position
-from tillroll.sources.scratch import materialize
+from tillroll.runtime.scratch import materialize
 from tillroll.sources.store import Snapshot
-from tillroll.warehouse.faults import day_verdicts
+from tillroll.warehouse.faults import day_verdicts, judged_faults
 from tillroll.warehouse.loads import load_days
 from tillroll.warehouse.offers import offer_counts
 from tillroll.warehouse.reports import write_report
@@ -27,7 +27,8 @@ def request_outcomes(requests: DataFrame, export: DataFrame) -> DataFrame:
     targets = with_target_date(requests).select("request_id", "target_date")
     requested = targets.selectExpr("target_date AS sale_date").distinct()
     rows = join_parent(export, requested, "sale_date", "left_semi")
-    days = rows.groupBy("sale_date").agg(*offer_counts()).join(day_verdicts(rows).drop("n_rows"), "sale_date")
+    verdicts = day_verdicts(rows, judged_faults(rows)).drop("n_rows")
+    days = rows.groupBy("sale_date").agg(*offer_counts()).join(verdicts, "sale_date")
     counts = [column for column in days.columns if column not in ("sale_date", "status")]
 
     outcomes = join_parent(targets, days.withColumnRenamed("sale_date", "target_date"), "target_date", "left")

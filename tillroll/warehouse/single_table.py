@@ -10,7 +10,7 @@ from tillroll.model import CHANNELS, CONTACT_COLUMNS, CUSTOMERS, LOOKUPS, PRODUC
 from tillroll.operators.joins import join_parent
 from tillroll.operators.merge import insert_absent, upsert
 from tillroll.operators.ranking import with_position
-from tillroll.sources.scratch import materialize
+from tillroll.runtime.scratch import materialize
 from tillroll.warehouse import Warehouse
 from tillroll.warehouse.labels import LABEL, described, extend_labels, label_ids, stored_labels, with_label_ids
 from tillroll.warehouse.offers import customer_offers, first_offers, label_offers
@@ -56,7 +56,8 @@ def merged_customers(warehouse: Warehouse, export: DataFrame) -> DataFrame:
 
 def merged_products(warehouse: Warehouse, export: DataFrame) -> DataFrame:
     """The products with labels as text, and `is_new`."""
-    return insert_absent(_with_texts(warehouse, PRODUCTS), first_offers(export, PRODUCTS), "product_id", keys_from=export)
+    offers = first_offers(export, PRODUCTS)
+    return insert_absent(_with_texts(warehouse, PRODUCTS), offers, "product_id", keys_from=export)
 
 
 def merged_sales(warehouse: Warehouse, export: DataFrame) -> DataFrame:

@@ -11,21 +11,21 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.model import CONTACT_COLUMNS, ENTITIES, FIELDS, LABEL_TABLES, TABLES, Table
-from tillroll.operators.merge import same_keys
+from tillroll.model import CONTACT_COLUMNS, FIELDS, LABEL_TABLES, SALE_ITEMS, TABLES, Table
+from tillroll.operators.joins import same_keys
 from tillroll.operators.reshape import union_all
-from tillroll.session import concurrently
-from tillroll.sources.csv_exports import typed_rows
+from tillroll.runtime.files import Folder
+from tillroll.runtime.scratch import materialize
+from tillroll.runtime.session import concurrently
 from tillroll.sources.csv_files import read_csv_records
-from tillroll.sources.files import Folder
 from tillroll.sources.json_records import read_json_records, write_json_records
-from tillroll.sources.scratch import materialize_counted
 from tillroll.sources.store import TableStore
 from tillroll.warehouse.faults import cell_faults
 from tillroll.warehouse.inventory import row_counts, table_headings
@@ -64,7 +64,7 @@ class StagedLoad:
 
     def load(self) -> Marker:
         """Validate the eleven sets, merge them and publish."""
-        offers = self._offers()
+        offers = self._offers
         return self._once("load", lambda _: self._load(offers))
 
     def summary(self) -> DataFrame:
@@ -72,17 +72,26 @@ class StagedLoad:
         outcome = self.load()
         before, after = self.store.at(outcome["version_before"]), self.store.at(outcome["version_after"])
         changed = same_keys(before["customers"], after["customers"], ["customer_id", *CONTACT_COLUMNS], "left_anti")
-        offered = {table.name: rows.dropna(subset=offered_columns(table)[0]) for table, rows in self._offers().items()}
-        figures = {"rows_before": before, "rows_offered": offered, "rows_changed": {"customers": changed}, "rows_after": after}
-        counts = row_counts(figures, "figure").groupBy("table_name").pivot("figure", list(figures)).sum("n_rows")
+        offered = {
+            table.name: rows if table is SALE_ITEMS else rows.dropna(subset=offered_columns(table)[0])
+            for table, rows in self._offers.items()
+        }
+        states = {
+            "rows_before": before, "rows_offered": offered, "rows_changed": {"customers": changed}, "rows_after": after,
+        }
+        counts = row_counts(states).groupBy("table_name").pivot("state", list(states)).sum("n_rows")
         return table_headings(self.store.spark).join(counts, "table_name", "left").fillna(0).selectExpr(
             "table_name", f"'{outcome['status']}' AS status", "rows_before", "rows_offered",
             "rows_after - rows_before AS rows_inserted", "rows_changed", "rows_after",
         )
 
+    @property
+    def _name(self) -> str:
+        return f"{self.day}/{self.run_id}"
+
     def _once(self, stage: str, work: Callable[[str], Marker]) -> Marker:
         """The stage's marker. If there is none yet, do the work first, with one retry."""
-        run = Folder(self.store.spark, f"{self.store.root}/runs/{self.day}/{self.run_id}")
+        run = Folder(self.store.spark, f"{self.store.root}/runs/{self._name}")
         marker = f"{stage}.json"
         if not run.has(marker):
             try:
@@ -95,13 +104,12 @@ class StagedLoad:
         return run.read_json(marker)
 
     def _extract(self, folder: str) -> Marker:
-        rows = typed_rows(read_csv_records(self.store.spark, self.source))
-        return _hand_over(readable_rows(self.store, rows), folder)
+        return _hand_over(readable_rows(self.store, read_csv_records(self.store.spark, self.source)), folder)
 
     def _transform(self, extract: Marker, folder: str) -> Marker:
         extracted = read_json_records(self.store.spark, **extract)
-        rows, n_rows = materialize_counted(conform(extracted.where(F.col("sale_date") == self.day)))
-        if not n_rows:
+        rows = materialize(conform(extracted.where(F.col("sale_date") == self.day)))
+        if rows.isEmpty():
             return {"empty": True, "sets": {}}
 
         def split(table: Table) -> tuple[str, Marker]:
@@ -109,30 +117,35 @@ class StagedLoad:
 
         return {"empty": False, "sets": dict(concurrently(self.store.spark, split, TABLES))}
 
+    @cached_property
     def _offers(self) -> dict[Table, DataFrame]:
         sets = self.transform()["sets"]
         return {table: read_json_records(self.store.spark, **sets[table.name]) for table in TABLES if sets}
 
     def _load(self, offers: dict[Table, DataFrame]) -> Marker:
         before = after = self.store.latest()
-        if not offers:
+        if after.notes.get("staged_run") == [self._name, after.version]:
+            # This run stopped between publishing and leaving its marker.
+            status, before = "loaded", self.store.at(after.version - 1)
+        elif not offers:
             status = "empty"
         elif self._has_faults(offers):
             status = "rejected"
         else:
             labels = union_all(label_cells(offers[table], ["sale_date", "line_no"], [table]) for table in LABEL_TABLES)
-            entities = {table: offers[table] for table in ENTITIES}
-            status, after = "loaded", before.commit(merge_offers(before, labels, entities))
+            changes = merge_offers(before, labels, offers)
+            status, after = "loaded", before.commit(changes, staged_run=[self._name, before.version + 1])
         return {"status": status, "version_before": before.version, "version_after": after.version}
 
     def _has_faults(self, offers: dict[Table, DataFrame]) -> bool:
         """Any fault in an offered row blocks the day; if there are some, they are reported."""
-        faults, n_faults = materialize_counted(union_all(
+        faults = materialize(union_all(
             cell_faults(rows, [FIELDS[column] for column in offered_columns(table)]) for table, rows in offers.items()
         ))
-        if n_faults:
-            write_report(self.store, "blocking_faults", faults.distinct())
-        return n_faults > 0
+        if faults.isEmpty():
+            return False
+        write_report(self.store, "blocking_faults", faults.distinct())
+        return True
 
 
 def _hand_over(rows: DataFrame, folder: str) -> Marker:

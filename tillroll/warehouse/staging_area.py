@@ -7,26 +7,32 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.csv_exports import spoils_file, unreadable_files, without_files
-from tillroll.sources.scratch import materialize
+from tillroll.runtime.scratch import materialize
+from tillroll.sources.csv_exports import spoils_file, typed_rows, unreadable_files, without_files
 from tillroll.sources.store import ReplaceDays, Snapshot, TableStore
 from tillroll.warehouse.reports import write_report
 
 STAGED_EXPORT = "staged_export"
 
 
-def readable_rows(store: TableStore, rows: DataFrame, day: date | None = None) -> DataFrame:
-    """The `typed_rows` of the readable files, of one day or all. The others go into the `unreadable_files` report.
+def readable_rows(store: TableStore, records: DataFrame, day: date | None = None) -> DataFrame:
+    """The typed rows of the readable files, of one day or all. The others go into the `unreadable_files` report.
 
-    The text is parsed once. For a single day, only its rows and those that spoil a file are kept from that pass.
+    For a single day the text is split once, and only that day's rows and those that spoil a file are typed.
     """
-    kept = materialize(rows.where((F.col("sale_date") == day) | spoils_file()) if day else rows)
-    return without_files(kept, write_report(store, "unreadable_files", unreadable_files(kept)))
+    rows = typed_rows(records)
+    if day:
+        rows = materialize(rows.where((F.col("sale_date") == day) | spoils_file()))
+    return without_files(rows, write_report(store, "unreadable_files", unreadable_files(rows)))
 
 
-def stage_days(store: TableStore, rows: DataFrame) -> Snapshot:
-    """Stage the rows in place of what was staged for their days. Undated rows count as a day of their own."""
-    return store.latest().commit({STAGED_EXPORT: ReplaceDays(rows)})
+def stage_records(store: TableStore, records: DataFrame, day: date | None = None) -> Snapshot:
+    """Stage the CSV records of one day, or of all, in place of what was staged for those days.
+
+    Undated rows count as a day of their own.
+    """
+    staged = ReplaceDays(readable_rows(store, records, day), cleared=[day] if day else [])
+    return store.latest().commit({STAGED_EXPORT: staged})
 
 
 def staged_day(store: TableStore, day: date) -> DataFrame:

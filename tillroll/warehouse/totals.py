@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import discount_or_zero, total_or_zero
 from tillroll.model import SALE_ITEMS, TOTAL
 from tillroll.operators.merge import absent_from, near_keys
-from tillroll.sources.scratch import materialize
-from tillroll.sources.store import Append, Link, Replace, Snapshot, TableStore, Upsert
+from tillroll.runtime.scratch import materialize
+from tillroll.sources.store import Append, Change, Replace, Snapshot, TableStore, Upsert
 from tillroll.warehouse.offers import dated, first_offers
 from tillroll.warehouse.views import totals_per_sale
 
@@ -17,12 +17,10 @@ SALE_TOTALS = "sale_totals"
 COUNTED_ITEMS = "counted_items"
 
 
-def start_totals(store: TableStore, items: DataFrame) -> Snapshot:
-    """Publish the totals of the items, and which items they count, unless the store already holds totals."""
+def start_totals(store: TableStore, items: Change) -> Snapshot:
+    """Publish a warehouse's `copy_of` its items together with their totals, unless the store already holds totals."""
     current = store.latest()
-    return current or current.commit(
-        {SALE_TOTALS: Replace(totals_per_sale(items)), COUNTED_ITEMS: Link(items.select("item_id"))}
-    )
+    return current or current.commit({SALE_TOTALS: Replace(totals_per_sale(items.rows)), COUNTED_ITEMS: items})
 
 
 def refresh_totals(totals: Snapshot, export: DataFrame) -> DataFrame:
@@ -35,13 +33,13 @@ def refresh_totals(totals: Snapshot, export: DataFrame) -> DataFrame:
     new_items = materialize(absent_from(offers, totals[COUNTED_ITEMS], "item_id", keys_from=usable))
     old = near_keys(totals[SALE_TOTALS], new_items, "sale_id").withColumnRenamed("total_amount", "old_total")
     new_total = (total_or_zero("old_total") + F.col("total_amount")).cast(TOTAL)
-    moved = materialize(
+    moved = (
         totals_per_sale(new_items, n_new_items=F.count("*"))
         .join(old, "sale_id", "left")
         .select("sale_id", "n_new_items", "old_total", new_total.alias("new_total"))
     )
     totals.commit({
         SALE_TOTALS: Upsert(moved.selectExpr("sale_id", "new_total AS total_amount"), ["sale_id"]),
-        COUNTED_ITEMS: Append(new_items.select("item_id")),
+        COUNTED_ITEMS: Append(new_items),
     })
     return moved

@@ -50,7 +50,8 @@ def customer_accounts(warehouse: Warehouse) -> DataFrame:
         described(warehouse, CUSTOMERS, "left")
         .join(bought, "customer_id", "left")
         .fillna(0, ["n_sales", "n_items"])
-        .select("customer_id", *CUSTOMERS.attributes, "n_sales", "n_items", total_or_zero("amount").alias("total_amount"))
+        .withColumn("total_amount", total_or_zero("amount"))
+        .select("customer_id", *CUSTOMERS.attributes, "n_sales", "n_items", "total_amount")
     )
 
 
