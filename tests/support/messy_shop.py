@@ -28,8 +28,8 @@ _STORED_LABELS = {
     "sizes": ["M", "08", "38.5", "France"],
     "age_ranges": ["18-24", "<18", "65+"],
 }
-_NEW_LABELS = ["Frnace", "Écru", " M", "8", "🧵", "Spain" + " " * 120]
-_NAMES = ["Ana", " ANA ", "Bo", "Zoë", "Line\nBreak", 'O"Neil\\', "", "\t ", None, "Cy" + " " * 130]
+_NEW_LABELS = ["Frnace", "E\u0301cru", " M", "8", "🧵", "Spain" + " " * 120]
+_NAMES = ["Ana", " ANA ", "Bo", "Zoë", "Line\nBreak", 'O"Neil\\', "", "\t\u00a0", None, "Cy" + " " * 130]
 _EMAILS = ["ana@example.com", " ANA@example.com", "bo@example.com", "no address", "", None, None]
 _PRICES = ["0.00", "0.03", "8.00", "8.00", "19.99", "30.00", "-5.00", "99999999.99"]
 _DISCOUNTS = ["0.00", "0.00", "0.57", "9.00", "-1.25"]
@@ -151,7 +151,7 @@ def _csv_records(random: Random, export: list[dict]) -> list[tuple]:
     marked = records(rows[100:200], ["note", *shuffled, "size"], csv.QUOTE_ALL)
     files = {
         "plain.csv": records(rows[:100], list(EXPORT_COLUMNS)),
-        "marked.csv": ["﻿" + marked[0], *marked[1:]],
+        "marked.csv": ["\ufeff" + marked[0], *marked[1:]],
         "narrow.csv": [*records([*rows[200:], *(line(0) | odd for odd in odd_cells)], EXPORT_COLUMNS[:27]), "5,6"],
         "header only.csv": records([], shuffled),
         "corrupt.csv": [*records(rows[:9], shuffled), "," * len(shuffled)],

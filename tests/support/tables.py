@@ -74,8 +74,12 @@ def ask_duckdb(data_dir: str | Path, sql: str) -> duckdb.DuckDBPyRelation:
 
 
 def assert_matches_statement(result: DataFrame, job: str, data_dir: str | Path) -> None:
-    """The result must have the columns, types and rows of the job's SQL statement. Only doubles may differ a bit."""
-    expected = ask_duckdb(data_dir, statement(job))
+    assert_matches_sql(result, statement(job), data_dir)
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+    """The result must have the columns, types and rows that DuckDB gives. Only doubles may differ, in the last bits."""
+    expected = ask_duckdb(data_dir, sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
 

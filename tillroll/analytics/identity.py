@@ -99,7 +99,7 @@ def _usual_traits(sightings: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(sightings: DataFrame) -> DataFrame:
-    """Pairs that ever shared a match key, with the `n_accounts` of the rarest one."""
+    """Pairs that ever shared a match key, with the `n_accounts` of the rarest one and of the rarest address."""
 
     def hashed(traits: Sequence[str]) -> Column:
         return F.expr(f"if({' OR '.join(f'{trait} IS NULL' for trait in traits)}, NULL, xxhash64({', '.join(traits)}))")
@@ -107,7 +107,7 @@ def _candidate_pairs(sightings: DataFrame) -> DataFrame:
     hashes = {kind: [hashed(traits)] for kind, traits in _MATCH_KEYS.items()}
     keys = melt(sightings, hashes, ["kind", "key"], keep=["customer_id"]).where("key IS NOT NULL")
     return _links(keys.distinct()).groupBy(F.expr("anchor AS customer_a"), F.expr("customer_id AS customer_b")).agg(
-        F.expr("bool_or(kind = 'email') AS shared_email"),
+        F.expr("min(if(kind = 'email', n_accounts, NULL)) AS email_holders"),
         F.expr("bool_or(startswith(kind, 'name')) AS shared_name"),
         F.min("n_accounts").alias("n_accounts"),
     )
@@ -117,7 +117,15 @@ def _agrees(trait: str) -> Column:
     """Whether accounts `a` and `b` agree on the trait; null if one of them lacks it. Names may differ by a typo."""
     if trait in _NAMES:
         return F.expr(f"shared_name OR levenshtein(a.{trait}, b.{trait}) <= 1")
-    return F.expr("shared_email OR a.email = b.email" if trait == "email" else f"a.{trait} = b.{trait}")
+    return F.expr("email_holders IS NOT NULL OR a.email = b.email" if trait == "email" else f"a.{trait} = b.{trait}")
+
+
+def _points(trait: str) -> Column:
+    if_same, if_different = _TRAIT_POINTS[trait]
+    if trait == "email":
+        # An address that dozens of accounts hold is a placeholder and says nothing.
+        if_same = F.expr(f"greatest({if_same} - 2 * log(email_holders - 1), 0)")
+    return F.when(_agrees(trait), if_same).when(~_agrees(trait), if_different).otherwise(0)
 
 
 def similar_accounts(
@@ -139,9 +147,7 @@ def similar_accounts(
     for side in "ab":
         compared = join_parent(compared, traits.toDF(f"customer_{side}", side), f"customer_{side}", keys_from=pairs)
 
-    points = _PRIOR_POINTS - F.log(F.col("n_accounts") - 1)
-    for trait, (if_same, if_different) in _TRAIT_POINTS.items():
-        points += F.when(_agrees(trait), if_same).when(~_agrees(trait), if_different).otherwise(0)
+    points = sum(map(_points, _TRAIT_POINTS), _PRIOR_POINTS - F.log(F.col("n_accounts") - 1))
     agree_on = F.concat_ws(",", *(F.when(_agrees(trait), trait) for trait in _TRAIT_POINTS))
     return compared.select(
         "customer_a", "customer_b", (1 / (1 + F.exp(-points))).alias("score"), agree_on.alias("agree_on")

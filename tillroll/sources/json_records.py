@@ -10,6 +10,7 @@ from tillroll.model import EXPORT_COLUMNS, EXPORT_FIELDS
 from tillroll.runtime.sizing import spread
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "end of payload"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _NEXT_NUMBER_VALUE = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?!\s*:)'
@@ -37,12 +38,14 @@ def _objects(json_text: str) -> Column:
     # into 38.5 and round long ids. Quoting the numbers first keeps them as they were written.
     as_written = F.regexp_replace(json_text, _NEXT_NUMBER_VALUE, '$1"$2"')
     # On its own, a payload would also pass as a bare object or with anything after its end. Inside an outer
-    # array, followed by a second element, it has to be exactly one array.
+    # array, with an end mark as the second element, it has to be exactly one array.
+    wrapped = F.concat(F.lit("["), as_written, F.lit(f', [{{"item_id": "{_END_MARK}"}}]]'))
     cells = ", ".join(f"{column}: string" for column in EXPORT_COLUMNS)
-    outer = F.from_json(F.concat(F.lit("["), as_written, F.lit(",[]]")), f"array<array<struct<{cells}>>>", _STRICT_JSON)
+    outer = F.from_json(wrapped, f"array<array<struct<{cells}>>>", _STRICT_JSON)
 
     def checked(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & ~F.exists(F.get(parsed, 0), F.isnull), parsed[0])
+        objects, mark = F.get(parsed, 0), F.get(F.get(parsed, 1), 0)["item_id"]
+        return F.when((mark == _END_MARK) & ~F.exists(objects, F.isnull), objects)
 
     return F.transform(F.array(outer), checked)[0]
 

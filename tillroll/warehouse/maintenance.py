@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import folded
-from tillroll.model import CUSTOMERS, LABEL_TABLES, LOOKUPS, PRODUCTS, Table
+from tillroll.model import CUSTOMERS, FIELDS, LABEL_TABLES, LOOKUPS, PRODUCTS, Table
 from tillroll.operators.joins import join_parent
 from tillroll.operators.reshape import literal_rows, melt, union_all
 from tillroll.runtime.scratch import materialize
@@ -20,6 +20,8 @@ from tillroll.warehouse.reports import write_report
 
 LABEL_KEY = ["lookup_name", "label_id"]
 
+_MAX_LENGTHS = {table.name: FIELDS[table.label].max_length for table in LABEL_TABLES}
+
 
 class Rename(NamedTuple):
     """A wish to call a label of a lookup, or of `channels`, by a new name."""
@@ -32,18 +34,17 @@ class Rename(NamedTuple):
 def rename_labels(warehouse: Snapshot, renames: Sequence[Rename]) -> Snapshot:
     """Apply the renames in order, rewriting only the label tables that change. Ids stay, so all views follow.
 
-    A rename whose old name is absent or whose new name is taken goes into the `refused_renames` report.
+    A rename whose old name is absent, or whose new name is taken or too long, goes into the `refused_renames` report.
     """
     mentioned = [text for rename in renames for text in (rename.old_text, rename.new_text)]
     present = stored_labels(warehouse).where(F.col("label_text").isin(mentioned)).select(*LABEL).distinct().collect()
     stored_text = {tuple(label): label.label_text for label in present}
     refused = []
     for rename in renames:
-        old, new = (rename.lookup_name, rename.old_text), (rename.lookup_name, rename.new_text)
-        if old in stored_text and new not in stored_text:
-            stored_text[new] = stored_text.pop(old)
+        if reason := _refusal(rename, stored_text):
+            refused.append(rename._asdict() | {"reason": reason})
         else:
-            refused.append(rename._asdict() | {"reason": "name_taken" if old in stored_text else "unknown_label"})
+            stored_text[rename.lookup_name, rename.new_text] = stored_text.pop((rename.lookup_name, rename.old_text))
     if refused:
         schema = "lookup_name string, old_text string, new_text string, reason string"
         write_report(warehouse.store, "refused_renames", literal_rows(warehouse.store.spark, refused, schema))
@@ -56,6 +57,15 @@ def rename_labels(warehouse: Snapshot, renames: Sequence[Rename]) -> Snapshot:
     return warehouse.commit(changes) if changes else warehouse
 
 
+def _refusal(rename: Rename, labels: Container[tuple[str, str]]) -> str | None:
+    """Why the rename cannot be applied to these lookup names and texts; None if it can."""
+    if (rename.lookup_name, rename.old_text) not in labels:
+        return "unknown_label"
+    if (rename.lookup_name, rename.new_text) in labels:
+        return "name_taken"
+    return "too_long" if len(rename.new_text) > _MAX_LENGTHS[rename.lookup_name] else None
+
+
 def label_use(warehouse: Warehouse, name: str) -> DataFrame:
     """In the column `name`, how many customers or products hold each `label_id` of each lookup."""
     held = union_all(
