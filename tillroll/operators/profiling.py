@@ -12,7 +12,7 @@ from tillroll.functions.measures import cents, report_percent, whole_quotient
 from tillroll.functions.text import is_blank
 from tillroll.operators.joins import join_parent
 from tillroll.operators.ranking import numbered
-from tillroll.operators.reshape import literal_rows, typed_cells
+from tillroll.operators.reshape import literal_rows, union_all
 from tillroll.runtime.sizing import measured
 
 
@@ -29,11 +29,32 @@ def _per_column(rows: DataFrame, columns: Sequence[str], figures: Mapping[str, s
     )
 
 
-def filled_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def distinct_cells(rows: DataFrame, columns: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct non-null value of each column and `within` group: the `column_no` and its `count`.
+
+    Columns of one type are counted together, so that no value has to become text.
+    """
+    types = dict(rows.dtypes)
+
+    def of_type(kind: str) -> DataFrame:
+        numbers = [column_no for column_no, column in enumerate(columns) if types[column] == kind]
+        cells = ", ".join(f"`{columns[column_no]}`" for column_no in numbers)
+        return (
+            rows.selectExpr(*within, f"posexplode(array({cells})) AS (_index, _value)")
+            .where("_value IS NOT NULL")
+            .groupBy(*within, "_index", "_value")
+            .count()
+            .selectExpr(*within, f"array({', '.join(map(str, numbers))})[_index] AS column_no", "count")
+        )
+
+    return union_all(map(of_type, dict.fromkeys(types[column] for column in columns)))
+
+
+def filled_counts(rows: DataFrame, columns: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """`n_non_null` and the exact `n_distinct` per `column_no`. A column without any value has no row."""
-    cells = typed_cells(rows, columns)
-    values = cells.groupBy(*cells.columns).count()
-    return values.groupBy("column_no").agg(F.expr("sum(count) AS n_non_null"), F.expr("count(*) AS n_distinct"))
+    return distinct_cells(rows, columns, within).groupBy(*within, "column_no").agg(
+        F.expr("sum(count) AS n_non_null"), F.expr("count(*) AS n_distinct")
+    )
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str], order: str) -> DataFrame:

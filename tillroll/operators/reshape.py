@@ -22,23 +22,6 @@ def melt(
     return rows.select(*keep, F.stack(F.lit(len(cells)), *flat).alias(*names))
 
 
-def typed_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per non-null cell: the `keep` columns, its `column_no` in `columns`, and one slot per column type.
-
-    The cell's value stands in the slot of its type. Columns of any types can thus be grouped by value in one
-    pass, without the cost of turning numbers and dates into text.
-    """
-    types = dict(rows.dtypes)
-    slots = {kind: f"slot_{index}" for index, kind in enumerate(dict.fromkeys(types[column] for column in columns))}
-    entries = (
-        f"if(`{column}` IS NULL, NULL, {column_no}), "
-        + ", ".join(f"`{column}`" if kind == types[column] else f"CAST(NULL AS {kind})" for kind in slots)
-        for column_no, column in enumerate(columns)
-    )
-    cells = f"stack({len(columns)}, {', '.join(entries)}) AS (column_no, {', '.join(slots.values())})"
-    return rows.select(*keep, F.expr(cells)).where("column_no IS NOT NULL")
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

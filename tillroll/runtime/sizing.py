@@ -6,6 +6,8 @@ Every broadcast and every single-task window in the library stands behind `is_sm
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
@@ -16,19 +18,27 @@ def _settings(rows: DataFrame) -> JavaObject:
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
+def _inputs(rows: DataFrame) -> Iterator[tuple[int, float]]:
+    """For each table that the frame reads: its bytes, and how many times wider than its rows the frame's are."""
+    plan = rows._jdf.queryExecution().analyzed()
+    scans, width = plan.collectLeaves(), plan.schema().defaultSize()
+    for scan in map(scans.apply, range(scans.size())):
+        yield int(scan.computeStats().sizeInBytes()), width / max(scan.schema().defaultSize(), 1)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything the frame reads, from file metadata. Sources of unknown size count as huge."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(scans.apply(index).computeStats().sizeInBytes()) for index in range(scans.size()))
+    return sum(n_bytes for n_bytes, _ in _inputs(rows))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all that the frame reads fits `spark.sql.autoBroadcastJoinThreshold`.
+    """Whether all that the frame reads, widened to its own columns, fits `spark.sql.autoBroadcastJoinThreshold`.
 
     This bounds the frame itself as long as it filters, aggregates or looks up rows. Materialize a frame that
     multiplies its rows before asking.
     """
-    return input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+    bound = sum(n_bytes * max(widening, 1) for n_bytes, widening in _inputs(rows))
+    return bound <= _settings(rows).autoBroadcastJoinThreshold()
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ from tillroll.operators.ranking import with_position
 from tillroll.operators.reshape import union_all
 from tillroll.warehouse import Warehouse
 
+# What identifies a label in the long form, and the columns there that stand for those of a label table.
 LABEL = ["lookup_name", "label_text"]
+LABEL_COLUMNS = ["label_id", "label_text", "campaign_name"]
 
 
 def stored_labels(warehouse: Warehouse, tables: Sequence[Table] = LABEL_TABLES) -> DataFrame:
@@ -36,8 +38,8 @@ def stored_labels(warehouse: Warehouse, tables: Sequence[Table] = LABEL_TABLES)
 
 def label_table(labels: DataFrame, table: Table) -> DataFrame:
     """One table's rows of the long form, under that table's own column names."""
-    columns = ["label_id", "label_text", "campaign_name"][: len(table.columns)]
-    return labels.where(f"lookup_name = '{table.name}'").selectExpr(*columns).toDF(*table.columns)
+    columns = (f"{long_name} AS {own_name}" for long_name, own_name in zip(LABEL_COLUMNS, table.columns))
+    return labels.where(f"lookup_name = '{table.name}'").selectExpr(*columns)
 
 
 def label_ids(labels: DataFrame) -> DataFrame:
