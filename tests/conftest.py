@@ -8,7 +8,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 
 from tests.support.messy_shop import messy_tables
-from tests.support.tables import with_large_plans, write_folder, write_parquet
+from tests.support.tables import LARGE_PLANS, configured, write_folder, write_parquet
 from tillroll.model import EXPORT_SCHEMA
 from tillroll.runtime.session import build_session
 from tillroll.sources.store import TableStore
@@ -49,9 +49,8 @@ def either_plan(request, spark):
 
 @pytest.fixture
 def large_plans(spark):
-    with_large_plans(spark)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with configured(spark, LARGE_PLANS):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import csv
 import io
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -19,13 +20,26 @@ from pyspark.sql.types import StructType
 from tillroll.plans.sql import statement
 from tillroll.sources.tables import SCHEMAS
 
+# Under these settings tiny tables are treated like huge ones: nothing is small, and no shuffle ends in one task.
+LARGE_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
 
-def with_large_plans(spark: SparkSession) -> SparkSession:
-    """Make the session plan every job as it would for inputs of any size."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return spark
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[SparkSession]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield spark
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def write_parquet(path: Path, rows: Iterable[Mapping | Sequence], schema: str) -> None:

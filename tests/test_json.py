@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support.tables import bag, read_rows
-from tillroll.plans.exchange import export_json_records
+from tillroll.plans.exchange import export_json_records, scan_json_records
 from tillroll.sources.json_records import payload_rows
 from tillroll.sources.tables import SCHEMAS
 
@@ -37,6 +37,13 @@ def test_anything_but_one_whole_array_of_objects_is_corrupt(frame, text):
     assert bag(rows, "payload_id", "position", "item_id", "corrupt") == {(7, 0, None, True): 1}
 
 
+def test_each_file_is_one_payload(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[\n {"item_id": 1},\n {"item_id": 2.0}\n]\n')
+    (tmp_path / "b.json").write_text('[{"item_id": 3}')
+    rows = scan_json_records(spark, "", source=str(tmp_path))
+    assert sorted(bag(rows, "payload_id", "position", "item_id").elements()) == [(1, 1, 1), (1, 2, 2), (2, 0, None)]
+
+
 def test_a_very_long_payload_is_read_whole(frame):
     name = '1, "2" \\' * 20_000
     text = json.dumps([{"product_name": name}, *[{"size": "M"}] * 20_000, {"size": 38}])

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.tables import LARGE_PLANS, configured
 from tillroll.operators.joins import join_parent
 from tillroll.plans import checks, exchange, profiling, reporting
 
@@ -37,12 +38,11 @@ def test_large_inputs_meet_no_broadcast_cross_join_python_or_global_window(spark
     assert set(re.findall(r"windowspecdefinition\((\w+)#\w+ (?:ASC|DESC)", plan)) <= {"_range"}
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_over_all_partitions(spark, frame, large_plans, request):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.enabled"))
+def test_a_key_with_a_third_of_the_rows_is_spread_over_all_partitions(spark, frame):
     children = frame([(row, row if row % 3 else 0) for row in range(24_000)], "row_id int, key int")
-    joined = join_parent(children, frame(zip(range(24_000)), "key int"), "key")
-    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    with configured(spark, LARGE_PLANS | {"spark.sql.shuffle.partitions": "8"}):
+        joined = join_parent(children, frame(zip(range(24_000)), "key int"), "key")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 24_000
     assert max(sizes) < 1.4 * 24_000 / 8
 

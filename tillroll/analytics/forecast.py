@@ -1,4 +1,7 @@
-"""Daily demand per category: a recent level for each category times the shop's weekday pattern."""
+"""Daily demand per category: the category's share of the shop's units, which follow a weekday pattern and a trend.
+
+Pattern and trend are fitted to the shop as a whole, because a small category has too few sales to show its own.
+"""
 
 from __future__ import annotations
 
@@ -11,50 +14,38 @@ from tillroll.operators.joins import join_parent
 from tillroll.runtime.scratch import materialize
 from tillroll.warehouse import Warehouse
 
-# A day counts half as much toward a category's level as one that is this many days later.
-HALF_LIFE_DAYS = 21
-
+# A day counts half as much as one that is this many days later.
+HALF_LIFE_DAYS = 90
 
-def _daily_units(warehouse: Warehouse, start: date, n_days: int) -> DataFrame:
-    """`units` per `category_id` and `day`, counted from `start`, up to the end of the forecast."""
-    sales = warehouse["sales"].where(F.col("sale_date") < F.date_add(F.lit(start), n_days))
-    sold = join_parent(warehouse["sale_items"], sales, "sale_id")
-    return (
-        join_parent(sold, warehouse["products"], "product_id", keys_from=warehouse["sale_items"])
-        .groupBy("category_id", F.datediff("sale_date", F.lit(start)).alias("day"))
-        .agg(F.sum("quantity").alias("units"))
-    )
+# The trend is damped by about as much evidence as a month of flat sales gives, so a short history shows none.
+TREND_DAMPING = 2000
 
 
 def category_forecast(warehouse: Warehouse, start: date, n_days: int = 28) -> DataFrame:
     """For `n_days` from `start`: `forecast_units`, learned from earlier days, beside `actual_units` and `naive_units`.
 
-    The naive forecast repeats the last week. The weekday pattern is pooled over all categories, because a
-    small category has too few sales to show its own. Days on which the shop sold nothing at all are taken to
-    be missing rather than idle.
+    The naive forecast repeats the last week.
     """
     daily = materialize(_daily_units(warehouse, start, n_days))
     weekday, weight = F.expr("pmod(day, 7)"), F.pow(2, F.col("day") / HALF_LIFE_DAYS)
     history = daily.where("day < 0").withColumns({"weekday": weekday, "weight": weight})
-    shop_days = history.groupBy("day", "weekday", "weight").agg(F.sum("units").alias("units"))
-    pattern = shop_days.groupBy("weekday").agg(F.avg("units").alias("usual_units"), F.sum("weight").alias("weight"))
-    usual_total = pattern.agg(F.expr("sum(weight * usual_units)")).scalar()
-    levels = history.groupBy("category_id").agg(F.expr("sum(weight * units) AS recent_units")).select(
-        "category_id", F.try_divide("recent_units", usual_total).alias("level")
+    recent_units = F.expr("sum(weight * units) AS recent_units")
+    shares = history.groupBy("category_id").agg(recent_units).select(
+        "category_id", F.try_divide("recent_units", history.agg(recent_units).scalar()).alias("share")
     )
 
-    days = levels.selectExpr("*", f"explode(sequence(0, {n_days - 1})) AS day").withColumn("weekday", weekday)
+    days = shares.selectExpr("*", f"explode(sequence(0, {n_days - 1})) AS day").withColumn("weekday", weekday)
     last_week = history.where("day >= -7").selectExpr("category_id", "weekday", "units AS naive_units")
     return (
         days.join(daily, ["category_id", "day"], "left")
         .join(last_week, ["category_id", "weekday"], "left")
-        .join(pattern, "weekday", "left")
+        .join(_shop_curves(history), "weekday", "left")
         .selectExpr(
             "category_id",
             f"date_add(DATE '{start}', day) AS sale_date",
             "coalesce(units, 0) AS actual_units",
             "coalesce(naive_units, 0) AS naive_units",
-            "greatest(level * usual_units, 0) AS forecast_units",
+            "greatest(share * exp(mean_log + growth * (day - mean_day)), 0) AS forecast_units",
         )
     )
 
@@ -66,3 +57,31 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
         "sum(abs(forecast_units - actual_units)) AS forecast_error",
         "sum(abs(naive_units - actual_units)) AS naive_error",
     )
+
+
+def _daily_units(warehouse: Warehouse, start: date, n_days: int) -> DataFrame:
+    """`units` per `category_id` and `day`, counted from `start`, up to the end of the forecast."""
+    sales = warehouse["sales"].where(F.col("sale_date") < F.date_add(F.lit(start), n_days))
+    sold = join_parent(warehouse["sale_items"], sales, "sale_id")
+    return (
+        join_parent(sold, warehouse["products"], "product_id", keys_from=warehouse["sale_items"])
+        .groupBy("category_id", F.datediff("sale_date", F.lit(start)).alias("day"))
+        .agg(F.sum("quantity").alias("units"))
+    )
+
+
+def _shop_curves(history: DataFrame) -> DataFrame:
+    """Per `weekday`, a line through `mean_day` and `mean_log` of the shop's units, all with one slope, `growth`.
+
+    This is weighted least squares on logarithms, which keep a bulk order from bending the lines. Days on which
+    the shop sold nothing at all are taken to be missing rather than idle.
+    """
+    shop_days = history.groupBy("day", "weekday", "weight").agg(F.log(F.sum("units")).alias("log_units")).dropna()
+    terms = {"mean_day": "day", "mean_log": "log_units", "mean_product": "day * log_units", "mean_square": "day * day"}
+    weekdays = shop_days.groupBy("weekday").agg(
+        F.sum("weight").alias("evidence"),
+        *(F.expr(f"try_divide(sum(weight * {term}), sum(weight)) AS {name}") for name, term in terms.items()),
+    )
+    covariance = F.expr("sum(evidence * (mean_product - mean_day * mean_log))")
+    variance = F.expr("sum(evidence * (mean_square - mean_day * mean_day))")
+    return weekdays.withColumn("growth", weekdays.agg(covariance / (variance + TREND_DAMPING)).scalar())

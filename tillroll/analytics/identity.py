@@ -1,4 +1,4 @@
-"""Finding the accounts that belong to one person.
+"""Grouping the accounts that belong to one person, by rule.
 
 Accounts that share a key are each tied to the key's lowest account, never to one another. That keeps them all
 connected with one link per account, however many share the key.
@@ -6,67 +6,30 @@ connected with one link per account, however many share the key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import folded, letters_only
-from tillroll.model import CUSTOMERS
+from tillroll.functions.text import folded
+from tillroll.model import CONTACT_COLUMNS
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import join_parent
 from tillroll.operators.reshape import melt
 from tillroll.runtime.scratch import materialize
-from tillroll.runtime.session import concurrently
 from tillroll.runtime.sizing import measured
 
-GUEST_ACCOUNT = 1
-
-# What makes two accounts worth comparing. The narrower keys tell apart namesakes whom a wider key lumps together.
-_MATCH_KEYS = {
-    "email": ("email",),
-    "name": ("first_name", "last_name"),
-    "name_country": ("first_name", "last_name", "country"),
-    "name_profile": ("first_name", "last_name", "country", "age_range"),
-    "first_name_typo": ("soundex(first_name)", "last_name", "country"),
-    "last_name_typo": ("first_name", "soundex(last_name)", "country"),
-    "new_first_name": ("last_name", "signup_date", "country"),
-    "new_last_name": ("first_name", "signup_date", "country"),
-}
-
-# Log-odds that a pair is one person: a starting value, plus points for each trait that agrees or disagrees.
-_PRIOR_POINTS = -4.0
-_TRAIT_POINTS = {
-    "email": (9.0, -0.5),
-    "first_name": (2.5, -1.5),
-    "last_name": (3.0, -1.0),
-    "signup_date": (3.0, 0.0),
-    "country": (0.5, -1.0),
-    "age_range": (0.5, -0.5),
-    "gender": (0.0, -0.5),
-}
-_NAMES = ("first_name", "last_name")
-
-
-def _links(keys: DataFrame) -> DataFrame:
-    """From `customer_id`, `kind` and `key`: each account's link to its key's `anchor`, with the key's `n_accounts`."""
-    keys = measured(keys)
-    anchors = keys.groupBy("kind", "key").agg(F.min("customer_id").alias("anchor"), F.count("*").alias("n_accounts"))
-    return join_parent(keys, measured(anchors.where("n_accounts > 1")), ["kind", "key"]).where("customer_id != anchor")
-
 
 def identity_groups(customers: DataFrame) -> DataFrame:
     """Each account's `person_id` and `n_accounts`: the lowest id and the size of all it is linked to, by any chain.
 
     Accounts are linked by an email address, or by both names and the country, ignoring case and outer spaces.
     """
-    tidy = customers.withColumns({column: folded(column) for column in ("email", *_NAMES)})
+    tidy = customers.withColumns({column: folded(column) for column in CONTACT_COLUMNS})
+    has_names = F.expr("first_name != '' AND last_name != '' AND country_id IS NOT NULL")
     keys = {
-        "email": [F.expr("if(contains(email, '@'), array(email), NULL)")],
-        "name": [F.expr("if(first_name != '' AND last_name != '' AND country_id IS NOT NULL, "
-                        "array(first_name, last_name, string(country_id)), NULL)")],
+        "email": [F.when(F.col("email").contains("@"), F.array("email"))],
+        "name": [F.when(has_names, F.array("first_name", "last_name", F.col("country_id").cast("string")))],
     }
-    links = _links(melt(tidy, keys, ["kind", "key"], keep=["customer_id"]).where("key IS NOT NULL"))
+    links = anchor_links(melt(tidy, keys, ["kind", "key"], keep=["customer_id"]).where("key IS NOT NULL"))
     members = materialize(connected_components(links.select("customer_id", "anchor")).toDF("customer_id", "component"))
     people = members.groupBy("component").agg(F.min("customer_id").alias("person_id"), F.count("*").alias("n_accounts"))
     return customers.join(join_parent(members, people, "component"), "customer_id", "left").selectExpr(
@@ -74,81 +37,8 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     )
 
 
-def _sightings(accounts: DataFrame) -> DataFrame:
-    """Every normalised set of traits that an account was seen with, and the `weight` of rows that show it.
-
-    A mailbox such as `ana.silva7` is a weightless second sighting of the names, which outlasts missing ones.
-    """
-    seen = accounts.groupBy("customer_id", *_TRAIT_POINTS).agg(F.count("*").alias("weight"))
-    tidy = seen.withColumns({
-        "email": F.when(F.col("email").contains("@"), folded("email")),
-        "country": letters_only("country"),
-        "signup_date": F.col("signup_date").cast("string"),
-    })
-    mailbox = [F.regexp_extract("email", r"\A([^.@]+)\.([^.@]+)@", part) for part in (1, 2)]
-    sources = {"stated": [*_NAMES, "weight"], "mailbox": [*mailbox, F.lit(0).cast("bigint")]}
-    others = [trait for trait in _TRAIT_POINTS if trait not in _NAMES]
-    both = melt(tidy, sources, ["source", *_NAMES, "weight"], keep=["customer_id", *others])
-    return both.withColumns({name: letters_only(name) for name in _NAMES}).drop("source")
-
-
-def _usual_traits(sightings: DataFrame) -> DataFrame:
-    """Per `customer_id`, a struct `traits` with each trait from the weightiest sighting that shows it."""
-    usual = (f"max(if({trait} IS NULL, NULL, struct(weight, {trait}))).{trait} AS {trait}" for trait in _TRAIT_POINTS)
-    return sightings.groupBy("customer_id").agg(F.expr(f"struct({', '.join(usual)}) AS traits"))
-
-
-def _candidate_pairs(sightings: DataFrame) -> DataFrame:
-    """Pairs that ever shared a match key, with the `n_accounts` of the rarest one and of the rarest address."""
-
-    def hashed(traits: Sequence[str]) -> Column:
-        return F.expr(f"if({' OR '.join(f'{trait} IS NULL' for trait in traits)}, NULL, xxhash64({', '.join(traits)}))")
-
-    hashes = {kind: [hashed(traits)] for kind, traits in _MATCH_KEYS.items()}
-    keys = melt(sightings, hashes, ["kind", "key"], keep=["customer_id"]).where("key IS NOT NULL")
-    return _links(keys.distinct()).groupBy(F.expr("anchor AS customer_a"), F.expr("customer_id AS customer_b")).agg(
-        F.expr("min(if(kind = 'email', n_accounts, NULL)) AS email_holders"),
-        F.expr("bool_or(startswith(kind, 'name')) AS shared_name"),
-        F.min("n_accounts").alias("n_accounts"),
-    )
-
-
-def _agrees(trait: str) -> Column:
-    """Whether accounts `a` and `b` agree on the trait; null if one of them lacks it. Names may differ by a typo."""
-    if trait in _NAMES:
-        return F.expr(f"shared_name OR levenshtein(a.{trait}, b.{trait}) <= 1")
-    return F.expr("email_holders IS NOT NULL OR a.email = b.email" if trait == "email" else f"a.{trait} = b.{trait}")
-
-
-def _points(trait: str) -> Column:
-    if_same, if_different = _TRAIT_POINTS[trait]
-    if trait == "email":
-        # An address that dozens of accounts hold is a placeholder and says nothing.
-        if_same = F.expr(f"greatest({if_same} - 2 * log(email_holders - 1), 0)")
-    return F.when(_agrees(trait), if_same).when(~_agrees(trait), if_different).otherwise(0)
-
-
-def similar_accounts(
-    customers: DataFrame, export: DataFrame, min_score: float = 0.5, shared_accounts: Sequence[int] = (GUEST_ACCOUNT,)
-) -> DataFrame:
-    """Pairs `customer_a` < `customer_b` that are probably one person, with a `score` and what they `agree_on`.
-
-    `customers` must show its labels as text. Every name and address that an account ever had counts, so a
-    change of name or a new address does not hide a match, and missing details count neither way. A key that
-    many accounts hold is weak evidence and lowers the score. `shared_accounts` are not people and are left out.
-    """
-    columns = ["customer_id", *CUSTOMERS.attributes]
-    accounts = customers.select(*columns).unionByName(export.select(*columns))
-    account_id = F.col("customer_id")
-    sightings = materialize(_sightings(accounts.where(account_id.isNotNull() & ~account_id.isin(*shared_accounts))))
-    parts = [_candidate_pairs, _usual_traits]
-    pairs, traits = concurrently(export.sparkSession, lambda part: materialize(part(sightings)), parts)
-    compared = pairs
-    for side in "ab":
-        compared = join_parent(compared, traits.toDF(f"customer_{side}", side), f"customer_{side}", keys_from=pairs)
-
-    points = sum(map(_points, _TRAIT_POINTS), _PRIOR_POINTS - F.log(F.col("n_accounts") - 1))
-    agree_on = F.concat_ws(",", *(F.when(_agrees(trait), trait) for trait in _TRAIT_POINTS))
-    return compared.select(
-        "customer_a", "customer_b", (1 / (1 + F.exp(-points))).alias("score"), agree_on.alias("agree_on")
-    ).where(F.col("score") >= min_score)
+def anchor_links(keys: DataFrame) -> DataFrame:
+    """From `customer_id`, `kind` and `key`: each account's link to its key's `anchor`, with the key's `n_accounts`."""
+    keys = measured(keys)
+    anchors = keys.groupBy("kind", "key").agg(F.min("customer_id").alias("anchor"), F.count("*").alias("n_accounts"))
+    return join_parent(keys, measured(anchors.where("n_accounts > 1")), ["kind", "key"]).where("customer_id != anchor")

@@ -26,7 +26,8 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
     command.add_argument("data_dir", help="the folder of the input tables, or a published warehouse")
-    command.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+    command.add_argument("--show", type=int, default=20, help="rows of the result to print; 0 leaves it uncomputed")
+    command.add_argument("--output", help="write the result to this new Parquet folder instead")
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is not parameter.KEYWORD_ONLY:
             continue
@@ -42,12 +43,12 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name. A failure is raised, so the process ends with a non-zero status."""
     options = vars(build_parser().parse_args(arguments))
-    job, data_dir, output = options.pop("job"), options.pop("data_dir"), options.pop("output")
+    job, data_dir, n_shown, output = map(options.pop, ["job", "data_dir", "show", "output"])
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
 
     result = job(build_session(), data_dir, **options)
     if output:
         result.write.parquet(output)
-    else:
-        result.show()
+    elif n_shown:
+        result.show(n_shown)

@@ -43,7 +43,7 @@ def join_parent(
     # Salts are hashed to partitions like any key, so it takes several per partition to fill them evenly.
     n_salts = 8 * n_partitions
     is_hot = F.xxhash64(*keys).isin(hot)
-    row_id = next(column for column in plain.columns if column not in keys and column in children.columns)
+    row_id = next((column for column in plain.columns if column not in keys and column in children.columns), keys[0])
     child_salt = F.when(is_hot, F.pmod(F.hash(row_id), F.lit(n_salts))).otherwise(0)
     parent_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     salted_parents = parents.withColumn("_salt", parent_salts)

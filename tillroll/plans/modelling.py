@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.analytics import forecast, identity, repeat_purchase
+from tillroll.analytics import forecast, identity, matching, repeat_purchase
 from tillroll.analytics.customers import buying_habits
 from tillroll.analytics.recommendations import Recommender, hit_report, purchases
 from tillroll.analytics.segments import segment_buyers
@@ -30,7 +30,7 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_similar_customers(spark: SparkSession, data_dir: str, *, min_score: float = 0.5) -> DataFrame:
     """Score pairs of accounts that are probably one person although their details differ or are missing."""
     customers = described(open_warehouse(spark, data_dir), CUSTOMERS, "left")
-    return identity.similar_accounts(customers, read_export(spark, data_dir), min_score)
+    return matching.similar_accounts(customers, read_export(spark, data_dir), min_score)
 
 
 def customer_segments(

@@ -61,7 +61,7 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     single_lines = numbered.join(members, "line_no", "left_anti").select(*long_records.columns)
     return (
         single_lines.unionByName(long_records)
-        .withColumn("csv_text", F.regexp_replace("csv_text", r"\r\z", ""))
+        .withColumn("csv_text", F.expr(r"if(endswith(csv_text, '\r'), left(csv_text, length(csv_text) - 1), csv_text)"))
         .where("csv_text != ''")
     )
 

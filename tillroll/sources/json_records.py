@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.cells import typed_cell
 from tillroll.model import EXPORT_COLUMNS, EXPORT_FIELDS
+from tillroll.operators.ranking import with_position
 from tillroll.runtime.sizing import spread
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -32,6 +33,12 @@ def read_json_lines(spark: SparkSession, location: str, schema: str) -> DataFram
     return lines.selectExpr("record.*", "value AS json_text")
 
 
+def read_payload_files(spark: SparkSession, location: str) -> DataFrame:
+    """Files that each hold one JSON array, as payloads: the `json_text`, and a `payload_id` from 1 in name order."""
+    files = spark.read.text(location, wholetext=True).selectExpr("_metadata.file_path AS file_name", "value")
+    return with_position(files, ["file_name"]).selectExpr("position AS payload_id", "value AS json_text")
+
+
 def _objects(json_text: str) -> Column:
     """The payload's objects with every export column as text; null unless it is one whole array of objects."""
     # Spark reads a fractional number into a text field by way of a double, which would turn the size 38.50

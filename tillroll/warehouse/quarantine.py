@@ -20,10 +20,11 @@ QUARANTINE = "quarantine"
 
 @dataclass(frozen=True)
 class QuarantineLoad:
-    """A finished load: the warehouse `before` and `after` it, and the export's `clean` and `faulty` rows."""
+    """A finished load: the warehouse `before` and `after` it, and its `rows`, split into `clean` and `faulty`."""
 
     before: Snapshot
     after: Snapshot
+    rows: DataFrame
     clean: DataFrame
     faulty: DataFrame
 
@@ -32,16 +33,15 @@ class QuarantineLoad:
 
         Unless it is quarantined, a row also shows the sale date, customer and total of its item as now stored.
         """
-        lines = self.clean.select("line_no", "item_id")
-        items = near_keys(self.after["sale_items"], lines, "item_id")
+        items = near_keys(self.after["sale_items"], self.rows, "item_id")
         stored = join_parent(items, self.after["sales"], "sale_id", "left").select(
             "item_id", "sale_date", "customer_id", item_total().alias("item_total")
         )
-        old = near_keys(self.before["sale_items"], lines, "item_id").selectExpr("item_id", "true AS was_stored")
+        old = near_keys(self.before["sale_items"], self.rows, "item_id").selectExpr("item_id", "true AS was_stored")
         firsts = first_rows(self.clean, ["item_id"], ["line_no"], LOAD_ORDER).toDF("item_id", "first_line")
         fates = firsts.join(stored, "item_id").join(old, "item_id", "left")
         outcome = "if(was_stored, 'already_stored', if(line_no = first_line, 'inserted', 'repeat'))"
-        loaded = join_parent(lines, fates, "item_id").selectExpr(
+        loaded = join_parent(self.clean.select("line_no", "item_id"), fates, "item_id", keys_from=self.rows).selectExpr(
             "line_no", "item_id", "0 AS n_faults", f"{outcome} AS outcome", "sale_date", "customer_id", "item_total"
         )
         held = self.faulty.selectExpr("line_no", "item_id", "size(faults) AS n_faults", "'quarantined' AS outcome")
@@ -58,4 +58,4 @@ def load_with_quarantine(warehouse: Snapshot, rows: DataFrame) -> QuarantineLoad
     """Load every row without a fault, and publish the others with their `faults` in the same version."""
     clean, faulty = split_faulty(rows)
     published = warehouse.commit(merge_rows(warehouse, clean) | quarantine(warehouse, faulty))
-    return QuarantineLoad(warehouse, published, clean, faulty)
+    return QuarantineLoad(warehouse, published, rows, clean, faulty)
