@@ -129,13 +129,13 @@ def test_only_faults_on_offered_rows_block_a_day(frame, line_no, cells, status):
     assert set(bag(verdicts, "sale_date", "status")) == {(MONDAY, status), (TUESDAY, "loaded")}
 
 
-def test_a_day_loads_from_csv_files_and_reports_what_it_read(spark, empty_dir, tmp_path):
+def test_a_day_loads_from_csv_files_and_reports_what_it_read(spark, tmp_path):
     write_csv(tmp_path / "drop/a.csv", two_days()[:2], EXPORT_COLUMNS)
     write_csv(tmp_path / "drop/b.csv", two_days()[2:], sorted(LOADED_COLUMNS))
     write_csv(tmp_path / "drop/c.csv", [line(7), line(8, sale_date="junk")], EXPORT_COLUMNS)
     target = str(tmp_path / "warehouse")
 
-    loading.ingest_day(spark, empty_dir, day="20250616", source=str(tmp_path / "drop"), target=target)
+    loading.ingest_day(spark, target, day="20250616", source=str(tmp_path / "drop"), target=target, start_empty=True)
 
     assert sorted(bag(reporting.star_view(spark, target), "item_id", "quantity")) == [(1, 2), (2, 1), (3, 1)]
     store = TableStore(spark, target)

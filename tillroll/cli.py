@@ -7,10 +7,13 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from typing import Any
 
 from tillroll.plans import Job, all_jobs
 from tillroll.runtime.session import build_session
 
+log = logging.getLogger(__name__)
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs. Their docstrings are the help."""
@@ -37,7 +40,14 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         elif parameter.annotation.startswith("str"):
             command.add_argument(option, default=default, help=default and f"default: {default}")
         else:
-            command.add_argument(option, default=default, type=json.loads, help=f"JSON; default: {json.dumps(default)}")
+            command.add_argument(option, default=default, type=_from_json, help=f"JSON; default: {json.dumps(default)}")
+
+
+def _from_json(text: str) -> Any:
+    try:
+        return json.loads(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a number, list or object in JSON") from None
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -46,6 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, data_dir, n_shown, output = map(options.pop, ["job", "data_dir", "show", "output"])
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
+    if "target" in options and not options["target"]:
+        log.warning("without --target this is a trial run: whatever it writes is discarded at the end")
 
     result = job(build_session(), data_dir, **options)
     if output:

@@ -20,12 +20,14 @@ def create_warehouse(store: TableStore) -> Snapshot:
     return current or current.commit({table.name: Link(current.read(table.name, table.schema)) for table in TABLES})
 
 
-def working_copy(spark: SparkSession, data_dir: str, target: str | None) -> Snapshot:
+def working_copy(spark: SparkSession, data_dir: str, target: str | None, start_empty: bool = False) -> Snapshot:
     """The warehouse that a job changes: what `target` has published, or at first a copy of the one in `data_dir`.
 
-    The copy is shallow: the large tables keep pointing at the stored files, which loads never change.
+    The copy is shallow: the large tables keep pointing at the stored files, which loads never change. With
+    `start_empty`, a new target gets empty tables instead.
     """
-    current = TableStore(spark, target).latest()
+    store = TableStore(spark, target)
+    current = create_warehouse(store) if start_empty else store.latest()
     if current:
         return current
     source = open_warehouse(spark, data_dir)
