@@ -19,6 +19,7 @@ from tillroll.plans import loading, reporting
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import read_export
 from tillroll.warehouse.catalog import create_warehouse
+from tillroll.warehouse.compaction import compact_tables
 from tillroll.warehouse.faults import day_verdicts, judged_faults
 from tillroll.warehouse.ledger import continue_backfill, prepare_next_days, read_ledger
 from tillroll.warehouse.loads import DayRejected, load_day, load_days
@@ -101,6 +102,12 @@ def test_one_pass_over_both_days_equals_two_daily_loads(empty_warehouse, export,
     assert contents(load_days(empty_warehouse, export)) == contents(both_days)
 
 
+def test_compaction_leaves_the_same_rows_in_one_folder_per_table(loaded):
+    compacted = compact_tables(loaded)
+    assert contents(compacted) == contents(loaded)
+    assert [max(map(len, tables.paths.values())) for tables in (loaded, compacted)] == [2, 1]
+
+
 def test_empty_and_rejected_days_publish_nothing(loaded, frame):
     rows = frame([line(7, sale_date=WEDNESDAY, brand="New"), line(8, sale_date=WEDNESDAY, quantity=0)])
     assert load_day(loaded, rows, MONDAY).status == "empty"

@@ -49,7 +49,7 @@ def test_a_batch_meets_only_the_ids_of_a_large_table_that_are_near_its_own(spark
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(frame, large_plans, how):
     children = frame([(row, [7, 8, None, row][row % 4]) for row in range(400)], "row_id int, key int")
-    parents = frame([(key, str(key)) for key in range(1, 200, 2)], "key int, name string")
+    parents = frame([(key, str(key)) for key in [*range(1, 200, 2), 2**32 + 8]], "key bigint, name string")
     assert bag(join_parent(children, parents, "key", how)) == bag(children.join(parents, "key", how))
 
 

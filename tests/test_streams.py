@@ -16,6 +16,7 @@ from tillroll.plans.sql import statement
 from tillroll.sources.store import Append, TableStore
 from tillroll.streaming.csv_drop import STAGED_ROWS
 from tillroll.streaming.runner import StoredStream
+from tillroll.warehouse.compaction import compact_tables
 from tillroll.warehouse.quarantine import QUARANTINE
 
 
@@ -28,7 +29,7 @@ def _publish_then_stop(store, prepared, publish=TableStore.publish):
     streams.stream_ingest, streams.stream_new_items, streams.stream_daily_sales, streams.stream_customer_contacts,
     streams.stream_fault_monitor, streams.stream_category_revenue,
 ])
-def test_batches_late_rows_and_stops_do_not_change_the_result(spark, messy_dir, store, tmp_path, job):
+def test_batches_late_rows_compaction_and_stops_do_not_change_the_result(spark, messy_dir, store, tmp_path, job):
     tables = messy_tables()
     data_dir = write_folder(tmp_path / "data", **tables | {"sales_export": None})
 
@@ -41,6 +42,7 @@ def test_batches_late_rows_and_stops_do_not_change_the_result(spark, messy_dir,
 
     deliver(0)
     run()
+    compact_tables(store.latest())
     deliver(1)
     deliver(2)
     with patch.object(TableStore, "publish", side_effect=OSError("made-up outage")):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from tillroll.runtime.sizing import is_small
 # Rarer keys are left to Spark's adaptive skew handling, so at most 1,000 keys are ever salted.
 MIN_HOT_SHARE = 0.001
 
+# Salts are hashed to partitions like any key, so each must carry far less than a partition's worth of rows.
+SALTS_PER_PARTITION = 24
+
 
 def join_parent(
     children: DataFrame,
@@ -25,7 +29,7 @@ def join_parent(
     """Join each child to its one parent. `how` is `inner`, `left`, `left_semi` or `left_anti`.
 
     Parents of a checked small size are broadcast. Otherwise both sides are shuffled, and the children of
-    each hot key are salted over all partitions while its parent is copied to each of them.
+    each hot key are salted over many partitions while its parent is copied to each of them.
 
     Hot keys are found in one pass over the children's key columns. If the children are themselves a join,
     name the table they stem from as `keys_from`, and it is scanned instead. The salt is a hash of that frame's
@@ -36,23 +40,25 @@ def join_parent(
         return children.join(F.broadcast(parents), keys, how)
     plain = children if keys_from is None else keys_from
     n_partitions = int(children.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = [] if is_small(plain) else _hot_key_hashes(plain, keys, max(0.5 / n_partitions, MIN_HOT_SHARE))
+    hot = {} if is_small(plain) else _hot_key_shares(plain, keys, max(0.5 / n_partitions, MIN_HOT_SHARE))
     if not hot:
         return children.join(parents, keys, how)
 
-    # Salts are hashed to partitions like any key, so it takes several per partition to fill them evenly.
-    n_salts = 8 * n_partitions
-    is_hot = F.xxhash64(*keys).isin(hot)
+    n_salts = math.ceil(max(hot.values()) * n_partitions * SALTS_PER_PARTITION)
+    is_hot = F.xxhash64(*keys).isin(list(hot))
     row_id = next((column for column in plain.columns if column not in keys and column in children.columns), keys[0])
     child_salt = F.when(is_hot, F.pmod(F.hash(row_id), F.lit(n_salts))).otherwise(0)
     parent_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-    salted_parents = parents.withColumn("_salt", parent_salts)
+    # Equal keys have equal hashes only if they also have the same type.
+    key_types = {key: F.col(key).try_cast(children.schema[key].dataType) for key in keys}
+    salted_parents = parents.withColumns(key_types).withColumn("_salt", parent_salts)
     return children.withColumn("_salt", child_salt).join(salted_parents, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_share: float) -> list[int]:
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
-    return [row.key_value for row in heavy_hitters(hashes, ["key_hash"], min_share).collect()]
+def _hot_key_shares(rows: DataFrame, keys: Sequence[str], min_share: float) -> dict[int, float]:
+    """The hash of each hot key, with the key's share of the rows."""
+    hot = heavy_hitters(rows.select(F.xxhash64(*keys).alias("key_hash")), ["key_hash"], min_share)
+    return {key.key_value: key.approx_rows / key.n_rows for key in hot.collect()}
 
 
 def same_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.reshape import melt
-
 # 2**14 HyperLogLog registers give a relative standard error of about 0.8%.
 REGISTER_BITS = 14
 
@@ -19,6 +17,9 @@ TRACKED_ITEMS = 10_000
 # A quantile summary of this accuracy is off by at most 1/10,000 of the rows in rank.
 QUANTILE_ACCURACY = 10_000
 
+# The tasks' sketches are first merged in this many groups; those of a million tasks are too much for one.
+MERGE_GROUPS = 256
+
 
 def distinct_sketch(ids: str) -> Column:
     """An aggregate: a mergeable sketch of the distinct non-null values of an integer column."""
@@ -28,11 +29,8 @@ def distinct_sketch(ids: str) -> Column:
 def approx_cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column of any type: `column_name`, the exact `n_non_null` and the estimate `approx_distinct`."""
     hashes = rows.selectExpr(*(f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`)) AS `{name}`" for name in columns))
-    figures = hashes.agg(*(
-        F.array(F.count(column), F.hll_sketch_estimate(distinct_sketch(column))).alias(column) for column in columns
-    ))
-    return figures.unpivot([], None, "column_name", "figures").selectExpr(
-        "column_name", "figures[0] AS n_non_null", "figures[1] AS approx_distinct"
+    return _partial_sketches(hashes, f"hll_sketch_agg({{}}, {REGISTER_BITS})").groupBy("column_name").agg(
+        F.sum("n_rows").alias("n_non_null"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct")
     )
 
 
@@ -42,14 +40,12 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_share: float) ->
     The columns must have one type. Returns `column_name`, `key_value`, the column's exact non-null count
     `n_rows`, and the value's estimated count `approx_rows`.
     """
-    at_most = math.ceil(1 / min_share)
-    sketched = rows.selectExpr(*(
-        f"struct(count(`{name}`) AS n_rows, approx_top_k(`{name}`, {at_most}, {TRACKED_ITEMS}) AS top) AS `{name}`"
-        for name in columns
-    ))
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_ITEMS}), {math.ceil(1 / min_share) + 1})"
     return (
-        melt(sketched, {column: [column] for column in columns}, ["column_name", "sketch"])
-        .select("column_name", "sketch.n_rows", F.inline("sketch.top").alias("key_value", "approx_rows"))
+        _partial_sketches(rows.select(*columns), f"approx_top_k_accumulate({{}}, {TRACKED_ITEMS})")
+        .groupBy("column_name")
+        .agg(F.sum("n_rows").alias("n_rows"), F.expr(merged).alias("top"))
+        .select("column_name", "n_rows", F.inline("top").alias("key_value", "approx_rows"))
         .where(f"key_value IS NOT NULL AND approx_rows >= n_rows * {min_share}D")
         .select("column_name", "key_value", "n_rows", "approx_rows")
     )
@@ -63,3 +59,15 @@ def approx_percentiles(rows: DataFrame, group: str, column: str, percentiles: Se
     )
     ranked = F.inline(F.arrays_zip(F.lit(list(percentiles)), "values")).alias("percentile", "value")
     return summaries.select(group, "n_rows", ranked).select(group, "percentile", "n_rows", "value")
+
+
+def _partial_sketches(rows: DataFrame, aggregate: str) -> DataFrame:
+    """Per `column_name` and group of tasks: its non-null `n_rows` and its `sketch`, by SQL with `{}` for the column."""
+    grouped = rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
+    # A row of nulls adds to no sketch, and gives even an empty table one group.
+    padded = grouped.unionByName(rows.sparkSession.range(0, 1, 1, 1).toDF("_group"), allowMissingColumns=True)
+    partials = padded.groupBy("_group").agg(*(
+        F.expr(f"struct(count(`{name}`) AS n_rows, {aggregate.format(f'`{name}`')} AS sketch) AS `{name}`")
+        for name in rows.columns
+    ))
+    return partials.unpivot([], rows.columns, "column_name", "partial").select("column_name", "partial.*")

@@ -11,7 +11,9 @@ from tillroll.runtime.scratch import save
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import read_export
 from tillroll.warehouse.catalog import open_warehouse, working_copy
+from tillroll.warehouse.compaction import compact_tables
 from tillroll.warehouse.history import contact_history
+from tillroll.warehouse.inventory import control_totals
 from tillroll.warehouse.labels import LABEL, stored_labels
 from tillroll.warehouse.maintenance import LABEL_KEY, Rename, fold_variants, label_use, rename_labels
 from tillroll.warehouse.offers import label_cells
@@ -48,6 +50,11 @@ def merge_label_variants(spark: SparkSession, data_dir: str, *, target: str | No
     return counted.select(*survivors.columns, "refs_after")
 
 
+def compact_warehouse(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Rewrite each table in key order, which keeps loads quick as they add up, and return its control totals."""
+    return control_totals(compact_tables(working_copy(spark, data_dir, target)))
+
+
 def refresh_sale_totals(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Add the export's new items to the sale totals stored at `target`, and list the totals that moved."""
     totals = start_totals(TableStore(spark, target), open_warehouse(spark, data_dir).copy_of("sale_items"))

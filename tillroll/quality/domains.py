@@ -15,7 +15,7 @@ from tillroll.operators.fuzzy import near_matches
 from tillroll.operators.joins import join_parent
 from tillroll.operators.profiling import value_counts
 from tillroll.runtime.scratch import materialize
-from tillroll.runtime.sizing import measured
+from tillroll.runtime.sizing import materialize_sparse, measured
 from tillroll.warehouse import Warehouse
 from tillroll.warehouse.labels import LABEL, stored_labels
 from tillroll.warehouse.offers import dated, label_cells
@@ -24,7 +24,7 @@ from tillroll.warehouse.offers import dated, label_cells
 def unapproved_labels(warehouse: Warehouse, export: DataFrame) -> DataFrame:
     """Each export cell whose label or channel is not stored, with `n_rows`, the rows that share the value."""
     cells = label_cells(export, keep=["line_no", "item_id"]).drop("campaign_name")
-    unknown = materialize(join_parent(cells, stored_labels(warehouse), LABEL, "left_anti"))
+    unknown = materialize_sparse(join_parent(cells, stored_labels(warehouse), LABEL, "left_anti"))
     counts = measured(unknown.groupBy(*LABEL).agg(F.count("*").alias("n_rows")))
     column_of = F.create_map(*(F.lit(name) for table in LABEL_TABLES for name in (table.name, table.label)))
     return join_parent(unknown, counts, LABEL).select(

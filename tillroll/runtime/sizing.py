@@ -46,6 +46,11 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def materialize_sparse(rows: DataFrame) -> DataFrame:
+    """Materialize the few rows that a filter leaves of any input, in a few files rather than in one per task."""
+    return materialize(rows if is_small(rows) else rows.hint("rebalance"))
+
+
 def spread(rows: DataFrame, by: str) -> DataFrame:
     """Spread an input that may be a single row group over all cores, ahead of costly work per row.
 

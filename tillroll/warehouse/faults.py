@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.constraints import broken_rule
 from tillroll.model import CUSTOMERS, LOADED_FIELDS, PRODUCTS, Field
 from tillroll.operators.joins import narrowed_to
-from tillroll.runtime.scratch import materialize
-from tillroll.runtime.sizing import is_small
+from tillroll.runtime.sizing import is_small, materialize_sparse
 
 FIRST_ROW_KEYS = (CUSTOMERS.key, PRODUCTS.key)
 
@@ -52,7 +51,7 @@ def split_faulty(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     has_fault = F.coalesce(*rules).isNotNull()
     by_column = F.map_from_arrays(F.lit([field.name for field in LOADED_FIELDS]), F.array(*rules))
     faults = F.map_filter(by_column, lambda _, rule: rule.isNotNull())
-    faulty = materialize(rows.where(has_fault).withColumn("faults", faults))
+    faulty = materialize_sparse(rows.where(has_fault).withColumn("faults", faults))
     if not is_small(faulty):
         return rows.where(~has_fault), faulty
     # Leaving out known lines spares each later reader the columns that it would need only to validate again.
@@ -66,7 +65,7 @@ def judged_faults(rows: DataFrame) -> DataFrame:
     key, and as long as faults are rare only for the keys that have one.
     """
     owners = ", ".join(f"'{column}', '{key}'" for column, key in FIRST_ROW_COLUMNS.items())
-    faults = materialize(cell_faults(rows, keep=["line_no", "sale_date", *FIRST_ROW_KEYS])).withColumn(
+    faults = materialize_sparse(cell_faults(rows, keep=["line_no", "sale_date", *FIRST_ROW_KEYS])).withColumn(
         "owner", F.expr(f"map({owners})[column_name]")
     )
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.runtime.scratch import materialize
+from tillroll.runtime.sizing import materialize_sparse
 from tillroll.sources.csv_exports import spoils_file, typed_rows, unreadable_files, without_files
 from tillroll.sources.store import ReplaceDays, Snapshot, TableStore
 from tillroll.warehouse.reports import write_report
@@ -22,7 +22,7 @@ def readable_rows(store: TableStore, records: DataFrame, day: date | None = None
     """
     rows = typed_rows(records)
     if day:
-        rows = materialize(rows.where((F.col("sale_date") == day) | spoils_file()))
+        rows = materialize_sparse(rows.where((F.col("sale_date") == day) | spoils_file()))
     return without_files(rows, write_report(store, "unreadable_files", unreadable_files(rows)))
 
 

@@ -11,6 +11,7 @@ from tillroll.operators.firsts import first_rows
 from tillroll.operators.joins import join_parent
 from tillroll.operators.ranking import with_position
 from tillroll.runtime.scratch import materialize
+from tillroll.warehouse.views import joined_items
 
 REQUIRED = ("item_id", "sale_id", "customer_id", "product_id", "channel", "sale_date", "product_name", "quantity")
 _ITEM_COLUMNS = (
@@ -46,9 +47,4 @@ def split_tables(export: DataFrame) -> dict[str, DataFrame]:
 
 def reassemble(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One export row per item, joined back together from the five tables."""
-    items, sales = tables["sale_items"], tables["sales"]
-    channels = tables["channels"].toDF("channel_id", "channel", "channel_campaigns")
-    with_channels = join_parent(sales, channels, "channel_id")
-    headers = join_parent(with_channels, tables["customers"], "customer_id", keys_from=sales)
-    with_products = join_parent(items, tables["products"], "product_id")
-    return join_parent(with_products, headers, "sale_id", keys_from=items).selectExpr(*EXPORT_COLUMNS)
+    return joined_items(tables).selectExpr(*EXPORT_COLUMNS)

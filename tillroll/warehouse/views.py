@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import discount_ratio, is_discounted, item_total, total, total_or_zero, unit_price
-from tillroll.model import CUSTOMERS, LOADED_COLUMNS, PRODUCTS, SALES
+from tillroll.model import CUSTOMERS, LOADED_COLUMNS, PRODUCTS
 from tillroll.operators.joins import join_parent
+from tillroll.runtime.sizing import is_small
 from tillroll.warehouse import Warehouse
 from tillroll.warehouse.labels import described
 
@@ -15,18 +19,32 @@ STAR_VIEW = "v_star_schema"
 TOTALS_VIEW = "v_sale_totals"
 
 
+def joined_items(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `sale_items` with their `sales`, `products`, `customers` and `channels`.
+
+    The items are shuffled twice at most. A large parent of the sales is joined to the sales, which are fewer than
+    the items; a small one is broadcast last, so that its columns pass through no shuffle.
+    """
+    items, sales = tables["sale_items"], tables["sales"]
+    sale_parents = {
+        "customer_id": tables["customers"],
+        "channel_id": tables["channels"].toDF("channel_id", "channel", "channel_campaigns"),
+    }
+    for key in [key for key, parent in sale_parents.items() if not is_small(parent)]:
+        sales = join_parent(sales, sale_parents.pop(key), key, keys_from=tables["sales"])
+    joined = join_parent(join_parent(items, sales, "sale_id"), tables["products"], "product_id", keys_from=items)
+    for key, parent in sale_parents.items():
+        joined = join_parent(joined, parent, key)
+    return joined
+
+
 def star_schema(warehouse: Warehouse) -> DataFrame:
     """One flat row per item whose ten foreign keys all resolve, under the export's column names.
 
-    Labels are joined to their own entity and customers to sales, so the items take part in two joins only.
     `discount_percent` is a fraction, despite its name.
     """
-    items = warehouse["sale_items"]
-    customers = described(warehouse, CUSTOMERS)
-    sales = join_parent(described(warehouse, SALES), customers, "customer_id", keys_from=warehouse["sales"])
-    with_products = join_parent(items, described(warehouse, PRODUCTS), "product_id")
-    joined = join_parent(with_products, sales, "sale_id", keys_from=items)
-    return joined.selectExpr(*LOADED_COLUMNS).withColumns({
+    labelled = {table.name: described(warehouse, table) for table in (CUSTOMERS, PRODUCTS)}
+    return joined_items(ChainMap(labelled, warehouse)).selectExpr(*LOADED_COLUMNS).withColumns({
         "discounted": F.when(is_discounted(), 1).otherwise(0),
         "discount_percent": discount_ratio(),
         "unit_price": unit_price(),
