@@ -143,6 +143,7 @@ def converged_cost(points: np.ndarray, seed: int) -> float:
     return distances.min(axis=1).sum()
 
 
+@pytest.mark.parametrize("data_dir", ["sf0.001", "sf0.01", "sf0.1"], indirect=True)
 def test_segments_are_nearly_as_tight_as_the_best_of_ten_converged_runs(spark, data_dir):
     rows = modelling.customer_segments(spark, data_dir).collect()
     _, recency, n_sales, revenue, discount_share, segments = map(np.array, zip(*rows))
@@ -155,9 +156,10 @@ def test_segments_are_nearly_as_tight_as_the_best_of_ten_converged_runs(spark, d
     assert np.choose(segments, distances.T).sum() <= 1.25 * min(converged_cost(points, seed) for seed in range(10))
 
 
-def test_all_segments_are_used_even_if_nearly_all_buyers_are_alike(spark, tmp_path):
-    sales = [(number, CUTOFF - timedelta(min(number, 4)), number, 1) for number in range(500)]
+@pytest.mark.parametrize("n_unusual", [0, 1, 4])
+def test_each_kind_of_buyer_gets_a_segment_even_if_nearly_all_are_alike(spark, tmp_path, n_unusual):
+    sales = [(number, CUTOFF - timedelta(min(number, n_unusual)), number, 1) for number in range(500)]
     items = [(number, number, 1, 1, Decimal(5), Decimal(0)) for number in range(500)]
     rows = modelling.customer_segments(spark, write_folder(tmp_path, wh_sales=sales, wh_sale_items=items)).collect()
-    assert sorted(Counter(row.segment for row in rows).values()) == [1, 1, 1, 1, 496]
+    assert sorted(Counter(row.segment for row in rows).values()) == [*[1] * n_unusual, 500 - n_unusual]
     assert {row[2:5] for row in rows} == {(1, Decimal(5), 0.0)}

@@ -41,4 +41,5 @@ def anchor_links(keys: DataFrame) -> DataFrame:
     """From `customer_id`, `kind` and `key`: each account's link to its key's `anchor`, with the key's `n_accounts`."""
     keys = measured(keys)
     anchors = keys.groupBy("kind", "key").agg(F.min("customer_id").alias("anchor"), F.count("*").alias("n_accounts"))
-    return join_parent(keys, measured(anchors.where("n_accounts > 1")), ["kind", "key"]).where("customer_id != anchor")
+    shared = join_parent(keys, measured(anchors.where("n_accounts > 1")), ["kind", "key"])
+    return materialize(shared.where("customer_id != anchor"))

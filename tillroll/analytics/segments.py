@@ -16,7 +16,6 @@ FEATURES = {
     "spend": "log1p(greatest(revenue, 0))",
     "discount_share": "discount_share",
 }
-_MODEL_SCHEMA = "feature string, mean double, deviation double, centres array<double>"
 
 
 def segment_buyers(buyers: DataFrame, n_segments: int = 5, n_starts: int = 4) -> tuple[DataFrame, DataFrame]:
@@ -25,28 +24,34 @@ def segment_buyers(buyers: DataFrame, n_segments: int = 5, n_starts: int = 4) ->
     Returns the buyers with their `segment`, and the model: per `feature` the `mean` and `deviation` that
     standardise it, and the standardised `centres` by segment.
     """
-    spark = buyers.sparkSession
     scaling = buyers.selectExpr(*(
         f"struct(avg({value}) AS mean, if(min({value}) < max({value}), stddev_pop({value}), 0) AS deviation) AS {name}"
         for name, value in FEATURES.items()
     )).first()
-    if scaling[0].mean is None:
-        return buyers.withColumn("segment", F.lit(0)), literal_rows(spark, [], _MODEL_SCHEMA)
+    if n_segments > 1 and any(scale.deviation for scale in scaling):
+        standardised = (
+            (F.expr(value) - scale.mean) / scale.deviation if scale.deviation else F.lit(0.0)
+            for value, scale in zip(FEATURES.values(), scaling)
+        )
+        points = buyers.withColumn("features", array_to_vector(F.array(*standardised)))
+        best = _best_k_means(points, n_segments, n_starts)
+        segmented, centres = best.transform(points).drop("features"), best.clusterCenters()
+    else:
+        # MLlib cannot fit a single centre, and it is the mean anyway.
+        segmented, centres = buyers.withColumn("segment", F.lit(0)), [[0.0] * len(FEATURES)]
 
-    standardised = (
-        (F.expr(value) - scale.mean) / scale.deviation if scale.deviation else F.lit(0.0)
-        for value, scale in zip(FEATURES.values(), scaling)
+    model = (
+        {"feature": name, **scale.asDict(), "centres": coordinates}
+        for name, scale, coordinates in zip(FEATURES, scaling, zip(*centres))
     )
-    points = buyers.withColumn("features", array_to_vector(F.array(*standardised)))
+    schema = "feature string, mean double, deviation double, centres array<double>"
+    return segmented, literal_rows(buyers.sparkSession, model, schema)
+
 
+def _best_k_means(points: DataFrame, n_segments: int, n_starts: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
         # One seeding step per segment finds enough distinct points even when most buyers are alike.
         k_means = KMeans(k=n_segments, seed=seed, initSteps=n_segments, maxIter=50, tol=0.01, predictionCol="segment")
         return k_means.fit(points)
 
-    best = min(concurrently(spark, fit, range(n_starts)), key=lambda model: model.summary.trainingCost)
-    model = (
-        {"feature": name, **scale.asDict(), "centres": list(centres)}
-        for name, scale, centres in zip(FEATURES, scaling, zip(*best.clusterCenters()))
-    )
-    return best.transform(points).drop("features"), literal_rows(spark, model, _MODEL_SCHEMA)
+    return min(concurrently(points.sparkSession, fit, range(n_starts)), key=lambda model: model.summary.trainingCost)

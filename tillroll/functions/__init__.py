@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions, so no row ever passes through Python."""
+"""Column expressions. All are built from Spark's own functions, so no row ever passes through Python.
+
+Those that are generated for each of many fields are SQL text, made from the model's declarations and never from
+data: one parsed expression is many times quicker to build than the same tree of Column calls.
+"""

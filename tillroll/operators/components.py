@@ -39,9 +39,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` of the undirected edges (two id columns), a `component`: some member that stands for all.
 
     Each pass shrinks the graph by a constant factor, whatever its shape, so a chain of a million links takes
-    about twenty passes over ever less data. A component is never gathered in one place.
+    about twenty passes over ever less data. A component is never gathered in one place. The first pass reads
+    `edges` several times, so they should be a stored table.
     """
-    edges = materialize(edges.toDF("a", "b"))
+    edges = edges.toDF("a", "b")
     passes = []
     for seed in count():
         passes.append(materialize(_leaders(edges, seed)))

@@ -60,3 +60,14 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, by)
+
+
+def write_partitioned(rows: DataFrame, by: str, target: str) -> None:
+    """Write a new Parquet folder per value of a column, in few files and with all cores at work.
+
+    Large inputs are rebalanced, which splits a hot value among tasks. Small ones would end up in a single task
+    that way, which would then make every folder in turn.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    arranged = rows.repartition(cores, by) if is_small(rows) else rows.hint("rebalance", by)
+    arranged.write.partitionBy(by).parquet(target)

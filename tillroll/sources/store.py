@@ -24,6 +24,7 @@ from tillroll.operators.merge import near_keys
 from tillroll.runtime.files import Folder
 from tillroll.runtime.scratch import save, scratch_path
 from tillroll.runtime.session import concurrently
+from tillroll.runtime.sizing import write_partitioned
 
 
 class PublishConflict(RuntimeError):
@@ -74,8 +75,7 @@ class ReplaceDays(Change):
     cleared: Sequence[date] = ()
 
     def write(self, paths: list[str], folder: str) -> list[str]:
-        by_day = self.rows.withColumn("day", F.col("sale_date")).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(folder)
+        write_partitioned(self.rows.withColumn("day", F.col("sale_date")), "day", folder)
         written = sorted(name for name in Folder(self.rows.sparkSession, folder).names() if name.startswith("day="))
         replaced = {*written, *(f"day={day}" for day in self.cleared)}
         kept = [path for path in paths if path.rpartition("/")[2] not in replaced]

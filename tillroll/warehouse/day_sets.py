@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.model import LABEL_TABLES, SALE_ITEMS, TABLES, Table
 from tillroll.operators.reshape import union_tagged
 from tillroll.runtime.session import concurrently
+from tillroll.runtime.sizing import write_partitioned
 from tillroll.warehouse.offers import daily_offers, dated, offered_columns
 
 _WAREHOUSE_NAMES = {table.label: table.text_column for table in LABEL_TABLES} | {"channel_campaigns": "campaign_name"}
@@ -30,7 +31,7 @@ def write_day_sets(export: DataFrame, target: str) -> dict[str, DataFrame]:
         if table.label:
             offers.sort("sale_date", "line_no").write.parquet(path)
         else:
-            offers.hint("rebalance", "sale_date").write.partitionBy("sale_date").parquet(path)
+            write_partitioned(offers, "sale_date", path)
         return spark.read.schema(offers.schema).parquet(path)
 
     return {table.name: written for table, written in zip(TABLES, concurrently(spark, write, TABLES))}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import discount_or_zero
 from tillroll.model import CHANNELS, CONTACT_COLUMNS, CUSTOMERS, LOOKUPS, PRODUCTS, SALE_ITEMS, SALES, Table
 from tillroll.operators.joins import join_parent
-from tillroll.operators.merge import insert_absent, upsert
+from tillroll.operators.merge import insert_absent, side_by_side, upsert
 from tillroll.operators.ranking import with_position
 from tillroll.runtime.scratch import materialize
 from tillroll.warehouse import Warehouse
@@ -69,11 +69,10 @@ def merged_sales(warehouse: Warehouse, export: DataFrame) -> DataFrame:
 
 def merged_items(warehouse: Warehouse, export: DataFrame) -> DataFrame:
     """The items with `is_new`, and `n_ignored`, the item's export rows that were not inserted."""
-    columns = SALE_ITEMS.attributes
     offers = first_offers(export.withColumn("discount_applied", discount_or_zero()), SALE_ITEMS, n_rows=F.count("*"))
-    both = warehouse["sale_items"].select("item_id", F.struct(*columns).alias("stored")).join(
-        offers.select("item_id", F.struct(*columns).alias("offered"), "n_rows"), "item_id", "full"
-    )
-    return both.withColumn("kept", F.coalesce("stored", "offered")).selectExpr(
-        "item_id", "kept.*", "stored IS NULL AS is_new", "coalesce(n_rows, 0) - int(stored IS NULL) AS n_ignored"
+    return side_by_side(warehouse["sale_items"], offers, "item_id", "full").selectExpr(
+        "item_id",
+        *(f"if(old IS NULL, new.{column}, old.{column}) AS {column}" for column in SALE_ITEMS.attributes),
+        "old IS NULL AS is_new",
+        "coalesce(new.n_rows, 0) - int(old IS NULL) AS n_ignored",
     )
