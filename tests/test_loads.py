@@ -112,7 +112,7 @@ def test_empty_and_rejected_days_publish_nothing(loaded, frame):
     rows = frame([line(7, sale_date=WEDNESDAY, brand="New"), line(8, sale_date=WEDNESDAY, quantity=0)])
     assert load_day(loaded, rows, MONDAY).status == "empty"
     rejected = load_day(loaded, rows, WEDNESDAY)
-    assert (rejected.status, rejected.rows_matched, rejected.blocking_rows) == ("rejected", 2, 1)
+    assert (rejected.status, rejected.counts["rows_matched"], rejected.blocking_rows) == ("rejected", 2, 1)
     assert loaded.store.latest().version == loaded.version
     faults = latest_report(loaded.store, "blocking_faults")
     assert list(bag(faults, "line_no", "column_name", "rule")) == [(8, "quantity", "not_positive")]

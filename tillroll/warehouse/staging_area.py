@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from tillroll.sources.csv_exports import spoils_file, typed_rows, unreadable_fil
 from tillroll.sources.store import ReplaceDays, Snapshot, TableStore
 from tillroll.warehouse.reports import write_report
 
+log = logging.getLogger(__name__)
+
 STAGED_EXPORT = "staged_export"
 
 
@@ -23,7 +26,10 @@ def readable_rows(store: TableStore, records: DataFrame, day: date | None = None
     rows = typed_rows(records)
     if day:
         rows = materialize_sparse(rows.where((F.col("sale_date") == day) | spoils_file()))
-    return without_files(rows, write_report(store, "unreadable_files", unreadable_files(rows)))
+    unreadable = write_report(store, "unreadable_files", unreadable_files(rows))
+    if not unreadable.isEmpty():
+        log.warning("some files are left out; see the unreadable_files report")
+    return without_files(rows, unreadable)
 
 
 def stage_records(store: TableStore, records: DataFrame, day: date | None = None) -> Snapshot:
