@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
+from random import Random
 
 import numpy as np
 import pytest
 
-from tests.support.tables import ask_duckdb, read_rows, write_folder
+from tests.support.tables import ask_duckdb, assert_matches_sql, read_rows, write_folder
+from tillroll.analytics.recommendations import LINK_UNIT, SLICE_SIZE, Recommender
 from tillroll.plans import modelling
 
 CUTOFF = date(2025, 5, 1)
@@ -73,6 +75,23 @@ def test_customers_who_own_most_of_the_catalogue_are_offered_the_rest(spark, mes
     checked_offers(modelling.recommend_products(spark, messy_dir), purchases(messy_dir, "<"))
 
 
+def test_offers_are_those_of_scoring_the_whole_catalogue(frame):
+    random = Random(1)
+    catalogue = range(3 * SLICE_SIZE)
+    owned = {customer: set(random.choices(catalogue[::10], k=customer)) for customer in range(1, 40)}
+    owned[0] = set(catalogue[500:])
+    rows = [(customer, product, CUTOFF) for customer, products in owned.items() for product in products]
+    model = Recommender.fit(frame(rows, "customer_id bigint, product_id bigint, sale_date date"))
+    links, popularity = dict(model.links.collect()), dict(model.popularity.drop("rank").collect())
+
+    for customer, offers in checked_offers(model.recommend(10), owned).items():
+        strengths = Counter()
+        for product in owned[customer]:
+            strengths.update({link.product_id: link.strength for link in links.get(product, [])})
+        scores = {product: strengths[product] * LINK_UNIT + bonus for product, bonus in popularity.items()}
+        assert offers == sorted(scores.keys() - owned[customer], key=lambda product: (-scores[product], product))[:10]
+
+
 def test_recommendations_beat_the_best_sellers(spark, data_dir, tmp_path):
     bought, later = purchases(data_dir, "<"), purchases(data_dir, ">=")
     buyers = Counter(product for products in bought.values() for product in products)
@@ -130,6 +149,17 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
     assert abs(forecast - actual).sum() < abs(naive - actual).sum()
 
 
+def test_buyers_are_segmented_by_their_exact_habits(spark, messy_dir, tmp_path):
+    assert_matches_sql(modelling.customer_segments(spark, messy_dir, target=str(tmp_path)).drop("segment"), """
+        SELECT customer_id, ((SELECT max(sale_date) FROM wh_sales) - max(sale_date))::INTEGER AS recency_days,
+               count(DISTINCT sale_id) AS n_sales,
+               coalesce(sum(quantity::BIGINT * (original_price - discount_applied)), 0)::DECIMAL(32,2) AS revenue,
+               coalesce(avg((discount_applied > 0)::INTEGER), 0) AS discount_share
+        FROM wh_sales LEFT JOIN wh_sale_items USING (sale_id) GROUP BY customer_id
+    """, messy_dir)
+    assert [len(feature.centres) for feature in spark.read.parquet(f"{tmp_path}/model").collect()] == [5] * 4
+
+
 def distances_to_means(points: np.ndarray, segments: np.ndarray) -> np.ndarray:
     means = np.array([points[segments == segment].mean(axis=0) for segment in np.unique(segments)])
     return ((points[:, None] - means) ** 2).sum(axis=2)

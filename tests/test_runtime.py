@@ -18,7 +18,9 @@ def file_of(rows) -> Path:
 
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
-    assert file_of(materialize(spark.range(3))).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    scratch_file = file_of(materialize(spark.range(3)))
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert scratch_file.is_relative_to(urlparse(shared).path)
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -118,10 +118,10 @@ def _product_links(bought: DataFrame, popularity: DataFrame) -> DataFrame:
     together = (
         join_parent(bought, _history_sizes(bought), "customer_id")
         .select("product_id", following.alias("following"))
-        .selectExpr("product_id AS one", "explode(following) AS other")
-        .selectExpr("stack(2, one, other, other, one) AS (source_id, product_id)")
-        .groupBy("source_id", "product_id")
+        .selectExpr("product_id", "explode(following) AS next_id")
+        .groupBy(F.least("product_id", "next_id").alias("one"), F.greatest("product_id", "next_id").alias("other"))
         .agg(F.count("*").alias("score"))
+        .selectExpr("stack(2, one, other, other, one) AS (source_id, product_id)", "score")
     )
     totals = together.groupBy("source_id").agg((F.sum("score") + SHRINKAGE).alias("total"))
     strongest = _best(together, "source_id", "product_id", N_LINKS).join(totals, "source_id")

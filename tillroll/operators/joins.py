@@ -50,7 +50,7 @@ def join_parent(
     child_salt = F.when(is_hot, F.pmod(F.hash(row_id), F.lit(n_salts))).otherwise(0)
     parent_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     # Equal keys have equal hashes only if they also have the same type.
-    key_types = {key: F.col(key).try_cast(children.schema[key].dataType) for key in keys}
+    key_types = {column: F.col(column).try_cast(kind) for column, kind in children.dtypes if column in keys}
     salted_parents = parents.withColumns(key_types).withColumn("_salt", parent_salts)
     return children.withColumn("_salt", child_salt).join(salted_parents, [*keys, "_salt"], how).drop("_salt")
 
