@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.model import CHANNELS, LABEL_TABLES, LOAD_ORDER, Table
@@ -16,6 +16,7 @@ from tillroll.operators.firsts import first_rows
 from tillroll.operators.joins import join_parent
 from tillroll.operators.ranking import with_position
 from tillroll.operators.reshape import union_all
+from tillroll.runtime.scratch import materialize
 from tillroll.warehouse import Warehouse
 
 # What identifies a label in the long form, and the columns there that stand for those of a label table.
@@ -47,17 +48,21 @@ def label_ids(labels: DataFrame) -> DataFrame:
     return first_rows(labels, LABEL, ["label_id", "campaign_name"], ["label_id"])
 
 
-def extend_labels(stored: DataFrame, offers: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
-    """Every stored or offered label in long form, with `is_new`. A new channel keeps its first campaign.
+def all_labels(stored: DataFrame, offers: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
+    """One row per stored or offered label. A label that `is_new` has no id yet, and the values of its first offer.
 
-    New ids follow on from the highest stored one, in the `order` in which the labels are first offered.
+    `highest_id` is the highest id under which the label is stored, and `first_offered` the first load to offer it.
     """
-    firsts = first_rows(offers, LABEL, [*order, "campaign_name"], order)
-    unseen = with_position(join_parent(firsts, stored.select(*LABEL), LABEL, "left_anti"), [*order, "lookup_name"])
-    highest = stored.agg(F.coalesce(F.max("label_id"), F.lit(0))).scalar()
-    new = unseen.select(*LABEL, (highest + F.col("position")).alias("label_id"), "campaign_name")
-    known = label_ids(stored).withColumn("is_new", F.lit(False))
-    return new.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    both = stored.unionByName(offers, allowMissingColumns=True).withColumn("is_new", F.isnull("label_id"))
+    precedence = ["is_new", "label_id", *order]
+    further = {"highest_id": F.max("label_id"), "first_offered": F.min(order[0])}
+    return materialize(first_rows(both, LABEL, [*precedence, "campaign_name"], precedence, **further))
+
+
+def with_new_ids(labels: DataFrame, after: Column, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
+    """Give the new ones of `all_labels` the ids that follow `after`, in the `order` in which they are first offered."""
+    numbered = with_position(labels, [F.asc_nulls_first("label_id"), *order, "lookup_name"])
+    return numbered.withColumn("label_id", F.coalesce("label_id", after + F.col("position"))).drop("position")
 
 
 def with_label_ids(rows: DataFrame, ids: DataFrame, tables: Sequence[Table]) -> DataFrame:

@@ -12,13 +12,14 @@ from tillroll.operators.merge import insert_absent, side_by_side, upsert
 from tillroll.operators.ranking import with_position
 from tillroll.runtime.scratch import materialize
 from tillroll.warehouse import Warehouse
-from tillroll.warehouse.labels import LABEL, described, extend_labels, label_ids, stored_labels, with_label_ids
+from tillroll.warehouse.labels import all_labels, described, label_ids, stored_labels, with_label_ids, with_new_ids
 from tillroll.warehouse.offers import customer_offers, first_offers, label_offers
 
 
-def _ranked_ids(labels: DataFrame) -> DataFrame:
-    ranked = with_position(labels, ["label_id"], within=["lookup_name"], name="id_rank")
-    return ranked.withColumn("stored_id", F.expr("if(is_new, NULL, label_id)"))
+def _ranked_ids(stored: DataFrame, offers: DataFrame) -> DataFrame:
+    labels = all_labels(stored, offers).withColumn("stored_id", F.col("label_id"))
+    extended = with_new_ids(labels, after=labels.selectExpr("ifnull(max(highest_id), 0)").scalar())
+    return with_position(extended, ["label_id"], within=["lookup_name"], name="id_rank")
 
 
 def _with_texts(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -27,16 +28,15 @@ def _with_texts(warehouse: Warehouse, table: Table) -> DataFrame:
 
 def merged_lookups(warehouse: Warehouse, export: DataFrame) -> DataFrame:
     """All six lookups: `stored_id` is null for a new label, and `first_date` is its first day in the export."""
-    offers = materialize(label_offers(export, tables=LOOKUPS))
-    first_dates = offers.groupBy(*LABEL).agg(F.min("sale_date").alias("first_date"))
-    labels = _ranked_ids(extend_labels(stored_labels(warehouse, LOOKUPS), offers))
-    return labels.join(first_dates, LABEL, "left").select(*LABEL, "label_id", "stored_id", "id_rank", "first_date")
+    return _ranked_ids(stored_labels(warehouse, LOOKUPS), label_offers(export, tables=LOOKUPS)).selectExpr(
+        "lookup_name", "label_text", "label_id", "stored_id", "id_rank", "first_offered AS first_date"
+    )
 
 
 def merged_channels(warehouse: Warehouse, export: DataFrame) -> DataFrame:
     """The channels: `n_other_campaign` counts the export rows whose campaign is not the one that is kept."""
     offers = materialize(label_offers(export, tables=[CHANNELS]))
-    channels = materialize(_ranked_ids(extend_labels(stored_labels(warehouse, [CHANNELS]), offers)))
+    channels = _ranked_ids(stored_labels(warehouse, [CHANNELS]), offers)
     others = (
         join_parent(offers, channels.selectExpr("label_text", "campaign_name AS kept"), "label_text")
         .where("NOT campaign_name <=> kept")
