@@ -11,8 +11,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import bag
+from tests.support.tables import assert_matches_statement, bag
 from tillroll.model import MONEY
+from tillroll.operators import dependencies
 from tillroll.operators.components import connected_components
 from tillroll.operators.firsts import first_rows
 from tillroll.operators.fuzzy import near_matches
@@ -21,6 +22,7 @@ from tillroll.operators.joins import join_parent
 from tillroll.operators.merge import ID_BLOCK_BITS, near_keys, upsert
 from tillroll.operators.profiling import money_histogram
 from tillroll.operators.ranking import with_running_totals
+from tillroll.plans.profiling import key_dependencies
 
 
 def test_the_first_row_is_taken_whole_with_its_nulls(frame):
@@ -73,6 +75,12 @@ def test_components_follow_long_chains_stars_and_loops(frame, either_plan):
     assert sorted(members for _, members in groups) == sorted(map(sorted, (chain, star, ring, single)))
 
 
+def test_key_dependencies_do_not_depend_on_which_keys_count_as_small(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(dependencies, "SMALL_KEY_ROWS", 4)
+    monkeypatch.setattr(dependencies, "BUCKET_ROWS", 50)
+    assert_matches_statement(key_dependencies(spark, messy_dir), "key_dependencies", messy_dir)
+
+
 @cache
 def edit_distance(one: str, other: str) -> int:
     if not one or not other:

@@ -7,9 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import LARGE_PLANS, configured
+from tests.support.export_rows import MONDAY, TUESDAY
+from tests.support.tables import LARGE_PLANS, assert_matches_statement, configured
 from tillroll.operators.joins import join_parent
-from tillroll.plans import checks, exchange, profiling, reporting
+from tillroll.plans import checks, exchange, profiling, reporting, streams
+from tillroll.sources.tables import read_export
+from tillroll.warehouse.loads import days_between
 
 
 @pytest.fixture
@@ -53,5 +56,13 @@ def test_filters_and_columns_reach_the_scan(spark, messy_dir, plan_of):
     assert re.findall(r"(\w+):\w", columns) == ["sale_id", "quantity", "original_price", "discount_applied"]
 
 
+def test_an_export_with_a_folder_per_day_is_pruned_and_gives_the_same_results(spark, messy_dir, tmp_path, plan_of):
+    read_export(spark, messy_dir).write.partitionBy("sale_date").parquet(f"{tmp_path}/sales_export.parquet")
+    days = days_between(read_export(spark, str(tmp_path)), MONDAY, TUESDAY)
+    assert re.search(f"PartitionFilters: .*{MONDAY}.*{TUESDAY}", plan_of(days))
+    for job in (profiling.preview_rows, streams.stream_daily_sales):
+        assert_matches_statement(job(spark, str(tmp_path)), job.__name__, messy_dir)
+
+
 def test_rankings_are_cut_before_they_are_shuffled(spark, messy_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(reporting.top_products(spark, messy_dir))

@@ -124,7 +124,7 @@ def _product_links(bought: DataFrame, popularity: DataFrame) -> DataFrame:
         .selectExpr("stack(2, one, other, other, one) AS (source_id, product_id)", "score")
     )
     totals = together.groupBy("source_id").agg((F.sum("score") + SHRINKAGE).alias("total"))
-    strongest = _best(together, "source_id", "product_id", N_LINKS).join(totals, "source_id")
+    strongest = materialize(_best(together, "source_id", "product_id", N_LINKS).join(totals, "source_id"))
     link = f"struct(product_id, bigint(score / total / {LINK_UNIT}) AS strength, popularity)"
     return join_parent(strongest, popularity, "product_id").groupBy("source_id").agg(
         F.expr(f"collect_list({link}) AS links")

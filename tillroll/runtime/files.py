@@ -30,6 +30,10 @@ class Folder:
         self._file_system.mkdirs(made)
         return made
 
+    def exists(self) -> bool:
+        """Whether there is a folder at the location, rather than a file or nothing."""
+        return self._file_system.isDirectory(self._path)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._file_system.exists(self._child(name))

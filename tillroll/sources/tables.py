@@ -10,7 +10,7 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.model import EXPORT_SCHEMA, LOOKUPS, TABLES
+from tillroll.model import EXPORT_COLUMNS, EXPORT_SCHEMA, LOOKUPS, TABLES
 from tillroll.runtime.files import Folder
 from tillroll.sources.store import Change, Link, Replace
 
@@ -37,8 +37,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat export: `line_no` and the 29 export columns."""
-    return read_table(spark, data_dir, "sales_export")
+    """The flat export: `line_no` and the 29 export columns. If it has a folder per day, loads read only theirs."""
+    return read_table(spark, data_dir, "sales_export").selectExpr("line_no", *EXPORT_COLUMNS)
 
 
 class WarehouseDump(Mapping[str, DataFrame]):

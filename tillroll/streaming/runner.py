@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.joins import same_keys
 from tillroll.operators.merge import near_keys
+from tillroll.runtime.files import Folder
 from tillroll.runtime.scratch import materialize, scratch_scope
 from tillroll.sources.store import Append, Change, Snapshot, TableStore, Upsert
 
@@ -17,7 +18,9 @@ from tillroll.sources.store import Append, Change, Snapshot, TableStore, Upsert
 def stream_parquet(spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at a location, and those that appear there later, as a stream with a declared schema."""
     reader = spark.readStream.schema(schema).options(**file_stream_options(files_per_batch))
-    # A file stream refuses the path of a single file, but follows a pattern to a file or a folder alike.
+    if Folder(spark, location).exists():
+        return reader.parquet(location)
+    # A file stream refuses the path of a single file, but follows a pattern that matches only that file.
     folder, slash, name = location.rstrip("/").rpartition("/")
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 
