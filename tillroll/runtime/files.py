@@ -48,10 +48,14 @@ class Folder:
             return json.loads(bytes(stream.readAllBytes()))
 
     def create_json(self, name: str, content: Any) -> None:
-        """Make a JSON file appear whole or not at all. Raises FileExistsError if the name is taken."""
+        """Make a JSON file in the way of `create`."""
+        self.create(name, json.dumps(content, indent=1).encode())
+
+    def create(self, name: str, content: bytes) -> None:
+        """Make a file appear whole or not at all. Raises FileExistsError if the name is taken."""
         pending = self._child(f"_pending-{uuid4().hex}")
         with closing(self._file_system.create(pending, False)) as stream:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         if self.has(name) or not self._file_system.rename(pending, self._child(name)):
             self._file_system.delete(pending, False)
             raise FileExistsError(f"{self.uri}/{name}")

@@ -33,7 +33,7 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _own_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
     """This application's subfolder of the shared folder."""
     with _own_folders_lock:
         shared = _shared_folder(spark)
@@ -44,13 +44,13 @@ def _own_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str = "rows") -> str:
     """An unused path. What is written there lasts until the `scratch_scope`, or else the application, ends."""
-    return f"{_scope_folder.get() or _own_folder(spark)}/{purpose}-{uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables that a block makes when it ends, so that a long-lived application gathers none."""
-    with Folder(spark, _own_folder(spark)).temporary_subfolder("scope") as folder:
+    with Folder(spark, application_folder(spark)).temporary_subfolder("scope") as folder:
         token = _scope_folder.set(folder)
         try:
             yield
