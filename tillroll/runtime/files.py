@@ -34,6 +34,10 @@ class Folder:
         """Whether there is a folder at the location, rather than a file or nothing."""
         return self._file_system.isDirectory(self._path)
 
+    def make(self) -> None:
+        """Create the folder if it does not exist."""
+        self._file_system.mkdirs(self._path)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._file_system.exists(self._child(name))

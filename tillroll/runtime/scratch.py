@@ -21,6 +21,8 @@ _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None
 _own_folders: dict[str, str] = {}
 _own_folders_lock = Lock()
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -68,3 +70,14 @@ def save(rows: DataFrame, target: str | None = None) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table."""
     return save(rows)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
