@@ -30,6 +30,12 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     return chosen.select("doc_id", "row.*").select(*map(quoted, docs.columns))
 
 
+def unique_texts(docs: DataFrame) -> DataFrame:
+    """The `doc_id` and `text` of `unique_documents`, with an empty text for a null."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    return unique_documents(texts)
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of `doc_id`, as text, leaves the remainder `fold`. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

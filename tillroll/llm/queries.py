@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import in_fold, read_corpus_table
 from tillroll.llm.decontamination import contamination
 from tillroll.llm.html_extraction import extract_main_text
+from tillroll.llm.jaccard_join import jaccard_components
+from tillroll.llm.language_model import fit_language_model
 from tillroll.llm.packing import pack_pieces
+from tillroll.llm.paragraph_dedup import remove_duplicate_paragraphs
 from tillroll.llm.quality_classifier import QualityModel, fit_quality_model
 from tillroll.llm.quality_rules import clean_lines
+from tillroll.llm.repeated_spans import remove_repeated_spans
 from tillroll.llm.sharding import assign_shards
 from tillroll.llm.tokens import token_pieces
 from tillroll.runtime.sizing import spread
@@ -21,6 +25,12 @@ MIN_QUALITY_SCORE = 0.3
 
 # The documents that each model does not learn from, so that it can be measured on them: a fold and the number of folds.
 QUALITY_HOLD_OUT = (0, 5)
+LANGUAGE_HOLD_OUT = (2, 7)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and how many documents it is directly similar to."""
+    return jaccard_components(read_corpus_table(spark, data_dir, "documents"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +70,33 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and perplexity under a trigram model of those that are not `held_out`."""
+    docs = _documents(spark, data_dir).withColumn("held_out", in_fold(*LANGUAGE_HOLD_OUT))
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    return docs.withColumn("scores", model.score("text")).select(
+        "doc_id",
+        "held_out",
+        "scores.n_tokens",
+        "scores.n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "scores.base_score",
+        "scores.score",
+        "scores.perplexity",
+    )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text byte for byte, and a digest of what is left."""
+    return remove_repeated_spans(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, by a model that never saw the labels of those `held_out`."""
     docs = _documents(spark, data_dir)
@@ -73,6 +110,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(_documents(spark, data_dir))
 
 
+def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the paragraphs that nearly repeat earlier ones, and how much that removed."""
+    return remove_duplicate_paragraphs(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_paragraphs",
+        F.size("removed").cast("bigint").alias("n_removed"),
+        (F.col("n_chars") - F.length("text")).alias("n_removed_chars"),
+        "text",
+    )
+
+
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
     """The classifier of these documents, learnt from the data folder's labels that are not held out."""
     return fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~in_fold(*QUALITY_HOLD_OUT)))
