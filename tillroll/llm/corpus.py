@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once. Spark may compute it anew for each element inside a lambda."""
+    return F.transform(F.array(value), body)[0]
+
+
 def unique_documents(docs: DataFrame) -> DataFrame:
     """One row per `doc_id`: of rows that share an id, the one with the greatest text. Rows without an id are left out.
 

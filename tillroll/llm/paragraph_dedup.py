@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import GOLDEN_GAMMA, Ragged, mix, ranges
 from tillroll.llm.chunks import Chunks, KeyCounts
-from tillroll.llm.corpus import unique_texts
+from tillroll.llm.corpus import let, unique_texts
 from tillroll.llm.similar_sets import SET_COLUMNS, link_sets, set_columns
 from tillroll.llm.words import shingle_sets, word_hashes
 from tillroll.operators.joins import join_parent
@@ -121,10 +121,11 @@ def remove_duplicate_paragraphs(
         "lines": F.split("text", "\n"), "removed": F.coalesce("removed", F.array())
     })
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed.paragraph")
+    kept_lines = let(F.col("lines"), lambda lines: F.transform(kept, lambda place: lines[place]))
     return joined.select(
         "doc_id",
         F.size("lines").cast("bigint").alias("n_paragraphs"),
         F.length("text").cast("bigint").alias("n_chars"),
         "removed",
-        F.array_join(F.transform(kept, lambda place: F.get("lines", place)), "\n").alias("text"),
+        F.array_join(kept_lines, "\n").alias("text"),
     )

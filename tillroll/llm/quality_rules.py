@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.corpus import let
+
 _SPACE = r"\x20\x09-\x0D"
 _WORD = f"[^{_SPACE}]+"
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -75,15 +77,15 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     other than `doc_id` and `text` are ignored.
     """
     text, lines, words = F.col("text"), F.col("lines"), F.col("words")
-    split = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumns({
-        "words": F.regexp_extract_all(text, F.lit(_WORD), 0),
-        "lines": F.transform(_lines(text), lambda line: line.withField("failed", _failed_rule(line, rules))),
-    })
-    measured = split.withColumns({
-        "n_words": F.size(words).cast("bigint"),
-        "n_repeat_words": _n_repeat_words(words, rules.repeat_window),
-        "lost_chars": _sum(lines, lambda line: F.when(line.failed.isNull(), 0).otherwise(F.length(line.text))),
-    })
+    split = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select("*", _computed_once(
+        words=F.regexp_extract_all(text, F.lit(_WORD), 0),
+        lines=F.transform(_lines(text), lambda line: line.withField("failed", _failed_rule(line, rules))),
+    ))
+    measured = split.select("*", _computed_once(
+        n_words=F.size(words).cast("bigint"),
+        n_repeat_words=_n_repeat_words(words, rules.repeat_window),
+        lost_chars=_sum(lines, lambda line: F.when(line.failed.isNull(), 0).otherwise(F.length(line.text))),
+    ))
 
     def n_lines(condition: Callable[[Column], Column]) -> Column:
         return F.size(F.filter(lines, condition)).cast("bigint")
@@ -116,7 +118,7 @@ def _failed_rule(line: Column, rules: QualityRules) -> Column:
         pattern = r"\b(?:" + "|".join(re.escape(phrase.lower()) for phrase in phrases) + r")\b"
         return (length <= max_chars) & F.lower(text).rlike(pattern) if phrases else F.lit(False)
 
-    is_menu = _let(_occurrences(text, *_SEPARATORS), lambda n: (n >= 2) & (length <= (n + 1) * rules.menu_entry_chars))
+    is_menu = let(_occurrences(text, *_SEPARATORS), lambda n: (n >= 2) & (length <= (n + 1) * rules.menu_entry_chars))
     is_noisy = _occurrences(text, *_SYMBOLS, *"!?") > F.greatest(length * rules.max_noise_percent / 100, F.lit(1))
     ends_sentence = F.right(F.rtrim(text, F.lit(_WHITE_SPACE + _CLOSERS)), F.lit(1)).isin(*_SENTENCE_ENDS)
     is_paragraph = (length >= rules.paragraph_chars) & text.contains(". ")
@@ -136,7 +138,7 @@ def _lines(text: Column) -> Column:
             line.place.alias("place"), line.value.alias("text"), _equal_at(ordered, rank - 1, line).alias("repeated")
         ))
 
-    return F.sort_array(_let(_sorted_with_places(F.split(text, "\n")), flagged))
+    return F.sort_array(let(_sorted_with_places(F.split(text, "\n")), flagged))
 
 
 def _n_repeat_words(words: Column, window: int) -> Column:
@@ -151,11 +153,11 @@ def _n_repeat_words(words: Column, window: int) -> Column:
 
     def count(hashes: Column) -> Column:
         has_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
-        return F.when(has_repeat, _let(_let(_sorted_with_places(hashes), repeated_places), covered)).otherwise(0)
+        return F.when(has_repeat, let(let(_sorted_with_places(hashes), repeated_places), covered)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - window + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, window)))
-    return F.when(F.size(words) > window, _let(hashes, count)).otherwise(0)
+    starts = F.sequence(F.lit(0), F.size(words) - window)
+    hashes = F.transform(starts, lambda start: F.xxhash64(*(words[start + place] for place in range(window))))
+    return F.when(F.size(words) > window, let(hashes, count)).otherwise(0)
 
 
 def _occurrences(text: Column, *parts: str) -> Column:
@@ -176,6 +178,6 @@ def _sum(values: Column, amount: Callable[[Column], Column] = lambda value: valu
     return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + amount(value))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once. Spark would compute it anew for each element inside a lambda."""
-    return F.transform(F.array(value), body)[0]
+def _computed_once(**columns: Column) -> Column:
+    """The columns as a generator of one row. A later filter would be pushed below a projection, and repeat its work."""
+    return F.inline_outer(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
