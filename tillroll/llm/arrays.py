@@ -32,9 +32,11 @@ class Ragged(NamedTuple):
     @classmethod
     def of_bytes(cls, texts: pa.Array | pa.ChunkedArray) -> Ragged:
         """The bytes of each text. A null has none."""
-        texts = texts.cast(pa.large_binary()).fill_null(b"")
+        texts = texts.cast(pa.large_binary())
+        if texts.null_count:
+            texts = texts.fill_null(b"")
         if isinstance(texts, pa.ChunkedArray):
-            texts = texts.combine_chunks()
+            texts = texts.chunk(0) if texts.num_chunks == 1 else texts.combine_chunks()
         if not len(texts):
             return cls.of_sizes(np.empty(0, np.uint8), [])
         _, offsets, data = texts.buffers()

@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.arrays import Ragged, positions_in, ranges, row_slices
+from tillroll.llm.arrays import Ragged, ranges, row_slices
+from tillroll.llm.words import word_hashes
 from tillroll.runtime.shipping import ship_library
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# A worker remembers the ids of the words it has met, until those words measure this many bytes.
-WORD_CACHE_BYTES = 24 << 20
+# A worker remembers the ids of the words it has met, until those are this many ids.
+CACHED_IDS = 6 << 20
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 2 << 20
 _WORDS_AT_ONCE = 512
 
 # If a tokenizer gives this text the ids of its words one by one, it drops white space and never looks across it.
@@ -63,7 +64,7 @@ def token_pieces(docs: DataFrame, max_length: int = 2048, tokenizer: str | None
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-class _Encoder:
+class WordCachingEncoder:
     """A tokenizer that, where this gives the same ids, encodes each distinct word once and looks it up from then on."""
 
     def __init__(self, path: str):
@@ -71,23 +72,34 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = np.array_equal(self._whole([_PROBE]).values, self._whole(_PROBE.split()).values)
-        self._words, self._word_ids = pa.array([], pa.string()), self._whole([])
+        # The known words' hashes in order, and where in the pool each one's ids start and how many they are.
+        self._hashes, self._starts, self._sizes = np.zeros(1, np.uint64), np.zeros(1, np.int32), np.zeros(1, np.int32)
+        self._pool, self._n_pooled = np.empty(CACHED_IDS, "<u4"), 0
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._by_word:
             return self._whole(texts.to_pylist())
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        places = positions_in(words.dictionary, self._words).astype(np.int64)
-        unknown = words.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unknown))
-        batches = (unknown[start : start + _WORDS_AT_ONCE] for start in range(0, len(unknown), _WORDS_AT_ONCE))
-        word_ids = Ragged.joined([self._word_ids, *(self._each(batch.to_pylist()) for batch in batches)])
-        if self._words.nbytes + unknown.nbytes <= WORD_CACHE_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, unknown]), word_ids
-        ids = word_ids.take(places).take(words.indices.to_numpy())
+        ids = self._distinct(words.dictionary).take(words.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[split.offsets.to_numpy()])
 
+    def _distinct(self, words: pa.Array) -> Ragged:
+        hashes = word_hashes(Ragged.of_bytes(words), fold_case=False).reduce(np.add)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        known = self._hashes.take(places, mode="clip") == hashes[order]
+        sizes, new = self._sizes[places[known]], order[~known]
+        cached = Ragged.of_sizes(self._pool[ranges(self._starts[places[known]], sizes)], sizes)
+        batches = np.array_split(new, len(new) // _WORDS_AT_ONCE + 1)
+        fresh = Ragged.joined([self._each(words.take(batch).to_pylist()) for batch in batches])
+        if (n_pooled := self._n_pooled + len(fresh.values)) <= len(self._pool):
+            self._hashes = np.insert(self._hashes, places[~known], hashes[new])
+            self._starts = np.insert(self._starts, places[~known], self._n_pooled + fresh.offsets[:-1])
+            self._sizes = np.insert(self._sizes, places[~known], fresh.sizes)
+            self._pool[self._n_pooled : n_pooled], self._n_pooled = fresh.values, n_pooled
+        return Ragged.joined([cached, fresh]).take(np.argsort(np.concatenate((order[known], new))))
+
     def _whole(self, texts: Sequence[str]) -> Ragged:
         ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         return Ragged.of_sizes(np.fromiter(chain.from_iterable(ids), "<u4"), list(map(len, ids)))
@@ -99,5 +111,5 @@ class _Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> _Encoder:
-    return _Encoder(path)
+def _encoder(path: str) -> WordCachingEncoder:
+    return WordCachingEncoder(path)

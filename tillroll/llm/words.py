@@ -22,12 +22,12 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == ord(" ")) | is_between(data, "\t", "\r")
 
 
-def word_hashes(texts: Ragged) -> Ragged:
-    """Per text, a hash of each word. ASCII white space separates words, and A to Z count as lower case."""
-    return Ragged.joined([_word_hashes(part) for part in texts.slices(SLICE_BYTES)])
+def word_hashes(texts: Ragged, fold_case: bool = True) -> Ragged:
+    """Per text, a hash of each word. ASCII white space separates words; with `fold_case`, A to Z count as a to z."""
+    return Ragged.joined([_word_hashes(part, fold_case) for part in texts.slices(SLICE_BYTES)])
 
 
-def _word_hashes(texts: Ragged) -> Ragged:
+def _word_hashes(texts: Ragged, fold_case: bool) -> Ragged:
     data = texts.values
     in_word = ~is_space(data)
     continues = np.zeros(len(data) + 1, bool)
@@ -36,7 +36,7 @@ def _word_hashes(texts: Ragged) -> Ragged:
     starts = np.flatnonzero(in_word & ~continues[:-1])
     lengths = np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
 
-    blocks = eight_bytes_at(data | is_between(data, "A", "Z").view(np.uint8) * np.uint8(0x20))
+    blocks = eight_bytes_at(data | is_between(data, "A", "Z").view(np.uint8) * np.uint8(0x20) if fold_case else data)
     hashes = mix(blocks[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
     long = np.flatnonzero(lengths > 8)
     n_further = (lengths[long] - 1) // 8
