@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tests.support.tables import ask_duckdb, assert_matches_sql, read_rows, write_folder
-from tillroll.analytics.recommendations import LINK_UNIT, SLICE_SIZE, Recommender
+from tillroll.analytics.recommendations import PRIOR_PURCHASES, RANKS_PER_TASK, Recommender
 from tillroll.plans import modelling
 
 CUTOFF = date(2025, 5, 1)
@@ -77,18 +77,17 @@ def test_customers_who_own_most_of_the_catalogue_are_offered_the_rest(spark, mes
 
 def test_offers_are_those_of_scoring_the_whole_catalogue(frame):
     random = Random(1)
-    catalogue = range(3 * SLICE_SIZE)
+    catalogue = range(3 * RANKS_PER_TASK)
     owned = {customer: set(random.choices(catalogue[::10], k=customer)) for customer in range(1, 40)}
     owned[0] = set(catalogue[500:])
-    rows = [(customer, product, CUTOFF) for customer, products in owned.items() for product in products]
-    model = Recommender.fit(frame(rows, "customer_id bigint, product_id bigint, sale_date date"))
-    links, popularity = dict(model.links.collect()), dict(model.popularity.drop("rank").collect())
+    rows = [(customer, product) for customer, products in owned.items() for product in products]
+    model = Recommender.fit(frame(rows, "customer_id bigint, product_id bigint"), n_sweeps=2)
+    community = dict(model.customers.select("customer_id", "community").collect())
+    everyone = Counter(product for _, product in rows)
 
     for customer, offers in checked_offers(model.recommend(10), owned).items():
-        strengths = Counter()
-        for product in owned[customer]:
-            strengths.update({link.product_id: link.strength for link in links.get(product, [])})
-        scores = {product: strengths[product] * LINK_UNIT + bonus for product, bonus in popularity.items()}
+        alike = Counter(product for buyer, product in rows if community[buyer] == community[customer])
+        scores = {product: alike[product] + n * (PRIOR_PURCHASES / len(rows)) for product, n in everyone.items()}
         assert offers == sorted(scores.keys() - owned[customer], key=lambda product: (-scores[product], product))[:10]
 
 

@@ -1,8 +1,9 @@
-"""Item-based recommendations: products lead to the products that their buyers bought around the same time.
+"""Recommendations from taste communities: customers are offered what others with a like history have bought.
 
-A product's score for a customer is the sum of its links from the products that the customer has bought, plus
-a small bonus for its popularity. The best products under that score are found exactly, without scoring the
-catalogue per customer: a product with no link can only win on popularity, so the best sellers cover the rest.
+Communities are found by label propagation on the graph of all purchases, under a modularity objective (Barber and
+Clark, 2009). A sweep is two joins and two aggregations, so the work is linear in the purchases, however long one
+history is. A product's score for a customer is its buyers in their community, smoothed by its buyers overall. The best
+products under that score are found exactly, without scoring the catalogue per customer.
 """
 
 from __future__ import annotations
@@ -20,112 +21,103 @@ from tillroll.operators.reshape import union_tagged
 from tillroll.runtime.scratch import materialize
 from tillroll.warehouse import Warehouse
 
-# The model's shape: how many following purchases count as "around the same time", how many links a product
-# has, and how many unseen co-purchases each product starts with, so that little evidence gives weak links.
-CONTEXT = 10
-N_LINKS = 30
-SHRINKAGE = 100
-POPULARITY_WEIGHT = 0.1
+N_SWEEPS = 6
 
-# Links are whole multiples of this, so that their sum does not depend on the order in which tasks deliver them.
-LINK_UNIT = 1e-9
+# Each community counts as if it had also made this many purchases like those of the whole shop.
+PRIOR_PURCHASES = 200
 
-# Longer purchase histories are dealt into slices of about this size, which separate tasks work on.
-SLICE_SIZE = 1000
+# A customer's candidate ranks are listed in runs of about this many. It spreads work, and never changes a result.
+RANKS_PER_TASK = 1000
 
 _PAIR = ["customer_id", "product_id"]
 
 
 def purchases(warehouse: Warehouse, *, before: date = date.max, since: date = date.min) -> DataFrame:
-    """The distinct customer-product pairs of a period, with the `sale_date` on which each was first bought."""
+    """The distinct customer-product pairs of a period."""
     sales = warehouse["sales"].where(f"sale_date >= DATE '{since}' AND sale_date < DATE '{before}'")
-    sold = join_parent(warehouse["sale_items"], sales, "sale_id")
-    return sold.groupBy(*_PAIR).agg(F.min("sale_date").alias("sale_date"))
+    return join_parent(warehouse["sale_items"], sales, "sale_id").select(*_PAIR).distinct()
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """A model of the `purchases` that were `bought` in a period: each product's `links` and `popularity`."""
+    """A model of the `purchases` that were `bought` in a period.
+
+    `customers` has each one's `community` and `n_purchases`. `favourites` has the `score` and `rank` of the products
+    that a community has bought, and `popularity` those that any product has in a community that has not.
+    """
 
     bought: DataFrame
-    links: DataFrame
+    customers: DataFrame
+    favourites: DataFrame
     popularity: DataFrame
 
     @classmethod
-    def fit(cls, bought: DataFrame) -> Recommender:
-        """Learn from the `purchases` of a period."""
+    def fit(cls, bought: DataFrame, n_sweeps: int = N_SWEEPS, prior_purchases: float = PRIOR_PURCHASES) -> Recommender:
+        """Learn from every one of the `purchases` of a period."""
         bought = materialize(bought)
-        popularity = materialize(_popularity(bought))
-        return cls(bought, materialize(_product_links(bought, popularity)), popularity)
+        n_purchases = bought.count()
+        products = materialize(bought.groupBy("product_id").agg(F.count("*").alias("n_purchases")))
+        prior = F.col("n_purchases") * (prior_purchases / max(n_purchases, 1))
+        popularity = _ranked(products.select("product_id", prior.alias("score")))
+
+        customers = _adopt_communities(bought, products.withColumn("community", F.col("product_id")), n_purchases)
+        for _ in range(n_sweeps - 1):
+            customers = _adopt_communities(bought, _adopt_communities(bought, customers, n_purchases), n_purchases)
+        buyers = materialize(join_parent(bought, customers, "customer_id").groupBy("community", "product_id").count())
+        scores = join_parent(buyers, popularity, "product_id").selectExpr(*buyers.columns[:2], "count + score AS score")
+        return cls(bought, customers, _ranked(scores, "community"), popularity)
 
     def recommend(self, top: int) -> DataFrame:
         """Each customer's `top` products by `score` among those that others bought and they did not."""
-        linked = join_parent(self.bought, self.links, "product_id").select("customer_id", F.inline("links"))
-        return self._best_unbought(linked.unionByName(self._popular_choices(top)), top)
+        ranks = self._candidate_ranks(top)
+        favourites = join_parent(ranks, self.favourites, ["community", "rank"])
+        return self._best_unbought(favourites.unionByName(join_parent(ranks, self.popularity, "rank")), top)
 
     def best_sellers(self, top: int) -> DataFrame:
         """The baseline to beat: each customer's `top` unbought products by popularity alone."""
-        return self._best_unbought(self._popular_choices(top), top)
-
-    def _popular_choices(self, top: int) -> DataFrame:
-        """Enough best sellers per customer that `top` remain even if they have bought nothing else."""
-        slices = _history_sizes(self.bought).selectExpr("*", "explode(sequence(1, n_slices)) AS slice")
-        ranks = slices.repartition("customer_id", "slice").selectExpr(
-            "customer_id", f"explode(sequence(slice, n_bought + {top}, n_slices)) AS rank"
+        return self._best_unbought(join_parent(self._candidate_ranks(top), self.popularity, "rank"), top)
+
+    def _candidate_ranks(self, top: int) -> DataFrame:
+        """Per customer, enough ranks of any list that `top` remain even if they have bought nothing else."""
+        n_runs = f"(n_purchases div {RANKS_PER_TASK} + 1)"
+        runs = self.customers.selectExpr("*", f"explode(sequence(1, {n_runs})) AS run")
+        return runs.repartition("customer_id", "run").selectExpr(
+            "customer_id", "community", f"explode(sequence(run, n_purchases + {top}, {n_runs})) AS rank"
         )
-        return join_parent(ranks, self.popularity, "rank").selectExpr(*_PAIR, "0 AS strength", "popularity")
 
     def _best_unbought(self, choices: DataFrame, top: int) -> DataFrame:
-        # A purchase enters as a choice without strength, so one aggregation both scores and rules out.
+        # A purchase enters as a choice without a score, so one aggregation both scores and rules out.
         scored = choices.unionByName(self.bought.select(*_PAIR), allowMissingColumns=True).groupBy(*_PAIR).agg(
-            (F.sum("strength") * LINK_UNIT + F.max("popularity")).alias("score"),
-            F.bool_or(F.isnull("strength")).alias("is_bought"),
+            F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_bought")
         )
-        best = _best(scored.where("NOT is_bought"), "customer_id", "product_id", top)
-        return best.select("customer_id", "position", "product_id", "score")
+        # Spark applies the limit in each task before it shuffles, so no task sorts all choices of a hot customer.
+        position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+        ranked = scored.where("NOT is_bought").select("customer_id", position.alias("position"), "product_id", "score")
+        return ranked.where(F.col("position") <= top)
 
 
 def hit_report(offers: Mapping[str, DataFrame], later: DataFrame) -> DataFrame:
     """Per `method`: its `n_offers`, and the `n_hits` among them that the `later` purchases bear out."""
-    outcomes = union_tagged(offers, "method").join(later, _PAIR, "left")
-    return outcomes.groupBy("method").agg(F.count("*").alias("n_offers"), F.count("sale_date").alias("n_hits"))
-
-
-def _best(scored: DataFrame, owner: str, choice: str, top: int) -> DataFrame:
-    """Spark applies the limit in each task before it shuffles, so no task sorts all choices of a hot owner."""
-    ranking = Window.partitionBy(owner).orderBy(F.desc("score"), choice)
-    return scored.withColumn("position", F.row_number().over(ranking)).where(F.col("position") <= top)
-
-
-def _history_sizes(bought: DataFrame) -> DataFrame:
-    return bought.groupBy("customer_id").agg(
-        F.count("*").alias("n_bought"), F.ceil(F.count("*") / SLICE_SIZE).alias("n_slices")
-    )
-
-
-def _popularity(bought: DataFrame) -> DataFrame:
-    """Each product's `rank` by number of buyers, and the `popularity` bonus that it adds to a score."""
-    ranked = with_position(bought.groupBy("product_id").count(), [F.desc("count"), "product_id"], name="rank")
-    share = F.col("count") / bought.agg(F.count("*")).scalar()
-    return ranked.select("rank", "product_id", (share * POPULARITY_WEIGHT).alias("popularity"))
-
-
-def _product_links(bought: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Per `product_id`, its `links`: the products most often bought near it, with their share of such cases."""
-    shuffled = F.xxhash64(*_PAIR)
-    history = Window.partitionBy("customer_id", F.pmod(shuffled, "n_slices")).orderBy("sale_date", shuffled)
-    following = F.collect_list("product_id").over(history.rowsBetween(1, CONTEXT))
-    together = (
-        join_parent(bought, _history_sizes(bought), "customer_id")
-        .select("product_id", following.alias("following"))
-        .selectExpr("product_id", "explode(following) AS next_id")
-        .groupBy(F.least("product_id", "next_id").alias("one"), F.greatest("product_id", "next_id").alias("other"))
-        .agg(F.count("*").alias("score"))
-        .selectExpr("stack(2, one, other, other, one) AS (source_id, product_id)", "score")
-    )
-    totals = together.groupBy("source_id").agg((F.sum("score") + SHRINKAGE).alias("total"))
-    strongest = materialize(_best(together, "source_id", "product_id", N_LINKS).join(totals, "source_id"))
-    link = f"struct(product_id, bigint(score / total / {LINK_UNIT}) AS strength, popularity)"
-    return join_parent(strongest, popularity, "product_id").groupBy("source_id").agg(
-        F.expr(f"collect_list({link}) AS links")
-    ).withColumnRenamed("source_id", "product_id")
+    outcomes = union_tagged(offers, "method").join(later.withColumn("hit", F.lit(True)), _PAIR, "left")
+    return outcomes.groupBy("method").agg(F.count("*").alias("n_offers"), F.count("hit").alias("n_hits"))
+
+
+def _ranked(scores: DataFrame, *within: str) -> DataFrame:
+    return materialize(with_position(scores, [F.desc("score"), "product_id"], within, name="rank"))
+
+
+def _adopt_communities(bought: DataFrame, others: DataFrame, n_purchases: int) -> DataFrame:
+    """Given the communities of the products, those of the customers; and the other way round.
+
+    Each joins the community that its purchases lead to most often beyond chance, or on a tie the lowest.
+    """
+    other = others.columns[0]
+    (own,) = set(_PAIR) - {other}
+    sizes = others.groupBy("community").agg(F.sum("n_purchases").alias("size"))
+    degrees = bought.groupBy(own).agg(F.count("*").alias("n_purchases"))
+    votes = join_parent(bought, others.select(other, "community"), other).groupBy(own, "community").count()
+    weighed = join_parent(join_parent(votes, sizes, "community"), degrees, own)
+    shortfall = F.expr(f"double(n_purchases) * size - double(count) * {n_purchases}")
+    return materialize(weighed.groupBy(own, "n_purchases").agg(
+        F.min_by("community", F.struct(shortfall, "community")).alias("community")
+    ))

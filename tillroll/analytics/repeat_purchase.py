@@ -25,13 +25,14 @@ FEATURES = {
 }
 
 
-def customer_snapshots(sales: DataFrame, cutoff: date) -> DataFrame:
+def customer_snapshots(sales: DataFrame, cutoff: date, training_periods: int = TRAINING_PERIODS) -> DataFrame:
     """Each buyer's features on the cutoff (`periods_back` 0) and at earlier dates, and whether they then `bought`.
 
-    The earlier dates lie whole horizons back, so both their features and their outcomes precede the cutoff.
+    The `training_periods` earlier dates lie whole horizons back, so both their features and their outcomes precede
+    the cutoff. They bound the labelled rows only; features cover a buyer's whole history.
     """
     days = sales.groupBy("customer_id", "sale_date").count().selectExpr(
-        "*", f"explode(sequence(0, {TRAINING_PERIODS})) AS periods_back"
+        "*", f"explode(sequence(0, {training_periods})) AS periods_back"
     )
     aged = days.withColumn("age", F.expr(f"datediff(DATE '{cutoff}', sale_date) - periods_back * {HORIZON_DAYS}"))
     snapshots = aged.groupBy("customer_id", "periods_back").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics import forecast, identity, matching, repeat_purchase
 from tillroll.analytics.customers import buying_habits
-from tillroll.analytics.recommendations import Recommender, hit_report, purchases
+from tillroll.analytics.recommendations import N_SWEEPS, Recommender, hit_report, purchases
 from tillroll.analytics.segments import segment_buyers
 from tillroll.functions.dates import parse_load_date
 from tillroll.model import CUSTOMERS
@@ -43,12 +43,21 @@ def customer_segments(
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, *, cutoff: str = DEFAULT_CUTOFF, top: int = 10, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: str = DEFAULT_CUTOFF,
+    top: int = 10,
+    n_sweeps: int = N_SWEEPS,
+    target: str | None = None,
 ) -> DataFrame:
-    """Choose the products to offer each customer next, and report their hits beside those of the best sellers."""
+    """Choose the products to offer each customer next, and report their hits beside those of the best sellers.
+
+    More `n_sweeps` of label propagation give fewer and larger communities of like customers.
+    """
     day, folder = parse_load_date(cutoff), target or scratch_path(spark, "recommendations")
     warehouse = open_warehouse(spark, data_dir)
-    model = Recommender.fit(purchases(warehouse, before=day))
+    model = Recommender.fit(purchases(warehouse, before=day), n_sweeps)
     offers = save(model.recommend(top), f"{folder}/recommendations")
     methods = {"model": offers, "best_sellers": model.best_sellers(top)}
     save(hit_report(methods, purchases(warehouse, since=day)), f"{folder}/quality")
@@ -56,12 +65,20 @@ def recommend_products(
 
 
 def repeat_purchase_model(
-    spark: SparkSession, data_dir: str, *, cutoff: str = DEFAULT_CUTOFF, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: str = DEFAULT_CUTOFF,
+    training_periods: int = repeat_purchase.TRAINING_PERIODS,
+    target: str | None = None,
 ) -> DataFrame:
-    """Predict which customers buy again within 30 days; store the model, its ROC area and its squared error."""
+    """Predict which customers buy again within 30 days; store the model, its ROC area and its squared error.
+
+    The model learns from who bought in each of the last `training_periods` spans of 30 days before the cutoff.
+    """
     folder = target or scratch_path(spark, "repeat-purchase")
     sales = open_warehouse(spark, data_dir)["sales"]
-    snapshots = materialize(repeat_purchase.customer_snapshots(sales, parse_load_date(cutoff)))
+    snapshots = materialize(repeat_purchase.customer_snapshots(sales, parse_load_date(cutoff), training_periods))
     model = repeat_purchase.RepeatModel.fit(snapshots)
     save(model.as_table(spark), f"{folder}/model")
     predictions = model.predict(snapshots)
