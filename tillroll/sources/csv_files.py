@@ -7,7 +7,7 @@ and the few lines that belong together are joined afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -22,8 +22,8 @@ QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 # Text that, read from the start of a record, stops in the middle of a quoted cell.
 ENDS_INSIDE_QUOTES = rf'\A(?:(?:{QUOTED_TEXT}"|(?!"))[^,]*+,)*+{QUOTED_TEXT}\z'
 
-# A quote that stays open for longer is a stray one, and must not gather half a file into one record.
-MAX_RECORD_LINES = 10_000
+_SPLIT = ["file_name", "split_start"]
+_END_STATES = ["from_outside", "from_inside"]
 
 
 def is_record_table(location: str) -> bool:
@@ -50,7 +50,25 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
 
     `lines` must come straight from `text_lines`, still in the order in which they were read.
     """
-    numbered = _numbered(lines)
+    # The counter depends on how splits are packed into tasks, so it is written down before anything uses it.
+    counted = materialize(_with_end_states(lines).withColumn("counter", F.monotonically_increasing_id()))
+    records = _numbered(counted)
+    if not counted.where("from_outside").isEmpty():
+        records = _with_long_records_joined(records)
+    without_return = r"if(endswith(csv_text, '\r'), left(csv_text, length(csv_text) - 1), csv_text) AS csv_text"
+    return records.selectExpr("line_no", "file_name", without_return).where("csv_text != ''")
+
+
+def _with_end_states(lines: DataFrame) -> DataFrame:
+    """Add whether each line ends inside quotes if it is entered `from_outside` them, and if `from_inside`."""
+    text = F.col("csv_text")
+    return lines.withColumns({
+        "from_outside": text.contains('"') & text.rlike(ENDS_INSIDE_QUOTES),
+        "from_inside": ~text.contains('"') | F.concat(F.lit('"'), text).rlike(ENDS_INSIDE_QUOTES),
+    })
+
+
+def _with_long_records_joined(numbered: DataFrame) -> DataFrame:
     members = materialize(_lines_of_long_records(numbered))
     in_order = F.array_sort(F.collect_list(F.struct("line_no", "csv_text")))["csv_text"]
     long_records = (
@@ -59,45 +77,57 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
         .agg(F.array_join(in_order, "\n").alias("csv_text"))
     )
     single_lines = numbered.join(members, "line_no", "left_anti").select(*long_records.columns)
-    return (
-        single_lines.unionByName(long_records)
-        .withColumn("csv_text", F.expr(r"if(endswith(csv_text, '\r'), left(csv_text, length(csv_text) - 1), csv_text)"))
-        .where("csv_text != ''")
-    )
+    return single_lines.unionByName(long_records)
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
+def _numbered(counted: DataFrame) -> DataFrame:
     """Number the lines from 1 over all files in name order, by adding each split's offset to a local count."""
-    odd_quotes = F.expr("""(octet_length(csv_text) - octet_length(replace(csv_text, '"'))) % 2 = 1""")
-    # The counter depends on how splits are packed into tasks, so it is written down before anything uses it.
-    counted = materialize(lines.withColumns({"counter": F.monotonically_increasing_id(), "odd_quotes": odd_quotes}))
-    split = ["file_name", "split_start"]
-    sizes = counted.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("counter").alias("last_counter"))
-    offsets = with_running_totals(sizes, split, last_line=F.col("n_lines")).select(
-        *split, F.expr("last_line - last_counter AS line_offset")
-    )
-    return join_parent(counted.select("counter", *split, "csv_text", "odd_quotes"), materialize(offsets), split).select(
-        F.expr("counter + line_offset AS line_no"), "file_name", "csv_text", "odd_quotes"
+    sizes = counted.groupBy(*_SPLIT).agg(F.count("*").alias("n_lines"), F.max("counter").alias("last_counter"))
+    offsets = with_running_totals(sizes, _SPLIT, last_line=F.col("n_lines")).select(
+        *_SPLIT, F.expr("last_line - last_counter AS line_offset")
     )
+    columns = [*_SPLIT, "csv_text", *_END_STATES]
+    joined = join_parent(counted.select("counter", *columns), materialize(offsets), _SPLIT)
+    return joined.selectExpr("counter + line_offset AS line_no", *columns)
 
 
 def _lines_of_long_records(numbered: DataFrame) -> DataFrame:
-    """`line_no` and `first_line` for every line of a record that spans several.
+    """`line_no` and `first_line` for every line of a record that spans several, however many.
 
-    Such a record starts and ends with a line that has an odd number of quotes, so those lines pair up within
-    a file. Where broken quoting upsets the pairs, nothing is joined and the pieces read as corrupt records.
+    Each line's true end state comes from a prefix scan: over the lines of each split, and then over the splits of
+    each file. A quote that is still open at the end of a file is a stray one. It joins nothing, and its line reads as
+    a corrupt record.
     """
-    ends = numbered.where("odd_quotes").select(
-        "file_name", "line_no", F.col("csv_text").rlike(ENDS_INSIDE_QUOTES).alias("opens")
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
+    in_file = Window.partitionBy("file_name").orderBy("split_start")
+    turns = numbered.where("from_outside OR NOT from_inside").select("line_no", *_SPLIT, *_END_STATES)
+    lines = materialize(_chained(turns, in_split))
+    splits = lines.groupBy(*_SPLIT).agg(*(F.max_by(state, "line_no").alias(state) for state in _END_STATES))
+    starts = _chained(splits, in_file).select(*_SPLIT, F.lag("from_outside", 1, False).over(in_file).alias("start"))
+    ends = (
+        lines.join(starts, _SPLIT)
+        .withColumn("inside", F.expr("if(start, from_inside, from_outside)"))
+        .withColumn("before", F.coalesce(F.lag("inside").over(in_split), "start"))
+        .where("inside != before")
+        .select("file_name", "line_no")
     )
     return (
         with_position(ends, ["line_no"], within=["file_name"])
         .groupBy("file_name", F.expr("(position - 1) div 2"))
-        .agg(
-            F.min("line_no").alias("first_line"),
-            F.max("line_no").alias("last_line"),
-            F.min_by("opens", "line_no").alias("opens"),
-        )
-        .where(f"opens AND last_line - first_line < {MAX_RECORD_LINES}")
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
         .select(F.explode(F.sequence("first_line", "last_line")).alias("line_no"), "first_line")
     )
+
+
+def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Replace each step's two end states by those of all steps up to it.
+
+    A step keeps the state, flips it, or sets it. What counts is the last one that sets it, and the flips since.
+    """
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flipped = steps.withColumn("odd", F.expr("count_if(from_outside AND NOT from_inside)").over(so_far) % 2 == 1)
+    last_set = F.expr("last(if(from_outside = from_inside, from_outside != odd, NULL), true)").over(so_far)
+    return flipped.withColumn("last_set", last_set).withColumns({
+        "from_outside": F.expr("coalesce(last_set, false) != odd"),
+        "from_inside": F.expr("coalesce(last_set, true) != odd"),
+    }).select(*steps.columns)
