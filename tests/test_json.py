@@ -31,6 +31,7 @@ def test_an_empty_export_gives_no_records(spark, empty_dir):
 @pytest.mark.parametrize("text", [
     '{"item_id": 1}', '[{"item_id": 1}, 2]', '[{"item_id": 1},]', "[{'item_id': 1}]", '[{"item_id": NaN}]',
     '[{"item_id": 01}]', "[{1: 2}]", "[], []", "[],[]]", "null",
+    '[{"item_id":1}], [{"item_id":"end of payload"}]',
 ])
 def test_anything_but_one_whole_array_of_objects_is_corrupt(frame, text):
     rows = payload_rows(frame([(7, text)], SCHEMAS["task_payloads"]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from tillroll.operators.ranking import with_position
 from tillroll.runtime.sizing import spread
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of payload"
+# No payload can know this mark, and so none can forge its own end.
+_END_MARK = uuid4().hex
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _NEXT_NUMBER_VALUE = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?!\s*:)'
@@ -52,7 +55,7 @@ def _objects(json_text: str) -> Column:
 
     def checked(parsed: Column) -> Column:
         objects, mark = F.get(parsed, 0), F.get(F.get(parsed, 1), 0)["item_id"]
-        return F.when((mark == _END_MARK) & ~F.exists(objects, F.isnull), objects)
+        return F.when((F.size(parsed) == 2) & (mark == _END_MARK) & ~F.exists(objects, F.isnull), objects)
 
     return F.transform(F.array(outer), checked)[0]
 
