@@ -11,10 +11,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_matches_statement, bag
+from tests.support.tables import bag
 from tillroll.model import MONEY
-from tillroll.operators import dependencies
 from tillroll.operators.components import connected_components
+from tillroll.operators.dependencies import key_dependencies
 from tillroll.operators.firsts import first_rows
 from tillroll.operators.fuzzy import near_matches
 from tillroll.operators.itemsets import Baskets
@@ -22,7 +22,6 @@ from tillroll.operators.joins import join_parent
 from tillroll.operators.merge import ID_BLOCK_BITS, near_keys, upsert
 from tillroll.operators.profiling import money_histogram
 from tillroll.operators.ranking import with_running_totals
-from tillroll.plans.profiling import key_dependencies
 
 
 def test_the_first_row_is_taken_whole_with_its_nulls(frame):
@@ -75,10 +74,17 @@ def test_components_follow_long_chains_stars_and_loops(frame, either_plan):
     assert sorted(members for _, members in groups) == sorted(map(sorted, (chain, star, ring, single)))
 
 
-def test_key_dependencies_do_not_depend_on_which_keys_count_as_small(spark, messy_dir, monkeypatch):
-    monkeypatch.setattr(dependencies, "SMALL_KEY_ROWS", 4)
-    monkeypatch.setattr(dependencies, "BUCKET_ROWS", 50)
-    assert_matches_statement(key_dependencies(spark, messy_dir), "key_dependencies", messy_dir)
+def test_key_dependencies_by_hand(frame, either_plan):
+    amounts = [(1, "0.10"), (1, "0.10"), (1, "0.11"), (2, "0.10"), (2, None), (3, None), (None, "0.12")]
+    rows = frame([(key, price and Decimal(price), "x") for key, price in amounts], f"id int, price {MONEY}, text string")
+    assert sorted(bag(key_dependencies(rows, ["id"], rows.columns))) == [
+        ("id", "price", 4, 2, 1, 1, False), ("id", "text", 6, 3, 0, 0, True),
+    ]
+
+
+def test_a_short_range_of_a_large_export_prunes_the_stored_keys(spark):
+    batch = spark.range(20_000_000).where("id BETWEEN 70 AND 90")
+    assert near_keys(spark.range(5_000_000), batch, "id").count() == 21
 
 
 @cache

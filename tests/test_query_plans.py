@@ -32,11 +32,11 @@ def test_small_parents_are_broadcast_and_the_items_are_never_shuffled(spark, mes
 
 @pytest.mark.parametrize("job", [
     reporting.star_view, reporting.product_abc, reporting.product_pairs, profiling.domain_values,
-    checks.suggest_label_fixes, checks.check_row_constraints, exchange.scan_csv_export,
+    checks.suggest_label_fixes, checks.check_row_constraints, exchange.scan_csv_export, profiling.key_dependencies,
 ])
 def test_large_inputs_meet_no_broadcast_cross_join_python_or_global_window(spark, messy_dir, large_plans, plan_of, job):
     plan = plan_of(job(spark, messy_dir))
-    assert not re.search("Broadcast|Cartesian|Python", plan)
+    assert not re.search("Broadcast|Cartesian|Python|Arrow", plan)
     # The one window without partitions runs over the sums of ranges, one row per shuffle partition.
     assert set(re.findall(r"windowspecdefinition\((\w+)#\w+ (?:ASC|DESC)", plan)) <= {"_range"}
 

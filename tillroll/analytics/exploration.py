@@ -3,33 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import is_discounted, report_ratio
-from tillroll.model import CATEGORICAL_COLUMNS, CONTACT_COLUMNS, CUSTOMERS, EXPORT_COLUMNS, PRODUCTS
+from tillroll.model import CATEGORICAL_COLUMNS, CONTACT_COLUMNS, CUSTOMERS, EXPORT_COLUMNS, MONEY, PRODUCTS
 from tillroll.operators import profiling
 from tillroll.operators.dependencies import inconsistent_keys
 from tillroll.operators.ranking import numbered
+from tillroll.runtime.scratch import materialize
+from tillroll.runtime.session import concurrently
+from tillroll.runtime.sizing import materialize_sparse, spread
 from tillroll.warehouse.offers import PROFILE_COLUMNS, dated
 
 N_PRICE_BINS = 30
 
+# Contact details and sale totals are often left out, so they are watched for nulls as well as for blanks.
+_WATCHED = (*CONTACT_COLUMNS, "total_amount")
+_CHARTED = ("category", "country", "channel", "age_range")
 
-def column_profile(export: DataFrame) -> DataFrame:
+
+def column_profile(export: DataFrame, tally: DataFrame | None = None) -> DataFrame:
     """Each column's type, its filled, null and distinct counts, and its value in the file's first row."""
-    return profiling.column_profile(export, EXPORT_COLUMNS, order="line_no")
+    return profiling.column_profile(export, EXPORT_COLUMNS, "line_no", _tally(export) if tally is None else tally)
 
 
 def missing_values(export: DataFrame) -> DataFrame:
     """The columns that have nulls, with their number and percentage."""
-    return profiling.missing_values(export, EXPORT_COLUMNS)
+    return profiling.missing_values(profiling.null_counts(export, EXPORT_COLUMNS))
 
 
 def blank_values(export: DataFrame) -> DataFrame:
-    """Empty and blank text per column. Contact details and sale totals, often left out, are watched for both."""
-    return profiling.blank_values(export, EXPORT_COLUMNS, watched=[*CONTACT_COLUMNS, "total_amount"])
+    """Empty and blank text per column."""
+    examined = [name for name, kind in export.dtypes if kind == "string" or name in _WATCHED]
+    return profiling.blank_values(profiling.text_cells(export, examined), EXPORT_COLUMNS, _WATCHED)
 
 
 def basket_sizes(export: DataFrame) -> DataFrame:
@@ -49,7 +58,7 @@ def inconsistent_customers(export: DataFrame) -> DataFrame:
 
 def label_frequencies(export: DataFrame) -> DataFrame:
     """The values of the nine categorical columns, most frequent first."""
-    return profiling.value_frequencies(export, CATEGORICAL_COLUMNS)
+    return profiling.value_frequencies(profiling.value_counts(export, CATEGORICAL_COLUMNS))
 
 
 def discount_frequencies(export: DataFrame) -> DataFrame:
@@ -62,7 +71,10 @@ def discount_frequencies(export: DataFrame) -> DataFrame:
 
 def line_breakdowns(export: DataFrame) -> DataFrame:
     """Lines per category, country and channel, tallest bar first, and per age band in the bands' own order."""
-    counts = profiling.value_counts(export, ["category", "country", "channel", "age_range"])
+    return _in_chart_order(profiling.value_counts(export, _CHARTED))
+
+
+def _in_chart_order(counts: DataFrame) -> DataFrame:
     height = F.expr("if(column_name = 'age_range', 0, n_rows)")
     return numbered(counts, [height.desc(), "label_text"], within=["column_name"])
 
@@ -78,14 +90,34 @@ def daily_sales(export: DataFrame) -> DataFrame:
     return numbered(days, ["sale_date"])
 
 
-REPORTS = (
-    column_profile, missing_values, blank_values, basket_sizes, inconsistent_products, inconsistent_customers,
-    label_frequencies, discount_frequencies, line_breakdowns, price_histogram, daily_sales,
-)
+def all_reports(export: DataFrame) -> dict[str, DataFrame]:
+    """Every report by its name. The six that follow from the counts of single cells share one pass for those."""
+    tally = materialize_sparse(_tally(export))
+
+    def counts_of(*columns: str) -> DataFrame:
+        return tally.where(F.col("column_name").isin(*columns)).dropna().drop("n_distinct")
+
+    profile = materialize(column_profile(export, tally))
+    prices = counts_of("original_price").withColumn("price", F.col("label_text").try_cast(MONEY))
+    makers = {
+        "column_profile": lambda: profile,
+        "missing_values": lambda: profiling.missing_values(profile),
+        "blank_values": lambda: profiling.blank_values(tally, EXPORT_COLUMNS, _WATCHED),
+        "label_frequencies": lambda: profiling.value_frequencies(counts_of(*CATEGORICAL_COLUMNS)),
+        "line_breakdowns": lambda: _in_chart_order(counts_of(*_CHARTED)),
+        "price_histogram": lambda: profiling.money_histogram(prices, "price", N_PRICE_BINS, weight="n_rows"),
+    }
+    for report in (basket_sizes, inconsistent_products, inconsistent_customers, discount_frequencies, daily_sales):
+        makers[report.__name__] = partial(report, export)
+    return dict(zip(makers, concurrently(export.sparkSession, lambda make: make(), makers.values())))
+
+
+def _tally(export: DataFrame) -> DataFrame:
+    return profiling.tallied_cells(spread(export, "line_no"), EXPORT_COLUMNS, [*CATEGORICAL_COLUMNS, "original_price"])
 
 
 def headline(export: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:
-    """The analysis in one row. All that needs a shuffle is taken from the finished `REPORTS`, keyed by name."""
+    """The analysis in one row. All that needs a shuffle is taken from the finished `all_reports`."""
     distinct = reports["column_profile"].selectExpr("map_from_entries(collect_list(struct(column_name, n_distinct)))")
     figures = export.agg(
         F.count("*").alias("n_rows"),

@@ -4,20 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_parent, narrowed_to
-from tillroll.operators.profiling import distinct_cells
-from tillroll.operators.reshape import union_tagged
+from tillroll.operators.joins import narrowed_to
+from tillroll.operators.profiling import cell_slots
+from tillroll.operators.reshape import melt
 from tillroll.runtime.scratch import materialize
-from tillroll.runtime.session import concurrently
-from tillroll.runtime.sizing import measured
+from tillroll.runtime.sizing import spread
 
-# Keys with up to this many rows are hashed into buckets of about that many. Both affect speed, never the result.
-SMALL_KEY_ROWS = 2_000
-BUCKET_ROWS = 20_000
+_KEY = ["key_column", "_key_number", "_key_text"]
 
 
 def inconsistent_keys(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
@@ -34,11 +30,9 @@ def key_dependencies(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
     Of `n_keys` key values, `n_broken_keys` occur with several values. `n_rows_off` rows would have to change
     for the dependency to hold.
     """
-    n_buckets = rows.count() // BUCKET_ROWS + 1
-    per_key = concurrently(rows.sparkSession, lambda key: _repeats(rows, key, columns, n_buckets), keys)
     return (
         _filled_pairs(rows, keys, columns)
-        .join(union_tagged(dict(zip(keys, per_key)), "key_column"), ["key_column", "column_name"], "left")
+        .join(_repeats(rows, keys, columns), ["key_column", "column_name"], "left")
         .fillna(0)
         .selectExpr(
             "key_column", "column_name", "n_rows", "n_rows - n_repeats AS n_keys", "n_broken_keys", "n_rows_off",
@@ -48,57 +42,38 @@ def key_dependencies(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
 
 
 def _filled_pairs(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """For each `key_column` and other `column_name`, the `n_rows` in which neither is null."""
-    counts = [f"count(`{column}`) AS `{column}`" for column in columns]
-    filled = union_tagged({key: rows.dropna(subset=key).selectExpr(*counts) for key in keys}, "key_column")
-    return filled.unpivot("key_column", None, "column_name", "n_rows").where("key_column != column_name")
+    """For each `key_column` and other `column_name`, the `n_rows` in which neither is null.
 
-
-def _repeats(rows: DataFrame, key: str, columns: Sequence[str], n_buckets: int) -> DataFrame:
-    """Per other column, what the keys with several rows contribute; `n_repeats` are their rows beyond the first.
-
-    A key with one row breaks nothing, so the cells of a nearly unique key are mostly never looked at.
+    Rows fall into few patterns of nulls, so those are counted first.
     """
-    others = [column for column in columns if column != key]
-    keyed = rows.dropna(subset=key)
-    repeated = materialize(keyed.groupBy(key).count().where("count > 1"))
-    large = measured(repeated.where(f"count > {SMALL_KEY_ROWS}").select(key))
-    of_small_keys = narrowed_to(join_parent(keyed, large, key, "left_anti"), repeated, [key])
-    tallies = _tally_by_bucket(of_small_keys, key, others, n_buckets)
-    if not large.isEmpty():
-        tallies = tallies.unionByName(_tally_by_cell(join_parent(keyed, large, key, "left_semi"), key, others))
-    return tallies.groupBy(F.get(F.lit(others), "column_no").alias("column_name")).agg(
-        *(F.sum(figure).alias(figure) for figure in tallies.columns[1:])
+    filled = (F.col(f"`{name}`").isNotNull().alias(name) for name in dict.fromkeys([*keys, *columns]))
+    patterns = rows.groupBy(*filled).agg(F.count("*").alias("_n"))
+    pairs = (
+        f"struct('{key}' AS key_column, '{column}' AS column_name, sum(if(`{key}` AND `{column}`, _n, 0)) AS n_rows)"
+        for key in keys for column in columns if key != column
     )
+    return patterns.selectExpr(f"array({', '.join(pairs)}) AS pairs").select(F.inline("pairs"))
 
 
-def _tally_by_cell(rows: DataFrame, key: str, others: Sequence[str]) -> DataFrame:
-    """For keys of any size. The values of a hot key are counted all over the cluster, and only maxima meet."""
-    return distinct_cells(rows, others, within=[key]).groupBy(key, "column_no").agg(
-        F.expr("sum(count) - 1 AS n_repeats"),
-        F.expr("bigint(count(*) > 1) AS n_broken_keys"),
-        F.expr("sum(count) - max(count) AS n_rows_off"),
-    ).drop(key)
-
-
-def _tally_by_bucket(rows: DataFrame, key: str, others: Sequence[str], n_buckets: int) -> DataFrame:
-    """For keys of a checked small size, whose cells would hardly combine before a shuffle.
+def _repeats(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key column and column, what the keys with several rows contribute; `n_repeats` are rows beyond a first.
 
-    Each row is shuffled once instead of once per cell, into a bucket of whole keys that Arrow then counts.
+    All key columns share each pass. The values of a hot key are counted all over the cluster, and only maxima meet.
+    A key with one row breaks nothing, so where repeated keys are few the cells of the others are never looked at.
     """
-
-    def tally(bucket: pa.Table) -> pa.Table:
-        figures = []
-        for column_no, column in enumerate(others):
-            pairs = bucket.select([key, column]).drop_null()
-            values = pairs.group_by([key, column], use_threads=False).aggregate([([], "count_all")])
-            keys = values.group_by(key, use_threads=False).aggregate([("count_all", "sum"), ("count_all", "max")])
-            rows_off = keys["count_all_sum"].to_numpy() - keys["count_all_max"].to_numpy()
-            figures.append({
-                "column_no": column_no, "n_repeats": len(pairs) - len(keys),
-                "n_broken_keys": (rows_off > 0).sum(), "n_rows_off": rows_off.sum(),
-            })
-        return pa.Table.from_pylist(figures)
-
-    buckets = rows.select(key, *others).groupBy(F.pmod(F.xxhash64(key), F.lit(n_buckets)).alias("_bucket"))
-    return buckets.applyInArrow(tally, "column_no bigint, n_repeats bigint, n_broken_keys bigint, n_rows_off bigint")
+    keyed = melt(spread(rows, keys[0]), {key: cell_slots(rows, key) for key in keys}, _KEY, keep=columns)
+    keyed = keyed.dropna("all", subset=_KEY[1:])
+    repeated = materialize(keyed.groupBy(*_KEY).count().where("count > 1").drop("count"))
+    cells = {column: cell_slots(rows, column) for column in columns}
+    pair = ["key_column", "column_name"]
+    return (
+        melt(narrowed_to(keyed, repeated, _KEY), cells, ["column_name", "_number", "_text"], keep=_KEY)
+        .where("key_column != column_name AND (_number IS NOT NULL OR _text IS NOT NULL)")
+        .groupBy(*_KEY, "column_name", "_number", "_text").count()
+        .groupBy(*_KEY, "column_name").agg(F.sum("count").alias("n_rows"), F.max("count").alias("n_usual"))
+        .groupBy(*pair).agg(
+            F.expr("sum(n_rows - 1) AS n_repeats"),
+            F.expr("count_if(n_usual < n_rows) AS n_broken_keys"),
+            F.expr("sum(n_rows - n_usual) AS n_rows_off"),
+        )
+    )

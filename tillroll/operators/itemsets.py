@@ -72,12 +72,28 @@ class Baskets:
             if frequent.count() < len(levels) + 2:
                 return _with_maximal_flag(union_all(levels))
             held = materialize(join_parent(occurrences, frequent, ["stem", "tip"]))
-            siblings = held.selectExpr("basket", "stem", "tip AS next_tip", "n_baskets AS next_baskets")
-            occurrences = (
-                held.join(siblings, ["basket", "stem"])
-                .where("n_baskets < next_baskets OR n_baskets = next_baskets AND tip < next_tip")
-                .selectExpr("basket", "array_append(stem, tip) AS stem", "next_tip AS tip")
-            )
+            occurrences = self._grown(held, pairs=levels[0])
+
+    def _grown(self, held: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The occurrences of candidates one item longer, but for those whose last two items are no frequent pair.
+
+        Only a large basket can hold many sets with one stem. Such a group is cut into tiles for separate tasks.
+        """
+        group, tiled = ["basket", "stem"], held.withColumn("n_tiles", F.lit(1))
+        if self.large_baskets is not None:
+            sizes = held.groupBy(*group).agg(F.expr(f"count(*) div {self.listed_size} AS n_tiles")).where("n_tiles > 1")
+            tiled = join_parent(held, materialize(sizes), group, "left").fillna(1, ["n_tiles"])
+        siblings = tiled.selectExpr(
+            *group, "explode(sequence(0, n_tiles - 1)) AS tile", "tip AS next_tip", "n_baskets AS next_baskets"
+        )
+        candidates = (
+            tiled.withColumn("tile", F.expr("pmod(xxhash64(tip), n_tiles)")).join(siblings, [*group, "tile"])
+            .where("n_baskets < next_baskets OR n_baskets = next_baskets AND tip < next_tip")
+            .withColumn("items", F.expr("sort_array(array(tip, next_tip))"))
+        )
+        return join_parent(candidates, pairs.select("items"), "items", "left_semi").selectExpr(
+            "basket", "array_append(stem, tip) AS stem", "next_tip AS tip"
+        )
 
     def _pair_occurrences(self) -> DataFrame:
         """`basket`, `rarer` and `commoner` item for every occurrence of a frequent pair, and some of other pairs."""

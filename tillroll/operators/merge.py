@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tillroll.operators.joins import narrowed_to
-from tillroll.runtime.sizing import input_bytes, is_small, measured
+from tillroll.runtime.sizing import is_small, measured
 
 # Ids are compared in blocks of 2**12 neighbours, so a billion consecutive ids make 250,000 blocks.
 ID_BLOCK_BITS = 12
@@ -22,7 +22,7 @@ def near_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     lie close together: their range is pushed down to the scan, and their blocks filter what is left. No matching
     row is lost, and the caller's exact join follows.
     """
-    if is_small(stored) or input_bytes(stored) <= input_bytes(batch):
+    if is_small(stored):
         return stored
     value = F.col(key)
     block = F.shiftright(key, ID_BLOCK_BITS) if isinstance(stored.schema[key].dataType, IntegralType) else value
@@ -57,10 +57,11 @@ def side_by_side(stored: DataFrame, offers: DataFrame, key: str, how: str) -> Da
     return packed(stored, "old").join(packed(offers, "new"), key, how)
 
 
-def upsert(stored: DataFrame, offers: DataFrame, key: str, overwrite: Sequence[str]) -> DataFrame:
+def upsert(stored: DataFrame, offers: DataFrame, key: str, overwrite: Sequence[str], how: str = "full") -> DataFrame:
     """Insert the offers with an unseen key; for known keys take only the `overwrite` columns, even if null.
 
-    The added `action` column is `inserted`, `updated` (a value changed) or `unchanged`.
+    The added `action` column is `inserted`, `updated` (a value changed) or `unchanged`. With `how` as `right`, only
+    the offered keys are returned.
     """
 
     def value(column: str) -> str:
@@ -71,4 +72,4 @@ def upsert(stored: DataFrame, offers: DataFrame, key: str, overwrite: Sequence[s
     same = " AND ".join(f"old.`{column}` <=> new.`{column}`" for column in overwrite)
     action = f"CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL OR {same} THEN 'unchanged' ELSE 'updated' END"
     values = (value(column) for column in stored.columns if column != key)
-    return side_by_side(stored, offers, key, "full").selectExpr(f"`{key}`", *values, f"{action} AS action")
+    return side_by_side(stored, offers, key, how).selectExpr(f"`{key}`", *values, f"{action} AS action")

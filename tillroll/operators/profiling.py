@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType
 
 from tillroll.functions.measures import cents, report_percent, whole_quotient
 from tillroll.functions.text import is_blank
@@ -29,6 +30,44 @@ def _per_column(rows: DataFrame, columns: Sequence[str], figures: Mapping[str, s
     )
 
 
+def cell_slots(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """A column as a number and a text, one of them null, so that columns of any types can be counted together.
+
+    Equal values have equal slots and no others do. Numbers and dates are spared the cost of becoming text.
+    """
+    kind, value = rows.schema[column].dataType, F.col(f"`{column}`")
+    if isinstance(kind, DateType):
+        value = F.unix_date(value)
+    elif isinstance(kind, DecimalType) and kind.precision <= 18:
+        value = value * 10**kind.scale
+    elif not isinstance(kind, IntegralType):
+        return F.lit(None).cast("bigint"), value.cast("string")
+    return value.cast("bigint"), F.lit(None).cast("string")
+
+
+def text_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every cell, null ones too, as its `column_name`, its `label_text` and an `n_rows` of 1.
+
+    The reports that take such cells sum `n_rows`, so they work just as well on `tallied_cells`.
+    """
+    texts = rows.selectExpr(*(f"string(`{column}`) AS `{column}`" for column in columns))
+    return texts.unpivot([], list(columns), "column_name", "label_text").withColumn("n_rows", F.lit(1))
+
+
+def tallied_cells(rows: DataFrame, columns: Sequence[str], listed: Sequence[str]) -> DataFrame:
+    """The `text_cells` counted in one pass, for many reports to share.
+
+    Nulls, blanks and all values of the `listed` columns keep a row each. The other values of a column share the row
+    `other`, and `n_distinct` tells how many they are.
+    """
+    counts = text_cells(rows, columns).groupBy("column_name", "label_text").agg(F.sum("n_rows").alias("n_rows"))
+    text = F.col("label_text")
+    is_listed = F.col("column_name").isin(*listed) | text.isNull() | is_blank(text)
+    return counts.groupBy("column_name", F.when(is_listed, text).otherwise("other").alias("_shown")).agg(
+        F.sum("n_rows").alias("n_rows"), F.count(text).alias("n_distinct")
+    ).withColumnRenamed("_shown", "label_text")
+
+
 def distinct_cells(rows: DataFrame, columns: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """One row per distinct non-null value of each column and `within` group: the `column_no` and its `count`.
 
@@ -57,47 +96,56 @@ def filled_counts(rows: DataFrame, columns: Sequence[str], within: Sequence[str]
     )
 
 
-def column_profile(rows: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
-    """Per column: its position, type, filled, null and distinct counts, and its value in the first row by `order`."""
+def column_profile(rows: DataFrame, columns: Sequence[str], order: str, tally: DataFrame) -> DataFrame:
+    """Per column: its position, type, filled, null and distinct counts, and its value in the first row by `order`.
+
+    The counts are those of `tally`, the rows' `tallied_cells`.
+    """
     types = dict(rows.dtypes)
     first_row = rows.where(F.col(order) == rows.agg(F.min(order)).scalar())
     examples = _per_column(first_row, columns, {"example": "max(CAST({0} AS string))"})
-    return examples.join(filled_counts(rows, columns), "column_no", "left").fillna(0).select(
+    counts = tally.groupBy("column_name").agg(
+        F.expr("sum(if(label_text IS NULL, 0, n_rows)) AS n_non_null"),
+        F.expr("sum(if(label_text IS NULL, n_rows, 0)) AS n_null"),
+        F.expr("sum(n_distinct) AS n_distinct"),
+    )
+    return examples.join(counts, "column_name", "left").fillna(0).select(
         "column_name",
         F.expr("column_no + 1 AS position"),
         F.get(F.lit([types[column] for column in columns]), "column_no").alias("column_type"),
-        "n_non_null",
-        (rows.agg(F.count("*")).scalar() - F.col("n_non_null")).alias("n_null"),
-        "n_distinct",
+        *counts.columns[1:],
         "example",
     )
 
 
-def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`n_missing` and `pct_missing` of each column that has nulls."""
-    return (
-        _per_column(rows, columns, {"n_rows": "count(*)", "n_missing": "count(*) - count({0})"})
-        .where("n_missing > 0")
-        .select("column_name", "n_missing", report_percent(F.col("n_missing"), F.col("n_rows")).alias("pct_missing"))
-    )
+def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `n_non_null` and `n_null` of a `column_profile` alone, which take no shuffle."""
+    return _per_column(rows, columns, {"n_non_null": "count({0})", "n_null": "count(*) - count({0})"})
+
 
+def missing_values(counts: DataFrame) -> DataFrame:
+    """From `null_counts` or a `column_profile`: `n_missing` and `pct_missing` of each column that has nulls."""
+    share = report_percent(F.col("n_null"), F.col("n_null") + F.col("n_non_null"))
+    return counts.where("n_null > 0").select("column_name", F.col("n_null").alias("n_missing"), share.alias("pct_missing"))
 
-def blank_values(rows: DataFrame, columns: Sequence[str], watched: Sequence[str]) -> DataFrame:
-    """Per column: `n_empty` and `n_blank` text values, the latter including the former.
+
+def blank_values(cells: DataFrame, columns: Sequence[str], watched: Sequence[str]) -> DataFrame:
+    """From `text_cells`, per column: `n_empty` and `n_blank` text values, the latter including the former.
 
     For `watched` columns, `missing_or_blank` is the null count if there are nulls and else the blank count.
     """
-    types = dict(rows.dtypes)
-    texts = rows.unpivot([], [column for column in columns if types[column] == "string"], "column_name", "text")
-    blanks = texts.where(is_blank(F.col("text"))).groupBy("column_name").agg(
-        F.expr("count_if(text = '') AS n_empty"), F.expr("count(*) AS n_blank")
+    text = F.col("label_text")
+    counts = cells.where(text.isNull() | is_blank(text)).groupBy("column_name").agg(
+        F.expr("sum(if(label_text = '', n_rows, 0)) AS n_empty"),
+        F.expr("sum(if(label_text IS NULL, 0, n_rows)) AS n_blank"),
+        F.expr("sum(if(label_text IS NULL, n_rows, 0)) AS n_null"),
     )
+    lacking = F.when(F.col("column_name").isin(*watched), F.expr("if(n_null = 0, n_blank, n_null)"))
     return (
-        literal_rows(rows.sparkSession, ({"column_name": column} for column in columns), "column_name string")
-        .join(blanks, "column_name", "left")
+        literal_rows(cells.sparkSession, ({"column_name": column} for column in columns), "column_name string")
+        .join(counts, "column_name", "left")
         .fillna(0)
-        .join(_per_column(rows, watched, {"n_null": "count_if({0} IS NULL)"}), "column_name", "left")
-        .selectExpr("column_name", "n_empty", "n_blank", "if(n_null = 0, n_blank, n_null) AS missing_or_blank")
+        .select("column_name", "n_empty", "n_blank", lacking.alias("missing_or_blank"))
     )
 
 
@@ -111,9 +159,9 @@ def value_counts(rows: DataFrame, columns: Sequence[str], within: Sequence[str]
     )
 
 
-def value_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def value_frequencies(counts: DataFrame) -> DataFrame:
     """`value_counts` with the size `n_values` of each domain and a `position` from most to least frequent."""
-    counts = measured(value_counts(rows, columns))
+    counts = measured(counts)
     domains = counts.groupBy("column_name").agg(F.count("*").alias("n_values"))
     sized = join_parent(counts, measured(domains), "column_name")
     return numbered(sized, [F.desc("n_rows"), "label_text"], within=["column_name"])
@@ -125,13 +173,13 @@ def group_sizes(rows: DataFrame, key: str, counted: str) -> DataFrame:
     return numbered(sizes.groupBy("size").agg(F.count("*").alias("n_groups")), ["size"])
 
 
-def money_histogram(rows: DataFrame, column: str, n_bins: int) -> DataFrame:
+def money_histogram(rows: DataFrame, column: str, n_bins: int, weight: str = "1") -> DataFrame:
     """`n_rows` in each of `n_bins` equal bins from the lowest to the highest amount, empty bins included.
 
     A bin holds its `lower_edge` but not its `upper_edge`, except the last; this is decided in whole cents.
-    A constant column is given a range of one currency unit around its value.
+    A constant column is given a range of one currency unit around its value. Each row counts `weight` times.
     """
-    amounts = rows.select(column).dropna()
+    amounts = rows.selectExpr(column, f"{weight} AS _weight").dropna()
     lowest, highest = amounts.agg(F.min(column), F.max(column)).first()
     if lowest is None:
         return literal_rows(rows.sparkSession, [], "bin int, lower_edge double, upper_edge double, n_rows bigint")
@@ -142,7 +190,7 @@ def money_histogram(rows: DataFrame, column: str, n_bins: int) -> DataFrame:
         return (index * width + low * n_bins) / (100 * n_bins)
 
     bin_of_amount = F.least(whole_quotient((cents(column) - low) * n_bins, F.lit(width)), F.lit(n_bins - 1))
-    counts = amounts.groupBy(bin_of_amount.alias("id")).count()
+    counts = amounts.groupBy(bin_of_amount.alias("id")).agg(F.sum("_weight").alias("count"))
     return rows.sparkSession.range(0, n_bins, 1, 1).join(counts, "id", "left").select(
         F.col("id").cast("int").alias("bin"),
         edge(F.col("id")).alias("lower_edge"),

@@ -10,7 +10,6 @@ from tillroll.analytics import exploration
 from tillroll.functions.measures import is_discounted
 from tillroll.model import EXPORT_COLUMNS
 from tillroll.operators import dependencies, profiling, sketches
-from tillroll.runtime.session import concurrently
 from tillroll.sources.store import Replace, TableStore
 from tillroll.sources.tables import read_export
 
@@ -18,8 +17,8 @@ from tillroll.sources.tables import read_export
 def profile_export(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Publish all reports of the exploratory analysis together at `target`, and return its headline figures."""
     export = read_export(spark, data_dir)
-    reports = concurrently(spark, lambda report: (report.__name__, Replace(report(export))), exploration.REPORTS)
-    return exploration.headline(export, TableStore(spark, target).latest().commit(dict(reports)))
+    reports = {name: Replace(report) for name, report in exploration.all_reports(export).items()}
+    return exploration.headline(export, TableStore(spark, target).latest().commit(reports))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

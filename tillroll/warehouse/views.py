@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import discount_ratio, is_discounted, item_total, total, total_or_zero, unit_price
-from tillroll.model import CUSTOMERS, LOADED_COLUMNS, PRODUCTS
-from tillroll.operators.joins import join_parent
-from tillroll.runtime.sizing import is_small
+from tillroll.model import CUSTOMERS, LOADED_COLUMNS, PRODUCTS, SALE_ITEMS, SALES
+from tillroll.operators.joins import join_parent, narrowed_to
+from tillroll.operators.merge import near_keys
+from tillroll.operators.profiling import preview
+from tillroll.runtime.scratch import materialize
+from tillroll.runtime.sizing import is_small, measured
 from tillroll.warehouse import Warehouse
 from tillroll.warehouse.labels import described
 
@@ -52,6 +55,24 @@ def star_schema(warehouse: Warehouse) -> DataFrame:
     })
 
 
+def star_preview(warehouse: Warehouse, n_rows: int) -> DataFrame:
+    """The star view's `n_rows` rows with the lowest item ids, led by their `position`.
+
+    Only the lowest items are joined, to just their own parents. More are taken if too many of those lack a parent.
+    """
+    n_taken = 16 * max(n_rows, 1)
+    while True:
+        few = {"sale_items": materialize(warehouse["sale_items"].orderBy("item_id").limit(n_taken))}
+        for child, parent in ((SALE_ITEMS, SALES), (SALE_ITEMS, PRODUCTS), (SALES, CUSTOMERS)):
+            wanted = few[child.name].select(parent.key)
+            near = near_keys(warehouse[parent.name], wanted, parent.key)
+            few[parent.name] = measured(narrowed_to(near, wanted, [parent.key]))
+        rows = materialize(star_schema(ChainMap(few, warehouse)))
+        if rows.count() >= n_rows or few["sale_items"].count() < n_taken:
+            return preview(rows, "item_id", n_rows)
+        n_taken *= 16
+
+
 def totals_per_sale(items: DataFrame, **aggregates: Column) -> DataFrame:
     """The net `total_amount` of each `sale_id` that has items, and any further `aggregates` over them."""
     further = (aggregate.alias(name) for name, aggregate in aggregates.items())
