@@ -12,9 +12,10 @@ from tillroll.plans import all_jobs, loading
 
 def test_options_become_the_jobs_keyword_arguments():
     parse = build_parser().parse_args
-    assert vars(parse(["ingest_day", "data", "--day", "20250617", "--fail-if-rejected"])) == {
+    assert vars(parse(["ingest_day", "data", "--day", "20250617", "--strict"])) == {
         "job": loading.ingest_day, "data_dir": "data", "show": 20, "output": None,
-        "day": "20250617", "source": None, "target": None, "start_empty": False, "fail_if_rejected": True,
+        "day": "20250617", "source": None, "target": None, "start_empty": False, "strict": True,
+        "date_format": "yyyy-MM-dd",
     }
     assert parse(["load_all_or_nothing", "data", "--days", '["20250617"]']).days == ["20250617"]
 

@@ -14,6 +14,7 @@ from tests.support.export_rows import MONDAY, TUESDAY, WEDNESDAY, line, two_days
 from tests.support.messy_shop import messy_tables
 from tests.support.naive_warehouse import NaiveWarehouse
 from tests.support.tables import bag, write_csv, write_folder
+from tillroll.errors import DayRejected
 from tillroll.model import EXPORT_COLUMNS, LOADED_COLUMNS, TABLES
 from tillroll.plans import loading, reporting
 from tillroll.sources.store import TableStore
@@ -22,7 +23,7 @@ from tillroll.warehouse.catalog import create_warehouse
 from tillroll.warehouse.compaction import compact_tables
 from tillroll.warehouse.faults import day_verdicts, judged_faults
 from tillroll.warehouse.ledger import continue_backfill, prepare_next_days, read_ledger
-from tillroll.warehouse.loads import DayRejected, load_day, load_days
+from tillroll.warehouse.loads import load_day, load_days
 from tillroll.warehouse.quarantine import QUARANTINE, load_with_quarantine
 from tillroll.warehouse.reports import latest_report
 from tillroll.warehouse.views import register_views, star_schema
@@ -157,7 +158,7 @@ def test_a_day_loads_from_csv_files_and_reports_what_it_read(spark, tmp_path):
 def test_a_malformed_cell_can_fail_the_job(spark, empty_dir, tmp_path, cell):
     source = write_csv(tmp_path / "export.csv", [line(1) | cell], EXPORT_COLUMNS)
     with pytest.raises(DayRejected):
-        loading.ingest_day(spark, empty_dir, source=source, fail_if_rejected=True)
+        loading.ingest_day(spark, empty_dir, source=source, strict=True)
 
 
 def test_an_impossible_date_is_refused_before_anything_is_written(spark, messy_dir, tmp_path):
@@ -189,6 +190,12 @@ def test_a_stopped_backfill_resumes_from_its_published_ledger(spark, empty_wareh
     assert continue_backfill(finished.store, export).version == finished.version
 
 
+def test_a_backfill_publishes_a_few_days_at_a_time(empty_warehouse, export, both_days):
+    finished = continue_backfill(empty_warehouse.store, export, days_per_commit=1)
+    assert [read_ledger(finished.store.at(version)).count() for version in (2, 3)] == [1, 2]
+    assert contents(finished) == contents(both_days)
+
+
 @given(seed=st.integers(2, 1000), turns=st.permutations(range(16)))
 def test_any_series_of_loads_equals_loading_row_by_row(spark, tmp_path_factory, seed, turns):
     rows = messy_tables(seed)["sales_export"]

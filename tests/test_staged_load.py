@@ -11,6 +11,7 @@ from tests.support.export_rows import MONDAY, TUESDAY, WEDNESDAY, line, two_days
 from tests.support.naive_warehouse import NaiveWarehouse
 from tests.support.tables import bag, write_csv
 from tillroll.model import EXPORT_COLUMNS, LOADED_COLUMNS
+from tillroll.plans import exchange
 from tillroll.runtime.files import Folder
 from tillroll.sources.csv_files import read_csv_records
 from tillroll.warehouse import staged
@@ -85,3 +86,10 @@ def test_a_staged_day_loads_from_its_own_folder(spark, run):
     tuesday = staged_day(run.store, TUESDAY)
     assert all(f"day={TUESDAY}" in file for file in tuesday.inputFiles())
     assert set(bag(load_day(run.store.latest(), tuesday, TUESDAY).warehouse["sale_items"], "item_id")) == {(4,), (5,)}
+
+
+def test_a_second_staging_run_picks_up_a_new_file(spark, store, tmp_path):
+    for number, day in enumerate((MONDAY, WEDNESDAY)):
+        write_csv(tmp_path / f"drop/{day}.csv", [line(number, sale_date=day)], EXPORT_COLUMNS)
+        summary = exchange.stage_export_by_day(spark, "", source=str(tmp_path / "drop"), target=store.root)
+    assert dict(summary.select("sale_date", "n_rows").collect()) == {MONDAY: 1, WEDNESDAY: 1}

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 
+from tests.support.export_rows import MONDAY, line
 from tests.support.tables import bag, write_parquet
-from tillroll.sources.store import Append, Link, PublishConflict, Replace, Upsert
+from tillroll.sources.store import Append, Link, PublishConflict, Replace, ReplaceKeys
+from tillroll.warehouse.loads import load_day
 
 SCHEMA = "id bigint, text string"
 
@@ -41,15 +45,40 @@ def test_the_second_of_two_writers_is_refused(store, frame):
     assert list(bag(store.latest()["table"])) == [(1, "first")]
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, store, frame, tmp_path, either_plan):
+def test_replacing_keys_leaves_a_linked_table_and_its_partition_column_intact(spark, store, frame, tmp_path, either_plan):
     source = tmp_path / "100% of #1"
-    write_parquet(source / "low.parquet", [(1, "old"), (2, "old"), (None, "old")], SCHEMA)
-    write_parquet(source / "high.parquet", [(9000, "old")], SCHEMA)
+    write_parquet(source / "text=low/rows.parquet", zip([1, 2, None]), "id bigint")
+    write_parquet(source / "text=high/rows.parquet", [(9000,)], "id bigint")
     linked = store.latest().commit({"table": Link(spark.read.parquet(str(source)), [str(source)])})
 
-    table = linked.commit({"table": Upsert(frame([(2, "new"), (3, "new"), (None, "new")], SCHEMA), ["id"])})["table"]
+    added = linked.commit({"table": ReplaceKeys(frame([(3, "new")], SCHEMA), ["id"])})
+    replaced = added.commit({"table": ReplaceKeys(frame([(2, "new"), (None, "new")], SCHEMA), ["id"])})
 
-    assert bag(table) == dict.fromkeys([(1, "old"), (2, "new"), (3, "new"), (None, "new"), (9000, "old")], 1)
-    names = {file.rpartition("/")[2] for file in table.inputFiles()}
-    assert names & {"low.parquet", "high.parquet"} == {"high.parquet"}
+    assert str(source) in added.paths["table"]
+    assert bag(replaced["table"]) == Counter([(1, "low"), (2, "new"), (3, "new"), (None, "new"), (9000, "high")])
     assert linked["table"].count() == 4
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(store, frame, monkeypatch):
+    tables, n_folders = store.latest(), []
+    for turn, bucket_bytes in enumerate([10**9, 10**9, 1000]):
+        monkeypatch.setattr("tillroll.sources.store.BUCKET_BYTES", bucket_bytes)
+        rows = frame([(key, str(turn)) for key in range(2000 - 999 * turn)], SCHEMA)
+        tables = tables.commit({"table": ReplaceKeys(rows, ["id"])})
+        n_folders.append(len(tables.paths["table"]))
+    assert n_folders[:2] == [1, 1] and n_folders[2] > 4
+    assert bag(tables["table"], "text") == {("0",): 999, ("1",): 999, ("2",): 2}
+
+
+def test_a_load_that_changes_one_customer_rewrites_one_bucket(empty_warehouse, frame, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.store.BUCKET_BYTES", 300)
+    warehouse = load_day(empty_warehouse, frame([line(key, customer_id=key) for key in range(200)]), MONDAY).warehouse
+    folders = []
+    for name in ("Bo", "Cy", "Cy"):
+        warehouse = load_day(warehouse, frame([line(7, customer_id=7, first_name=name)]), MONDAY).warehouse
+        folders.append(set(warehouse.paths["customers"]))
+        monkeypatch.undo()
+    assert len(folders[0]) > 5 and not any(folder.endswith(".parquet") for folder in folders[0])
+    assert len(folders[0] - folders[1]) == len(folders[1] - folders[0]) == 1
+    assert folders[2] == folders[1]
+    assert bag(warehouse["customers"], "first_name") == {("Ana",): 199, ("Cy",): 1}

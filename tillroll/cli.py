@@ -9,6 +9,7 @@ import logging
 from collections.abc import Sequence
 from typing import Any
 
+from tillroll.errors import FailedRun
 from tillroll.plans import Job, all_jobs
 from tillroll.runtime.session import build_session
 
@@ -35,7 +36,9 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         if parameter.kind is not parameter.KEYWORD_ONLY:
             continue
         option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-        if isinstance(default, bool):
+        if default is parameter.empty:
+            command.add_argument(option, required=True, type=_from_json, help="JSON")
+        elif isinstance(default, bool):
             command.add_argument(option, default=default, action=argparse.BooleanOptionalAction)
         elif parameter.annotation.startswith("str"):
             command.add_argument(option, default=default, help=default and f"default: {default}")
@@ -51,7 +54,7 @@ def _from_json(text: str) -> Any:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name. A failure is raised, so the process ends with a non-zero status."""
+    """Run the job that the arguments name. The process ends with 2 after a bad argument, and 1 after other failures."""
     options = vars(build_parser().parse_args(arguments))
     job, data_dir, n_shown, output = map(options.pop, ["job", "data_dir", "show", "output"])
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -59,7 +62,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "target" in options and not options["target"]:
         log.warning("without --target this is a trial run: whatever it writes is discarded at the end")
 
-    result = job(build_session(), data_dir, **options)
+    try:
+        result = job(build_session(), data_dir, **options)
+    except FailedRun as failure:
+        log.error("%s", failure)
+        raise SystemExit(failure.exit_code) from failure
     if output:
         result.write.parquet(output)
     elif n_shown:

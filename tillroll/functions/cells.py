@@ -6,11 +6,13 @@ against the export's grammar first. Functions that take a field read the text co
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.errors import BadArgument
 from tillroll.model import Field
 
 # The spellings of "no value" that data-frame tools write into CSV files.
@@ -21,6 +23,7 @@ MISSING_TOKENS = (
 
 INTEGER = r"[+-]?[0-9]+"
 NUMBER = rf"{INTEGER}(?:\.[0-9]+)?"
+ISO_DATE = "yyyy-MM-dd"
 DAY_THEN_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T]|\z)"
 
 
@@ -51,6 +54,23 @@ def missing_to_null(cell: str) -> Column:
     return F.expr(f"CASE WHEN {_present_sql(cell)} THEN {cell} END AS {cell}")
 
 
+def as_iso_date(cell: str, date_format: str) -> Column:
+    """The named text column with its dates rewritten from `date_format` to yyyy-MM-dd, ready for `typed_cell`.
+
+    The format holds `yyyy`, `MM` and `dd` once each, with any of `-/._` or spaces between. Each stands for exactly
+    that many digits. A cell that is present but does not fit stays malformed, even if it is an ISO date.
+    """
+    parts = ISO_DATE.split("-")
+    if sorted(re.findall("y+|M+|d+|[^-/._ ]", date_format)) != sorted(parts):
+        raise BadArgument(f"expected a date format of yyyy, MM and dd, got {date_format!r}")
+    pattern = re.sub("[yMd]", "[0-9]", date_format.replace(".", "[.]"))
+    pieces = ", ".join(f"substr({cell}, {date_format.index(part) + 1}, {len(part)})" for part in parts)
+    return F.expr(
+        rf"CASE WHEN {cell} RLIKE r'\A{pattern}(?:[ T]|\z)' THEN concat_ws('-', {pieces}) "
+        f"WHEN {_present_sql(cell)} THEN 'not a date' END"
+    )
+
+
 def is_number(cell: str) -> Column:
     """Whether the named text column is an optional sign, ASCII digits and an optional fraction, and no more."""
     return F.expr(_number_sql(cell))

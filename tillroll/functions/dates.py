@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.errors import BadArgument
+
 # The day that a scheduled load takes when it is given none.
 DEFAULT_LOAD_DATE = "20250616"
 
@@ -15,13 +17,13 @@ _COMPACT_DAY = "(?!0000)[0-9]{8}"
 
 
 def parse_load_date(text: str) -> date:
-    """The day that a YYYYMMDD argument names. Raises ValueError for anything else."""
+    """The day that a YYYYMMDD argument names. Raises BadArgument for anything else."""
     if not re.fullmatch(_COMPACT_DAY, text):
-        raise ValueError(f"expected a date as YYYYMMDD, got {text!r}")
+        raise BadArgument(f"expected a date as YYYYMMDD, got {text!r}")
     try:
         return date(int(text[:4]), int(text[4:6]), int(text[6:]))
     except ValueError as error:
-        raise ValueError(f"{text!r} is not a day of the calendar") from error
+        raise BadArgument(f"{text!r} is not a day of the calendar") from error
 
 
 def compact_date(text: Column) -> Column:

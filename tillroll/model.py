@@ -22,6 +22,7 @@ class Field:
     max_length: int | None = None
     domain: tuple[str, ...] = ()
     positive: bool = False
+    default: str | None = None
 
 
 def schema_of(fields: Iterable[Field]) -> str:
@@ -124,7 +125,7 @@ class Table:
 
 
 # An export may omit the discount; the warehouse then stores 0.00.
-_STORED = FIELDS | {"discount_applied": replace(FIELDS["discount_applied"], required=True)}
+_STORED = FIELDS | {"discount_applied": replace(FIELDS["discount_applied"], required=True, default="0.00")}
 
 
 def _label_table(name: str, key: str, text_column: str, label: str, *more: Field) -> Table:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics import baskets, customers, revenue
 from tillroll.functions.dates import parse_load_date
-from tillroll.operators.profiling import preview
-from tillroll.sources.store import TableStore, Upsert
+from tillroll.sources.store import ReplaceKeys, TableStore
 from tillroll.warehouse import views
 from tillroll.warehouse.catalog import open_warehouse
 from tillroll.warehouse.loads import days_between
@@ -20,7 +19,7 @@ def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_star_view(spark: SparkSession, data_dir: str, *, n_rows: int = 5) -> DataFrame:
     """Show the star view's rows with the lowest item ids, as a quick look after a load."""
-    return preview(views.star_schema(open_warehouse(spark, data_dir)), "item_id", n_rows)
+    return views.star_preview(open_warehouse(spark, data_dir), n_rows)
 
 
 def sale_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +85,7 @@ def approx_rolling_buyers(
     After a load, pass its `first_day` (YYYYMMDD), and only the sketches from that day on are computed anew.
     """
     sales = days_between(open_warehouse(spark, data_dir)["sales"], first_day and parse_load_date(first_day), None)
-    sketches = Upsert(customers.daily_buyer_sketches(sales), ["sale_date", "channel_id"])
+    sketches = ReplaceKeys(customers.daily_buyer_sketches(sales), ["sale_date", "channel_id"])
     stored = TableStore(spark, target).latest().commit({"buyer_sketches": sketches})
     return customers.rolling_buyers(stored["buyer_sketches"])
 

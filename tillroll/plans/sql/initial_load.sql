@@ -1,11 +1,6 @@
 WITH ${flat_export},
 ${faults},
-wh_labels AS (FROM main.wh_labels LIMIT 0),
-wh_channels AS (FROM main.wh_channels LIMIT 0),
-wh_customers AS (FROM main.wh_customers LIMIT 0),
-wh_products AS (FROM main.wh_products LIMIT 0),
-wh_sales AS (FROM main.wh_sales LIMIT 0),
-wh_sale_items AS (FROM main.wh_sale_items LIMIT 0),
+${empty_warehouse},
 accepted AS (SELECT *, sale_date AS first_load, sale_date AS last_load FROM loadable),
 ${loaded_tables},
 ${table_columns}

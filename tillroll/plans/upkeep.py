@@ -7,28 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import DEFAULT_LOAD_DATE, parse_load_date
 from tillroll.runtime.scratch import save
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import read_export
 from tillroll.warehouse.catalog import open_warehouse, working_copy
 from tillroll.warehouse.compaction import compact_tables
+from tillroll.warehouse.corrections import correct_items
 from tillroll.warehouse.history import contact_history
 from tillroll.warehouse.inventory import control_totals
 from tillroll.warehouse.labels import LABEL, stored_labels
 from tillroll.warehouse.maintenance import LABEL_KEY, Rename, fold_variants, label_use, rename_labels
 from tillroll.warehouse.offers import label_cells
+from tillroll.warehouse.star_table import load_and_refresh
 from tillroll.warehouse.totals import refresh_totals, start_totals
 from tillroll.warehouse.views import star_schema
 
-PLANNED_RENAMES = (
-    Rename("channels", "Website", "Web Store"),
-    Rename("categories", "Knitwaer", "Knitwear"),
-    Rename("colors", "Ink", "Midnight Ink"),
-)
-
 
 def rename_label(
-    spark: SparkSession, data_dir: str, *, renames: Sequence[Rename] = PLANNED_RENAMES, target: str | None = None
+    spark: SparkSession, data_dir: str, *, renames: Sequence[Rename], target: str | None = None
 ) -> DataFrame:
     """Rename labels or channels, and list every label's old and new text with the items that now show it."""
     before = working_copy(spark, data_dir, target)
@@ -61,6 +58,19 @@ def refresh_sale_totals(spark: SparkSession, data_dir: str, *, target: str | Non
     return refresh_totals(totals, read_export(spark, data_dir))
 
 
+def refresh_star_table(
+    spark: SparkSession, data_dir: str, *, day: str = DEFAULT_LOAD_DATE, target: str | None = None
+) -> DataFrame:
+    """Load a day (YYYYMMDD) together with a stored copy of the star view, and list the rows it added or changed."""
+    sale_date = parse_load_date(day)
+    return load_and_refresh(working_copy(spark, data_dir, target), read_export(spark, data_dir), sale_date)
+
+
+def apply_item_corrections(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Correct stored items from their last usable export row, and show the item and sale totals before and after."""
+    return correct_items(working_copy(spark, data_dir, target), read_export(spark, data_dir))
+
+
 def customer_contact_history(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Write every version of each customer's names and email, with the days on which it was valid."""
     return save(contact_history(read_export(spark, data_dir)), target)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.cells import is_malformed, malformed_cells, missing_to_null, typed_cell
+from tillroll.functions.cells import ISO_DATE, as_iso_date, is_malformed, malformed_cells, missing_to_null, typed_cell
 from tillroll.model import EXPORT_COLUMNS, EXPORT_FIELDS, FIELDS, LOADED_FIELDS
 from tillroll.operators.joins import join_parent
 from tillroll.runtime.sizing import measured, spread
@@ -33,12 +33,12 @@ def _cells(record: Column) -> Column:
 
 
 def file_headers(records: DataFrame) -> DataFrame:
-    """One row per `file_name`: its `header_line` and the cells of that `header`."""
-    first_lines = measured(records.groupBy("file_name").agg(F.min("line_no").alias("line_no")).select("line_no"))
+    """One row per `file_name`: its `header_line`, the cells of that `header`, and the `n_records` below it."""
+    files = records.groupBy("file_name").agg(F.min("line_no").alias("line_no"), (F.count("*") - 1).alias("n_records"))
     header = _cells(F.regexp_replace("csv_text", _LEADING_BYTE_ORDER_MARK, ""))
     return measured(
-        join_parent(records, first_lines, "line_no", "left_semi")
-        .select("file_name", F.col("line_no").alias("header_line"), header.alias("header"))
+        join_parent(records, measured(files.drop("file_name")), "line_no")
+        .select("file_name", F.col("line_no").alias("header_line"), header.alias("header"), "n_records")
     )
 
 
@@ -62,13 +62,14 @@ def split_records(records: DataFrame, headers: DataFrame) -> DataFrame:
     return body.withColumn("corrupt", F.expr("size(cells) > n_columns OR unfinished"))
 
 
-def text_rows(records: DataFrame) -> DataFrame:
+def text_rows(records: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """`line_no`, `file_name`, the export columns as unquoted text, and `corrupt`.
 
-    Absent columns, absent trailing cells and all cells of a corrupt record are null.
+    Absent columns, absent trailing cells and all cells of a corrupt record are null. A caller that has the
+    `file_headers` already may pass them.
     """
     return (
-        split_records(records, file_headers(records))
+        split_records(records, file_headers(records) if headers is None else headers)
         .withColumn("cells", F.expr("if(corrupt, NULL, cells)"))
         .selectExpr(
             "line_no", "file_name", *(f"get(cells, {column}_at) AS {column}" for column in EXPORT_COLUMNS), "corrupt"
@@ -76,12 +77,13 @@ def text_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def typed_rows(records: DataFrame) -> DataFrame:
+def typed_rows(records: DataFrame, date_format: str = ISO_DATE, headers: DataFrame | None = None) -> DataFrame:
     """Like `text_rows`, in the declared types and with null for missing tokens.
 
     A cell that cannot be typed is null too, and is named in `malformed`; `bad_date` says if the sale date is.
+    `date_format` is that of the sale dates alone.
     """
-    return text_rows(records).select(
+    return _with_iso_dates(text_rows(records, headers), date_format).select(
         "line_no",
         "file_name",
         *(missing_to_null(field.name) if field.type == "string" else typed_cell(field) for field in EXPORT_FIELDS),
@@ -91,6 +93,19 @@ def typed_rows(records: DataFrame) -> DataFrame:
     )
 
 
+def sale_dates(records: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
+    """Of `typed_rows`, just the sale date and the flags that spoil a file, beside the `date_text` as it was written."""
+    texts = text_rows(records).withColumn("date_text", missing_to_null("sale_date"))
+    field = FIELDS["sale_date"]
+    return _with_iso_dates(texts, date_format).select(
+        "line_no", "file_name", "date_text", typed_cell(field), "corrupt", is_malformed(field).alias("bad_date")
+    )
+
+
+def _with_iso_dates(texts: DataFrame, date_format: str) -> DataFrame:
+    return texts if date_format == ISO_DATE else texts.withColumn("sale_date", as_iso_date("sale_date", date_format))
+
+
 def spoils_file() -> Column:
     """Whether a typed row makes its file unreadable. Only the sale date has to be typed to tell."""
     return F.expr("corrupt OR bad_date")

@@ -2,29 +2,53 @@
 
 Spark commits one table at a time, but a load must change eleven at once. So Spark writes each table's new files
 into a fresh folder under `data/`, and they become visible only when the next numbered manifest under `versions/`,
-which lists the paths of every table, has been created. Nothing is ever overwritten or removed, so a failed run
+which lists the folders of every table, has been created. Nothing is ever overwritten or removed, so a failed run
 leaves no trace for readers and earlier versions stay readable.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Any
-from urllib.parse import unquote, urlparse
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import same_keys
 from tillroll.operators.merge import near_keys
+from tillroll.operators.reshape import union_all
 from tillroll.runtime.files import Folder
 from tillroll.runtime.scratch import save, scratch_path
 from tillroll.runtime.session import concurrently
-from tillroll.runtime.sizing import write_partitioned
+from tillroll.runtime.sizing import input_bytes, write_partitioned
+
+# A table whose rows get replaced is kept in key buckets of about this size, and is cut anew at four times as much.
+BUCKET_BYTES = 128 << 20
+
+# Each bucket is a folder that the manifest names, so a very large table has larger buckets rather than more.
+MAX_BUCKETS = 16_384
+
+_RUN_FOLDER = re.compile(r"/data/[^/]+/[0-9]{8}-[0-9a-f]{32}(/|$)")
+_BUCKET_FOLDER = re.compile(r"/buckets-([0-9]+)/bucket=([0-9]+)$")
+
+
+def is_outside(path: str) -> bool:
+    """Whether the path was linked from outside any store. Such a table may keep columns in its folder names."""
+    return not _RUN_FOLDER.search(path)
+
+
+def read_folders(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
+    """The rows of a table's folders. Spark finds the partition columns of only one root at a time."""
+    reader = spark.read.schema(schema)
+    flat = reader.parquet(*(path for path in paths if not is_outside(path)))
+    outside = [reader.parquet(path).selectExpr(*flat.columns) for path in paths if is_outside(path)]
+    return union_all(outside if 0 < len(outside) == len(paths) else [flat, *outside])
 
 
 class PublishConflict(RuntimeError):
@@ -83,42 +107,53 @@ class ReplaceDays(Change):
 
 
 @dataclass(frozen=True)
-class Upsert(Change):
+class ReplaceKeys(Change):
     """Add rows in place of the stored ones with the same `keys`, the first of which must be an id or a date.
 
-    Only the stored files that hold such a key are written anew, without it.
+    If all keys are new, the rows are appended. Otherwise each key bucket with a replaced row is written anew, whole.
+    Linked or appended rows move into buckets the first time that one of them is replaced.
     """
 
     keys: Sequence[str]
 
     def write(self, paths: list[str], folder: str) -> list[str]:
-        added, kept = f"{folder}/added", f"{folder}/kept"
-        rows = save(self.rows, added)
-        reader = rows.sparkSession.read.schema(rows.schema)
-        touched = self._files_holding(rows, reader.parquet(*paths)) if paths else []
+        rows = save(self.rows, f"{folder}/rows")
+        if rows.isEmpty():
+            return paths
+
+        def read(folders: Sequence[str]) -> DataFrame:
+            return read_folders(rows.sparkSession, rows.schema, folders)
+
+        def bucket(among: int) -> Column:
+            return F.pmod(F.xxhash64(*self.keys), F.lit(among)).cast("string")
+
+        parts = {path: _part_of(path) for path in paths}
+        n_buckets = next((int(found[1]) for found in map(_BUCKET_FOLDER.search, paths) if found), 0)
+        kinds = {"linked": F.lit("linked"), "appended": F.lit("appended"), "[0-9]+": bucket(n_buckets)}
+        placed = union_all(
+            read([path for path in paths if re.fullmatch(kind, parts[path])]).select(*self.keys, part.alias("part"))
+            for kind, part in kinds.items()
+        )
+        replaced = same_keys(near_keys(placed, rows, self.keys[0]), rows, self.keys, "left_semi")
+        touched = set(replaced.agg(F.collect_set("part")).first()[0])
         if not touched:
-            return [*paths, added]
-        same_keys(reader.parquet(*touched), rows, self.keys, "left_anti").write.parquet(kept)
+            return [*paths, f"{folder}/rows"]
 
-        dropped = set(map(_path_part, touched))
-        remaining = []
-        for path in paths:
-            if any(file.startswith(_path_part(path)) for file in dropped):
-                files = map(unquote, reader.parquet(path).inputFiles())
-                remaining.extend(file for file in files if _path_part(file) not in dropped)
-            else:
-                remaining.append(path)
-        return [*remaining, kept, added]
+        n_needed = min(input_bytes(read(paths)) // BUCKET_BYTES + 1, MAX_BUCKETS)
+        if n_needed > 4 * n_buckets:
+            touched, n_buckets = touched.union(map(str, range(n_buckets))), n_needed
+        kept = same_keys(read([path for path in paths if parts[path] in touched]), rows, self.keys, "left_anti")
+        buckets = Folder(rows.sparkSession, f"{folder}/buckets-{n_buckets}")
+        write_partitioned(kept.unionByName(rows).withColumn("bucket", bucket(n_buckets)), "bucket", buckets.uri)
+        written = (f"{buckets.uri}/{name}" for name in sorted(buckets.names()) if name.startswith("bucket="))
+        return [*(path for path in paths if parts[path] not in touched), *written]
 
-    def _files_holding(self, rows: DataFrame, stored: DataFrame) -> list[str]:
-        located = stored.select(*self.keys, F.col("_metadata.file_path").alias("file"))
-        replaced = same_keys(near_keys(located, rows, self.keys[0]), rows, self.keys, "left_semi")
-        return [unquote(row.file) for row in replaced.select("file").distinct().collect()]
 
-
-def _path_part(uri: str) -> str:
-    """Spark spells one file as `file:/a` in some places and as `file:///a` in others."""
-    return urlparse(uri, allow_fragments=False).path
+def _part_of(path: str) -> str:
+    """The part of its table with which a folder is replaced: a bucket's number, `linked` or `appended`."""
+    if found := _BUCKET_FOLDER.search(path):
+        return found[2]
+    return "linked" if is_outside(path) else "appended"
 
 
 @dataclass(frozen=True, eq=False)
@@ -148,7 +183,7 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def read(self, name: str, schema: str) -> DataFrame:
         """A table under the caller's schema: columns its files lack are null, and an unknown table is empty."""
-        return self.store.spark.read.schema(schema).parquet(*self.paths.get(name, []))
+        return read_folders(self.store.spark, schema, self.paths.get(name, []))
 
     def read_day(self, name: str, day: date) -> DataFrame:
         """One day of a table written with `ReplaceDays`, without opening any other day's folder."""
@@ -170,6 +205,10 @@ class Snapshot(Mapping[str, DataFrame]):
         schemas = {name: change.rows.schema.toDDL() for name, change in changes.items() if name not in self}
         return Snapshot(self.store, self.version + 1, self.schemas | schemas, self.paths | paths, self.notes | notes)
 
+    def amend(self, changes: Mapping[str, Change], **notes: Any) -> Snapshot:
+        """Add changes that are computed from a prepared version to that same version."""
+        return replace(self, version=self.version - 1).prepare(changes, **notes)
+
     def commit(self, changes: Mapping[str, Change], **notes: Any) -> Snapshot:
         """Write the changes and publish them together."""
         return self.store.publish(self.prepare(changes, **notes))

@@ -10,9 +10,9 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.model import EXPORT_COLUMNS, EXPORT_SCHEMA, LOOKUPS, TABLES
+from tillroll.model import EXPORT_SCHEMA, LOOKUPS, TABLES
 from tillroll.runtime.files import Folder
-from tillroll.sources.store import Change, Link, Replace
+from tillroll.sources.store import Change, Link, Replace, read_folders
 
 SCHEMAS = {
     "sales_export": EXPORT_SCHEMA,
@@ -32,13 +32,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in `SCHEMAS`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One of the tables in `SCHEMAS`, with its columns in that order even if it is partitioned by some."""
+    return read_folders(spark, SCHEMAS[name], [table_path(data_dir, name)])
 
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat export: `line_no` and the 29 export columns. If it has a folder per day, loads read only theirs."""
-    return read_table(spark, data_dir, "sales_export").selectExpr("line_no", *EXPORT_COLUMNS)
+    return read_table(spark, data_dir, "sales_export")
 
 
 class WarehouseDump(Mapping[str, DataFrame]):

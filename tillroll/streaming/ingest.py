@@ -15,7 +15,7 @@ from tillroll.operators.firsts import first_rows
 from tillroll.operators.merge import near_keys, side_by_side
 from tillroll.runtime.session import concurrently
 from tillroll.runtime.sizing import measured
-from tillroll.sources.store import Change, Snapshot, Upsert
+from tillroll.sources.store import Change, ReplaceKeys, Snapshot
 from tillroll.streaming.runner import StoredStream
 from tillroll.warehouse.faults import split_faulty
 from tillroll.warehouse.labels import with_label_ids
@@ -50,7 +50,7 @@ def _merge_table(warehouse: Snapshot, table: Table, rows: DataFrame, ids: DataFr
         .where(" OR ".join(dict.fromkeys(wins.values())))
         .selectExpr(table.key, *(f"if({won}, new.{column}, old.{column}) AS {column}" for column, won in wins.items()))
     )
-    return Upsert(changed, [table.key])
+    return ReplaceKeys(changed, [table.key])
 
 
 def _offers(rows: DataFrame, ids: DataFrame, table: Table) -> DataFrame:

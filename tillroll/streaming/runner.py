@@ -12,7 +12,7 @@ from tillroll.operators.joins import same_keys
 from tillroll.operators.merge import near_keys
 from tillroll.runtime.files import Folder
 from tillroll.runtime.scratch import materialize, scratch_scope
-from tillroll.sources.store import Append, Change, Snapshot, TableStore, Upsert
+from tillroll.sources.store import Append, Change, ReplaceKeys, Snapshot, TableStore
 
 
 def stream_parquet(spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ def accumulate(
         return {name: Append(partial)}
     partial = materialize(partial)
     stored = same_keys(near_keys(tables[name], partial, keys[0]), partial, keys, "left_semi")
-    return {name: Upsert(combine(partial.unionByName(stored)), keys)}
+    return {name: ReplaceKeys(combine(partial.unionByName(stored)), keys)}
 
 
 def first_sightings(tables: Snapshot, name: str, rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tillroll.model import CATEGORIES, CONTACT_COLUMNS, LOAD_ORDER, MONEY, SALE_
 from tillroll.operators.firsts import first_rows
 from tillroll.operators.joins import join_parent
 from tillroll.operators.merge import absent_from
-from tillroll.sources.store import Append, Change, Snapshot, Upsert
+from tillroll.sources.store import Append, Change, ReplaceKeys, Snapshot
 from tillroll.streaming.runner import StoredStream, accumulate, first_sightings
 from tillroll.warehouse import Warehouse
 from tillroll.warehouse.faults import cell_faults
@@ -95,7 +95,7 @@ def fault_counts(export: DataFrame) -> StoredStream:
     )
 
     def step(_: Snapshot, updated: DataFrame) -> dict[str, Change]:
-        return {"fault_counts": Upsert(updated, keys)}
+        return {"fault_counts": ReplaceKeys(updated, keys)}
 
     return StoredStream("fault_counts", counts, step, output_mode="update")
 

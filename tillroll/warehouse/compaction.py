@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tillroll.runtime.session import concurrently
-from tillroll.sources.store import Replace, Snapshot
+from tillroll.sources.store import Replace, Snapshot, is_outside
 from tillroll.warehouse.staging_area import STAGED_EXPORT
 
 
@@ -20,8 +21,10 @@ def compact_tables(tables: Snapshot) -> Snapshot:
 
     def in_key_order(name: str) -> DataFrame:
         # Files written by a stream have columns beyond the table's own, which the stream still needs.
-        rows = spark.read.parquet(*tables.paths[name], mergeSchema=True)
-        key = tables[name].columns[0]
+        own, declared = [path for path in tables.paths[name] if not is_outside(path)], tables[name].schema
+        found = spark.read.parquet(*own, mergeSchema=True).schema if own else []
+        further = (column for column in found if column.name not in declared.names)
+        rows, key = tables.read(name, StructType([*declared, *further]).toDDL()), declared.names[0]
         return rows.repartitionByRange(key).sortWithinPartitions(key)
 
     return tables.commit(dict(zip(names, map(Replace, concurrently(spark, in_key_order, names)))))

@@ -58,41 +58,41 @@ def split_faulty(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.join(F.broadcast(faulty.select("line_no")), "line_no", "left_anti"), faulty
 
 
-def judged_faults(rows: DataFrame) -> DataFrame:
-    """`cell_faults` with a `blocking` flag that tells whether the fault stops the load of its day.
+def judged_faults(rows: DataFrame, load: str = "sale_date") -> DataFrame:
+    """`cell_faults` with a `blocking` flag that tells whether the fault stops its `load`, by default that of its day.
 
-    All columns are scanned once. First rows are then looked up from the id columns, as a minimum per day and
+    All columns are scanned once. First rows are then looked up from the id columns, as a minimum per load and
     key, and as long as faults are rare only for the keys that have one.
     """
     owners = ", ".join(f"'{column}', '{key}'" for column, key in FIRST_ROW_COLUMNS.items())
-    faults = materialize_sparse(cell_faults(rows, keep=["line_no", "sale_date", *FIRST_ROW_KEYS])).withColumn(
+    faults = materialize_sparse(cell_faults(rows, keep=["line_no", load, *FIRST_ROW_KEYS])).withColumn(
         "owner", F.expr(f"map({owners})[column_name]")
     )
 
-    def day_keys(frame: DataFrame, keep: str) -> DataFrame:
-        return frame.unpivot(["sale_date", keep], list(FIRST_ROW_KEYS), "key_column", "key_value").dropna()
+    def load_keys(frame: DataFrame, keep: str) -> DataFrame:
+        return frame.unpivot([load, keep], list(FIRST_ROW_KEYS), "key_column", "key_value").dropna()
 
-    day_key = ["sale_date", "key_column", "key_value"]
-    suspects = day_keys(faults, "owner").where("owner = key_column")
+    load_key = [load, "key_column", "key_value"]
+    suspects = load_keys(faults, "owner").where("owner = key_column")
     first_lines = (
-        narrowed_to(day_keys(rows, "line_no"), suspects, day_key)
-        .groupBy(*day_key)
+        narrowed_to(load_keys(rows, "line_no"), suspects, load_key)
+        .groupBy(*load_key)
         .agg(F.min("line_no").alias("line_no"))
-        .selectExpr("line_no", "key_column AS owner", "true AS is_first")
+        .selectExpr(load, "line_no", "key_column AS owner", "true AS is_first")
     )
-    return faults.join(first_lines, ["line_no", "owner"], "left").selectExpr(
-        "line_no", "column_name", "sale_date", "rule", "cell_text",
-        "coalesce(is_first, owner IS NULL AND sale_date IS NOT NULL) AS blocking",
+    return faults.join(first_lines, [load, "line_no", "owner"], "left").selectExpr(
+        "line_no", "column_name", load, "rule", "cell_text",
+        f"coalesce(is_first, owner IS NULL AND {load} IS NOT NULL) AS blocking",
     )
 
 
-def day_verdicts(rows: DataFrame, faults: DataFrame) -> DataFrame:
-    """Per `sale_date`, given the rows' `judged_faults`: `status` (loaded or rejected), `n_rows` and `blocking_rows`."""
-    sizes = rows.where("sale_date IS NOT NULL").selectExpr("sale_date", "1 AS n_rows", "0 AS blocking_rows")
-    blocked = faults.where("blocking").select("sale_date", "line_no").distinct()
+def day_verdicts(rows: DataFrame, faults: DataFrame, load: str = "sale_date") -> DataFrame:
+    """Per `load`, given the rows' `judged_faults`: `status` (loaded or rejected), `n_rows` and `blocking_rows`."""
+    sizes = rows.where(f"{load} IS NOT NULL").selectExpr(load, "1 AS n_rows", "0 AS blocking_rows")
+    blocked = faults.where("blocking").select(load, "line_no").distinct()
     return (
-        sizes.unionByName(blocked.selectExpr("sale_date", "0 AS n_rows", "1 AS blocking_rows"))
-        .groupBy("sale_date")
+        sizes.unionByName(blocked.selectExpr(load, "0 AS n_rows", "1 AS blocking_rows"))
+        .groupBy(load)
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("blocking_rows").alias("blocking_rows"))
-        .selectExpr("sale_date", "if(blocking_rows > 0, 'rejected', 'loaded') AS status", "n_rows", "blocking_rows")
+        .selectExpr(load, "if(blocking_rows > 0, 'rejected', 'loaded') AS status", "n_rows", "blocking_rows")
     )

@@ -7,19 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.model import CONTACT_COLUMNS, ENTITIES
-from tillroll.operators.joins import join_parent
-from tillroll.operators.merge import absent_from
-from tillroll.operators.reshape import union_tagged
-from tillroll.runtime.scratch import materialize
+from tillroll.model import CONTACT_COLUMNS, LOADED_COLUMNS
+from tillroll.operators.merge import near_keys
+from tillroll.runtime.scratch import materialize, scratch_scope
 from tillroll.sources.store import Append, Snapshot, TableStore
-from tillroll.warehouse import Warehouse
 from tillroll.warehouse.faults import day_verdicts, judged_faults
 from tillroll.warehouse.history import daily_contacts
-from tillroll.warehouse.labels import LABEL, stored_labels
 from tillroll.warehouse.loads import days_between, rows_of_loaded_days
-from tillroll.warehouse.merge import merge_rows
-from tillroll.warehouse.offers import conform, label_cells
+from tillroll.warehouse.merge import INSERTIONS, merge_rows
+from tillroll.warehouse.offers import conform, dated
 
 LEDGER = "load_ledger"
 _LEDGER_SCHEMA = (
@@ -35,50 +31,56 @@ def read_ledger(warehouse: Snapshot) -> DataFrame:
 
 
 def _contact_changes(customers: DataFrame, rows: DataFrame) -> DataFrame:
-    """A row per day and customer whose contact details that day altered."""
-    stored = customers.select("customer_id", F.struct(*CONTACT_COLUMNS).alias("stored"))
-    return daily_contacts(rows).join(stored, "customer_id", "left").where("coalesce(previous, stored) != contact")
-
-
-def ledger_entries(warehouse: Warehouse, loaded: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Per day of `verdicts`, what loading the `loaded` rows in date order inserts and changes that day."""
-    rows = conform(loaded)
-    first_day = F.min("sale_date").alias("sale_date")
-    labels = label_cells(rows, ["sale_date"]).groupBy(*LABEL).agg(first_day)
-    events = {"new_labels": join_parent(labels, stored_labels(warehouse), LABEL, "left_anti")}
-    for table in ENTITIES:
-        firsts = rows.groupBy(table.key).agg(first_day)
-        name = f"new_{table.name.removeprefix('sale_')}"
-        events[name] = absent_from(firsts, warehouse[table.name], table.key, keys_from=rows)
-    events["changed_customers"] = _contact_changes(warehouse["customers"], rows)
-
-    counts = (
-        union_tagged({name: found.select("sale_date") for name, found in events.items()}, "event")
-        .groupBy("sale_date")
-        .agg(*(F.expr(f"count_if(event = '{name}') AS {name}") for name in events))
+    """An `event` for each day (`load`) and customer whose contact details that day altered."""
+    stored = near_keys(customers, rows, "customer_id").select("customer_id", F.struct(*CONTACT_COLUMNS).alias("stored"))
+    contacts = daily_contacts(conform(rows)).join(stored, "customer_id", "left")
+    changes = contacts.where("coalesce(previous, stored) != contact")
+    return changes.selectExpr("'changed_customers' AS event", "sale_date AS load")
+
+
+def _ledger_entries(verdicts: DataFrame, events: DataFrame) -> DataFrame:
+    names = ("new_labels", *INSERTIONS.values(), "changed_customers")
+    counts = events.groupBy(F.col("load").alias("sale_date")).agg(
+        *(F.expr(f"count_if(event = '{name}') AS {name}") for name in names)
     )
     return verdicts.select("sale_date", "status", "n_rows").join(counts, "sale_date", "left").fillna(0)
 
 
+def _remaining(warehouse: Snapshot, export: DataFrame, last_day: date | None) -> DataFrame:
+    rows, done = dated(days_between(export, None, last_day)), warehouse.notes.get(_PROGRESS)
+    return rows.where(f"sale_date > DATE '{done}'") if done else rows
+
+
 def prepare_next_days(warehouse: Snapshot, export: DataFrame, last_day: date | None = None) -> Snapshot | None:
-    """Write, but do not publish, the load of all days after the ledger's last. None if no day is left."""
-    rows = days_between(export, None, last_day)
-    if done := warehouse.notes.get(_PROGRESS):
-        rows = rows.where(F.col("sale_date") > date.fromisoformat(done))
-    verdicts = materialize(day_verdicts(rows, judged_faults(rows)))
-    (through,) = verdicts.agg(F.max("sale_date").cast("string")).first()
-    if through is None:
-        return None
-    loaded = rows_of_loaded_days(rows, verdicts)
-    changes = merge_rows(warehouse, loaded) | {LEDGER: Append(ledger_entries(warehouse, loaded, verdicts))}
-    return warehouse.prepare(changes, **{_PROGRESS: through})
-
-
-def continue_backfill(store: TableStore, export: DataFrame, last_day: date | None = None) -> Snapshot:
+    """Write, but do not publish, the load of the days after the ledger's last. None if no day is left.
+
+    The export is scanned once, and the ledger counts the very rows that the merge inserts.
+    """
+    with scratch_scope(warehouse.store.spark):
+        rows = materialize(_remaining(warehouse, export, last_day).select("line_no", *LOADED_COLUMNS))
+        verdicts = materialize(day_verdicts(rows, judged_faults(rows)))
+        (through,) = verdicts.agg(F.max("sale_date").cast("string")).first()
+        if through is None:
+            return None
+        loaded = rows_of_loaded_days(rows, verdicts)
+        merge = merge_rows(warehouse, loaded).computed()
+        events = merge.insertions().unionByName(_contact_changes(warehouse["customers"], loaded))
+        changes = merge.changes | {LEDGER: Append(_ledger_entries(verdicts, events))}
+        return warehouse.prepare(changes, **{_PROGRESS: through})
+
+
+def continue_backfill(
+    store: TableStore, export: DataFrame, last_day: date | None = None, days_per_commit: int | None = None
+) -> Snapshot:
     """Carry on, through `last_day`, from wherever the store's published ledger ends.
 
-    Call it with later and later days to cut a long backfill into pieces; a crash then costs one piece at most.
+    With `days_per_commit`, that many days with rows are published at a time, and a crash costs no more than those.
     """
-    warehouse = store.latest()
-    prepared = prepare_next_days(warehouse, export, last_day)
-    return warehouse if prepared is None else store.publish(prepared)
+    warehouse, stops = store.latest(), []
+    if days_per_commit:
+        days = sorted(_remaining(warehouse, export, last_day).agg(F.collect_set("sale_date")).first()[0])
+        stops = days[days_per_commit - 1 : -1 : days_per_commit]
+    for stop in (*stops, last_day):
+        if prepared := prepare_next_days(warehouse, export, stop):
+            warehouse = store.publish(prepared)
+    return warehouse

@@ -57,5 +57,5 @@ def quarantine(warehouse: Snapshot, faulty: DataFrame) -> dict[str, Change]:
 def load_with_quarantine(warehouse: Snapshot, rows: DataFrame) -> QuarantineLoad:
     """Load every row without a fault, and publish the others with their `faults` in the same version."""
     clean, faulty = split_faulty(rows)
-    published = warehouse.commit(merge_rows(warehouse, clean) | quarantine(warehouse, faulty))
+    published = warehouse.commit(merge_rows(warehouse, clean).changes | quarantine(warehouse, faulty))
     return QuarantineLoad(warehouse, published, rows, clean, faulty)

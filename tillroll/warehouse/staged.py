@@ -18,12 +18,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.errors import DayRejected, FailedRun
+from tillroll.functions.cells import ISO_DATE
 from tillroll.model import CONTACT_COLUMNS, FIELDS, LABEL_TABLES, SALE_ITEMS, TABLES, Table
 from tillroll.operators.joins import same_keys
 from tillroll.operators.reshape import union_all
 from tillroll.runtime.files import Folder
 from tillroll.runtime.scratch import materialize
 from tillroll.runtime.session import concurrently
+from tillroll.sources.csv_exports import typed_rows
 from tillroll.sources.csv_files import read_csv_records
 from tillroll.sources.json_records import read_json_records, write_json_records
 from tillroll.sources.store import TableStore
@@ -44,7 +47,8 @@ class StagedLoad:
     """One run of the load of `day`, from the CSV exports at `source` into the warehouse of `store`.
 
     Each stage runs the ones before it if they have not finished, so a scheduler may call all three in turn,
-    in separate processes, or just `load`.
+    in separate processes, or just `load`. If `strict`, an unreadable file fails `extract` and a rejected day fails
+    `load`, without a retry.
     """
 
     store: TableStore
@@ -52,6 +56,8 @@ class StagedLoad:
     day: date
     run_id: str
     retry_delay_seconds: float = 0
+    date_format: str = ISO_DATE
+    strict: bool = False
 
     def extract(self) -> Marker:
         """Write the typed rows of all readable files as JSON records."""
@@ -65,7 +71,10 @@ class StagedLoad:
     def load(self) -> Marker:
         """Validate the eleven sets, merge them and publish."""
         offers = self._offers
-        return self._once("load", lambda _: self._load(offers))
+        outcome = self._once("load", lambda _: self._load(offers))
+        if self.strict and outcome["status"] == "rejected":
+            raise DayRejected(f"faults block the load of {self.day}")
+        return outcome
 
     def summary(self) -> DataFrame:
         """Finish the run, and count per table the rows before, offered, inserted, changed and after."""
@@ -96,6 +105,8 @@ class StagedLoad:
         if not run.has(marker):
             try:
                 output = work(f"{run.uri}/{stage}-{uuid4().hex}")
+            except FailedRun:
+                raise
             except Exception:
                 log.exception("the %s stage failed and is tried once more", stage)
                 time.sleep(self.retry_delay_seconds)
@@ -104,7 +115,8 @@ class StagedLoad:
         return run.read_json(marker)
 
     def _extract(self, folder: str) -> Marker:
-        return _hand_over(readable_rows(self.store, read_csv_records(self.store.spark, self.source)), folder)
+        rows = typed_rows(read_csv_records(self.store.spark, self.source), self.date_format)
+        return _hand_over(readable_rows(self.store, rows, strict=self.strict), folder)
 
     def _transform(self, extract: Marker, folder: str) -> Marker:
         extracted = read_json_records(self.store.spark, **extract)
@@ -133,7 +145,7 @@ class StagedLoad:
             status = "rejected"
         else:
             labels = union_all(label_cells(offers[table], ["sale_date", "line_no"], [table]) for table in LABEL_TABLES)
-            changes = merge_offers(before, labels, offers)
+            changes = merge_offers(before, labels, offers).changes
             status, after = "loaded", before.commit(changes, staged_run=[self._name, before.version + 1])
         return {"status": status, "version_before": before.version, "version_after": after.version}
 

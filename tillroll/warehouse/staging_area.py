@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.errors import UnreadableFile
+from tillroll.functions.cells import ISO_DATE
 from tillroll.runtime.sizing import materialize_sparse
 from tillroll.sources.csv_exports import spoils_file, typed_rows, unreadable_files, without_files
 from tillroll.sources.store import ReplaceDays, Snapshot, TableStore
@@ -18,26 +20,30 @@ log = logging.getLogger(__name__)
 STAGED_EXPORT = "staged_export"
 
 
-def readable_rows(store: TableStore, records: DataFrame, day: date | None = None) -> DataFrame:
-    """The typed rows of the readable files, of one day or all. The others go into the `unreadable_files` report.
+def readable_rows(store: TableStore, rows: DataFrame, day: date | None = None, strict: bool = False) -> DataFrame:
+    """The `typed_rows` of the readable files, of one day or all. The others go into the `unreadable_files` report.
 
-    For a single day the text is split once, and only that day's rows and those that spoil a file are typed.
+    If `strict`, any such file raises UnreadableFile. For a single day the text is split once, and only that day's rows
+    and those that spoil a file are typed.
     """
-    rows = typed_rows(records)
     if day:
         rows = materialize_sparse(rows.where((F.col("sale_date") == day) | spoils_file()))
     unreadable = write_report(store, "unreadable_files", unreadable_files(rows))
     if not unreadable.isEmpty():
+        if strict:
+            raise UnreadableFile(f"{unreadable.count()} files are unreadable, such as {unreadable.first().file_name}")
         log.warning("some files are left out; see the unreadable_files report")
     return without_files(rows, unreadable)
 
 
-def stage_records(store: TableStore, records: DataFrame, day: date | None = None) -> Snapshot:
+def stage_records(
+    store: TableStore, records: DataFrame, day: date | None = None, date_format: str = ISO_DATE
+) -> Snapshot:
     """Stage the CSV records of one day, or of all, in place of what was staged for those days.
 
     Undated rows count as a day of their own.
     """
-    staged = ReplaceDays(readable_rows(store, records, day), cleared=[day] if day else [])
+    staged = ReplaceDays(readable_rows(store, typed_rows(records, date_format), day), cleared=[day] if day else [])
     return store.latest().commit({STAGED_EXPORT: staged})
 
 

@@ -9,7 +9,7 @@ from tillroll.functions.measures import discount_or_zero, total_or_zero
 from tillroll.model import SALE_ITEMS, TOTAL
 from tillroll.operators.merge import absent_from, near_keys
 from tillroll.runtime.scratch import materialize
-from tillroll.sources.store import Append, Change, Replace, Snapshot, TableStore, Upsert
+from tillroll.sources.store import Append, Change, Replace, ReplaceKeys, Snapshot, TableStore
 from tillroll.warehouse.offers import dated, first_offers
 from tillroll.warehouse.views import totals_per_sale
 
@@ -39,7 +39,7 @@ def refresh_totals(totals: Snapshot, export: DataFrame) -> DataFrame:
         .select("sale_id", "n_new_items", "old_total", new_total.alias("new_total"))
     )
     totals.commit({
-        SALE_TOTALS: Upsert(moved.selectExpr("sale_id", "new_total AS total_amount"), ["sale_id"]),
+        SALE_TOTALS: ReplaceKeys(moved.selectExpr("sale_id", "new_total AS total_amount"), ["sale_id"]),
         COUNTED_ITEMS: Append(new_items),
     })
     return moved
