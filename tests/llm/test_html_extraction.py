@@ -32,6 +32,10 @@ MENU = '<div><a href="/">Home</a> <a href="/shop">Shop</a></div>'
      ["a&lt; éA bc d", "e"]),
     ('<main>kept<p hidden>no</p><p style="display: none">no</p><![odd[ x ]]></i><span class="ad">no</span> 1 < 2',
      ["kept", "1 < 2"]),
+    (f"<main><h1>T</h1><article><p>{FIRST}</article><div><p>{OTHER}<p>{OTHER}</div></main>", ["T", FIRST]),
+    (f"<main><p>{FIRST}</p><article>A teaser</article></main>", [FIRST]),
+    (f"<article><h1>T</h1><p>{FIRST}<article><p>{OTHER}<p>{OTHER}</article></article>", ["T", FIRST]),
+    (f"<form><nav>{OTHER}</nav><h1>T</h1><p>{FIRST}<p>{SECOND}</form>", ["T", FIRST, SECOND]),
     (MENU, []),
 ], ids=lambda value: "page" if isinstance(value, str) else len(value))
 def test_main_text(page, blocks):

@@ -34,7 +34,11 @@ _QUALIFIERS = frozenset("category has no tag with without".split())
 
 
 class Place(NamedTuple):
-    """An open element, with what it and its ancestors say about the text in it."""
+    """An open element, with what it and its ancestors say about the text in it.
+
+    Elements are numbered from 1. `content_id` is the nearest one marked as an article or as the main content, and
+    `furniture_id` the nearest marked as a menu, sidebar, comment or the like; 0 if there is none.
+    """
 
     tag: str = ""
     block_tag: str = ""
@@ -43,7 +47,8 @@ class Place(NamedTuple):
     unseen: bool = False
     in_link: bool = False
     in_article: bool = False
-    in_furniture: bool = False
+    content_id: int = 0
+    furniture_id: int = 0
 
 
 class Block(NamedTuple):
@@ -71,7 +76,7 @@ class _BlockParser(HTMLParser):
         self.blocks: list[Block] = []
         self._open = [Place()]
         self._n_open: Counter[str] = Counter()
-        self._block_ids = count(1)
+        self._element_ids = count(1)
         self._pieces: list[tuple[str, Place]] = []
         self._after_break = False
 
@@ -104,8 +109,8 @@ class _BlockParser(HTMLParser):
 
     def end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
-        if any(data.strip() and not place.in_furniture for data, place in pieces):
-            pieces = [(data, place) for data, place in pieces if not place.in_furniture]
+        if any(data.strip() and not place.furniture_id for data, place in pieces):
+            pieces = [(data, place) for data, place in pieces if not place.furniture_id]
         if text := " ".join("".join(data for data, _ in pieces).split()):
             linked = sum(len(" ".join(data.split())) for data, place in pieces if place.in_link)
             self.blocks.append(Block(text, linked / len(text), next(place for data, place in pieces if data.strip())))
@@ -118,21 +123,25 @@ class _BlockParser(HTMLParser):
                 return
 
     def _entered(self, tag: str, attributes: dict[str, str]) -> Place:
-        outer, role = self._open[-1], attributes.get("role", "").lower()
-        is_main = "main" in (tag, role) or attributes.get("itemprop") == "articleBody"
+        outer, role, own_id = self._open[-1], attributes.get("role", "").lower(), next(self._element_ids)
+        is_main, is_article = "main" in (tag, role), "article" in (tag, role)
         is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "").lower()
         if tag in _BLOCK_TAGS:
-            outer = outer._replace(block_tag=tag, block_id=next(self._block_ids), parent_block_id=outer.block_id)
+            outer = outer._replace(block_tag=tag, block_id=own_id, parent_block_id=outer.block_id)
+        if is_main:
+            outer = outer._replace(furniture_id=0)
+        elif _is_furniture(tag, role, attributes, bool(outer.content_id)):
+            outer = outer._replace(furniture_id=own_id)
         return outer._replace(
             tag=tag,
             unseen=outer.unseen or is_hidden or tag in _UNSEEN_TAGS,
             in_link=outer.in_link or (tag == "a" and "href" in attributes),
-            in_article=outer.in_article or is_main or "article" in (tag, role),
-            in_furniture=not is_main and (outer.in_furniture or _is_furniture(tag, role, attributes, outer.in_article)),
+            in_article=outer.in_article or is_article,
+            content_id=own_id if is_main or is_article else outer.content_id,
         )
 
 
-def _is_furniture(tag: str, role: str, attributes: dict[str, str], in_article: bool) -> bool:
+def _is_furniture(tag: str, role: str, attributes: dict[str, str], in_content: bool) -> bool:
     """Whether an element's markup sets it apart from the content. An article's own header holds its headline."""
     marks = {tag} & _FURNITURE_TAGS | {role} & _FURNITURE_ROLES
     if tag not in ("html", "body"):
@@ -140,4 +149,4 @@ def _is_furniture(tag: str, role: str, attributes: dict[str, str], in_article: b
             words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
             if words.isdisjoint(_QUALIFIERS):
                 marks |= words & _FURNITURE_NAMES
-    return bool(marks - {"header"} if in_article else marks)
+    return bool(marks - {"header"} if in_content else marks)
