@@ -16,7 +16,8 @@ def test_removals_match_brute_force(docs, tiny_blocks):
     passages = [prose(random, 70) for _ in range(4)] + ["Too short to count.", "Just five words are here."]
 
     def paragraph() -> str:
-        return edited(random, random.choice(passages), random.randint(0, 2)) if random.random() < 0.5 else prose(random, 20)
+        is_shared = random.random() < 0.5
+        return edited(random, random.choice(passages), random.randint(0, 2)) if is_shared else prose(random, 20)
 
     rows = [(100 - number, "\n".join(paragraph() for _ in range(5))) for number in range(70)] + odd_rows()
     lines = {doc_id: text.split("\n") for doc_id, text in by_id(rows).items()}
@@ -25,14 +26,29 @@ def test_removals_match_brute_force(docs, tiny_blocks):
         for doc_id in lines for place, line in enumerate(lines[doc_id]) if len(words_of(line)) >= 5
     }))
 
-    result = remove_duplicate_paragraphs(with_clashing_columns(docs(rows), "removed", "lines")).collect()
+    # No run of words is this long, so paragraphs alone decide.
+    table = with_clashing_columns(docs(rows), "starts", "part")
+    result = remove_duplicate_paragraphs(table, passage_words=10**6).collect()
     assert sorted(row.doc_id for row in result) == list(lines)
+    for doc_id, n_chars, n_paragraphs_removed, text in result:
+        places = [(doc_id, place) for place in range(len(lines[doc_id]))]
+        kept = [line for place, line in zip(places, lines[doc_id]) if firsts.get(place, place) == place]
+        assert (text, n_paragraphs_removed) == ("\n".join(kept), len(places) - len(kept))
+        assert n_chars == len("\n".join(lines[doc_id]))
+
+
+def test_a_passage_is_cut_out_of_the_middle_of_paragraphs(docs, tiny_chunks):
+    random = Random(3)
+    passages = [" ".join(f"wörd{size}x{place}" for place in range(size)) for size in (39, 50, 51, 200)]
+    frames = [(f"{prose(random, 90)} {own}", passages[own % 4], f"{own} {prose(random, 90)}") for own in range(40)]
+    result = remove_duplicate_paragraphs(docs(enumerate(map(" ".join, frames)))).collect()
     for row in result:
-        removed = {place: first for (doc_id, place), first in firsts.items() if doc_id == row.doc_id}
-        removed = {place: first for place, first in sorted(removed.items()) if first != (row.doc_id, place)}
-        assert list(map(tuple, row.removed)) == [(place, *first) for place, first in removed.items()]
-        assert row.text == "\n".join(line for place, line in enumerate(lines[row.doc_id]) if place not in removed)
-        assert row.n_paragraphs == len(lines[row.doc_id])
+        before, passage, after = frames[row.doc_id]
+        assert row.text.startswith(before) and row.text.endswith(after) and row.n_paragraphs_removed == 0
+        if row.doc_id < 4 or passage == passages[0]:
+            assert row.text == " ".join(frames[row.doc_id])
+        else:
+            assert row.text.count("wörd") <= min(20, passage.count("wörd") - 40)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "no paragraph")]])

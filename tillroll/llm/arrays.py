@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_LOWER_HALF = np.uint64(0xFFFFFFFF)
+
 
 class Ragged(NamedTuple):
     """Rows of differing lengths: row `i` is `values[offsets[i]:offsets[i + 1]]`, and the offsets start at 0."""
@@ -165,3 +167,25 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """For each position up to the end, the eight bytes that start there as one little-endian integer."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+
+def window_hashes(hashes: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
+    """A hash of each window of `width` places, from hashes that each stand for `covered` places already."""
+    for step in _doubling(covered, width):
+        hashes = hashes[:-step] * (GOLDEN_GAMMA + np.uint64(2 * step)) + hashes[step:]
+    return hashes
+
+
+def lowest_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each window of `width` hashes, the position of the first that is lowest in its upper 32 bits."""
+    lowest = hashes & ~_LOWER_HALF | np.arange(len(hashes), dtype=np.uint64)
+    for step in _doubling(1, width):
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+    return (lowest & _LOWER_HALF).view(np.int64)
+
+
+def _doubling(covered: int, wanted: int) -> Iterator[int]:
+    """The shifts by which windows of `covered` places, each combined with a shifted one, grow to `wanted`."""
+    while covered < wanted:
+        yield (step := min(covered, wanted - covered))
+        covered += step

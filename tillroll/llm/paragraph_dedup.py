@@ -3,6 +3,9 @@
 Paragraphs that agree in a whole band of their MinHash signature collide (Leskovec, Rajaraman and Ullman, "Mining of
 Massive Datasets", chapter 3). Colliding paragraphs are joined and compared by the exact Jaccard similarity of their
 shingles, links are clustered into components, and only the first paragraph of each component stays.
+
+A passage that was pasted into the middle of a paragraph leaves that paragraph dissimilar to its source. So excerpts,
+chosen by their content alone (Schleimer, Wilkerson and Aiken, 2003), are clustered too: equal ones form a component.
 """
 
 from __future__ import annotations
@@ -12,18 +15,28 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import GOLDEN_GAMMA, Ragged, mix, ranges
+from tillroll.llm.arrays import (
+    GOLDEN_GAMMA,
+    Ragged,
+    lowest_in_windows,
+    mix,
+    offsets_of,
+    ranges,
+    run_starts,
+    window_hashes,
+)
 from tillroll.llm.chunks import Chunks, KeyCounts
 from tillroll.llm.corpus import let, unique_texts
 from tillroll.llm.similar_sets import SET_COLUMNS, link_sets, set_columns
-from tillroll.llm.words import shingle_sets, word_hashes
+from tillroll.llm.words import shingle_sets, word_bounds, word_hashes
 from tillroll.operators.joins import join_parent
 from tillroll.runtime.scratch import materialize, releasing_shuffles
 
 _SHINGLES_AT_ONCE = 1 << 16
+_PLACE = "doc_id bigint, start bigint, end bigint"
 
 
 class Banding(NamedTuple):
@@ -59,73 +72,118 @@ class Banding(NamedTuple):
         return Ragged(np.concatenate(parts), np.arange(len(sets.offsets)) * self.n_bands)
 
 
-def duplicate_paragraphs(
-    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, min_recall: float = 0.9999
+def duplicate_parts(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, min_recall: float = 0.9999, passage_words: int = 50
 ) -> DataFrame:
-    """Each `doc_id` and `paragraph` (from 0) to remove, with the `first_doc_id` and `first_paragraph` that stays.
+    """Each `part` to remove, with the `first` of its component, which stays. Both are a `doc_id`, `start` and `end`.
+
+    A part `is_paragraph`, which is a line with its line break, or else an excerpt. Places count UTF-8 bytes. Two
+    paragraphs link if the Jaccard similarity of their word shingles, with A to Z in lower case, is at least
+    `min_percent`. A pair at exactly that similarity is found with probability `min_recall` or more, and equal ones
+    always. Paragraphs of fewer than `shingle_words` words, such as headings, link to none.
 
-    A paragraph is a line. Two link if the Jaccard similarity of their word shingles, with A to Z in lower case, is at
-    least `min_percent`. A pair at exactly that similarity is found with probability `min_recall` or more, and equal
-    ones always. Paragraphs of fewer than `shingle_words` words, such as headings, are never removed.
+    Excerpts are four fifths of `passage_words` long. Wherever a run of `passage_words` or more words repeats, repeated
+    excerpts cover it, but for at most a fifth of `passage_words` at each end.
     """
     banding = Banding.tuned(min_percent / 100, min_recall)
 
-    def paragraphs(chunk: pa.Table) -> tuple[pa.Table, Ragged]:
-        lines = pc.split_pattern(chunk["text"], "\n")
-        n_lines = pc.list_value_length(lines).to_numpy()
-        words = word_hashes(Ragged.of_bytes(pc.list_flatten(lines)))
-        long = np.flatnonzero(words.sizes >= shingle_words)
-        places = pa.table({
-            "doc_id": np.repeat(chunk["doc_id"].to_numpy(), n_lines), "paragraph": ranges(0, n_lines).astype(np.int32)
-        })
-        return places.take(long), shingle_sets(words.take(long), shingle_words)
+    def keys(chunk: pa.Table) -> np.ndarray:
+        parts = _Parts(chunk)
+        (_, sets), (_, hashes) = parts.paragraphs(shingle_words), parts.excerpts(passage_words)
+        return np.concatenate((banding.keys(sets).values, hashes))
 
     def colliding(chunk: pa.Table, counts: KeyCounts) -> pa.Table:
-        places, sets = paragraphs(chunk)
+        parts = _Parts(chunk)
+        places, sets = parts.paragraphs(shingle_words)
         bands = banding.keys(sets)
         shared = bands.where(counts(bands.values) > 1)
         rows = np.flatnonzero(shared.sizes)
-        sets, named = sets.take(rows), {name: places[name].take(rows) for name in places.column_names}
-        return pa.table(named | set_columns(sets, sets, shared.take(rows)))
-
-    candidates = Chunks(unique_texts(docs)).with_key_counts(
-        lambda chunk: banding.keys(paragraphs(chunk)[1]).values, colliding, f"doc_id bigint, paragraph int, {SET_COLUMNS}"
-    )
+        sets = sets.take(rows)
+        # An id is drawn from the content, so equal parts share one and a repeated task gives the same.
+        paragraphs = _identified(places, rows, sets.reduce(np.add)) | set_columns(sets, sets, shared.take(rows))
+        places, hashes = parts.excerpts(passage_words)
+        repeated = counts(hashes) > 1
+        excerpts = _identified(places, repeated, hashes[repeated])
+        return pa.concat_tables([pa.table(paragraphs), pa.table(excerpts)], promote_options="default")
+
+    chunks = Chunks(unique_texts(docs))
     with releasing_shuffles(docs.sparkSession):
-        stored = materialize(candidates)
-    # A set's id is drawn from its content, so equal paragraphs share one and a repeated task gives the same.
-    clustered = link_sets(stored.withColumn("id", F.xxhash64("signature")), min_percent, count_links=False)
-    members = materialize(clustered.select(F.struct("doc_id", "paragraph").alias("place"), "component"))
-    firsts = members.groupBy("component").agg(F.min("place").alias("first"))
-    return join_parent(members, firsts, "component").where("place != first").selectExpr(
-        "place.*", "first.doc_id AS first_doc_id", "first.paragraph AS first_paragraph"
+        stored = materialize(chunks.with_key_counts(keys, colliding, f"{_PLACE}, id bigint, {SET_COLUMNS}"))
+    is_paragraph = F.col("size").isNotNull()
+    linked = link_sets(stored.where(is_paragraph), min_percent, count_links=False)
+    members = materialize(
+        linked.unionByName(stored.where(~is_paragraph).withColumn("component", F.col("id")), allowMissingColumns=True)
+        .select(F.struct("doc_id", "start", "end").alias("part"), is_paragraph.alias("is_paragraph"), "component")
     )
+    firsts = members.groupBy("component").agg(F.min("part").alias("first"))
+    return join_parent(members, firsts, "component").where("part != first").drop("component")
 
 
-def remove_duplicate_paragraphs(
-    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, min_recall: float = 0.9999
-) -> DataFrame:
-    """Per document: `doc_id`, `n_paragraphs`, `n_chars`, the `removed` paragraphs, and the `text` that is left.
+def remove_duplicate_paragraphs(docs: DataFrame, **settings: float) -> DataFrame:
+    """Per document: `doc_id`, its `n_chars`, the `n_paragraphs_removed`, and the `text` without `duplicate_parts`.
 
-    `removed` lists the document's `duplicate_paragraphs` in order. Of a component, the paragraph with the smallest
-    `doc_id` and then the earliest place stays, so repeats within a document go too.
+    The `settings` are those of `duplicate_parts`. Of a component, the part with the smallest `doc_id` and then the
+    earliest place stays, so repeats within a document go too.
 
-    A null text is an empty one, of one empty paragraph; texts are read whole. Rows that share a `doc_id` are one
-    document and rows without one are left out. An empty table stays empty. Other columns are ignored.
+    A null text is an empty one; texts are read whole. Rows that share a `doc_id` are one document and rows without one
+    are left out. An empty table stays empty. Other columns are ignored.
     """
-    duplicates = duplicate_paragraphs(docs, shingle_words, min_percent, min_recall)
-    removals = duplicates.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("paragraph", "first_doc_id", "first_paragraph"))).alias("removed")
+    removals = duplicate_parts(docs, **settings).groupBy("part.doc_id").agg(
+        F.count_if("is_paragraph").alias("n_paragraphs"),
+        *(F.sort_array(F.collect_list(f"part.{bound}")).alias(f"{bound}s") for bound in ("start", "end")),
     )
-    joined = unique_texts(docs).join(removals, "doc_id", "left").withColumns({
-        "lines": F.split("text", "\n"), "removed": F.coalesce("removed", F.array())
-    })
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed.paragraph")
-    kept_lines = let(F.col("lines"), lambda lines: F.transform(kept, lambda place: lines[place]))
-    return joined.select(
+    starts, ends = (F.coalesce(bounds, F.array()) for bounds in ("starts", "ends"))
+
+    def kept(data: Column) -> Column:
+        # However parts overlap, what lies between the nth lowest end and the next lowest start is in none.
+        pieces = F.zip_with(
+            F.array_prepend(ends, F.lit(0).cast("bigint")),
+            F.array_append(starts, F.octet_length(data).cast("bigint")),
+            lambda start, end: F.substr(data, start + 1, F.greatest(end - start, F.lit(0))).cast("string"),
+        )
+        return let(F.array_join(pieces, ""), without_last_break)
+
+    def without_last_break(text: Column) -> Column:
+        return F.left(text, F.length(text) - text.endswith("\n").cast("int"))
+
+    return unique_texts(docs).join(removals, "doc_id", "left").select(
         "doc_id",
-        F.size("lines").cast("bigint").alias("n_paragraphs"),
         F.length("text").cast("bigint").alias("n_chars"),
-        "removed",
-        F.array_join(kept_lines, "\n").alias("text"),
+        F.zeroifnull("n_paragraphs").alias("n_paragraphs_removed"),
+        let(F.concat("text", F.lit("\n")).cast("binary"), kept).alias("text"),
     )
+
+
+class _Parts:
+    """The paragraphs and excerpts of a chunk's documents. Each comes with its place, as the columns of `_PLACE`."""
+
+    def __init__(self, chunk: pa.Table):
+        self._doc_ids, self._texts = chunk["doc_id"].to_numpy(), Ragged.of_bytes(chunk["text"])
+        lines = pc.split_pattern(chunk["text"], "\n")
+        line_bytes = Ragged.of_bytes(pc.list_flatten(lines))
+        self._line_sizes = Ragged.of_sizes(line_bytes.sizes + 1, pc.list_value_length(lines).to_numpy())
+        self._line_words = word_hashes(line_bytes)
+
+    def paragraphs(self, shingle_words: int) -> tuple[list[np.ndarray], Ragged]:
+        """The lines that are long enough, and their shingle sets."""
+        doc, before = self._line_sizes.owners, offsets_of(self._line_sizes.values)
+        starts = before[:-1] - before[self._line_sizes.offsets[doc]]
+        long = np.flatnonzero(self._line_words.sizes >= shingle_words)
+        places = [column[long] for column in (self._doc_ids[doc], starts, starts + self._line_sizes.values)]
+        return places, shingle_sets(self._line_words.take(long), shingle_words)
+
+    def excerpts(self, passage_words: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """Of the excerpts in each run of `passage_words` words the one with the lowest hash, and that hash."""
+        width = passage_words - passage_words // 5
+        words = Ragged(self._line_words.values, self._line_words.offsets[self._line_sizes.offsets])
+        hashes = mix(window_hashes(words.values, width))
+        runs = ranges(words.offsets[:-1], (words.sizes - passage_words + 1).clip(0))
+        chosen = lowest_in_windows(hashes, passage_words - width + 1)[runs]
+        first = chosen[run_starts(chosen)]
+        doc, last = np.searchsorted(words.offsets, first, "right") - 1, first + width - 1
+        (starts, lengths), origin = word_bounds(self._texts), self._texts.offsets[doc]
+        return [self._doc_ids[doc], starts[first] - origin, starts[last] + lengths[last] - origin], hashes[first]
+
+
+def _identified(places: list[np.ndarray], rows: np.ndarray, ids: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: column[rows] for name, column in zip(("doc_id", "start", "end"), places)} | {"id": ids.view(np.int64)}

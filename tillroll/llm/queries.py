@@ -111,14 +111,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the paragraphs that nearly repeat earlier ones, and how much that removed."""
-    return remove_duplicate_paragraphs(read_corpus_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        "n_paragraphs",
-        F.size("removed").cast("bigint").alias("n_removed"),
-        (F.col("n_chars") - F.length("text")).alias("n_removed_chars"),
-        "text",
-    )
+    """Each document's text without the paragraphs and passages that repeat earlier ones, and the characters lost."""
+    cleaned = remove_duplicate_paragraphs(read_corpus_table(spark, data_dir, "documents"))
+    n_removed = (F.col("n_chars") - F.length("text")).alias("n_removed")
+    return cleaned.select("doc_id", "n_chars", n_removed, "n_paragraphs_removed", "text")
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:

@@ -9,23 +9,21 @@ every removal rests on equal bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.llm.arrays import (
-    GOLDEN_GAMMA,
     Ragged,
     eight_bytes_at,
     factorized,
     is_run_start,
+    lowest_in_windows,
     mix,
     offsets_of,
     positions_in,
@@ -33,6 +31,7 @@ from tillroll.llm.arrays import (
     row_hashes,
     row_slices,
     run_starts,
+    window_hashes,
 )
 from tillroll.llm.chunks import Chunks, KeyCounts, address_of
 from tillroll.llm.corpus import quoted, unique_documents
@@ -46,7 +45,6 @@ MAX_ANCHOR_SEGMENTS = 16_384
 _SCAN_BYTES = 1 << 16
 _INDEX_BYTES = 1 << 18
 
-_POSITION_BITS = np.uint64((1 << 24) - 1)
 _RESULT = "text string, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 
 
@@ -128,10 +126,7 @@ def _segments(texts: Ragged, min_length: int) -> _Segments:
     for base in range(0, len(texts.values) - min_length + 1, _SCAN_BYTES):
         data = texts.values[base : base + _SCAN_BYTES + min_length - 1]
         hashes = _substring_hashes(data, anchor_length)
-        lowest = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
-        for step in _doubling(1, min_length - anchor_length + 1):
-            lowest = np.minimum(lowest[:-step], lowest[step:])
-        anchors = (lowest & _POSITION_BITS).view(np.int64)
+        anchors = lowest_in_windows(hashes, min_length - anchor_length + 1)
 
         borders = texts.offsets[slice(*np.searchsorted(texts.offsets, [base + 1, base + len(data)]))] - base
         crossing = np.maximum(borders - min_length + 1, np.append(0, borders)[:-1])
@@ -145,16 +140,7 @@ def _segments(texts: Ragged, min_length: int) -> _Segments:
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     hashes, covered = (mix(eight_bytes_at(data)[:-8]), 8) if length >= 8 else (row_hashes(data), 1)
-    for step in _doubling(covered, length):
-        hashes = hashes[:-step] * (GOLDEN_GAMMA + np.uint64(2 * step)) + hashes[step:]
-    return hashes
-
-
-def _doubling(covered: int, wanted: int) -> Iterator[int]:
-    """The shifts by which windows of `covered` places, each combined with a shifted one, grow to `wanted`."""
-    while covered < wanted:
-        yield (step := min(covered, wanted - covered))
-        covered += step
+    return window_hashes(hashes, length, covered)
 
 
 def _candidate_parcels(chunk: pa.Table, counts: KeyCounts, n_shards: int, min_length: int, max_count: int) -> pa.Table:

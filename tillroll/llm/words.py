@@ -27,15 +27,18 @@ def word_hashes(texts: Ragged, fold_case: bool = True) -> Ragged:
     return Ragged.joined([_word_hashes(part, fold_case) for part in texts.slices(SLICE_BYTES)])
 
 
-def _word_hashes(texts: Ragged, fold_case: bool) -> Ragged:
-    data = texts.values
-    in_word = ~is_space(data)
-    continues = np.zeros(len(data) + 1, bool)
+def word_bounds(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Where in the texts' bytes each word starts, and its length."""
+    in_word = ~is_space(texts.values)
+    continues = np.zeros(len(in_word) + 1, bool)
     continues[1:-1] = in_word[1:] & in_word[:-1]
     continues[texts.offsets] = False
     starts = np.flatnonzero(in_word & ~continues[:-1])
-    lengths = np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
+    return starts, np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
+
 
+def _word_hashes(texts: Ragged, fold_case: bool) -> Ragged:
+    data, (starts, lengths) = texts.values, word_bounds(texts)
     blocks = eight_bytes_at(data | is_between(data, "A", "Z").view(np.uint8) * np.uint8(0x20) if fold_case else data)
     hashes = mix(blocks[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
     long = np.flatnonzero(lengths > 8)
