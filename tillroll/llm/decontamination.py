@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import unique_documents
+from tillroll.operators.joins import join_parent
 from tillroll.runtime.scratch import materialize, scratch_path
 
-# A term is a run of anything but ASCII controls, spaces and punctuation, after A to Z were put in lower case.
-_TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits and of characters beyond ASCII. Listed one by one, Java looks the former
+# up in a bitmap; ranges it would try in turn.
+_WORD = rf"[{string.ascii_letters}{string.digits}\x{{80}}-\x{{10FFFF}}]++"
 
 # The terms of a phrase that were found are tracked in the bits of one integer.
 MAX_WINDOW = 62
@@ -31,8 +33,9 @@ def build_index(docs: DataFrame, target: str | None = None) -> DataFrame:
 
     A document without words, such as one with a null text, has one posting with a null term.
     """
-    terms = F.posexplode_outer(_terms("text")).alias("position", "term")
-    postings = unique_documents(docs.select("doc_id", "text")).select("doc_id", terms)
+    words = F.posexplode_outer(_words("text")).alias("position", "term")
+    postings = unique_documents(docs.select("doc_id", "text")).select("doc_id", words)
+    postings = postings.withColumn("term", _term(F.col("term")))
     path = target or scratch_path(docs.sparkSession, "postings")
     postings.write.parquet(path, compression="zstd")
     return docs.sparkSession.read.schema(postings.schema).parquet(path)
@@ -82,18 +85,25 @@ def contamination(
     )
 
 
-def _terms(text: str) -> Column:
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(_TERM), 0)
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def _term(word: Column) -> Column:
+    """The word with A to Z in lower case. `translate` is slow, so it is kept for the words that are not all ASCII."""
+    translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(translated)
 
 
 def _phrases(benchmark: DataFrame, window: int) -> DataFrame:
     """Each item's distinct windows: `item_id`, `terms`, and their hash `phrase`."""
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"window must be between 1 and {MAX_WINDOW}")
-    items = benchmark.select("item_id", _terms("text").alias("words")).where(F.size("words") > 0)
+    items = benchmark.select("item_id", F.transform(_words("text"), _term).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    windows = F.explode(F.transform(starts, lambda start: F.slice("words", start, window))).alias("terms")
-    return items.select("item_id", windows).distinct().withColumn("phrase", F.xxhash64("terms"))
+    terms = F.slice("words", F.col("start"), window).alias("terms")
+    windows = items.withColumn("start", F.explode(starts)).select("item_id", terms)
+    return windows.distinct().withColumn("phrase", F.xxhash64("terms"))
 
 
 def _search_plans(postings: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -103,8 +113,8 @@ def _search_plans(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     """
     terms = phrases.select("phrase", "terms").distinct().select("*", F.posexplode("terms").alias("offset", "term"))
     vocabulary = _broadcast_if_small(phrases.select(F.explode("terms").alias("term")).distinct())
-    frequencies = postings.join(vocabulary, "term", "left_semi").groupBy("term").count()
-    ranked = terms.join(frequencies, "term").groupBy("phrase", "terms").agg(
+    frequencies = materialize(postings.join(vocabulary, "term", "left_semi").groupBy("term").count())
+    ranked = join_parent(terms, _broadcast_if_small(frequencies), "term").groupBy("phrase", "terms").agg(
         F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("by_rarity")
     )
     rarest = F.col("by_rarity")[0]
