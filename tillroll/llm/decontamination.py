@@ -1,9 +1,10 @@
 """Finding benchmark text in a training corpus with a positional inverted index.
 
-The index is a table of postings, written once and searched for any number of benchmarks. A phrase is found by
-intersecting its terms' posting lists, each shifted by the term's offset in the phrase. The two rarest lists go first,
-so the long lists of common words are consulted only for the few places that remain. Everything here is a built-in
-Spark operation, and every large join has the document in its key, so no common word gathers in one task.
+The index is a table of postings, written once and searched for any number of benchmarks. It is partitioned by
+document, and each part is sorted into posting lists by term, so building it takes no shuffle and the list of a common
+word is spread over all parts. A phrase is found by intersecting its terms' lists, each shifted by the term's offset in
+the phrase. The two rarest lists go first, so the long ones are consulted only for the few places that remain.
+Everything here is a built-in Spark operation.
 """
 
 from __future__ import annotations
@@ -31,11 +32,12 @@ BROADCAST_BYTES = 32 << 20
 def build_index(docs: DataFrame, target: str | None = None) -> DataFrame:
     """Write the postings (`term`, `doc_id`, `position`) of all documents as a new table, and return it.
 
+    A `term` is the 64-bit hash of a word with A to Z in lower case.
     A document without words, such as one with a null text, has one posting with a null term.
     """
     words = F.posexplode_outer(_words("text")).alias("position", "term")
     postings = unique_documents(docs.select("doc_id", "text")).select("doc_id", words)
-    postings = postings.withColumn("term", _term(F.col("term")))
+    postings = postings.withColumn("term", _term(F.col("term"))).sortWithinPartitions("term")
     path = target or scratch_path(docs.sparkSession, "postings")
     postings.write.parquet(path, compression="zstd")
     return docs.sparkSession.read.schema(postings.schema).parquet(path)
@@ -90,9 +92,10 @@ def _words(text: str) -> Column:
 
 
 def _term(word: Column) -> Column:
-    """The word with A to Z in lower case. `translate` is slow, so it is kept for the words that are not all ASCII."""
+    """`translate` is slow, so it is kept for the words that are not all ASCII."""
     translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(translated)
+    lowered = F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(translated)
+    return F.when(word.isNotNull(), F.xxhash64(lowered))
 
 
 def _phrases(benchmark: DataFrame, window: int) -> DataFrame:
