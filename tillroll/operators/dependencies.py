@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import narrowed_to
 from tillroll.operators.profiling import cell_slots
-from tillroll.operators.reshape import melt
 from tillroll.runtime.scratch import materialize
 from tillroll.runtime.sizing import spread
 
-_KEY = ["key_column", "_key_number", "_key_text"]
+_KEY = ["_key_no", "_key_number", "_key_text"]
 
 
 def inconsistent_keys(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
@@ -61,17 +60,25 @@ def _repeats(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Da
     All key columns share each pass. The values of a hot key are counted all over the cluster, and only maxima meet.
     A key with one row breaks nothing, so where repeated keys are few the cells of the others are never looked at.
     """
-    keyed = melt(spread(rows, keys[0]), {key: cell_slots(rows, key) for key in keys}, _KEY, keep=columns)
-    keyed = keyed.dropna("all", subset=_KEY[1:])
+
+    def cells_of(names: Sequence[str]) -> Column:
+        slots = (cell_slots(rows, name) for name in names)
+        return F.array(*(F.struct(number.alias("number"), text.alias("text")) for number, text in slots))
+
+    def each_filled(frame: DataFrame, cells: str, names: Sequence[str]) -> DataFrame:
+        others = frame.drop(cells).columns
+        exploded = frame.select(*others, F.posexplode(cells)).select(*others, "pos", "col.*")
+        return exploded.dropna("all", subset=["number", "text"]).toDF(*others, *names)
+
+    slotted = spread(rows, keys[0]).select(cells_of(keys).alias("_keys"), cells_of(columns).alias("_cells"))
+    keyed = each_filled(slotted, "_keys", _KEY)
     repeated = materialize(keyed.groupBy(*_KEY).count().where("count > 1").drop("count"))
-    cells = {column: cell_slots(rows, column) for column in columns}
-    pair = ["key_column", "column_name"]
+    key_name, column_name = F.get(F.lit(list(keys)), "_key_no"), F.get(F.lit(list(columns)), "_column_no")
     return (
-        melt(narrowed_to(keyed, repeated, _KEY), cells, ["column_name", "_number", "_text"], keep=_KEY)
-        .where("key_column != column_name AND (_number IS NOT NULL OR _text IS NOT NULL)")
-        .groupBy(*_KEY, "column_name", "_number", "_text").count()
-        .groupBy(*_KEY, "column_name").agg(F.sum("count").alias("n_rows"), F.max("count").alias("n_usual"))
-        .groupBy(*pair).agg(
+        each_filled(narrowed_to(keyed, repeated, _KEY), "_cells", ["_column_no", "_number", "_text"])
+        .groupBy(*_KEY, "_column_no", "_number", "_text").count()
+        .groupBy(*_KEY, "_column_no").agg(F.sum("count").alias("n_rows"), F.max("count").alias("n_usual"))
+        .groupBy(key_name.alias("key_column"), column_name.alias("column_name")).agg(
             F.expr("sum(n_rows - 1) AS n_repeats"),
             F.expr("count_if(n_usual < n_rows) AS n_broken_keys"),
             F.expr("sum(n_rows - n_usual) AS n_rows_off"),
