@@ -1,4 +1,4 @@
-"""The jobs, with the arguments for which their SQL statements are written."""
+"""The jobs, with the arguments that they need and for which their SQL statements are written."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ _RENAMES = [
 _ARGUMENTS = {
     "ingest_day_staged": {"ingestion_date": "20250617"},
     "ingest_day_to_database": {"days": ["20250616", "20250617", "20250618", "20250619", "20250616"]},
+    "ingest_strict": {"days": ["20250616", "20250618", "20250619", "20250628", "20250631"]},
     "load_all_or_nothing": {"days": ["20250617", "20250618", "20250619", "20250620"]},
     "publish_to_database": {"check_values": False},
     "rename_label": {"renames": _RENAMES},

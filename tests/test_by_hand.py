@@ -59,7 +59,8 @@ def shop(spark, tmp_path_factory) -> str:
     (profiling.profile_export, [],
      [(6, 29, 5, 3, 3, 2, 2, 2, 3, 2, 7, 1, 1, 4, Decimal("66.7"), MONDAY, TUESDAY, 2)]),
     (reporting.customer_rfm, [], [(100, 0, 2, 58, 3, 3, 3), (102, 15, 1, -3, 1, 1, 1)]),
-    (reporting.revenue_by_category_channel, [], [("Dresses", "Web", 1, 2, 1, 50, 58), ("Socks", "Web", 2, 4, 2, 5, 55)]),
+    (reporting.revenue_by_category_channel, [],
+     [("Dresses", "Web", 1, 2, 1, 50, 58), ("Socks", "Web", 2, 4, 2, 5, 55)]),
     (reporting.margin_rollup, [],
      [(2, "Dresses", "Acme", 2, 10, 50, 8, 42, 0.84), (1, "Dresses", None, 2, 10, 50, 8, 42, 0.84),
       (2, "Socks", "Acme", 4, 27, 5, 4, 1, 0.2), (1, "Socks", None, 4, 27, 5, 4, 1, 0.2),

@@ -76,7 +76,8 @@ def test_components_follow_long_chains_stars_and_loops(frame, either_plan):
 
 def test_key_dependencies_by_hand(frame, either_plan):
     amounts = [(1, "0.10"), (1, "0.10"), (1, "0.11"), (2, "0.10"), (2, None), (3, None), (None, "0.12")]
-    rows = frame([(key, price and Decimal(price), "x") for key, price in amounts], f"id int, price {MONEY}, text string")
+    cells = [(key, price and Decimal(price), "x") for key, price in amounts]
+    rows = frame(cells, f"id int, price {MONEY}, text string")
     assert sorted(bag(key_dependencies(rows, ["id"], rows.columns))) == [
         ("id", "price", 4, 2, 1, 1, False), ("id", "text", 6, 3, 0, 0, True),
     ]

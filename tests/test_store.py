@@ -45,7 +45,7 @@ def test_the_second_of_two_writers_is_refused(store, frame):
     assert list(bag(store.latest()["table"])) == [(1, "first")]
 
 
-def test_replacing_keys_leaves_a_linked_table_and_its_partition_column_intact(spark, store, frame, tmp_path, either_plan):
+def test_replacing_keys_keeps_the_partition_column_of_a_linked_table(spark, store, frame, tmp_path, either_plan):
     source = tmp_path / "100% of #1"
     write_parquet(source / "text=low/rows.parquet", zip([1, 2, None]), "id bigint")
     write_parquet(source / "text=high/rows.parquet", [(9000,)], "id bigint")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,16 +35,32 @@ def join_parent(
     name the table they stem from as `keys_from`, and it is scanned instead. The salt is a hash of that frame's
     first column outside `on`, which should be the row's id; a lost task computes the same salt again.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if is_small(parents):
-        return children.join(F.broadcast(parents), keys, how)
-    plain = children if keys_from is None else keys_from
-    n_partitions = int(children.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = {} if is_small(plain) else _hot_key_shares(plain, keys, max(0.5 / n_partitions, MIN_HOT_SHARE))
-    if not hot:
-        return children.join(parents, keys, how)
+    return join_parents(children, {on if isinstance(on, str) else tuple(on): parents}, how, keys_from=keys_from)
+
 
-    n_salts = math.ceil(max(hot.values()) * n_partitions * SALTS_PER_PARTITION)
+def join_parents(
+    children: DataFrame,
+    parents: Mapping[str | tuple[str, ...], DataFrame],
+    how: str = "inner",
+    *,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """`join_parent` with each of the parents, by their key columns, in turn. One pass finds the hot keys of all."""
+    plain = children if keys_from is None else keys_from
+    keyed = {(on,) if isinstance(on, str) else on: rows for on, rows in parents.items()}
+    shares = _hot_key_shares(plain, [keys for keys, rows in keyed.items() if not is_small(rows)])
+    for keys, rows in keyed.items():
+        if shares.get(keys):
+            children = _salted_join(children, rows, keys, how, shares[keys], plain)
+        else:
+            children = children.join(rows if keys in shares else F.broadcast(rows), list(keys), how)
+    return children
+
+
+def _salted_join(
+    children: DataFrame, parents: DataFrame, keys: Sequence[str], how: str, hot: Mapping[int, float], plain: DataFrame
+) -> DataFrame:
+    n_salts = math.ceil(max(hot.values()) * _n_partitions(children) * SALTS_PER_PARTITION)
     is_hot = F.xxhash64(*keys).isin(list(hot))
     row_id = next((column for column in plain.columns if column not in keys and column in children.columns), keys[0])
     child_salt = F.when(is_hot, F.pmod(F.hash(row_id), F.lit(n_salts))).otherwise(0)
@@ -55,10 +71,18 @@ def join_parent(
     return children.withColumn("_salt", child_salt).join(salted_parents, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_key_shares(rows: DataFrame, keys: Sequence[str], min_share: float) -> dict[int, float]:
-    """The hash of each hot key, with the key's share of the rows."""
-    hot = heavy_hitters(rows.select(F.xxhash64(*keys).alias("key_hash")), ["key_hash"], min_share)
-    return {key.key_value: key.approx_rows / key.n_rows for key in hot.collect()}
+def _hot_key_shares(rows: DataFrame, all_keys: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], dict[int, float]]:
+    """For each set of key columns: the hash of each hot key, with the key's share of the rows."""
+    shares = {keys: {} for keys in all_keys}
+    if all_keys and not is_small(rows):
+        hashes = rows.select(*(F.xxhash64(*keys).alias(str(number)) for number, keys in enumerate(all_keys)))
+        for hot in heavy_hitters(hashes, hashes.columns, max(0.5 / _n_partitions(rows), MIN_HOT_SHARE)).collect():
+            shares[all_keys[int(hot.column_name)]][hot.key_value] = hot.approx_rows / hot.n_rows
+    return shares
+
+
+def _n_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def same_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

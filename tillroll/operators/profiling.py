@@ -125,8 +125,8 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def missing_values(counts: DataFrame) -> DataFrame:
     """From `null_counts` or a `column_profile`: `n_missing` and `pct_missing` of each column that has nulls."""
-    share = report_percent(F.col("n_null"), F.col("n_null") + F.col("n_non_null"))
-    return counts.where("n_null > 0").select("column_name", F.col("n_null").alias("n_missing"), share.alias("pct_missing"))
+    share = report_percent(F.col("n_null"), F.col("n_null") + F.col("n_non_null")).alias("pct_missing")
+    return counts.where("n_null > 0").select("column_name", F.col("n_null").alias("n_missing"), share)
 
 
 def blank_values(cells: DataFrame, columns: Sequence[str], watched: Sequence[str]) -> DataFrame:

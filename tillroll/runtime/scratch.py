@@ -74,7 +74,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action in the block as it ends, not at some later garbage collection."""
+    """Have Spark free the shuffle files of each action in the block as it ends, not at a later garbage collection."""
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:

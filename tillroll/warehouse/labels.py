@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.model import CHANNELS, LABEL_TABLES, LOAD_ORDER, Table
 from tillroll.operators.firsts import first_rows
-from tillroll.operators.joins import join_parent
+from tillroll.operators.joins import join_parents
 from tillroll.operators.ranking import with_position
 from tillroll.operators.reshape import union_all
 from tillroll.runtime.scratch import materialize
@@ -67,21 +67,21 @@ def with_new_ids(labels: DataFrame, after: Column, order: Sequence[str] = LOAD_O
 
 def with_label_ids(rows: DataFrame, ids: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Add each table's key for the row's label. A null or unknown label gives a null id, and the row stays."""
-    resolved = rows
-    for table in tables:
+
+    def mapping(table: Table) -> DataFrame:
         own = ids.where(f"lookup_name = '{table.name}'")
-        mapping = own.selectExpr(f"label_text AS {table.label}", f"label_id AS {table.key}")
-        resolved = join_parent(resolved, mapping, table.label, "left", keys_from=rows)
-    return resolved
+        return own.selectExpr(f"label_text AS {table.label}", f"label_id AS {table.key}")
+
+    return join_parents(rows, {table.label: mapping(table) for table in tables}, "left")
 
 
 def with_label_texts(rows: DataFrame, warehouse: Warehouse, tables: Sequence[Table], how: str = "inner") -> DataFrame:
     """Add the label behind each table's id, under the export's column name; a channel brings its campaign."""
-    described = rows
-    for table in tables:
-        names = [table.key, table.label, "channel_campaigns"][: len(table.columns)]
-        described = join_parent(described, warehouse[table.name].toDF(*names), table.key, how, keys_from=rows)
-    return described
+
+    def texts(table: Table) -> DataFrame:
+        return warehouse[table.name].toDF(*[table.key, table.label, "channel_campaigns"][: len(table.columns)])
+
+    return join_parents(rows, {table.key: texts(table) for table in tables}, how)
 
 
 def described(warehouse: Warehouse, table: Table, how: str = "inner") -> DataFrame:

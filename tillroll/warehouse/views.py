@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import discount_ratio, is_discounted, item_total, total, total_or_zero, unit_price
 from tillroll.model import CUSTOMERS, LOADED_COLUMNS, PRODUCTS, SALE_ITEMS, SALES
-from tillroll.operators.joins import join_parent, narrowed_to
+from tillroll.operators.joins import join_parents, narrowed_to
 from tillroll.operators.merge import near_keys
 from tillroll.operators.profiling import preview
 from tillroll.runtime.scratch import materialize
@@ -28,17 +28,13 @@ def joined_items(tables: Mapping[str, DataFrame]) -> DataFrame:
     The items are shuffled twice at most. A large parent of the sales is joined to the sales, which are fewer than
     the items; a small one is broadcast last, so that its columns pass through no shuffle.
     """
-    items, sales = tables["sale_items"], tables["sales"]
-    sale_parents = {
+    of_sales = {
         "customer_id": tables["customers"],
         "channel_id": tables["channels"].toDF("channel_id", "channel", "channel_campaigns"),
     }
-    for key in [key for key, parent in sale_parents.items() if not is_small(parent)]:
-        sales = join_parent(sales, sale_parents.pop(key), key, keys_from=tables["sales"])
-    joined = join_parent(join_parent(items, sales, "sale_id"), tables["products"], "product_id", keys_from=items)
-    for key, parent in sale_parents.items():
-        joined = join_parent(joined, parent, key)
-    return joined
+    small = {key: parent for key, parent in of_sales.items() if is_small(parent)}
+    sales = join_parents(tables["sales"], {key: parent for key, parent in of_sales.items() if key not in small})
+    return join_parents(tables["sale_items"], {"sale_id": sales, "product_id": tables["products"], **small})
 
 
 def star_schema(warehouse: Warehouse) -> DataFrame:
