@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from tillroll.errors import FailedRun
@@ -16,11 +16,11 @@ from tillroll.runtime.session import build_session
 log = logging.getLogger(__name__)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs. Their docstrings are the help."""
-    parser = argparse.ArgumentParser(prog="tillroll", description="Load, check and report on a shop's sales.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for the jobs, by default those of the warehouse. Their docstrings are the help."""
+    parser = argparse.ArgumentParser(prog="tillroll", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0].replace("%", "%%")
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)
@@ -53,9 +53,9 @@ def _from_json(text: str) -> Any:
         raise argparse.ArgumentTypeError(f"{text!r} is not a number, list or object in JSON") from None
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name. The process ends with 2 after a bad argument, and 1 after other failures."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, data_dir, n_shown, output = map(options.pop, ["job", "data_dir", "show", "output"])
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
