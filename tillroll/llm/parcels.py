@@ -52,23 +52,30 @@ def delivered(rows: DataFrame, n_addresses: int) -> GroupedData:
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Integer arrays as bytes. Each byte position is compressed apart, and leading zero bytes are left out."""
+    """Integer arrays as bytes.
+
+    An ascending array is kept as its gaps. Leading zero bytes are left out, and each byte position is compressed apart.
+    """
     header, planes = [len(columns)], []
     for column in map(np.ascontiguousarray, columns):
-        width = (int(column.view(f"u{column.itemsize}").max(initial=0)).bit_length() + 7) // 8
-        header += ord(column.dtype.char), len(column), width
-        planes += (column.view(np.uint8)[place :: column.itemsize].copy() for place in range(width))
+        values = column.view(f"u{column.itemsize}")
+        if ascending := bool((values[1:] >= values[:-1]).all()):
+            values = np.concatenate((values[:1], values[1:] - values[:-1]))
+        width = (int(values.max(initial=0)).bit_length() + 7) // 8
+        header += ord(column.dtype.char), len(column), width, ascending
+        planes += (values.view(np.uint8)[place :: column.itemsize].copy() for place in range(width))
     return np.array(header, "<u4").tobytes() + b"".join(pa.compress(plane, "zstd", asbytes=True) for plane in planes)
 
 
 def unpack(content: bytes) -> list[np.ndarray]:
     """The arrays that `pack` was given."""
-    header = np.frombuffer(content, "<u4", 3 * int.from_bytes(content[:4], "little"), offset=4).reshape(-1, 3)
-    n_bytes = sum(length * width for _, length, width in header.tolist())
+    header = np.frombuffer(content, "<u4", 4 * int.from_bytes(content[:4], "little"), offset=4).reshape(-1, 4)
+    n_bytes = sum(length * width for _, length, width, _ in header.tolist())
     planes = np.frombuffer(pa.decompress(content[4 + header.nbytes :], n_bytes, "zstd") if n_bytes else b"", np.uint8)
     columns = []
-    for kind, length, width in header.tolist():
-        columns.append(column := np.zeros(length, chr(kind)))
+    for kind, length, width, ascending in header.tolist():
+        values = np.zeros(length, f"u{np.dtype(chr(kind)).itemsize}")
         for place in range(width):
-            column.view(np.uint8)[place :: column.itemsize], planes = planes[:length], planes[length:]
+            values.view(np.uint8)[place :: values.itemsize], planes = planes[:length], planes[length:]
+        columns.append((np.cumsum(values, dtype=values.dtype) if ascending else values).view(chr(kind)))
     return columns
