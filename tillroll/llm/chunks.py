@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.llm.arrays import factorized, positions_in
+from tillroll.llm.arrays import positions_in, run_starts
 from tillroll.llm.parcels import PARCELS, column_parcels, delivered, opened
 from tillroll.runtime.shipping import ship_library
 
@@ -73,11 +73,12 @@ class Chunks:
 
         def answer(questions: pa.Table) -> pa.Table:
             prints, counts, senders = opened(questions)
-            codes, _ = factorized(prints)
-            totals = np.bincount(codes, counts).astype(np.int64)[codes]
-            repeated = totals > 1
+            order = np.argsort(prints)
+            starts = run_starts(prints[order])
+            totals = np.add.reduceat(counts[order], starts, dtype=np.int64).repeat(np.diff(starts, append=len(order)))
+            repeated = order[totals > 1]
             whole_prints = prints[repeated].astype(np.uint64) | address_of(questions) << 32
-            return column_parcels(senders[repeated], whole_prints, totals[repeated])
+            return column_parcels(senders[repeated], whole_prints, totals[totals > 1])
 
         def finish(chunk: pa.Table, answers: pa.Table) -> pa.Table:
             prints, totals = opened(answers) or (np.empty(0, np.uint64), np.empty(0, np.int64))
