@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from tests.llm.made_up import DOCUMENTS
-from tillroll.llm import chunks, similar_sets
+from tillroll.llm import chunks, parcels, similar_sets
 
 
 @pytest.fixture
@@ -14,8 +14,9 @@ def docs(frame):
 
 @pytest.fixture
 def tiny_chunks(monkeypatch):
-    """Spread even a small corpus over many chunks and shards."""
+    """Spread even a small corpus over many chunks and shards, with several shuffles between them."""
     monkeypatch.setattr(chunks, "CHUNK_BYTES", 30_000)
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 2)
 
 
 @pytest.fixture

@@ -12,7 +12,7 @@ from tillroll.llm.arrays import Ragged, mix
 from tillroll.llm.components import local_components
 from tillroll.llm.hash_arrays import HashArrays
 from tillroll.llm.overlaps import overlap_counts
-from tillroll.llm.parcels import column_parcels, opened, pack, unpack
+from tillroll.llm.parcels import MAX_FAN_OUT, Route, opened, pack, unpack
 from tillroll.llm.words import shingle_sets, word_hashes
 
 many = settings(max_examples=150)
@@ -55,15 +55,23 @@ def test_local_components_follow_chains(edges):
 def test_packed_columns_come_back(values):
     columns = [np.array(values, np.int64).astype(kind) for kind in (np.int64, np.uint64, np.int32, np.uint8, bool)]
     columns.append(np.zeros(5, np.int64))
-    assert [(one.dtype, one.tolist()) for one in unpack(pack(columns))] == [(one.dtype, one.tolist()) for one in columns]
+    *numbers, strings = unpack(pack([*columns, pa.array([b"", b"\x00\xff", b"ab"])]))
+    assert [(one.dtype, one.tolist()) for one in numbers] == [(one.dtype, one.tolist()) for one in columns]
+    assert strings.to_pylist() == [b"", b"\x00\xff", b"ab"]
 
 
 def test_parcels_keep_the_order_within_an_address():
-    sent = column_parcels(np.array([70_000, 2, 70_000, 2]), np.array([1, 2, 3, 4]))
-    assert sent["address"].to_pylist() == [2, 70_000]
+    sent = Route.to(1000).send(0, np.array([700, 2, 700, 2]), np.array([1, 2, 3, 4]))
+    assert sent["address"].to_pylist() == [2, 700]
     assert opened(sent)[0].tolist() == [2, 4, 1, 3]
 
 
+def test_a_task_sends_few_parcels_however_many_addresses_there_are():
+    route, addresses = Route.to(12_000_000), np.arange(0, 12_000_000, 100)
+    assert len(route.strides) == 3
+    assert len(route.send(77, addresses, addresses)) <= MAX_FAN_OUT
+
+
 def test_hash_arrays_find_what_was_stored_and_nothing_else(tmp_path):
     arrays = HashArrays(f"file:{tmp_path}", "map", n_shards=5, n_columns=2)
     numbers = np.arange(40_000)

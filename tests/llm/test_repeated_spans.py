@@ -42,7 +42,8 @@ def test_the_index_matches_sorted_suffixes(texts, min_length):
     rows, pointers, lengths = index.matching_statistics()
     assert rows[order].tolist() == list(range(len(order)))
     assert pointers[order[1:]].tolist() == order[:-1]
-    assert lengths.tolist() == [len(os.path.commonprefix([one[0], suffixes[at][0]])) for one, at in zip(suffixes, pointers)]
+    shared = [os.path.commonprefix([one[0], suffixes[at][0]]) for one, at in zip(suffixes, pointers)]
+    assert lengths.tolist() == list(map(len, shared))
 
     firsts = {}
     places = [(suffix[:min_length], (number, start)) for suffix, number, start in suffixes if len(suffix) >= min_length]
@@ -60,13 +61,15 @@ def test_copies_add_few_runs():
 def test_removed_bytes_match_brute_force(docs, tiny_chunks, min_length, max_anchor_segments):
     random = Random(3)
     passage, base = prose(random, 60), prose(random, 200)
-    texts = [edited(random, base, random.randint(0, 6)) for _ in range(20)] + ["ab " * 200, "é" * 99, "é" * 50, "é" * 49]
+    texts = [edited(random, base, random.randint(0, 6)) for _ in range(20)]
+    texts += ["ab " * 200, "é" * 99, "é" * 50, "é" * 49]
     texts += [prose(random, 9) + passage[random.randint(0, 150) :][: random.randint(90, 200)] for _ in range(60)]
     rows = [(500 - 3 * number, text) for number, text in enumerate(texts)] + odd_rows()
     table = with_clashing_columns(docs(rows), "kept", "spans")
     result = remove_repeated_spans(table, min_length, max_anchor_segments=max_anchor_segments).collect()
     assert len(result) == len(by_id(rows))
-    assert {row.doc_id: (row.n_bytes, list(map(tuple, row.spans)), row.kept) for row in result} == expected(rows, min_length)
+    found = {row.doc_id: (row.n_bytes, list(map(tuple, row.spans)), row.kept) for row in result}
+    assert found == expected(rows, min_length)
     assert all(row["address"] == row["odd.name"] == "extra" and "�" not in row.text for row in result)
 
 

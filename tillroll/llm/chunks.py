@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.llm.arrays import positions_in, run_starts
-from tillroll.llm.parcels import PARCELS, column_parcels, delivered, opened
+from tillroll.llm.parcels import PARCELS, Route, address_of, opened
 from tillroll.runtime.shipping import ship_library
 
 # The text that a task holds at once. Its arrays take some twenty times as much memory.
@@ -43,14 +43,15 @@ class Chunks:
 
     def __init__(self, docs: DataFrame):
         ship_library(docs.sparkSession)
-        self.count = count_chunks(docs)
-        self._docs = docs.withColumn("address", F.pmod(F.xxhash64("doc_id"), F.lit(self.count)).cast("int"))
+        self.route = Route.to(count_chunks(docs))
+        address = F.pmod(F.xxhash64("doc_id"), F.lit(self.route.n_addresses)).cast("int")
+        self._chunks = self.route.group(docs.withColumn("address", address))
 
     def receive(
         self, parcels: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
-        """`work(chunk, the parcels addressed to it)` for every chunk."""
-        return delivered(self._docs, self.count).cogroup(delivered(parcels, self.count)).applyInArrow(work, schema)
+        """`work(chunk, its parcels)` for every chunk. The parcels must have been sent on the `route`."""
+        return self._chunks.cogroup(self.route.group(self.route.relay(parcels))).applyInArrow(work, schema)
 
     def with_key_counts(
         self, keys_of: Callable[[pa.Table], np.ndarray], work: Callable[[pa.Table, KeyCounts], pa.Table], schema: str
@@ -60,16 +61,16 @@ class Chunks:
         Keys are 64-bit hashes, and are counted by a shorter fingerprint. A count is therefore too high for about one
         key in 3,000, but never too low, and all chunks hear the same count for the same key.
         """
-        n_chunks = self.count
+        route = self.route
 
         def fingerprints(keys: np.ndarray) -> np.ndarray:
             """The number of the summing task, followed by the key's low 32 bits."""
-            return ((keys >> 32) * n_chunks) >> 32 << 32 | keys.astype(np.uint32)
+            return ((keys >> 32) * route.n_addresses) >> 32 << 32 | keys.astype(np.uint32)
 
         def ask(chunk: pa.Table) -> pa.Table:
             prints, counts = np.unique(fingerprints(keys_of(chunk)), return_counts=True)
-            sender = np.full(len(prints), address_of(chunk), np.int32)
-            return column_parcels(prints >> 32, prints.astype(np.uint32), counts.astype(np.uint32), sender)
+            records = prints.astype(np.uint32), counts.astype(np.uint32), np.full(len(prints), address_of(chunk), "i4")
+            return route.send(address_of(chunk), prints >> 32, *records)
 
         def answer(questions: pa.Table) -> pa.Table:
             prints, counts, senders = opened(questions)
@@ -78,16 +79,11 @@ class Chunks:
             totals = np.add.reduceat(counts[order], starts, dtype=np.int64).repeat(np.diff(starts, append=len(order)))
             repeated = order[totals > 1]
             whole_prints = prints[repeated].astype(np.uint64) | address_of(questions) << 32
-            return column_parcels(senders[repeated], whole_prints, totals[totals > 1])
+            return route.send(address_of(questions), senders[repeated], whole_prints, totals[totals > 1])
 
         def finish(chunk: pa.Table, answers: pa.Table) -> pa.Table:
             prints, totals = opened(answers) or (np.empty(0, np.uint64), np.empty(0, np.int64))
             return work(chunk, lambda keys: np.append(totals, 1)[positions_in(fingerprints(keys), prints)])
 
-        questions = delivered(self._docs, n_chunks).applyInArrow(ask, PARCELS)
-        return self.receive(delivered(questions, n_chunks).applyInArrow(answer, PARCELS), finish, schema)
-
-
-def address_of(group: pa.Table) -> int:
-    """The number of a chunk, or the address of the parcels that were delivered together."""
-    return group["address"][0].as_py()
+        questions = route.group(route.relay(self._chunks.applyInArrow(ask, PARCELS)))
+        return self.receive(questions.applyInArrow(answer, PARCELS), finish, schema)

@@ -14,13 +14,14 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import Ragged, ranges, row_hashes, run_starts
-from tillroll.llm.chunks import CHUNK_BYTES, address_of, count_chunks
+from tillroll.llm.chunks import CHUNK_BYTES, count_chunks
 from tillroll.llm.hash_arrays import HashArrays, make_mappable
-from tillroll.llm.parcels import PARCELS, column_parcels, delivered, no_parcels, opened, pack
+from tillroll.llm.parcels import PARCELS, Route, address_of, no_parcels, opened, pack
 from tillroll.llm.words import word_hashes
 from tillroll.runtime.files import Folder
 from tillroll.runtime.scratch import releasing_shuffles, scratch_path
@@ -88,7 +89,8 @@ class LanguageModel:
     def token_ids(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
         """Per text its token ids, led by `order - 1` begin marks; and each token's count in training."""
         words = word_hashes(texts)
-        ids = Ragged.of_sizes(np.full(len(words.values) + len(words.sizes) * self.order, _BEGIN), words.sizes + self.order)
+        sizes = words.sizes + self.order
+        ids = Ragged.of_sizes(np.full(sizes.sum(), _BEGIN), sizes)
         counts = np.zeros(len(ids.values), np.int64)
         places, ends = ranges(ids.offsets[:-1] + self.order - 1, words.sizes), ids.offsets[1:] - 1
         ids.values[places], counts[places] = self.vocabulary.lookup(words.values)
@@ -155,43 +157,52 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
 
 
 def _count_words(texts: DataFrame, vocabulary: HashArrays) -> DataFrame:
-    def tally(part: Ragged) -> pa.Table:
+    route = Route.to(vocabulary.n_shards)
+
+    def tally(task: int, part: Ragged) -> pa.Table:
         hashes, counts = np.unique(word_hashes(part).values, return_counts=True)
-        return column_parcels(vocabulary.shard_of(hashes), hashes.view(np.int64), counts)
+        return route.send(task, vocabulary.shard_of(hashes), hashes.view(np.int64), counts)
 
-    def store(shard: int, columns: Columns) -> pa.Table:
-        (hashes,), (counts,) = _summed(columns[:1], columns[1:], np.argsort(columns[0]))
+    def store(shard: int, keys: Columns, amounts: Columns) -> pa.Table:
+        (hashes,), (counts,) = keys, amounts
         # Common words get small ids, which compress well.
         by_count = np.argsort(-counts, kind="stable")
         ids = _FIRST_WORD + shard + vocabulary.n_shards * np.arange(len(hashes))
         vocabulary.write(shard, hashes[by_count], [ids, counts[by_count]])
         return no_parcels()
 
-    return _for_each_shard(_parcels_of(texts, tally), vocabulary.n_shards, 2, store)
+    return _for_each_shard(_parcels_of(texts, tally), route, 1, 1, store)
 
 
 def _count_ngrams(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    def tally(part: Ragged) -> pa.Table:
+    route = Route.to(model.n_shards)
+
+    def send(sender: int, words: Columns, amounts: Columns) -> pa.Table:
+        # In the order of their first word, that word costs the n-grams hardly any space.
+        order = np.argsort(words[0].view(np.uint64) << 24 | row_hashes(*words) >> 40)
+        words, amounts = _summed(words, amounts, order)
+        return route.send(sender, model.ngrams(len(words)).shard_of(row_hashes(*words)), *words, *amounts)
+
+    def tally(task: int, part: Ragged) -> pa.Table:
         ids = model.token_ids(part)[0].values
         words = [column[ids != _BEGIN] for column in _ending_at_each(ids, model.order)]
-        return _ngram_parcels(model.ngrams(model.order), words, [np.ones(len(words[0]), np.int64)])
+        return send(task, words, [np.ones(len(words[0]), np.int64)])
 
     def level(sent: DataFrame, length: int) -> DataFrame:
-        arrays, shorter = model.ngrams(length), model.ngrams(length - 1)
+        arrays = model.ngrams(length)
 
-        def store(shard: int, columns: Columns) -> pa.Table:
-            words, amounts = _summed(columns[:length], columns[length:], np.argsort(row_hashes(*columns[:length])))
+        def store(shard: int, words: Columns, amounts: Columns) -> pa.Table:
             arrays.write(shard, row_hashes(*words), amounts)
             if length == 1:
                 return no_parcels()
             *words, count = (column[amounts[0] > 0] for column in (*words, amounts[0]))
             none = np.zeros(len(count), bool)
             return pa.concat_tables([
-                _ngram_parcels(shorter, words[1:], [~none, none, none, none, none]),
-                _ngram_parcels(shorter, words[:-1], [none, count, count == 1, count == 2, count > 2]),
+                send(shard, words[1:], [~none, none, none, none, none]),
+                send(shard, words[:-1], [none, count, count == 1, count == 2, count > 2]),
             ])
 
-        return _for_each_shard(sent, model.n_shards, length + arrays.n_columns, store)
+        return _for_each_shard(sent, route, length, arrays.n_columns, store)
 
     sent = _parcels_of(texts, tally)
     for length in range(model.order, 0, -1):
@@ -211,27 +222,35 @@ def _summed(keys: Columns, amounts: Columns, order: np.ndarray) -> tuple[list[np
     return [key[starts] for key in ordered], [np.add.reduceat(one[order], starts, dtype=np.int64) for one in amounts]
 
 
-def _ngram_parcels(arrays: HashArrays, words: Columns, amounts: Columns) -> pa.Table:
-    """The summed n-grams, addressed to their shards. They go in order of their first word, which then costs little."""
-    words, amounts = _summed(words, amounts, np.argsort(words[0].view(np.uint64) << 24 | row_hashes(*words) >> 40))
-    return column_parcels(arrays.shard_of(row_hashes(*words)), *words, *amounts)
-
-
-def _parcels_of(texts: DataFrame, tally: Callable[[Ragged], pa.Table]) -> DataFrame:
+def _parcels_of(texts: DataFrame, tally: Callable[[int, Ragged], pa.Table]) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in Ragged.of_bytes(batch["text"]).slices(CHUNK_BYTES):
-                yield from tally(part).to_batches()
+                yield from tally(TaskContext.get().partitionId(), part).to_batches()
 
     return texts.mapInArrow(send, PARCELS)
 
 
-def _for_each_shard(sent: DataFrame, n_shards: int, n_columns: int, work: Callable[[int, Columns], pa.Table]) -> DataFrame:
-    """`work(shard, the columns sent to it)`. Each shard also gets an empty parcel, so that none goes unwritten."""
-    nothing = F.lit(pack([np.empty(0, np.int64)] * n_columns))
-    calls = sent.sparkSession.range(n_shards, numPartitions=1).select(F.col("id").cast("int"), nothing)
-    shards = delivered(sent.union(calls), n_shards)
-    return shards.applyInArrow(lambda received: work(address_of(received), opened(received)), PARCELS)
+def _for_each_shard(
+    sent: DataFrame, route: Route, n_keys: int, n_amounts: int, work: Callable[[int, Columns, Columns], pa.Table]
+) -> DataFrame:
+    """`work(shard, its distinct keys, their summed amounts)` for every shard, even one that nothing was sent to."""
+
+    def totals(keys: Columns, amounts: Columns) -> tuple[Columns, Columns]:
+        return _summed(keys, amounts, np.argsort(row_hashes(*keys)))
+
+    def combine(addresses: np.ndarray, records: Columns, _: range) -> tuple[np.ndarray, Columns]:
+        (addresses, *keys), amounts = totals([addresses, *records[:n_keys]], records[n_keys:])
+        return addresses, [*keys, *amounts]
+
+    def receive(parcels: pa.Table) -> tuple[Columns, Columns]:
+        records = opened(parcels)
+        return totals(records[:n_keys], records[n_keys:])
+
+    nothing = F.lit(pack([np.empty(0, np.int64)] * (n_keys + n_amounts)))
+    calls = sent.sparkSession.range(route.n_addresses, numPartitions=1).select(F.col("id").cast("int"), nothing)
+    shards = route.group(route.relay(sent, combine).union(calls))
+    return shards.applyInArrow(lambda parcels: work(address_of(parcels), *receive(parcels)), PARCELS)
 
 
 def _with_totals(spark: SparkSession, model: LanguageModel) -> LanguageModel:
@@ -243,7 +262,8 @@ def _with_totals(spark: SparkSession, model: LanguageModel) -> LanguageModel:
             for length, (arrays, column) in enumerate(counted):
                 shard = arrays.read(number)
                 counts = shard.distinct_rows[:, column].astype(np.int64)
-                yield pa.record_batch({"length": np.full(len(counts), length), "c": counts, "n": np.bincount(shard.codes)})
+                lengths = np.full(len(counts), length)
+                yield pa.record_batch({"length": lengths, "c": counts, "n": np.bincount(shard.codes)})
 
     tallies = spark.range(model.n_shards).mapInArrow(counts_of_counts, "length bigint, c bigint, n bigint")
     n_with, totals = np.zeros((len(counted), 6), np.int64), [0] * len(counted)

@@ -6,16 +6,82 @@ groups its records by `address`, and each group travels as compressed columns. S
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from tillroll.llm.arrays import run_starts
+from tillroll.llm.arrays import Ragged, run_starts
 
 PARCELS = "address int, content binary"
 
+# A task sends at most this many parcels, so that they stay large however many addresses there are.
+MAX_FAN_OUT = 1024
+
+# Up to this many addresses get a Spark task each. Beyond, `spark.sql.shuffle.partitions` decides.
+_MAX_OWN_TASKS = 4096
+
+_STRING_BYTES = "*"
+
+# Records as columns: NumPy arrays of integers, or Arrow arrays of byte strings.
+Records = Sequence[np.ndarray | pa.Array]
+
+# Shrinks records on their way. It takes their addresses, the records, and the addresses they can still be sent to.
+Combiner = Callable[[np.ndarray, Records, range], tuple[np.ndarray, Records]]
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way of records to `n_addresses` receivers: one shuffle, or one more for each factor of `MAX_FAN_OUT`.
+
+    After the shuffle with stride s, a record is at one of the s addresses of the aligned range that holds its own.
+    """
+
+    n_addresses: int
+    strides: tuple[int, ...]
+
+    @classmethod
+    def to(cls, n_addresses: int) -> Route:
+        n_shuffles = next(n for n in count(1) if MAX_FAN_OUT**n >= n_addresses)
+        radix = math.ceil(n_addresses ** (1 / n_shuffles))
+        return cls(n_addresses, tuple(radix**power for power in reversed(range(n_shuffles))))
+
+    def send(self, sender: int, addresses: np.ndarray, *records: np.ndarray | pa.Array) -> pa.Table:
+        """Rows of `PARCELS`. `sender` is any number that differs between tasks and stays when one is repeated."""
+        return _parcels(sender, addresses.astype(np.int64, copy=False), records, self.strides[0])
+
+    def relay(self, sent: DataFrame, combine: Combiner | None = None) -> DataFrame:
+        """The sent parcels after all shuffles but the last, which `group` makes."""
+
+        def forward(parcels: DataFrame, stride: int, next_stride: int) -> DataFrame:
+            def repack(received: pa.Table) -> pa.Table:
+                here, (*records, rests) = address_of(received), opened(received)
+                reach = range(self.n_addresses)[here - here % stride :][:stride]
+                addresses = reach.start + rests
+                if combine:
+                    addresses, records = combine(addresses, records, reach)
+                return _parcels(here, addresses, records, next_stride)
+
+            return self.group(parcels).applyInArrow(repack, PARCELS)
+
+        for strides in pairwise(self.strides):
+            sent = forward(sent, *strides)
+        return sent
+
+    def group(self, rows: DataFrame) -> GroupedData:
+        """Rows by `address`. A task works on one address at a time, so its memory does not depend on the partitions."""
+        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(max(min(self.n_addresses, _MAX_OWN_TASKS), n_partitions), "address").groupBy("address")
+
+
+def address_of(group: pa.Table) -> int:
+    """The address of rows that were grouped by it."""
+    return group["address"][0].as_py()
+
 
 def by_address(addresses: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct address with its rows, in their order."""
@@ -25,57 +91,60 @@ def by_address(addresses: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(narrow[order[starts]].tolist(), np.split(order, starts[1:]))
 
 
-def parcels(addresses: np.ndarray, columns_of: Callable[[np.ndarray], Sequence[np.ndarray]]) -> pa.Table:
-    """One row of `PARCELS` per distinct address, holding `columns_of` the records that have it."""
-    packed = {address: pack(columns_of(rows)) for address, rows in by_address(addresses)}
-    return pa.table({"address": pa.array(packed, pa.int32()), "content": pa.array(packed.values(), pa.binary())})
-
-
-def column_parcels(addresses: np.ndarray, *columns: np.ndarray) -> pa.Table:
-    """The parcels of records that are rows of `columns`."""
-    return parcels(addresses, lambda rows: [column[rows] for column in columns])
-
-
 def no_parcels() -> pa.Table:
-    return column_parcels(np.empty(0, np.int64))
+    return _parcels(0, np.empty(0, np.int64), [], 1)
 
 
-def opened(received: pa.Table) -> list[np.ndarray]:
-    """The columns of one or more parcels, end to end."""
-    return [np.concatenate(parts) for parts in zip(*(unpack(content.as_py()) for content in received["content"]))]
+def opened(received: pa.Table) -> list[np.ndarray | pa.Array]:
+    """The records of parcels, end to end; no columns if there is no parcel."""
+    columns = zip(*(unpack(content.as_py()) for content in received["content"]))
+    return [(pa.concat_arrays if isinstance(parts[0], pa.Array) else np.concatenate)(parts) for parts in columns]
 
 
-def delivered(rows: DataFrame, n_addresses: int) -> GroupedData:
-    """Rows grouped by `address`, in at least as many tasks as there are addresses."""
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(n_addresses, n_partitions), "address").groupBy("address")
+def _parcels(sender: int, addresses: np.ndarray, records: Records, stride: int) -> pa.Table:
+    if stride > 1:
+        records = [*records, addresses % stride]
+        addresses = addresses - records[-1] + sender % stride
+    packed = {address: pack([column.take(rows) for column in records]) for address, rows in by_address(addresses)}
+    return pa.table({"address": pa.array(packed, pa.int32()), "content": pa.array(packed.values(), pa.binary())})
 
 
-def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Integer arrays as bytes.
+def pack(columns: Records) -> bytes:
+    """Columns, which may differ in length, as bytes.
 
     An ascending array is kept as its gaps. Leading zero bytes are left out, and each byte position is compressed apart.
     """
-    header, planes = [len(columns)], []
-    for column in map(np.ascontiguousarray, columns):
-        values = column.view(f"u{column.itemsize}")
+    header, planes = [], []
+    for kind, array in (part for column in columns for part in _integer_arrays(column)):
+        values = np.ascontiguousarray(array).view(f"u{array.itemsize}")
         if ascending := bool((values[1:] >= values[:-1]).all()):
             values = np.concatenate((values[:1], values[1:] - values[:-1]))
         width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        header += ord(column.dtype.char), len(column), width, ascending
-        planes += (values.view(np.uint8)[place :: column.itemsize].copy() for place in range(width))
-    return np.array(header, "<u4").tobytes() + b"".join(pa.compress(plane, "zstd", asbytes=True) for plane in planes)
+        header += ord(kind), len(values), width, ascending
+        planes += (values.view(np.uint8)[place :: values.itemsize].copy() for place in range(width))
+    compressed = (pa.compress(plane, "zstd", asbytes=True) for plane in planes)
+    return b"".join([np.array([len(header), *header], "<u4").tobytes(), *compressed])
 
 
-def unpack(content: bytes) -> list[np.ndarray]:
-    """The arrays that `pack` was given."""
-    header = np.frombuffer(content, "<u4", 4 * int.from_bytes(content[:4], "little"), offset=4).reshape(-1, 4)
+def unpack(content: bytes) -> list[np.ndarray | pa.Array]:
+    """The columns that `pack` was given."""
+    header = np.frombuffer(content, "<u4", int.from_bytes(content[:4], "little"), offset=4).reshape(-1, 4)
     n_bytes = sum(length * width for _, length, width, _ in header.tolist())
     planes = np.frombuffer(pa.decompress(content[4 + header.nbytes :], n_bytes, "zstd") if n_bytes else b"", np.uint8)
     columns = []
     for kind, length, width, ascending in header.tolist():
-        values = np.zeros(length, f"u{np.dtype(chr(kind)).itemsize}")
+        dtype = np.dtype(np.uint8 if chr(kind) == _STRING_BYTES else chr(kind))
+        values = np.zeros(length, f"u{dtype.itemsize}")
         for place in range(width):
             values.view(np.uint8)[place :: values.itemsize], planes = planes[:length], planes[length:]
-        columns.append((np.cumsum(values, dtype=values.dtype) if ascending else values).view(chr(kind)))
+        values = (np.cumsum(values, dtype=values.dtype) if ascending else values).view(dtype)
+        columns.append(Ragged.of_sizes(values, columns.pop()).to_binary() if chr(kind) == _STRING_BYTES else values)
     return columns
+
+
+def _integer_arrays(column: np.ndarray | pa.Array) -> list[tuple[str, np.ndarray]]:
+    """A column as arrays, each with the letter of its type. Strings are their lengths, and then their bytes."""
+    if isinstance(column, np.ndarray):
+        return [(column.dtype.char, column)]
+    strings = Ragged.of_bytes(column)
+    return [*_integer_arrays(strings.sizes), (_STRING_BYTES, strings.values)]

@@ -9,6 +9,7 @@ every removal rests on equal bytes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -33,9 +34,9 @@ from tillroll.llm.arrays import (
     run_starts,
     window_hashes,
 )
-from tillroll.llm.chunks import Chunks, KeyCounts, address_of
+from tillroll.llm.chunks import Chunks, KeyCounts
 from tillroll.llm.corpus import quoted, unique_documents
-from tillroll.llm.parcels import PARCELS, column_parcels, delivered, no_parcels, opened, parcels
+from tillroll.llm.parcels import PARCELS, Records, address_of, no_parcels, opened
 from tillroll.llm.run_length_index import RunLengthIndex
 
 # The strings of a commoner anchor are each routed by their own hash, which spreads them over all tasks.
@@ -68,20 +69,24 @@ def remove_repeated_spans(
     others = F.struct(*map(quoted, docs.drop(*added).columns)).alias("others")
     texts = unique_documents(docs).select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), others)
     chunks = Chunks(texts)
-    n_shards = chunks.count
+    route = chunks.route
 
     def anchors(chunk: pa.Table) -> np.ndarray:
         return _segments(Ragged.of_bytes(chunk["text"]), min_length).keys
 
     def candidates(chunk: pa.Table, counts: KeyCounts) -> pa.Table:
-        return _candidate_parcels(chunk, counts, n_shards, min_length, max_anchor_segments)
+        found = _candidates(chunk, counts, min_length, max_anchor_segments)
+        if found is None:
+            return no_parcels()
+        shard = (found.keys >> 32).view(np.int64) % route.n_addresses
+        shard, records = _folded(shard, found._replace(keys=found.keys.astype(np.uint32)), range(route.n_addresses))
+        return route.send(address_of(chunk), shard, *records)
 
     def search(received: pa.Table) -> pa.Table:
-        if address_of(received) >= n_shards:
-            return _Spans(*opened(received)).to_parcels()
-        return _search_shard(received, min_length).to_parcels()
+        spans = _search_shard(_Candidates(*opened(received)), min_length)
+        return route.send(address_of(received), spans.chunk, *spans)
 
-    shards = delivered(chunks.with_key_counts(anchors, candidates, PARCELS), n_shards)
+    shards = route.group(route.relay(chunks.with_key_counts(anchors, candidates, PARCELS), _folded))
     cut = chunks.receive(shards.applyInArrow(search, PARCELS), _cut, StructType([texts.schema["others"], *result]))
     return cut.select("others.*", *added)
 
@@ -115,8 +120,39 @@ class _Spans(NamedTuple):
         firsts = np.flatnonzero(starts > np.append(-1, reach)[:-1])
         return spans.take(firsts)._replace(length=np.maximum.reduceat(reach, firsts) - starts[firsts])
 
-    def to_parcels(self) -> pa.Table:
-        return column_parcels(self.chunk, *self)
+
+class _Candidates(NamedTuple):
+    """Segments with their bytes, key and span. One whose bytes are left out is known to be a repeat."""
+
+    content: pa.Array
+    keys: np.ndarray
+    chunk: np.ndarray
+    doc_id: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Sequence[_Candidates]) -> _Candidates:
+        contents, *columns = zip(*parts)
+        return cls(pa.concat_arrays(contents), *map(np.concatenate, columns))
+
+    @property
+    def spans(self) -> _Spans:
+        return _Spans(*self[2:])
+
+    def take(self, rows: np.ndarray) -> _Candidates:
+        return _Candidates(*(column.take(rows) for column in self))
+
+    def firsts(self) -> tuple[np.ndarray, _Spans]:
+        """The rows of the first of each set of equal segments, in corpus order; and the spans of all others."""
+        in_order = np.lexsort((self.start, self.doc_id))
+        rows = in_order[factorized(self.content.take(in_order))[1]]
+        rows = rows[Ragged.of_bytes(self.content).sizes[rows] > 0]
+        return rows, self.spans.take(np.delete(np.arange(len(in_order)), rows)).merged()
+
+    def with_repeats(self, repeats: _Spans) -> _Candidates:
+        no_content = pa.repeat(pa.scalar(b""), len(repeats.start))
+        return self.joined([self, _Candidates(no_content, np.zeros(len(no_content), self.keys.dtype), *repeats)])
 
 
 def _segments(texts: Ragged, min_length: int) -> _Segments:
@@ -143,22 +179,17 @@ def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return window_hashes(hashes, length, covered)
 
 
-def _candidate_parcels(chunk: pa.Table, counts: KeyCounts, n_shards: int, min_length: int, max_count: int) -> pa.Table:
-    """The chunk's distinct segments that may hold a repeat, addressed to the shards of the index.
-
-    Of equal segments only the first is sent. The others are repeats already; they are addressed beyond the shards, and
-    come back unchanged.
-    """
-    chunk = chunk.select(["address", "doc_id", "text"]).sort_by("doc_id")
+def _candidates(chunk: pa.Table, counts: KeyCounts, min_length: int, max_count: int) -> _Candidates | None:
+    """The chunk's segments whose anchor occurs more than once, if there are any."""
     texts, doc_ids = Ragged.of_bytes(chunk["text"]), chunk["doc_id"].to_numpy()
     segments = _segments(texts, min_length)
     frequency = counts(segments.keys)
     if not (frequency > 1).any():
-        return no_parcels()
+        return None
 
     n_pieces = np.where(frequency > max_count, segments.n_strings, frequency > 1)
     windows = sliding_window_view(np.pad(texts.values, (0, 2 * min_length)), 2 * min_length - (min_length + 1) // 2)
-    sent, settled = [], []
+    found = []
     for part in row_slices(offsets_of(n_pieces), _SCAN_BYTES):
         source = np.repeat(np.arange(part.start, part.stop), n_pieces[part])
         is_hot = frequency[source] > max_count
@@ -168,39 +199,25 @@ def _candidate_parcels(chunk: pa.Table, counts: KeyCounts, n_shards: int, min_le
         keys[is_hot] = row_hashes(*padded[is_hot, :min_length].T)
         content = Ragged.of_sizes(padded[np.arange(padded.shape[1]) < lengths[:, None]], lengths).to_binary()
         doc = np.searchsorted(texts.offsets, starts, "right") - 1
-        spans = _Spans(np.full(len(doc), address_of(chunk)), doc_ids[doc], starts - texts.offsets[doc], lengths)
-        first = _is_first(content)
-        sent.append((content.filter(first), keys[first], *spans.take(first)))
-        settled.append(spans.take(~first).merged())
+        place = np.full(len(doc), address_of(chunk)), doc_ids[doc], starts - texts.offsets[doc]
+        candidates = _Candidates(content, keys, *place, lengths)
+        firsts, repeats = candidates.firsts()
+        found.append(candidates.take(firsts).with_repeats(repeats))
+    return _Candidates.joined(found)
 
-    contents, *columns = zip(*sent)
-    content, (keys, *places) = pa.concat_arrays(contents), map(np.concatenate, columns)
-    spans, first = _Spans(*places), _is_first(content)
-    repeats = spans.take(~first).merged(*settled)
-    content, keys, spans = content.filter(first), keys[first], spans.take(first)
 
-    def shard_columns(rows: np.ndarray) -> list[np.ndarray]:
-        return [Ragged.of_bytes(content.take(rows)).values, keys[rows].astype(np.uint32), *spans.take(rows)]
+def _folded(shards: np.ndarray, records: Records, reach: range) -> tuple[np.ndarray, _Candidates]:
+    """Of equal segments only the first travels on to its shard. The spans of the others go home by any shard."""
+    candidates = _Candidates(*records)
+    firsts, repeats = candidates.firsts()
+    addresses = np.concatenate((shards[firsts], reach.start + repeats.chunk % len(reach)))
+    return addresses, candidates.take(firsts).with_repeats(repeats)
 
-    to_shards = parcels((keys >> 32) % n_shards, shard_columns)
-    return pa.concat_tables([to_shards, column_parcels(repeats.chunk + n_shards, *repeats)])
 
-
-def _is_first(content: pa.Array) -> np.ndarray:
-    first = np.zeros(len(content), bool)
-    first[factorized(content)[1]] = True
-    return first
-
-
-def _search_shard(received: pa.Table, min_length: int) -> _Spans:
+def _search_shard(candidates: _Candidates, min_length: int) -> _Spans:
     """The repeats among a shard's segments. Equal ones are indexed once, and one alone under its key not at all."""
-    data, keys, *places = opened(received)
-    spans = _Spans(*places)
-    in_order = np.lexsort((spans.start, spans.doc_id))
-    content = Ragged.of_sizes(data, spans.length).to_binary().take(in_order)
-    keys, spans, first = keys[in_order], spans.take(in_order), _is_first(content)
-
-    distinct = np.flatnonzero(first)
+    content, keys, spans = candidates.content, candidates.keys, candidates.spans
+    distinct, repeats = candidates.firsts()
     distinct = distinct[np.argsort(keys[distinct], kind="stable")]
     groups = Ragged(distinct, np.append(run_starts(keys[distinct]), len(distinct)))
     groups = groups.take(np.flatnonzero(groups.sizes > 1))
@@ -212,7 +229,7 @@ def _search_shard(received: pa.Table, min_length: int) -> _Spans:
             runs = run_starts(segment, offset - np.arange(len(offset)))
             found, n_strings = spans.take(part.values[segment[runs]]), np.diff(runs, append=len(offset))
             marked.append(found._replace(start=found.start + offset[runs], length=n_strings + min_length - 1))
-    return spans.take(~first).merged(*marked)
+    return repeats.merged(*marked)
 
 
 def _cut(chunk: pa.Table, received: pa.Table) -> pa.Table:
