@@ -50,11 +50,12 @@ def test_hits_match_brute_force_without_any_broadcast(docs, frame, large_plans,
     benchmark = with_clashing_columns(frame(items, BENCHMARK), "doc_id", "terms")
     result = contamination(with_clashing_columns(docs(rows), "term", "position", "item_id"), benchmark).collect()
     assert len(result) == len(by_id(rows))
-    assert {row.doc_id: (row.n_words, row.n_hit, row.item_ids, row.contaminated) for row in result} == expected(rows, items)
+    found = {row.doc_id: (row.n_words, row.n_hit, row.item_ids, row.contaminated) for row in result}
+    assert found == expected(rows, items)
 
 
 def test_a_stored_index_finds_phrases_and_near_phrases(spark, docs, frame, tmp_path):
-    rows = [(1, "x a b c d"), (2, "a b INSERTED c d"), (3, "a c b d"), (4, "a b c x x x x d"), (5, "a b c"), (6, "b c d d")]
+    rows = enumerate(["x a b c d", "a b INSERTED c d", "a c b d", "a b c x x x x d", "a b c", "b c d d"], 1)
     build_index(docs(rows), str(tmp_path / "index"))
     matches = find_matches(spark.read.parquet(str(tmp_path / "index")), frame([(7, "a b c d")], BENCHMARK), slop=1)
     assert bag(matches) == Counter([(1, 7, 1, 4, True), (2, 7, 0, 4, False), (3, 7, 0, 4, False)])

@@ -48,7 +48,8 @@ def test_each_rule_removes_its_lines(docs):
 def test_a_document_may_lose_half_but_no_more(docs):
     good = prose(Random(7), 30)
     rows = [(extra, f"{good}\n{'x' * (len(good) + extra)}") for extra in (1, 2)]
-    assert bag(clean_lines(docs(rows)), "doc_id", "base_failed", "kept") == Counter([(1, False, True), (2, False, False)])
+    verdicts = bag(clean_lines(docs(rows)), "doc_id", "base_failed", "kept")
+    assert verdicts == Counter([(1, False, True), (2, False, False)])
 
 
 def test_no_documents_give_no_rows(docs):

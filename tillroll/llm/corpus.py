@@ -39,8 +39,8 @@ def unique_documents(docs: DataFrame) -> DataFrame:
 
 def unique_texts(docs: DataFrame) -> DataFrame:
     """The `doc_id` and `text` of `unique_documents`, with an empty text for a null."""
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return unique_documents(texts)
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return unique_documents(docs.select(F.col("doc_id").cast("bigint"), text.alias("text")))
 
 
 def in_fold(fold: int, n_folds: int) -> Column:

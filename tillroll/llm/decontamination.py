@@ -32,8 +32,8 @@ BROADCAST_BYTES = 32 << 20
 def build_index(docs: DataFrame, target: str | None = None) -> DataFrame:
     """Write the postings (`term`, `doc_id`, `position`) of all documents as a new table, and return it.
 
-    A `term` is the 64-bit hash of a word with A to Z in lower case.
-    A document without words, such as one with a null text, has one posting with a null term.
+    A `term` is the 64-bit hash of a word with A to Z in lower case. A document without words, such as one with a null
+    text, has one posting with a null term.
     """
     words = F.posexplode_outer(_words("text")).alias("position", "term")
     postings = unique_documents(docs.select("doc_id", "text")).select("doc_id", words)
@@ -182,7 +182,8 @@ def _near(wanted: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
 
     expected, position = F.col("expected"), F.col("position")
     cells = F.explode(F.sequence(cell(expected - slop), cell(expected + slop)))
-    pairs = wanted.withColumn("cell", cells).join(postings.withColumn("cell", cell(position)), ["doc_id", "term", "cell"])
+    placed = postings.withColumn("cell", cell(position))
+    pairs = wanted.withColumn("cell", cells).join(placed, ["doc_id", "term", "cell"])
     return pairs.where(F.abs(position - expected) <= slop)
 
 

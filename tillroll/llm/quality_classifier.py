@@ -72,7 +72,12 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, n_features: int = 512, bandwidth: float = 4.0, ridge: float = 0.01, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    n_features: int = 512,
+    bandwidth: float = 4.0,
+    ridge: float = 0.01,
+    seed: int = 0,
 ) -> QualityModel:
     """Learn from all documents that `labels` (`doc_id`, `quality`) marks as good (1) or bad (0).
 
@@ -93,7 +98,11 @@ def fit_quality_model(
         return QualityModel(blind, 0.5, np.zeros(len(blind)), np.array([0.5]), np.array([0.5]))
 
     features = FourierFeatures.drawn(np.array(centre), bandwidth * np.maximum(spread, _MIN_SPREAD), n_features, seed)
-    equations = _summed(examples, features, lambda vectors, label: vectors.T @ np.column_stack((vectors, label - prior)))
+
+    def normal_equations(vectors: np.ndarray, label: np.ndarray) -> np.ndarray:
+        return vectors.T @ np.column_stack((vectors, label - prior))
+
+    equations = _summed(examples, features, normal_equations)
     spectrum, basis = np.linalg.eigh(equations[:, :-1])
     inverse = (basis / (spectrum.clip(0) + ridge)) @ basis.T
     weights = inverse @ equations[:, -1]

@@ -145,8 +145,10 @@ def _n_repeat_words(words: Column, window: int) -> Column:
     """How many words lie in a window that occurs twice or more. Windows are compared by a 64-bit hash."""
 
     def repeated_places(ordered: Column) -> Column:
-        twins = F.filter(ordered, lambda one, rank: _equal_at(ordered, rank - 1, one) | _equal_at(ordered, rank + 1, one))
-        return F.sort_array(twins["place"])
+        def has_twin(entry: Column, rank: Column) -> Column:
+            return _equal_at(ordered, rank - 1, entry) | _equal_at(ordered, rank + 1, entry)
+
+        return F.sort_array(F.filter(ordered, has_twin)["place"])
 
     def covered(places: Column) -> Column:
         return _sum(F.transform(places, lambda place, rank: F.least(place - F.get(places, rank - 1), F.lit(window))))

@@ -45,8 +45,9 @@ def set_columns(sets: Ragged, members: Ragged, keys: Ragged) -> dict[str, pa.Arr
 def link_sets(sets: DataFrame, min_percent: int, count_links: bool) -> DataFrame:
     """Add to stored sets (an `id` and the `SET_COLUMNS`) their `component`: the smallest id that links reach.
 
-    Different sets need different ids.
-    Two sets link if their intersection is at least `min_percent` of their union; a set without keys links to none.
+    Different sets need different ids. Two sets link if their intersection is at least `min_percent` of their union; a
+    set without keys links to none.
+
     `count_links` also adds `n_links`, for which every tile of a group of near copies must be multiplied. Without it,
     tiles inside a component that is already known are skipped, and the work on such a group is about linear.
     """
@@ -79,7 +80,9 @@ def _with_components(distinct: DataFrame, min_percent: int) -> DataFrame:
         return holders.withColumn("lowest", F.min("block").over(by_key)).where("block = lowest")
 
     def dissenting(holders: DataFrame) -> DataFrame:
-        return holders.withColumn("usual", F.mode("sole_home", True).over(by_key)).where("sole_home = usual IS NOT TRUE")
+        """The blocks that hold a key in any other component than the one that fills most of its blocks."""
+        usual = F.mode("sole_home", deterministic=True).over(by_key)
+        return holders.withColumn("usual", usual).where("(sole_home = usual) IS NOT TRUE")
 
     blocks = _in_blocks(distinct)
     forest = _multiply(blocks, lowest, min_percent)
