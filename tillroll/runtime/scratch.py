@@ -7,7 +7,7 @@ columns, and tells the planner how large the result really is.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
@@ -72,6 +72,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows)
 
 
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, and remove the scratch tables that it made on the way."""
+    target = scratch_path(spark)
+    with scratch_scope(spark):
+        return save(compute(), target)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each action in the block as it ends, not at a later garbage collection."""
