@@ -6,15 +6,18 @@ written as Parquet and read again, so a lost executor costs at most one stage's
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import quoted, read_corpus_table
-from tillroll.llm.decontamination import contamination
+from tillroll.llm.decontamination import drop_contaminated
 from tillroll.llm.jaccard_join import drop_near_duplicates
-from tillroll.llm.queries import MIN_QUALITY_SCORE, packing_plan, quality_model
+from tillroll.llm.packing import pack_pieces
+from tillroll.llm.queries import MIN_QUALITY_SCORE, SEQUENCE_TOKENS, checked_pieces, quality_model
 from tillroll.llm.repeated_spans import remove_repeated_spans
-from tillroll.runtime.scratch import materialize, save, scratch_path, scratch_scope
+from tillroll.runtime.scratch import materialize_alone
 from tillroll.runtime.sizing import spread
 
 
@@ -29,33 +32,30 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     From here on, rows that share a `doc_id` are one document, and rows without one are gone.
     """
-    return drop_near_duplicates(docs).select(*map(quoted, docs.columns))
+    return drop_near_duplicates(docs)
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document without the long strings that occur earlier, and with `n_chars` to match. Null becomes empty."""
-    return remove_repeated_spans(docs, details=False).withColumn("n_chars", F.length("text").cast("bigint")).select(
-        *map(quoted, docs.columns)
-    )
+    cut = remove_repeated_spans(docs, details=False)
+    return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(*map(quoted, docs.columns))
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows of the documents of which less than a twentieth is benchmark text. Texts without words stay."""
-    found = contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-    contaminated = materialize(found.where("contaminated").select("doc_id").hint("rebalance"))
-    return docs.join(contaminated, "doc_id", "left_anti").select(*map(quoted, docs.columns))
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each row lies in the training sequences. A null or empty text is one end token."""
-    return packing_plan(docs)
+    """Each row's pieces, with their token ids and places in the sequences. A null or empty text is one end token."""
+    return pack_pieces(checked_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
     ("quality_classifier", keep_good_quality),
     ("jaccard_join", keep_one_of_each_group),
     ("suffix_dedup", cut_repeated_spans),
-    ("decontamination", drop_contaminated),
+    ("decontamination", keep_uncontaminated),
     ("packing", pack_sequences),
 ]
 
@@ -63,8 +63,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. An empty table gives an empty result."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        target = scratch_path(spark, name)
-        with scratch_scope(spark):
-            docs = save(stage(spark, docs, sf_dir), target)
+    for _, stage in STAGES:
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs

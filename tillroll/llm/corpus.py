@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.runtime.scratch import materialize_alone
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`documents`, `pages`, `labels` or `benchmark` from a data folder."""
@@ -43,6 +45,12 @@ def unique_texts(docs: DataFrame) -> DataFrame:
     return unique_documents(docs.select(F.col("doc_id").cast("bigint"), text.alias("text")))
 
 
+def without_documents(docs: DataFrame, find: Callable[[], DataFrame]) -> DataFrame:
+    """The rows whose `doc_id` is not in the result of `find`. Of that search, nothing but those ids stays on disk."""
+    found = materialize_alone(docs.sparkSession, lambda: find().select("doc_id").hint("rebalance"))
+    return docs.join(found, "doc_id", "left_anti").select(*map(quoted, docs.columns))
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of `doc_id`, as text, leaves the remainder `fold`. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

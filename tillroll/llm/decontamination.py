@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import unique_documents
+from tillroll.llm.corpus import unique_documents, without_documents
 from tillroll.operators.joins import join_parent
 from tillroll.runtime.scratch import materialize, scratch_path
 
@@ -87,6 +87,11 @@ def contamination(
     )
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
+    """The rows, with all their columns, of the documents that `contamination` with these `settings` does not flag."""
+    return without_documents(docs, lambda: contamination(docs, benchmark, **settings).where("contaminated"))
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 

@@ -11,11 +11,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import Ragged, ranges
 from tillroll.llm.chunks import Chunks, KeyCounts
-from tillroll.llm.corpus import unique_documents, unique_texts
+from tillroll.llm.corpus import unique_documents, unique_texts, without_documents
 from tillroll.llm.similar_sets import SET_COLUMNS, link_sets, set_columns
 from tillroll.llm.words import shingle_sets, word_hashes
 from tillroll.runtime.scratch import materialize, releasing_shuffles
@@ -54,9 +53,11 @@ def jaccard_components(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """Of each component of `jaccard_components`, the document with the smallest id, with all its columns."""
-    components = jaccard_components(docs, shingle_words, min_percent, count_links=False)
-    later = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return unique_documents(docs).join(materialize(later.hint("rebalance")), "doc_id", "left_anti")
+
+    def later_members() -> DataFrame:
+        return jaccard_components(docs, shingle_words, min_percent, count_links=False).where("doc_id != component_id")
+
+    return without_documents(unique_documents(docs), later_members)
 
 
 def _pruned(sets: Ragged, frequencies: np.ndarray, min_percent: int) -> tuple[Ragged, Ragged]:

@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll.runtime.scratch import materialize
 from tillroll.runtime.shipping import ship_library
@@ -24,18 +23,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, pieces_per_group: int =
     `pieces_per_group`, so each group has the whole corpus's mix of lengths, and is packed on its own by one task. That
     costs about one partly filled sequence per group.
 
-    Repeated pieces are each packed, and pieces of equal length are taken in the order of their hash. Other columns
+    Repeated pieces are each packed, and of equally long pieces the last one read is taken first. Other columns
     pass through, nulls included, but any named like the two new ones are replaced. No pieces give no rows.
     """
     ship_library(pieces.sparkSession)
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
     # The serial number spreads even identical rows over the groups. It is written down so that it never changes.
-    stored = materialize(rows.withColumn("hash", F.xxhash64("piece.length", F.monotonically_increasing_id())))
+    stored = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
     n_groups = max(math.ceil(stored.count() / pieces_per_group), 1)
 
     def pack(group: pa.Table) -> pa.Table:
-        ordered = group["piece"].take(np.argsort(group["hash"].to_numpy())).combine_chunks()
-        lengths = ordered.field("length").to_pylist()
+        group = group.sort_by("serial")
+        lengths = group["length"].to_pylist()
         if not all(length and 0 < length <= capacity for length in lengths):
             raise ValueError(f"every piece needs a length from 1 to {capacity}")
         numbers, offsets = np.empty((2, len(lengths)), np.int64)
@@ -45,11 +44,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, pieces_per_group: int =
                 numbers[member], offsets[member] = number, filled
                 filled += lengths[member]
         sequence_ids = numbers * n_groups + group["group"][0].as_py()
-        return pa.table({"piece": ordered, "sequence_id": sequence_ids, "offset": offsets})
+        return pa.table({"serial": group["serial"], "sequence_id": sequence_ids, "offset": offsets})
 
-    schema = StructType([stored.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
-    groups = stored.withColumn("group", F.pmod("hash", F.lit(n_groups))).repartition(n_groups, "group").groupBy("group")
-    return groups.applyInArrow(pack, schema).select("piece.*", "sequence_id", "offset")
+    dealt = stored.select("serial", "piece.length", F.pmod(F.xxhash64("serial"), F.lit(n_groups)).alias("group"))
+    groups = dealt.repartition(n_groups, "group").groupBy("group")
+    places = groups.applyInArrow(pack, "serial bigint, sequence_id bigint, offset bigint")
+    return stored.join(places, "serial").select("piece.*", "sequence_id", "offset")
 
 
 def token_sequences(packed: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_plan(_documents(spark, data_dir))
+    return pack_pieces(checked_pieces(_documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,10 +122,9 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Qualit
     return fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~in_fold(*QUALITY_HOLD_OUT)))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The packed pieces of these documents, each with a checksum in place of its token ids."""
-    pieces = token_pieces(docs, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """The `token_pieces` of these documents, each with a checksum of its ids."""
+    return token_pieces(docs, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def assign_shards(rows: DataFrame, n_shards: int, key: Sequence[str] = ("doc_id"
     """Add to each row its `row_number`, its `shard` and its `slot` in that shard, gapless from 0.
 
     The shards' row counts are at most one apart. The result depends on `seed` and on the values of `key` alone, not
-    on how the rows are ordered or partitioned. The rows are shuffled once.
+    on how the rows are ordered or partitioned. The rows are shuffled once, by the hash of their whole key, which
+    should therefore tell most of them apart.
 
     Every row gets a slot of its own, whatever its text and even with nulls in its key. Rows that agree in all of
     `key` share their slots in no particular order. Input columns named like the three new ones are replaced, and an
