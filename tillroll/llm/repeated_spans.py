@@ -181,6 +181,8 @@ def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 def _candidates(chunk: pa.Table, counts: KeyCounts, min_length: int, max_count: int) -> _Candidates | None:
     """The chunk's segments whose anchor occurs more than once, if there are any."""
+    # Rows arrive in any order, but a repeated task must cut and fold its segments as the first attempt did.
+    chunk = chunk.select(["address", "doc_id", "text"]).sort_by("doc_id")
     texts, doc_ids = Ragged.of_bytes(chunk["text"]), chunk["doc_id"].to_numpy()
     segments = _segments(texts, min_length)
     frequency = counts(segments.keys)
