@@ -51,7 +51,14 @@ class Chunks:
         self, parcels: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """`work(chunk, its parcels)` for every chunk. The parcels must have been sent on the `route`."""
-        return self._chunks.cogroup(self.route.group(self.route.relay(parcels))).applyInArrow(work, schema)
+
+        def work_and_tidy(chunk: pa.Table, received: pa.Table) -> pa.Table:
+            result = work(chunk, received)
+            # Workers outlive their tasks, and Arrow would keep its freed memory from whatever the executor does next.
+            pa.default_memory_pool().release_unused()
+            return result
+
+        return self._chunks.cogroup(self.route.group(self.route.relay(parcels))).applyInArrow(work_and_tidy, schema)
 
     def with_key_counts(
         self, keys_of: Callable[[pa.Table], np.ndarray], work: Callable[[pa.Table, KeyCounts], pa.Table], schema: str

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from contextlib import contextmanager
 from itertools import chain
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # A worker remembers the ids of the words it has met, until those are this many ids.
 CACHED_IDS = 6 << 20
 
+_IDLE_SECONDS = 3
 _SLICE_BYTES = 2 << 20
 _WORDS_AT_ONCE = 512
 
@@ -46,19 +48,22 @@ def token_pieces(docs: DataFrame, max_length: int = 2048, tokenizer: str | None
     ship_library(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in row_slices(Ragged.of_bytes(batch["text"]).offsets, _SLICE_BYTES):
-                ids = _encoder(path).encode(batch["text"][rows])
-                n_pieces = ids.sizes // max_length + 1
-                row, piece = np.repeat(np.arange(len(n_pieces)), n_pieces), ranges(0, n_pieces)
-                lengths = np.minimum(ids.sizes[row] + 1 - piece * max_length, max_length)
-                yield pa.record_batch({
-                    "doc_id": batch["doc_id"][rows].take(row),
-                    "piece": piece.astype(np.int32),
-                    "start": piece * max_length,
-                    "length": lengths,
-                    "ids": Ragged.of_sizes(np.insert(ids.values, ids.offsets[1:], end_id), lengths).to_binary(),
-                })
+        with _borrowed_encoder(path) as encoder:
+            for batch in batches:
+                for rows in row_slices(Ragged.of_bytes(batch["text"]).offsets, _SLICE_BYTES):
+                    yield pieces(batch["doc_id"][rows], encoder.encode(batch["text"][rows]))
+
+    def pieces(doc_ids: pa.Array, ids: Ragged) -> pa.RecordBatch:
+        n_pieces = ids.sizes // max_length + 1
+        row, piece = np.repeat(np.arange(len(n_pieces)), n_pieces), ranges(0, n_pieces)
+        lengths = np.minimum(ids.sizes[row] + 1 - piece * max_length, max_length)
+        return pa.record_batch({
+            "doc_id": doc_ids.take(row),
+            "piece": piece.astype(np.int32),
+            "start": piece * max_length,
+            "length": lengths,
+            "ids": Ragged.of_sizes(np.insert(ids.values, ids.offsets[1:], end_id), lengths).to_binary(),
+        })
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
@@ -110,6 +115,18 @@ class WordCachingEncoder:
         return Ragged.of_sizes(np.array(encoding.ids, "<u4"), sizes)
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> WordCachingEncoder:
-    return WordCachingEncoder(path)
+_idle_encoders: dict[str, tuple[WordCachingEncoder, Timer]] = {}
+
+
+@contextmanager
+def _borrowed_encoder(path: str) -> Iterator[WordCachingEncoder]:
+    """The worker's encoder. It keeps its words for the next task, and gives up their memory if none comes soon."""
+    encoder, expiry = _idle_encoders.pop(path, None) or (WordCachingEncoder(path), None)
+    if expiry:
+        expiry.cancel()
+    yield encoder
+    expiry = Timer(_IDLE_SECONDS, _idle_encoders.pop, (path, None))
+    expiry.daemon = True
+    _idle_encoders[path] = encoder, expiry
+    expiry.start()
+    pa.default_memory_pool().release_unused()
