@@ -33,7 +33,7 @@ from tillroll.llm.corpus import let, unique_texts
 from tillroll.llm.similar_sets import SET_COLUMNS, link_sets, set_columns
 from tillroll.llm.words import shingle_sets, word_bounds, word_hashes
 from tillroll.operators.joins import join_parent
-from tillroll.runtime.scratch import materialize, releasing_shuffles
+from tillroll.runtime.scratch import materialize, materialize_alone, releasing_shuffles
 
 _SHINGLES_AT_ONCE = 1 << 16
 _PLACE = "doc_id bigint, start bigint, end bigint"
@@ -128,10 +128,15 @@ def remove_duplicate_paragraphs(docs: DataFrame, **settings: float) -> DataFrame
     A null text is an empty one; texts are read whole. Rows that share a `doc_id` are one document and rows without one
     are left out. An empty table stays empty. Other columns are ignored.
     """
-    removals = duplicate_parts(docs, **settings).groupBy("part.doc_id").agg(
-        F.count_if("is_paragraph").alias("n_paragraphs"),
-        *(F.sort_array(F.collect_list(f"part.{bound}")).alias(f"{bound}s") for bound in ("start", "end")),
-    )
+
+    def parts_by_document() -> DataFrame:
+        return duplicate_parts(docs, **settings).groupBy("part.doc_id").agg(
+            F.count_if("is_paragraph").alias("n_paragraphs"),
+            *(F.sort_array(F.collect_list(f"part.{bound}")).alias(f"{bound}s") for bound in ("start", "end")),
+        )
+
+    with releasing_shuffles(docs.sparkSession):
+        removals = materialize_alone(docs.sparkSession, parts_by_document)
     starts, ends = (F.coalesce(bounds, F.array()) for bounds in ("starts", "ends"))
 
     def kept(data: Column) -> Column:
