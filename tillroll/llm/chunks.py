@@ -17,20 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.llm.arrays import positions_in, run_starts
+from tillroll.llm.corpus import text_bytes
 from tillroll.llm.parcels import PARCELS, Route, address_of, opened
 from tillroll.runtime.shipping import ship_library
 
 # The text that a task holds at once. Its arrays take some twenty times as much memory.
 CHUNK_BYTES = 8 << 20
 _MIN_CHUNK_BYTES = 256 << 10
-_ROW_BYTES = 32
 
 KeyCounts = Callable[[np.ndarray], np.ndarray]
 
 
 def count_chunks(docs: DataFrame) -> int:
     """How many chunks the measured texts need, and for a small corpus enough to occupy all cores."""
-    n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 1
+    n_bytes = max(text_bytes(docs), 1)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     return max(math.ceil(n_bytes / CHUNK_BYTES), min(2 * cores, math.ceil(n_bytes / _MIN_CHUNK_BYTES)))
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillroll.runtime.scratch import materialize_alone
 
+_ROW_BYTES = 32
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`documents`, `pages`, `labels` or `benchmark` from a data folder."""
@@ -45,6 +47,11 @@ def unique_texts(docs: DataFrame) -> DataFrame:
     return unique_documents(docs.select(F.col("doc_id").cast("bigint"), text.alias("text")))
 
 
+def text_bytes(docs: DataFrame) -> int:
+    """The measured size of all texts, with a little for each row."""
+    return docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
+
+
 def without_documents(docs: DataFrame, find: Callable[[], DataFrame]) -> DataFrame:
     """The rows whose `doc_id` is not in the result of `find`. Of that search, nothing but those ids stays on disk."""
     found = materialize_alone(docs.sparkSession, lambda: find().select("doc_id").hint("rebalance"))

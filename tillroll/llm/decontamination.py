@@ -1,10 +1,10 @@
 """Finding benchmark text in a training corpus with a positional inverted index.
 
-The index is a table of postings, written once and searched for any number of benchmarks. It is partitioned by
-document, and each part is sorted into posting lists by term, so building it takes no shuffle and the list of a common
-word is spread over all parts. A phrase is found by intersecting its terms' lists, each shifted by the term's offset in
-the phrase. The two rarest lists go first, so the long ones are consulted only for the few places that remain.
-Everything here is a built-in Spark operation.
+The index is a table of postings, written once and searched for any number of benchmarks. The documents are dealt into
+small segments, each of which is sorted into posting lists by term, so sorts are small and the list of a common word is
+spread over all segments. A phrase is found by intersecting its terms' lists, each shifted by the term's offset in the
+phrase. The two rarest lists go first, so the long ones are consulted only for the few places that remain. Everything
+here is a built-in Spark operation.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import unique_documents, without_documents
+from tillroll.llm.corpus import text_bytes, unique_documents, without_documents
 from tillroll.operators.joins import join_parent
-from tillroll.runtime.scratch import materialize, scratch_path
+from tillroll.runtime.scratch import materialize, releasing_shuffles, scratch_path
 
 # A word is a run of ASCII letters and digits and of characters beyond ASCII. Listed one by one, Java looks the former
 # up in a bitmap; ranges it would try in turn.
@@ -25,6 +25,11 @@ _WORD = rf"[{string.ascii_letters}{string.digits}\x{{80}}-\x{{10FFFF}}]++"
 # The terms of a phrase that were found are tracked in the bits of one integer.
 MAX_WINDOW = 62
 
+# The postings of this much text take about 60 MB to sort. Beyond 4 TB segments grow, and sorts may spill.
+SEGMENT_BYTES = 4 << 20
+MAX_SEGMENTS = 1 << 20
+SEGMENTS_PER_FILE = 16
+
 # A table is broadcast if its rows, written out as JSON, measure at most this. A larger one is shuffled.
 BROADCAST_BYTES = 32 << 20
 
@@ -35,11 +40,19 @@ def build_index(docs: DataFrame, target: str | None = None) -> DataFrame:
     A `term` is the 64-bit hash of a word with A to Z in lower case. A document without words, such as one with a null
     text, has one posting with a null term.
     """
-    words = F.posexplode_outer(_words("text")).alias("position", "term")
-    postings = unique_documents(docs.select("doc_id", "text")).select("doc_id", words)
-    postings = postings.withColumn("term", _term(F.col("term"))).sortWithinPartitions("term")
+    texts = unique_documents(docs.select("doc_id", "text"))
+    n_segments = min(text_bytes(texts) // SEGMENT_BYTES + 1, MAX_SEGMENTS)
+    n_files = max(n_segments // SEGMENTS_PER_FILE, 3 * docs.sparkSession.sparkContext.defaultParallelism)
+    postings = (
+        texts.repartition(n_segments, "doc_id")
+        .select("doc_id", F.posexplode_outer(_words("text")).alias("position", "term"))
+        .withColumn("term", _term(F.col("term")))
+        .sortWithinPartitions("term")
+        .coalesce(n_files)
+    )
     path = target or scratch_path(docs.sparkSession, "postings")
-    postings.write.parquet(path, compression="zstd")
+    with releasing_shuffles(docs.sparkSession):
+        postings.write.parquet(path, compression="zstd")
     return docs.sparkSession.read.schema(postings.schema).parquet(path)
 
 
