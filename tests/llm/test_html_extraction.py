@@ -10,6 +10,7 @@ from random import Random
 import pytest
 
 from tests.llm.made_up import prose, with_clashing_columns
+from tests.llm.page_layouts import LAYOUTS, laid_out
 from tests.support.tables import bag, read_rows
 from tillroll.llm.html_extraction import extract_main_text, main_text
 from tillroll.llm.queries import page_texts
@@ -36,12 +37,26 @@ MENU = '<div><a href="/">Home</a> <a href="/shop">Shop</a></div>'
     (f"<main><p>{FIRST}</p><article>A teaser</article></main>", [FIRST]),
     (f"<article><h1>T</h1><p>{FIRST}<article><p>{OTHER}<p>{OTHER}</article></article>", ["T", FIRST]),
     (f"<form><nav>{OTHER}</nav><h1>T</h1><p>{FIRST}<p>{SECOND}</form>", ["T", FIRST, SECOND]),
+    (f"<div><div><h1>T</h1><p>Lead.</div><div><p>{FIRST}<p>{SECOND}</div></div><div><h3>About</h3><p>{OTHER}</div>",
+     ["T", "Lead.", FIRST, SECOND]),
+    (f"<section><h1>T</h1><p>{FIRST}</section><section><h2>More</h2><p>{SECOND}</section>{MENU}",
+     ["T", FIRST, "More", SECOND]),
+    (f"<article><p>{FIRST}<h2>Related posts</h2><h3>One</h3><p>{OTHER}<h2>Comments on tax</h2><p>{SECOND}</article>",
+     [FIRST, "Comments on tax", SECOND]),
+    (f"<div><h1>A</h1><p>{FIRST}</div><div><h1>B</h1><p>{SECOND}</div>{MENU}", ["A", FIRST, "B", SECOND]),
     (MENU, []),
 ], ids=lambda value: "page" if isinstance(value, str) else len(value))
 def test_main_text(page, blocks):
     assert main_text(page) == "\n".join(blocks)
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_article_is_found_whatever_the_layout(layout):
+    random = Random(1)
+    paragraphs = ["Short & sweet.", *(prose(random, 50) for _ in range(4)), " ".join(map(str, range(40))), "The end."]
+    assert main_text(laid_out(layout, random, "A title", paragraphs)) == "\n".join(["A title", *paragraphs])
+
+
 def test_odd_pages(frame):
     rows = [(1, None), (2, ""), (3, "<"), (None, FIRST), (4, FIRST), (4, FIRST), (5, f"<div><b>{FIRST}" * 20_000)]
     result = extract_main_text(with_clashing_columns(frame(rows, "page_id bigint, html string"), "text"))

@@ -20,15 +20,24 @@ _UNSEEN_TAGS = frozenset(
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 
+# The elements whose end tag may be left out before a start tag.
+_ENDED_BY_START_OF = {
+    "dd": ("dd", "dt"), "dt": ("dd", "dt"), "li": ("li",),
+    "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr"),
+}
+
 # ARIA roles, and the words in class names and ids, with which pages commonly mark what surrounds their content.
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer gdpr "
-    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sharing sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts announcement aside banner breadcrumb breadcrumbs comment comments "
+    "consent cookie cookies copyright discussion foot footer gdpr header masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply share sharing side sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar".split()
 )
+# The words with which they commonly name the content itself.
+_CONTENT_NAMES = frozenset("article content entry main post story".split())
 # A class name with one of these words, such as `has-sidebar` or `tag-social`, describes its element's content.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
@@ -56,9 +65,31 @@ class Block(NamedTuple):
     link_density: float
     place: Place
 
+    def placed(self, **marks: int) -> Block:
+        """The block with these fields of its place changed."""
+        return self._replace(place=self.place._replace(**marks))
+
+
+class Element(NamedTuple):
+    """A block-level element, with the indexes of the `blocks` in it. It `is_named` if its names suggest content."""
+
+    block_id: int
+    parent_block_id: int
+    tag: str
+    classes: str
+    is_named: bool
+    blocks: range
+
+
+class Page(NamedTuple):
+    """Blocks in page order, and the elements that hold any, inner before outer. The last is the page itself."""
+
+    blocks: list[Block]
+    elements: list[Element]
 
-def page_blocks(html: str) -> list[Block]:
-    """The visible blocks of a page in order, with references decoded and white space collapsed.
+
+def parse_page(html: str) -> Page:
+    """The visible blocks of a page, with references decoded and white space collapsed.
 
     Any text is accepted: an element that is never closed ends with its parent, and a stray end tag is ignored.
     """
@@ -66,15 +97,16 @@ def page_blocks(html: str) -> list[Block]:
     # Browsers read a marked section as a comment; the parser would raise on one that it does not know.
     parser.feed(html.replace("<![", "<! ["))
     parser.close()
-    parser.end_block()
-    return parser.blocks
+    return Page(parser.blocks, parser.elements)
 
 
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
+        self.elements: list[Element] = []
         self._open = [Place()]
+        self._open_elements = [Element(0, -1, "", "", False, range(0))]
         self._n_open: Counter[str] = Counter()
         self._element_ids = count(1)
         self._pieces: list[tuple[str, Place]] = []
@@ -82,24 +114,23 @@ class _BlockParser(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:
-            self.end_block()
+            self._end_block()
             self._close("p")
-            if tag in ("dd", "dt", "li", "td", "th") and self._open[-1].block_tag == tag:
-                self._close(tag)
+            while self._open[-1].block_tag in _ENDED_BY_START_OF.get(tag, ()):
+                self._close(self._open[-1].block_tag)
         elif tag == "a":
             self._close("a")
         elif tag == "br":
             if self._after_break:
-                self.end_block()
+                self._end_block()
             self.handle_data(" ")
             self._after_break = True
         if tag not in _VOID_TAGS:
-            self._open.append(self._entered(tag, {name: value or "" for name, value in attrs}))
-            self._n_open[tag] += 1
+            self._enter(tag, {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
-            self.end_block()
+            self._end_block()
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
@@ -107,7 +138,18 @@ class _BlockParser(HTMLParser):
             self._pieces.append((data, self._open[-1]))
             self._after_break = self._after_break and data.isspace()
 
-    def end_block(self) -> None:
+    def close(self) -> None:
+        super().close()
+        self._end_block()
+        while self._open_elements:
+            self._end_element()
+
+    def _end_element(self) -> None:
+        element = self._open_elements.pop()
+        if blocks := range(element.blocks.start, len(self.blocks)):
+            self.elements.append(element._replace(blocks=blocks))
+
+    def _end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
         if any(data.strip() and not place.furniture_id for data, place in pieces):
             pieces = [(data, place) for data, place in pieces if not place.furniture_id]
@@ -119,10 +161,22 @@ class _BlockParser(HTMLParser):
         while self._n_open[tag]:
             closed = self._open.pop().tag
             self._n_open[closed] -= 1
+            if closed in _BLOCK_TAGS:
+                self._end_element()
             if closed == tag:
                 return
 
-    def _entered(self, tag: str, attributes: dict[str, str]) -> Place:
+    def _enter(self, tag: str, attributes: dict[str, str]) -> None:
+        names = set() if tag in ("html", "body") else _name_words(attributes)
+        place = self._place_in(tag, attributes, names)
+        self._open.append(place)
+        self._n_open[tag] += 1
+        if tag in _BLOCK_TAGS:
+            is_named, here = not names.isdisjoint(_CONTENT_NAMES), range(len(self.blocks), len(self.blocks))
+            classes = attributes.get("class", "")
+            self._open_elements.append(Element(place.block_id, place.parent_block_id, tag, classes, is_named, here))
+
+    def _place_in(self, tag: str, attributes: dict[str, str], names: set[str]) -> Place:
         outer, role, own_id = self._open[-1], attributes.get("role", "").lower(), next(self._element_ids)
         is_main, is_article = "main" in (tag, role), "article" in (tag, role)
         is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "").lower()
@@ -130,7 +184,7 @@ class _BlockParser(HTMLParser):
             outer = outer._replace(block_tag=tag, block_id=own_id, parent_block_id=outer.block_id)
         if is_main:
             outer = outer._replace(furniture_id=0)
-        elif _is_furniture(tag, role, attributes, bool(outer.content_id)):
+        elif _is_furniture(tag, role, names, bool(outer.content_id)):
             outer = outer._replace(furniture_id=own_id)
         return outer._replace(
             tag=tag,
@@ -141,12 +195,17 @@ class _BlockParser(HTMLParser):
         )
 
 
-def _is_furniture(tag: str, role: str, attributes: dict[str, str], in_content: bool) -> bool:
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    """The words of an element's class names, id and microdata property that say what the element is."""
+    found = set()
+    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "itemprop")).split():
+        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
+        if words.isdisjoint(_QUALIFIERS):
+            found |= words
+    return found
+
+
+def _is_furniture(tag: str, role: str, names: set[str], in_content: bool) -> bool:
     """Whether an element's markup sets it apart from the content. An article's own header holds its headline."""
-    marks = {tag} & _FURNITURE_TAGS | {role} & _FURNITURE_ROLES
-    if tag not in ("html", "body"):
-        for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-            words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
-            if words.isdisjoint(_QUALIFIERS):
-                marks |= words & _FURNITURE_NAMES
+    marks = {tag} & _FURNITURE_TAGS | {role} & _FURNITURE_ROLES | names & _FURNITURE_NAMES
     return bool(marks - {"header"} if in_content else marks)

@@ -6,7 +6,6 @@ blocks that are too short or too unusual to judge the label of their nearest dec
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -15,12 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.html_blocks import Block, page_blocks
+from tillroll.llm.html_blocks import Block, parse_page
+from tillroll.llm.html_regions import candidate_blocks
 from tillroll.llm.stop_words import STOP_WORDS
 from tillroll.runtime.shipping import ship_library
 
-_MARKUP_WEIGHT = 20
-
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -62,7 +60,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    labelled = [(block, _own_label(block, rules)) for block in _candidates(_unwrapped(page_blocks(html)))]
+    labelled = [(block, _own_label(block, rules)) for block in candidate_blocks(parse_page(html))]
     if all(label is not Label.GOOD for _, label in labelled):
         labelled = [(block, Label.GOOD if label is Label.NEAR_GOOD else label) for block, label in labelled]
     before, after = _last_decided(labelled), _last_decided(reversed(labelled))[::-1]
@@ -71,37 +69,6 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     )
 
 
-def _unwrapped(blocks: list[Block]) -> list[Block]:
-    """The blocks without the mark of a form or the like that holds both the headline and most of the text."""
-    lengths = Counter()
-    for block in blocks:
-        lengths[block.place.furniture_id] += len(block.text)
-    headed = {block.place.furniture_id for block in blocks if block.place.block_tag == "h1"}
-    wrapper = next((element for element in headed if element and 2 * lengths[element] > lengths.total()), None)
-    return [
-        block._replace(place=block.place._replace(furniture_id=0)) if block.place.furniture_id == wrapper else block
-        for block in blocks
-    ]
-
-
-def _candidates(blocks: list[Block]) -> list[Block]:
-    """Where a page marks its content only that competes, and an advert inside it does not part two paragraphs.
-
-    Teasers and comments are often marked as articles too. The element with the most text wins, where an article counts
-    for more than the rest of a main element, and one with a headline for more than one without.
-    """
-    marked = [block for block in blocks if block.place.content_id and not block.place.furniture_id]
-    headed = {block.place.content_id for block in marked if block.place.block_tag == "h1" and block.place.in_article}
-    weights = Counter()
-    for text, _, place in marked:
-        weights[place.content_id] += len(text) * _MARKUP_WEIGHT ** (place.in_article + (place.content_id in headed))
-    chosen = max(weights, key=weights.get, default=None)
-    return [
-        block for block in marked
-        if block.place.content_id == chosen or (block.place.block_tag == "h1" and not block.place.in_article)
-    ] or blocks
-
-
 def _own_label(block: Block, rules: BlockRules) -> Label:
     """The first pass: what a block is, judged without its neighbours."""
     in_article = bool(block.place.content_id)
