@@ -91,3 +91,15 @@ def test_the_job_on_the_sample_corpus(spark, shared_data):
         (doc_id, n_bytes, n_bytes - len(kept), len(spans), sha256(kept).hexdigest())
         for doc_id, (n_bytes, spans, kept) in expected(rows, 100).items()
     )
+
+
+def test_columns_of_any_type_pass_through(docs):
+    rows = docs([(1, "one"), (1, "one"), (2, "two")]).selectExpr(
+        "*",
+        "timestamp_seconds(doc_id) AS fetched",
+        "timestamp_ntz'2025-01-02 03:04:05' AS written",
+        "map('seen', array(timestamp_seconds(doc_id))) AS history",
+        "1.50 AS weight",
+    )
+    result = remove_repeated_spans(rows, details=False).select(rows.columns)
+    assert result.orderBy("doc_id").collect() == rows.orderBy("doc_id").collect()[1:]

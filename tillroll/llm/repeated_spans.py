@@ -17,6 +17,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tillroll.llm.arrays import (
@@ -69,7 +70,7 @@ def remove_repeated_spans(
     others = F.struct(*map(quoted, docs.drop(*added).columns)).alias("others")
     texts = unique_documents(docs).select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), others)
     chunks = Chunks(texts)
-    route = chunks.route
+    route, others_type = chunks.route, to_arrow_type(texts.schema["others"].dataType)
 
     def anchors(chunk: pa.Table) -> np.ndarray:
         return _segments(Ragged.of_bytes(chunk["text"]), min_length).keys
@@ -86,9 +87,13 @@ def remove_repeated_spans(
         spans = _search_shard(_Candidates(*opened(received)), min_length)
         return route.send(address_of(received), spans.chunk, *spans)
 
+    def cut(chunk: pa.Table, received: pa.Table) -> pa.Table:
+        # Spark hands timestamps over in the session's time zone, but takes them back only in UTC.
+        return _cut(chunk, received).add_column(0, "others", chunk["others"].cast(others_type))
+
     shards = route.group(route.relay(chunks.with_key_counts(anchors, candidates, PARCELS), _folded))
-    cut = chunks.receive(shards.applyInArrow(search, PARCELS), _cut, StructType([texts.schema["others"], *result]))
-    return cut.select("others.*", *added)
+    rows = chunks.receive(shards.applyInArrow(search, PARCELS), cut, StructType([texts.schema["others"], *result]))
+    return rows.select("others.*", *added)
 
 
 class _Segments(NamedTuple):
@@ -255,7 +260,6 @@ def _cut(chunk: pa.Table, received: pa.Table) -> pa.Table:
         wide_ends += (wide_ends < texts.offsets[doc + 1]) & _continues_character(texts.values, wide_ends)
     ranges_removed = pa.StructArray.from_arrays([spans.start, spans.start + spans.length], ["start", "end"])
     return pa.table({
-        "others": chunk["others"],
         "text": without(np.maximum(wide_starts, np.append(0, wide_ends)[:-1]), wide_ends).view(pa.string()),
         "n_bytes": texts.sizes,
         "spans": pa.ListArray.from_arrays(pa.array(span_offsets, pa.int32()), ranges_removed),
