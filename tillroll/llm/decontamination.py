@@ -30,7 +30,7 @@ SEGMENT_BYTES = 4 << 20
 MAX_SEGMENTS = 1 << 20
 SEGMENTS_PER_FILE = 16
 
-# A table is broadcast if its rows, written out as JSON, measure at most this. A larger one is shuffled.
+# A table is broadcast if its rows, written out as JSON, measure at most this. A larger one is joined salted.
 BROADCAST_BYTES = 32 << 20
 
 
@@ -64,8 +64,7 @@ def find_matches(postings: DataFrame, benchmark: DataFrame, window: int = 13, sl
     finds passages with a word inserted or two swapped. In an `exact` match every word is in its place.
     """
     phrases = materialize(_phrases(benchmark, window))
-    items = _broadcast_if_small(phrases.select("phrase", "item_id"))
-    found = _occurrences(postings, phrases, slop).join(items, "phrase")
+    found = _joined(_occurrences(postings, phrases, slop), phrases.select("phrase", "item_id"), "phrase")
     return found.select("doc_id", "item_id", "start", "length", "exact").distinct()
 
 
@@ -133,9 +132,9 @@ def _search_plans(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     A phrase with a term that the corpus lacks cannot occur, and has no plan.
     """
     terms = phrases.select("phrase", "terms").distinct().select("*", F.posexplode("terms").alias("offset", "term"))
-    vocabulary = _broadcast_if_small(phrases.select(F.explode("terms").alias("term")).distinct())
-    frequencies = materialize(postings.join(vocabulary, "term", "left_semi").groupBy("term").count())
-    ranked = join_parent(terms, _broadcast_if_small(frequencies), "term").groupBy("phrase", "terms").agg(
+    lists = _narrowed(postings, phrases.select(F.explode("terms").alias("term")))
+    frequencies = materialize(lists.groupBy("term").count())
+    ranked = _joined(terms, frequencies, "term").groupBy("phrase", "terms").agg(
         F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("by_rarity")
     )
     rarest = F.col("by_rarity")[0]
@@ -152,11 +151,11 @@ def _search_plans(postings: DataFrame, phrases: DataFrame) -> DataFrame:
 
 def _candidates(postings: DataFrame, plans: DataFrame, slop: int) -> DataFrame:
     """The intersection of the two rarest lists. Overlapping phrases mostly share these, and are searched together."""
-    pairs = _broadcast_if_small(plans.select("rarest", F.col("second").alias("term"), "gap").distinct())
-    anchors = postings.select("doc_id", F.col("term").alias("rarest"), F.col("position").alias("anchor"))
-    wanted = anchors.join(pairs, "rarest").withColumn("expected", F.col("anchor") + F.col("gap"))
-    second_lists = postings.join(pairs, "term", "left_semi")
-    found = _near(wanted, second_lists, slop)
+    pairs = plans.select("rarest", F.col("second").alias("term"), "gap").distinct()
+    rarest_lists = _narrowed(postings, plans.select(F.col("rarest").alias("term")))
+    anchors = rarest_lists.select("doc_id", F.col("term").alias("rarest"), F.col("position").alias("anchor"))
+    wanted = _joined(anchors, pairs, "rarest").withColumn("expected", F.col("anchor") + F.col("gap"))
+    found = _near(wanted, _narrowed(postings, pairs.select("term")), slop)
     return found.select("doc_id", "anchor", "rarest", F.col("term").alias("second"), "gap").distinct()
 
 
@@ -164,17 +163,15 @@ def _occurrences(postings: DataFrame, phrases: DataFrame, slop: int) -> DataFram
     """The places where all terms of a phrase are found: `doc_id`, `phrase`, `start`, `length` and `exact`."""
     plans = materialize(_search_plans(postings, phrases))
     candidates = materialize(_candidates(postings, plans, slop))
-    wanted = candidates.join(_broadcast_if_small(plans), ["rarest", "second", "gap"]).select(
+    wanted = _joined(candidates, plans, "rarest", "second", "gap").select(
         "doc_id",
         "phrase",
         (F.col("anchor") - F.col("offset")).alias("start"),
         F.size("terms").alias("length"),
         F.posexplode("terms").alias("place", "term"),
     )
-    of_candidates = postings
-    for needed in (plans.select(F.explode("terms").alias("term")), candidates.select("doc_id")):
-        if _is_small(distinct := needed.distinct()):
-            of_candidates = of_candidates.join(F.broadcast(distinct), distinct.columns, "left_semi")
+    lists = _narrowed(postings, plans.select(F.explode("terms").alias("term")))
+    of_candidates = _narrowed(lists, candidates.select("doc_id"))
     found = _near(wanted.withColumn("expected", F.col("start") + F.col("place")), of_candidates, slop)
 
     def all_terms(condition: str) -> Column:
@@ -219,5 +216,14 @@ def _is_small(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
 
 
-def _broadcast_if_small(rows: DataFrame) -> DataFrame:
-    return F.broadcast(rows) if _is_small(rows) else rows
+def _narrowed(postings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The postings with a wanted value, or all if there are too many values to broadcast. Nothing is shuffled."""
+    values = wanted.distinct()
+    return postings.join(F.broadcast(values), values.columns, "left_semi") if _is_small(values) else postings
+
+
+def _joined(rows: DataFrame, table: DataFrame, *on: str) -> DataFrame:
+    """An inner join in which no common term or phrase gathers its rows in one task."""
+    if _is_small(table):
+        return rows.join(F.broadcast(table), list(on))
+    return join_parent(materialize(rows), table, on)
