@@ -44,6 +44,7 @@ MENU = '<div><a href="/">Home</a> <a href="/shop">Shop</a></div>'
     (f"<article><p>{FIRST}<h2>Related posts</h2><h3>One</h3><p>{OTHER}<h2>Comments on tax</h2><p>{SECOND}</article>",
      [FIRST, "Comments on tax", SECOND]),
     (f"<div><h1>A</h1><p>{FIRST}</div><div><h1>B</h1><p>{SECOND}</div>{MENU}", ["A", FIRST, "B", SECOND]),
+    (f"<div>{f'<p>{FIRST}' * 4}</div>{MENU}<div><h1>About</h1>A shop</div>{MENU}", [FIRST] * 4),
     (MENU, []),
 ], ids=lambda value: "page" if isinstance(value, str) else len(value))
 def test_main_text(page, blocks):

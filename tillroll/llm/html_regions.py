@@ -16,6 +16,9 @@ _INFERRED = -1
 # An unmarked element is taken for the article only if it holds over this share of the prose after the headline.
 _MIN_ARTICLE_SHARE = 1 / 3
 
+# A heading is no headline if most of the page's prose, and more than this many characters of it, come before it.
+_MAX_PREAMBLE = 1000
+
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # How the headings over reader comments and reading suggestions are worded in English, French, German and Spanish.
@@ -96,6 +99,8 @@ def _article_span(blocks: list[Block], elements: list[Element]) -> range:
     """
     prose_before = [0, *accumulate(map(_prose_length, blocks))]
     headlines = [index for index, block in enumerate(blocks) if _is_headline(block)]
+    if headlines and prose_before[headlines[0]] > max(_MAX_PREAMBLE, prose_before[-1] / 2):
+        headlines = []
     if headlines:
         around = [element for element in elements if headlines[0] in element.blocks and headlines[-1] in element.blocks]
     else:
