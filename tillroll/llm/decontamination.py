@@ -163,7 +163,9 @@ def _occurrences(postings: DataFrame, phrases: DataFrame, slop: int) -> DataFram
     """The places where all terms of a phrase are found: `doc_id`, `phrase`, `start`, `length` and `exact`."""
     plans = materialize(_search_plans(postings, phrases))
     candidates = materialize(_candidates(postings, plans, slop))
-    wanted = _joined(candidates, plans, "rarest", "second", "gap").select(
+    # A stored candidate takes a few bytes but becomes dozens of rows, so its file's size is no guide to the work.
+    n_partitions = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = _joined(candidates.repartition(n_partitions, "doc_id", "anchor"), plans, "rarest", "second", "gap").select(
         "doc_id",
         "phrase",
         (F.col("anchor") - F.col("offset")).alias("start"),
