@@ -11,8 +11,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.plans import physical_plans, shuffled
 from tests.support.tables import bag
 from tillroll.model import MONEY
+from tillroll.operators import dependencies
 from tillroll.operators.components import connected_components
 from tillroll.operators.dependencies import key_dependencies
 from tillroll.operators.firsts import first_rows
@@ -83,6 +85,29 @@ def test_key_dependencies_by_hand(frame, either_plan):
     ]
 
 
+def test_key_dependencies_of_hot_and_ordinary_keys_match_brute_force(frame, either_plan, monkeypatch):
+    monkeypatch.setattr(dependencies, "MAX_GATHERED_ROWS", 20)
+    random, names = Random(5), ["id", "text", "number"]
+    texts, numbers = ["a", "A", "a ", "", None], [0, 1, 2, None]
+    cells = [(int(random.paretovariate(0.5)), random.choice(texts), random.choice(numbers)) for _ in range(600)]
+
+    def expected(key: int, column: int) -> tuple:
+        pairs = Counter((row[key], row[column]) for row in cells if None not in (row[key], row[column]))
+        groups = [[n for (own, _), n in pairs.items() if own == value] for value in {own for own, _ in pairs}]
+        n_broken, n_off = sum(len(counts) > 1 for counts in groups), pairs.total() - sum(map(max, groups))
+        return names[key], names[column], pairs.total(), len(groups), n_broken, n_off, n_broken == 0
+
+    found = key_dependencies(frame(cells, "id bigint, text string, number int"), names[:2], names)
+    assert bag(found) == Counter(expected(key, column) for key in range(2) for column in range(3) if key != column)
+
+
+def test_key_dependencies_shuffle_rows_and_not_cells(spark, frame):
+    names = ["id", *(f"value_{number}" for number in range(12))]
+    rows = frame([(row // 3, *[row] * 12) for row in range(3000)], ", ".join(f"{name} int" for name in names))
+    plans = physical_plans(spark, lambda: key_dependencies(rows, ["id"], names))
+    assert shuffled(plans, "shuffleRecordsWritten") < 2 * 3000
+
+
 def test_a_short_range_of_a_large_export_prunes_the_stored_keys(spark):
     batch = spark.range(20_000_000).where("id BETWEEN 70 AND 90")
     assert near_keys(spark.range(5_000_000), batch, "id").count() == 21

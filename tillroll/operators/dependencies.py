@@ -6,13 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType
 
-from tillroll.operators.joins import narrowed_to
+from tillroll.operators.joins import join_parent
 from tillroll.operators.profiling import cell_slots
-from tillroll.runtime.scratch import materialize
-from tillroll.runtime.sizing import spread
+from tillroll.operators.reshape import union_tagged
+from tillroll.runtime.scratch import materialize, releasing_shuffles
+from tillroll.runtime.sizing import is_small, materialize_sparse
 
-_KEY = ["_key_no", "_key_number", "_key_text"]
+# A key with more rows than this is counted by many tasks instead of one. It spreads work, and never changes a result.
+MAX_GATHERED_ROWS = 10_000
 
 
 def inconsistent_keys(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
@@ -57,30 +60,69 @@ def _filled_pairs(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
 def _repeats(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key column and column, what the keys with several rows contribute; `n_repeats` are rows beyond a first.
 
-    All key columns share each pass. The values of a hot key are counted all over the cluster, and only maxima meet.
-    A key with one row breaks nothing, so where repeated keys are few the cells of the others are never looked at.
+    The key columns take turns, so the disk never holds more than one shuffled copy of the rows.
     """
+    with releasing_shuffles(rows.sparkSession):
+        return union_tagged({key: materialize(_repeats_of(rows, key, columns)) for key in keys}, "key_column")
+
+
+def _repeats_of(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The `_repeats` of one key column. Rows are shuffled whole, as a row per cell takes many times the space."""
+    cells = [f"_cell_{number}" for number in range(len(columns))]
+    keyed = rows.select(*(_comparable(rows, name) for name in (key, *columns))).toDF("_key", *cells)
+    keyed = keyed.where("_key IS NOT NULL")
+    repeated = materialize(keyed.groupBy("_key").count().where("count > 1"))
+    is_hot = F.col("count") > MAX_GATHERED_ROWS
+    hot = materialize_sparse(repeated.where(is_hot))
+    # A key with one row breaks nothing, so where repeated keys are few the rows of the others are not shuffled.
+    if is_small(repeated):
+        ordinary = join_parent(keyed, repeated.where(~is_hot), "_key", "left_semi")
+    else:
+        ordinary = join_parent(keyed, hot, "_key", "left_anti")
+    tallies = _gathered_tallies(ordinary, cells)
+    if not hot.isEmpty():
+        tallies = tallies.unionByName(_spread_tallies(join_parent(keyed, hot, "_key", "left_semi"), cells))
+    totals = tallies.groupBy("pos").agg(
+        F.expr("sum(n_rows - 1) AS n_repeats"),
+        F.expr("count_if(n_usual < n_rows) AS n_broken_keys"),
+        F.expr("sum(n_rows - n_usual) AS n_rows_off"),
+    )
+    return totals.withColumn("column_name", F.get(F.lit(list(columns)), "pos")).drop("pos")
+
+
+def _comparable(rows: DataFrame, column: str) -> Column:
+    """The column in a type that can be sorted: exact numbers and dates as they are, and all else as text."""
+    kind, value = rows.schema[column].dataType, F.col(f"`{column}`")
+    return value if isinstance(kind, (IntegralType, DecimalType, DateType)) else value.cast("string")
 
-    def cells_of(names: Sequence[str]) -> Column:
-        slots = (cell_slots(rows, name) for name in names)
-        return F.array(*(F.struct(number.alias("number"), text.alias("text")) for number, text in slots))
 
-    def each_filled(frame: DataFrame, cells: str, names: Sequence[str]) -> DataFrame:
-        others = frame.drop(cells).columns
-        exploded = frame.select(*others, F.posexplode(cells)).select(*others, "pos", "col.*")
-        return exploded.dropna("all", subset=["number", "text"]).toDF(*others, *names)
+def _gathered_tallies(keyed: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """Per key and filled cell, by its `pos`: the `n_rows` with a value, of which `n_usual` have the most frequent.
+
+    Each key's values are sorted in one task, where the most frequent is the longest run.
+    """
 
-    slotted = spread(rows, keys[0]).select(cells_of(keys).alias("_keys"), cells_of(columns).alias("_cells"))
-    keyed = each_filled(slotted, "_keys", _KEY)
-    repeated = materialize(keyed.groupBy(*_KEY).count().where("count > 1").drop("count"))
-    key_name, column_name = F.get(F.lit(list(keys)), "_key_no"), F.get(F.lit(list(columns)), "_column_no")
+    def tally(values: str) -> Column:
+        longer = f"(best, at) -> if({values}[at] = {values}[at - best], best + 1, best)"
+        longest_run = f"aggregate(sequence(1, size({values}) - 1), 1, {longer})"
+        n_usual = f"if(get({values}, 0) <=> try_element_at({values}, -1), size({values}), {longest_run})"
+        return F.expr(f"struct(size({values}) AS n_rows, {n_usual} AS n_usual)")
+
+    lists = (F.sort_array(F.collect_list(cell)).alias(cell) for cell in cells)
+    # Lists that are begun ahead of the shuffle would be larger than the rows they hold.
+    gathered = keyed.repartition("_key").groupBy("_key").agg(*lists)
+    tallies = gathered.select(F.array(*map(tally, cells)).alias("tallies"))
+    return tallies.select(F.posexplode_outer("tallies")).select("pos", "col.*").where("n_rows > 0")
+
+
+def _spread_tallies(keyed: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """`_gathered_tallies` for keys of any size: values are counted all over the cluster, and only maxima meet."""
+    slots = (cell_slots(keyed, cell) for cell in cells)
+    values = F.array(*(F.struct(number.alias("number"), text.alias("text")) for number, text in slots))
     return (
-        each_filled(narrowed_to(keyed, repeated, _KEY), "_cells", ["_column_no", "_number", "_text"])
-        .groupBy(*_KEY, "_column_no", "_number", "_text").count()
-        .groupBy(*_KEY, "_column_no").agg(F.sum("count").alias("n_rows"), F.max("count").alias("n_usual"))
-        .groupBy(key_name.alias("key_column"), column_name.alias("column_name")).agg(
-            F.expr("sum(n_rows - 1) AS n_repeats"),
-            F.expr("count_if(n_usual < n_rows) AS n_broken_keys"),
-            F.expr("sum(n_rows - n_usual) AS n_rows_off"),
-        )
+        keyed.select("_key", F.posexplode(values)).select("_key", "pos", "col.*")
+        .dropna("all", subset=["number", "text"])
+        .groupBy("_key", "pos", "number", "text").count()
+        .groupBy("_key", "pos").agg(F.sum("count").alias("n_rows"), F.max("count").alias("n_usual"))
+        .drop("_key")
     )
