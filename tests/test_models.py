@@ -10,6 +10,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from tests.support.plans import count_broadcasts, physical_plans
 from tests.support.tables import ask_duckdb, assert_matches_sql, read_rows, write_folder
 from tillroll.analytics.recommendations import PRIOR_PURCHASES, RANKS_PER_TASK, Recommender
 from tillroll.plans import modelling
@@ -75,6 +76,11 @@ def test_customers_who_own_most_of_the_catalogue_are_offered_the_rest(spark, mes
     checked_offers(modelling.recommend_products(spark, messy_dir), purchases(messy_dir, "<"))
 
 
+def test_recommending_sends_no_table_through_the_driver(spark, messy_dir):
+    plans = physical_plans(spark, lambda: modelling.recommend_products(spark, messy_dir, n_sweeps=2))
+    assert count_broadcasts(plans) == 0
+
+
 def test_offers_are_those_of_scoring_the_whole_catalogue(frame):
     random = Random(1)
     catalogue = range(3 * RANKS_PER_TASK)

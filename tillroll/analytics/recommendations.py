@@ -4,6 +4,8 @@ Communities are found by label propagation on the graph of all purchases, under
 Clark, 2009). A sweep is two joins and two aggregations, so the work is linear in the purchases, however long one
 history is. A product's score for a customer is its buyers in their community, smoothed by its buyers overall. The best
 products under that score are found exactly, without scoring the catalogue per customer.
+
+No table is broadcast: all grow with the shop, and every sweep would send them through the driver again.
 """
 
 from __future__ import annotations
@@ -15,10 +17,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_parent
+from tillroll.operators.joins import join_large_parent
 from tillroll.operators.ranking import with_position
 from tillroll.operators.reshape import union_tagged
-from tillroll.runtime.scratch import materialize
+from tillroll.runtime.scratch import materialize, releasing_shuffles
 from tillroll.warehouse import Warehouse
 
 N_SWEEPS = 6
@@ -35,7 +37,7 @@ _PAIR = ["customer_id", "product_id"]
 def purchases(warehouse: Warehouse, *, before: date = date.max, since: date = date.min) -> DataFrame:
     """The distinct customer-product pairs of a period."""
     sales = warehouse["sales"].where(f"sale_date >= DATE '{since}' AND sale_date < DATE '{before}'")
-    return join_parent(warehouse["sale_items"], sales, "sale_id").select(*_PAIR).distinct()
+    return join_large_parent(warehouse["sale_items"], sales, "sale_id").select(*_PAIR).distinct()
 
 
 @dataclass(frozen=True)
@@ -60,22 +62,23 @@ class Recommender:
         prior = F.col("n_purchases") * (prior_purchases / max(n_purchases, 1))
         popularity = _ranked(products.select("product_id", prior.alias("score")))
 
-        customers = _adopt_communities(bought, products.withColumn("community", F.col("product_id")), n_purchases)
-        for _ in range(n_sweeps - 1):
-            customers = _adopt_communities(bought, _adopt_communities(bought, customers, n_purchases), n_purchases)
-        buyers = materialize(join_parent(bought, customers, "customer_id").groupBy("community", "product_id").count())
-        scores = join_parent(buyers, popularity, "product_id").selectExpr(*buyers.columns[:2], "count + score AS score")
+        customers = _customer_communities(bought, products, n_purchases, n_sweeps)
+        placed = join_large_parent(bought, customers, "customer_id")
+        buyers = materialize(placed.groupBy("community", "product_id").count())
+        scores = join_large_parent(buyers, popularity, "product_id").selectExpr(
+            "community", "product_id", "count + score AS score"
+        )
         return cls(bought, customers, _ranked(scores, "community"), popularity)
 
     def recommend(self, top: int) -> DataFrame:
         """Each customer's `top` products by `score` among those that others bought and they did not."""
         ranks = self._candidate_ranks(top)
-        favourites = join_parent(ranks, self.favourites, ["community", "rank"])
-        return self._best_unbought(favourites.unionByName(join_parent(ranks, self.popularity, "rank")), top)
+        favourites = join_large_parent(ranks, self.favourites, ["community", "rank"])
+        return self._best_unbought(favourites.unionByName(join_large_parent(ranks, self.popularity, "rank")), top)
 
     def best_sellers(self, top: int) -> DataFrame:
         """The baseline to beat: each customer's `top` unbought products by popularity alone."""
-        return self._best_unbought(join_parent(self._candidate_ranks(top), self.popularity, "rank"), top)
+        return self._best_unbought(join_large_parent(self._candidate_ranks(top), self.popularity, "rank"), top)
 
     def _candidate_ranks(self, top: int) -> DataFrame:
         """Per customer, enough ranks of any list that `top` remain even if they have bought nothing else."""
@@ -98,7 +101,7 @@ class Recommender:
 
 def hit_report(offers: Mapping[str, DataFrame], later: DataFrame) -> DataFrame:
     """Per `method`: its `n_offers`, and the `n_hits` among them that the `later` purchases bear out."""
-    outcomes = union_tagged(offers, "method").join(later.withColumn("hit", F.lit(True)), _PAIR, "left")
+    outcomes = union_tagged(offers, "method").join(later.withColumn("hit", F.lit(True)).hint("merge"), _PAIR, "left")
     return outcomes.groupBy("method").agg(F.count("*").alias("n_offers"), F.count("hit").alias("n_hits"))
 
 
@@ -106,18 +109,31 @@ def _ranked(scores: DataFrame, *within: str) -> DataFrame:
     return materialize(with_position(scores, [F.desc("score"), "product_id"], within, name="rank"))
 
 
-def _adopt_communities(bought: DataFrame, others: DataFrame, n_purchases: int) -> DataFrame:
+def _customer_communities(bought: DataFrame, products: DataFrame, n_purchases: int, n_sweeps: int) -> DataFrame:
+    """Each customer's `n_purchases` and `community` after the sweeps, which start from one community per product."""
+    histories = bought.groupBy("customer_id").agg(F.count("*").alias("n_purchases"))
+    with releasing_shuffles(bought.sparkSession):
+        by_customer = materialize(join_large_parent(bought, histories, "customer_id"))
+        by_product = materialize(join_large_parent(bought, products, "product_id"))
+        customers = _adopt_communities(by_customer, products.withColumn("community", F.col("product_id")), n_purchases)
+        for _ in range(n_sweeps - 1):
+            products = _adopt_communities(by_product, customers, n_purchases)
+            customers = _adopt_communities(by_customer, products, n_purchases)
+    return customers
+
+
+def _adopt_communities(links: DataFrame, others: DataFrame, n_purchases: int) -> DataFrame:
     """Given the communities of the products, those of the customers; and the other way round.
 
-    Each joins the community that its purchases lead to most often beyond chance, or on a tie the lowest.
+    Each joins the community that its purchases lead to most often beyond chance, or on a tie the lowest. `links` are
+    the purchases, with the `n_purchases` of the side that chooses.
     """
     other = others.columns[0]
     (own,) = set(_PAIR) - {other}
     sizes = others.groupBy("community").agg(F.sum("n_purchases").alias("size"))
-    degrees = bought.groupBy(own).agg(F.count("*").alias("n_purchases"))
-    votes = join_parent(bought, others.select(other, "community"), other).groupBy(own, "community").count()
-    weighed = join_parent(join_parent(votes, sizes, "community"), degrees, own)
+    sized = join_large_parent(others.select(other, "community"), sizes, "community")
+    votes = join_large_parent(links, sized, other).groupBy(own, "n_purchases", "community", "size").count()
     shortfall = F.expr(f"double(n_purchases) * size - double(count) * {n_purchases}")
-    return materialize(weighed.groupBy(own, "n_purchases").agg(
+    return materialize(votes.groupBy(own, "n_purchases").agg(
         F.min_by("community", F.struct(shortfall, "community")).alias("community")
     ))
