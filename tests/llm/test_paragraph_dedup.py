@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.brute_force import neighbours, shingles_of, smallest_reached, words_of
 from tests.llm.made_up import by_id, edited, odd_rows, prose, with_clashing_columns
+from tillroll.llm import similar_sets
 from tillroll.llm.arrays import Ragged, mix
 from tillroll.llm.paragraph_dedup import Banding, remove_duplicate_paragraphs
 
@@ -37,6 +38,24 @@ def test_removals_match_brute_force(docs, tiny_blocks):
         assert n_chars == len("\n".join(lines[doc_id]))
 
 
+def test_variants_that_are_too_unlike_to_link_are_not_all_compared(spark, docs, tiny_blocks, monkeypatch):
+    n_tiles, multiply = spark.sparkContext.accumulator(0), similar_sets._tile_forest
+
+    def counted(sides, min_percent):
+        n_tiles.add(1)
+        return multiply(sides, min_percent)
+
+    monkeypatch.setattr(similar_sets, "_tile_forest", counted)
+    opening = prose(Random(4), 60)
+    variants = [" ".join([opening, *(f"own{number}x{place}" for place in range(9))]) for number in range(200)]
+    near_copies = [f"{variant} again" for variant in variants[::20]]
+
+    result = remove_duplicate_paragraphs(docs(enumerate(variants + near_copies)), passage_words=10**6)
+
+    assert [row.text for row in sorted(result.collect())] == variants + [""] * len(near_copies)
+    assert 0 < n_tiles.value < 10 * len(variants) / similar_sets.BLOCK_ROWS
+
+
 def test_a_passage_is_cut_out_of_the_middle_of_paragraphs(docs, tiny_chunks):
     random = Random(3)
     passages = [" ".join(f"wörd{size}x{place}" for place in range(size)) for size in (39, 50, 51, 200)]

@@ -38,13 +38,14 @@ def count_chunks(docs: DataFrame) -> int:
 class Chunks:
     """Documents dealt into chunks by the hash of `doc_id`. A chunk is an Arrow table; its `address` is its number.
 
-    All uses of the chunks within one Spark action share one shuffle of the texts.
+    All uses of the chunks within one Spark action share one shuffle of the texts. Other rows than documents can be
+    dealt too, by naming their `id_column` and the text or binary column that holds their `content`.
     """
 
-    def __init__(self, docs: DataFrame):
+    def __init__(self, docs: DataFrame, id_column: str = "doc_id", content: str = "text"):
         ship_library(docs.sparkSession)
-        self.route = Route.to(count_chunks(docs))
-        address = F.pmod(F.xxhash64("doc_id"), F.lit(self.route.n_addresses)).cast("int")
+        self.route = Route.to(count_chunks(docs.select(F.col(content).alias("text"))))
+        address = F.pmod(F.xxhash64(id_column), F.lit(self.route.n_addresses)).cast("int")
         self._chunks = self.route.group(docs.withColumn("address", address))
 
     def receive(

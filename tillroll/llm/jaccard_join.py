@@ -8,14 +8,13 @@ row is left out; otherwise they decide which blocks it meets.
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillroll.llm.arrays import Ragged, ranges
+from tillroll.llm.arrays import Ragged
 from tillroll.llm.chunks import Chunks, KeyCounts
 from tillroll.llm.corpus import unique_documents, unique_texts, without_documents
-from tillroll.llm.similar_sets import SET_COLUMNS, link_sets, set_columns
+from tillroll.llm.similar_sets import SET_COLUMNS, link_sets, pruned, set_columns
 from tillroll.llm.words import shingle_sets, word_hashes
 from tillroll.runtime.scratch import materialize, releasing_shuffles
 
@@ -40,7 +39,8 @@ def jaccard_components(
 
     def matrix_rows(chunk: pa.Table, counts: KeyCounts) -> pa.Table:
         sets = shingles(chunk)
-        return pa.table({"id": chunk["doc_id"], **set_columns(sets, *_pruned(sets, counts(sets.values), min_percent))})
+        members, keys = pruned(sets, sets.sizes, counts(sets.values), min_percent)
+        return pa.table({"id": chunk["doc_id"], **set_columns(sets, members, keys)})
 
     chunks = Chunks(unique_texts(docs))
     rows = chunks.with_key_counts(lambda chunk: shingles(chunk).values, matrix_rows, f"id bigint, {SET_COLUMNS}")
@@ -58,15 +58,3 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
         return jaccard_components(docs, shingle_words, min_percent, count_links=False).where("doc_id != component_id")
 
     return without_documents(unique_documents(docs), later_members)
-
-
-def _pruned(sets: Ragged, frequencies: np.ndarray, min_percent: int) -> tuple[Ragged, Ragged]:
-    """Per set that can have a partner: its shingles that other sets have too, and those among its rarest."""
-    shared = frequencies > 1
-    least_overlap = -(-sets.sizes * min_percent // 100)
-    n_keys = sets.count(shared) - least_overlap + 1
-    kept = shared & np.repeat(n_keys > 0, sets.sizes)
-    members = sets.where(kept)
-    # The sort is stable and members ascend, so all sets order their shingles alike: by frequency, then by hash.
-    rarest_first = Ragged(members.values[np.lexsort((frequencies[kept], members.owners))], members.offsets)
-    return members, rarest_first.where(ranges(0, members.sizes) < np.repeat(n_keys, members.sizes))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import Ragged, mix, ranges
+from tillroll.llm.chunks import Chunks, KeyCounts
 from tillroll.llm.components import local_components, smallest_reachable
 from tillroll.llm.overlaps import overlap_counts
 from tillroll.llm.parcels import pack, unpack
@@ -42,6 +43,21 @@ def set_columns(sets: Ragged, members: Ragged, keys: Ragged) -> dict[str, pa.Arr
     }
 
 
+def pruned(sets: Ragged, sizes: np.ndarray, frequencies: np.ndarray, min_percent: int) -> tuple[Ragged, Ragged]:
+    """Per set that can have a partner: its members that other sets have too, and those among its rarest, rarest first.
+
+    `sizes` also count the members that were left out of `sets` because no other set has them.
+    """
+    shared = frequencies > 1
+    least_overlap = -(-sizes * min_percent // 100)
+    n_keys = sets.count(shared) - least_overlap + 1
+    kept = shared & np.repeat(n_keys > 0, sets.sizes)
+    members = sets.where(kept)
+    # The sort is stable and members ascend, so all sets order their members alike: by frequency, then by hash.
+    rarest_first = Ragged(members.values[np.lexsort((frequencies[kept], members.owners))], members.offsets)
+    return members, rarest_first.where(ranges(0, members.sizes) < np.repeat(n_keys, members.sizes))
+
+
 def link_sets(sets: DataFrame, min_percent: int, count_links: bool) -> DataFrame:
     """Add to stored sets (an `id` and the `SET_COLUMNS`) their `component`: the smallest id that links reach.
 
@@ -73,7 +89,11 @@ def _with_link_counts(distinct: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _with_components(distinct: DataFrame, min_percent: int) -> DataFrame:
-    """First every block meets the lowest block of each of its keys. Then only what is still apart is compared."""
+    """First every block meets the lowest block of each of its keys. Then only what is still apart is compared.
+
+    Variants of one text that are too unlike to link stay apart, and under the keys that they share each would meet all
+    others. So the second time, sets meet only if their rarest members leave room for a link.
+    """
     by_key = Window.partitionBy("key")
 
     def lowest(holders: DataFrame) -> DataFrame:
@@ -96,9 +116,32 @@ def _with_components(distinct: DataFrame, min_percent: int) -> DataFrame:
     if open_keys.isEmpty():
         return labelled
     held = join_parent(distinct.select("id", F.explode("keys").alias("key")), open_keys, "key", "left_semi")
-    concerned = labelled.drop("keys", "block").join(held.groupBy("id").agg(F.collect_list("key").alias("keys")), "id")
-    by_component = materialize(concerned.withColumn("home", F.col("component")))
-    return _labelled(distinct, forest.unionByName(_multiply(_in_blocks(by_component), dissenting, min_percent)))
+    concerned = labelled.join(held.select("id").distinct(), "id").selectExpr(
+        "id", "signature", "size", "copies", "component AS home", "members"
+    )
+    by_component = _in_blocks(_keyed_by_rarest(materialize(concerned), min_percent))
+    return _labelled(distinct, forest.unionByName(_multiply(by_component, dissenting, min_percent, rarest_first=True)))
+
+
+def _keyed_by_rarest(rows: DataFrame, min_percent: int) -> DataFrame:
+    """The rows that can have a partner among themselves, with the `members` and `keys` that `pruned` leaves them."""
+    kept = [name for name in rows.columns if name != "members"]
+
+    def with_keys(chunk: pa.Table, counts: KeyCounts) -> pa.Table:
+        sets = _members_of(chunk)
+        members, keys = pruned(sets, chunk["size"].to_numpy(), counts(sets.values), min_percent)
+        columns = {name: chunk[name] for name in kept} | {"members": members.to_binary(), "keys": keys.to_lists()}
+        return pa.table(columns).filter(keys.sizes > 0)
+
+    schema = f"{rows.select(*kept).schema.toDDL()}, members binary, keys array<bigint>"
+    chunks = Chunks(rows, "id", "members")
+    keyed = chunks.with_key_counts(lambda chunk: _members_of(chunk).values, with_keys, schema)
+    return materialize(keyed.hint("rebalance"))
+
+
+def _members_of(rows: pa.Table) -> Ragged:
+    raw = Ragged.of_bytes(rows["members"])
+    return Ragged(raw.values.view(np.uint64), raw.offsets // 8)
 
 
 def _labelled(distinct: DataFrame, forest: DataFrame) -> DataFrame:
@@ -117,23 +160,31 @@ def _in_blocks(distinct: DataFrame) -> DataFrame:
     return sized.withColumn("block", block).drop("n_own")
 
 
-def _multiply(blocks: DataFrame, initiators: Callable[[DataFrame], DataFrame], min_percent: int) -> DataFrame:
+def _multiply(
+    blocks: DataFrame, initiators: Callable[[DataFrame], DataFrame], min_percent: int, rarest_first: bool = False
+) -> DataFrame:
     """Per tile and linked `id`: the `root` of its tree there, and its `n_links` there, counting copies.
 
     Each block meets itself. Of the blocks that hold a key, the `initiators` meet all others, unless the sizes of their
-    rows alone rule out a link.
+    rows alone rule out a link. If the keys are those of `pruned`, `rarest_first` narrows the sizes further: two sets
+    share no member ahead of their first common key (Xiao, Wang, Lin and Yu, 2008).
     """
-    holders = blocks.select(F.explode("keys").alias("key"), "block", "size", "home").groupBy("key", "block").agg(
+    most_shared = f"(size * {min_percent} + 99) div 100 + n_keys - 1 - pos" if rarest_first else "size"
+    largest_partner = f"{100 + min_percent} * ({most_shared}) div {min_percent} - size"
+    postings = blocks.withColumn("n_keys", F.size("keys")).selectExpr(
+        "posexplode(keys) AS (pos, key)", "n_keys", "block", "size", "home"
+    )
+    holders = postings.groupBy("key", "block").agg(
         F.min("size").alias("least"),
-        F.max("size").alias("most"),
+        F.max(F.expr(largest_partner)).alias("reach"),
         F.when(F.min("home") == F.max("home"), F.min("home")).alias("sole_home"),
     )
-    holders = materialize(holders.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1"))
-    others = holders.selectExpr("key", "block AS other", "least AS other_least", "most AS other_most")
+    can_meet = F.expr("count(*) OVER (PARTITION BY key) > 1 AND reach >= min(least) OVER (PARTITION BY key)")
+    holders = materialize(holders.withColumn("can_meet", can_meet).where("can_meet"))
+    others = holders.selectExpr("key", "block AS other", "least AS other_least", "reach AS other_reach")
     requests = (
         initiators(holders).join(others, "key")
-        .where(f"block != other AND 100 * most >= {min_percent} * other_least")
-        .where(f"100 * other_most >= {min_percent} * least")
+        .where("block != other AND reach >= other_least AND other_reach >= least")
         .selectExpr("stack(2, block, other, other, block) AS (asked, other)", "key")
         .groupBy("asked", "other").agg(F.collect_set("key").alias("keys"))
     )
@@ -153,8 +204,7 @@ def _multiply(blocks: DataFrame, initiators: Callable[[DataFrame], DataFrame], m
 def _tile_sides(block: pa.Table, requests: pa.Table) -> pa.Table:
     """A block's share of each of its tiles: all its rows for its own, and for the others those with a key asked for."""
     own = block["block"][0].as_py()
-    raw, keys = Ragged.of_bytes(block["members"]), Ragged.of_lists(block["keys"])
-    members = Ragged(raw.values.view(np.uint64), raw.offsets // 8)
+    members, keys = _members_of(block), Ragged.of_lists(block["keys"])
     figures = [block[name].to_numpy() for name in ("id", "size", "copies")]
     by_key = np.argsort(keys.values)
     sorted_keys, holders = keys.values[by_key], keys.owners[by_key]
