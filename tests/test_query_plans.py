@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.export_rows import MONDAY, TUESDAY
+from tests.support.plans import physical_plans, shuffled
 from tests.support.tables import LARGE_PLANS, assert_matches_statement, configured
+from tillroll.model import ENTITIES, LABEL_TABLES
 from tillroll.operators.joins import join_parent
 from tillroll.plans import checks, exchange, profiling, reporting, streams
 from tillroll.sources.tables import read_export
 from tillroll.warehouse.loads import days_between
+from tillroll.warehouse.views import star_schema
 
 
 @pytest.fixture
@@ -41,6 +44,24 @@ def test_large_inputs_meet_no_broadcast_cross_join_python_or_global_window(spark
     assert set(re.findall(r"windowspecdefinition\((\w+)#\w+ (?:ASC|DESC)", plan)) <= {"_range"}
 
 
+def test_the_star_view_shuffles_neither_labels_nor_contact_details_with_each_item(spark, frame):
+    n_rows = {"sale_items": 20_000, "sales": 4000, "customers": 4000, "products": 4000}
+
+    def shuffled_bytes(text: str) -> int:
+        def entity(table, key: int) -> dict:
+            references = {parent.key: key % n_rows.get(parent.name, 1) for parent in table.parents}
+            return {table.key: key, "email": text, **references}
+
+        rows = {table: [{table.key: 0, table.text_column: text}] for table in LABEL_TABLES}
+        rows |= {table: [entity(table, key) for key in range(n_rows[table.name])] for table in ENTITIES}
+        warehouse = {table.name: frame(own, table.schema) for table, own in rows.items()}
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "3k"}):
+            assert star_schema(warehouse).count() == n_rows["sale_items"]
+            return shuffled(physical_plans(spark, lambda: star_schema(warehouse)), "dataSize")
+
+    assert shuffled_bytes("x" * 80) - shuffled_bytes("") <= 80 * (n_rows["customers"] + n_rows["sales"])
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_over_all_partitions(spark, frame):
     children = frame([(row, row if row % 3 else 0) for row in range(24_000)], "row_id int, key int")
     with configured(spark, LARGE_PLANS | {"spark.sql.shuffle.partitions": "8"}):

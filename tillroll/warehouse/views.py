@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import discount_ratio, is_discounted, item_total, total, total_or_zero, unit_price
-from tillroll.model import CUSTOMERS, LOADED_COLUMNS, PRODUCTS, SALE_ITEMS, SALES
+from tillroll.model import CUSTOMERS, LOADED_COLUMNS, LOOKUPS, PRODUCTS, SALE_ITEMS, SALES, Table
 from tillroll.operators.joins import join_parents, narrowed_to
 from tillroll.operators.merge import near_keys
 from tillroll.operators.profiling import preview
 from tillroll.runtime.scratch import materialize
 from tillroll.runtime.sizing import is_small, measured
 from tillroll.warehouse import Warehouse
-from tillroll.warehouse.labels import described
+from tillroll.warehouse.labels import described, with_label_texts
 
 STAR_VIEW = "v_star_schema"
 TOTALS_VIEW = "v_sale_totals"
@@ -26,7 +26,8 @@ def joined_items(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `sale_items` with their `sales`, `products`, `customers` and `channels`.
 
     The items are shuffled twice at most. A large parent of the sales is joined to the sales, which are fewer than
-    the items; a small one is broadcast last, so that its columns pass through no shuffle.
+    the items; a small one is broadcast last, so that its columns pass through no shuffle. Products that are too many
+    to broadcast come first, as they add less to the second shuffle than a sale with its customer would.
     """
     of_sales = {
         "customer_id": tables["customers"],
@@ -34,7 +35,9 @@ def joined_items(tables: Mapping[str, DataFrame]) -> DataFrame:
     }
     small = {key: parent for key, parent in of_sales.items() if is_small(parent)}
     sales = join_parents(tables["sales"], {key: parent for key, parent in of_sales.items() if key not in small})
-    return join_parents(tables["sale_items"], {"sale_id": sales, "product_id": tables["products"], **small})
+    products = {"product_id": tables["products"]}
+    of_items = {"sale_id": sales, **products} if is_small(tables["products"]) else {**products, "sale_id": sales}
+    return join_parents(tables["sale_items"], of_items | small)
 
 
 def star_schema(warehouse: Warehouse) -> DataFrame:
@@ -42,8 +45,15 @@ def star_schema(warehouse: Warehouse) -> DataFrame:
 
     `discount_percent` is a fraction, despite its name.
     """
-    labelled = {table.name: described(warehouse, table) for table in (CUSTOMERS, PRODUCTS)}
-    return joined_items(ChainMap(labelled, warehouse)).selectExpr(*LOADED_COLUMNS).withColumns({
+    # Small lookups are broadcast last, so that the shuffles carry their ids and not their texts.
+    small = [lookup for lookup in LOOKUPS if is_small(warehouse[lookup.name])]
+
+    def labelled(table: Table) -> DataFrame:
+        large = [lookup for lookup in table.label_parents if lookup not in small]
+        return with_label_texts(warehouse[table.name], warehouse, large)
+
+    items = joined_items(ChainMap({table.name: labelled(table) for table in (CUSTOMERS, PRODUCTS)}, warehouse))
+    return with_label_texts(items, warehouse, small).selectExpr(*LOADED_COLUMNS).withColumns({
         "discounted": F.when(is_discounted(), 1).otherwise(0),
         "discount_percent": discount_ratio(),
         "unit_price": unit_price(),
