@@ -5,7 +5,7 @@ Clark, 2009). A sweep is two joins and two aggregations, so the work is linear i
 history is. A product's score for a customer is its buyers in their community, smoothed by its buyers overall. The best
 products under that score are found exactly, without scoring the catalogue per customer.
 
-No table is broadcast: all grow with the shop, and every sweep would send them through the driver again.
+Customers and products are never broadcast, as every sweep would send them through the driver again.
 """
 
 from __future__ import annotations
