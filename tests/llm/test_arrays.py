@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.brute_force import lowered, shingles_of, smallest_reached, words_of
-from tillroll.llm.arrays import Ragged, mix
+from tillroll.llm.arrays import Ragged, blockwise, exact_order, mix, row_hashes
 from tillroll.llm.components import local_components
 from tillroll.llm.hash_arrays import HashArrays
 from tillroll.llm.overlaps import overlap_counts
@@ -80,3 +80,44 @@ def test_hash_arrays_find_what_was_stored_and_nothing_else(tmp_path):
         own = stored & (arrays.shard_of(hashes) == shard)
         arrays.write(shard, hashes[own], [numbers[own] % 7 + 1, numbers[own] << 30])
     assert np.array_equal(arrays.lookup(hashes), np.array([numbers % 7 + 1, numbers << 30]) * stored)
+
+
+def test_hash_arrays_search_shards_of_any_size_together(tmp_path):
+    arrays = HashArrays(f"file:{tmp_path}", "map", n_shards=6, n_columns=1, key_bits=64)
+    hashes, counts = mix(np.arange(30_000)), np.zeros(30_000, np.int64)
+    for shard, size in enumerate((0, 1, 33, 0, 700, 4000)):
+        own = np.flatnonzero(arrays.shard_of(hashes) == shard)[:size]
+        counts[own] = (own << 9 * shard) + 1
+        arrays.write(shard, hashes[own], [counts[own]])
+    assert np.array_equal(arrays.lookup(hashes), [counts])
+    assert arrays.lookup(hashes[:0]).shape == (1, 0)
+
+
+def test_hash_arrays_search_a_repeated_hash_once(tmp_path, monkeypatch):
+    arrays = HashArrays(f"file:{tmp_path}", "map", n_shards=3, n_columns=1)
+    stored, asked = np.arange(100), np.arange(50_000) % 200
+    for shard in range(3):
+        own = stored[arrays.shard_of(mix(stored)) == shard]
+        arrays.write(shard, mix(own), [own + 1])
+    searched, split = [], HashArrays._split
+
+    def counting_split(self, keys, slot_bits):
+        searched.append(len(keys))
+        return split(self, keys, slot_bits)
+
+    monkeypatch.setattr(HashArrays, "_split", counting_split)
+    assert np.array_equal(arrays.lookup(mix(asked)), [(asked + 1) * (asked < 100)])
+    assert sum(searched) == 200
+
+
+@many
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1) | st.integers(2**64 - 9, 2**64 - 1)))
+def test_exact_order_also_sorts_keys_that_differ_in_low_bits_only(keys):
+    assert exact_order(np.array(keys, np.uint64)).tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
+def test_blocks_give_the_result_of_whole_columns():
+    for numbers in map(np.arange, (0, 1, 1 << 14, 50_001)):
+        result = blockwise(row_hashes, numbers, numbers % 7)
+        assert result.dtype == np.uint64
+        assert np.array_equal(result, row_hashes(numbers, numbers % 7))

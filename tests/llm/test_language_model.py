@@ -78,6 +78,15 @@ def test_scores_match_the_textbook(spark, docs, tiny_chunks, tmp_path, order):
         assert tuple(scores) == pytest.approx(textbook.scores(text), rel=1e-9)
 
 
+def test_counts_outgrow_small_integer_types(docs, tiny_chunks):
+    texts = [f"w{count} " * count for count in (127, 128, 129, 130, 32_767, 32_770)] + ["a b " * 20_000] * 4
+    rows, textbook = docs(enumerate(texts)), TextbookModel(texts, 3)
+    result = rows.select("text", fit_language_model(rows).score()).collect()
+    assert len(result) == len(texts)
+    for text, scores in result:
+        assert tuple(scores) == pytest.approx(textbook.scores(text), rel=1e-9)
+
+
 def test_a_model_of_nothing(docs):
     model = fit_language_model(docs([]))
     assert tuple(docs([(1, "two words")]).select(model.score()).first()[0]) == (3, 0, 0, 0, 1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,6 +16,8 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _LOWER_HALF = np.uint64(0xFFFFFFFF)
 
+_CACHED_ROWS = 1 << 14
+
 
 class Ragged(NamedTuple):
     """Rows of differing lengths: row `i` is `values[offsets[i]:offsets[i + 1]]`, and the offsets start at 0."""
@@ -134,6 +136,34 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_run_start(*columns))
 
 
+def blockwise(function: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """A row-by-row `function` of the columns, in blocks whose intermediate arrays stay in the processor's cache."""
+    result = np.empty(len(columns[0]), function(*(column[:0] for column in columns)).dtype)
+    for start in range(0, len(result), _CACHED_ROWS):
+        rows = slice(start, start + _CACHED_ROWS)
+        result[rows] = function(*(column[rows] for column in columns))
+    return result
+
+
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """The rows in the order of their unsigned 64-bit keys, ignoring as many low bits as a row number takes.
+
+    Sorting keys that carry their row number there is several times faster than `argsort`.
+    """
+    row_mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys & ~row_mask
+    tagged |= np.arange(len(keys), dtype=np.min_scalar_type(len(keys)))
+    tagged.sort()
+    tagged &= row_mask
+    return tagged.view(np.int64)
+
+
+def exact_order(keys: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of unsigned 64-bit keys, which is fast if their upper bits tell most of them apart."""
+    order = rough_order(keys)
+    return order.take(np.argsort(keys.take(order), kind="stable"))
+
+
 def factorized(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct values in order of appearance. Returns each value's number and each number's first row."""
     codes = pc.dictionary_encode(values).indices.to_numpy()

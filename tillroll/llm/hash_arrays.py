@@ -10,6 +10,7 @@ import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise, starmap
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -19,11 +20,11 @@ from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from tillroll.llm.arrays import factorized, mix, offsets_of, row_hashes
-from tillroll.llm.parcels import by_address
+from tillroll.llm.arrays import blockwise, exact_order, factorized, mix, offsets_of, rough_order, row_hashes, run_starts
 
 _KEYS_PER_SLOT = 32
 _MAPPED_SHARDS = 16_384
+_SEARCHED_AT_ONCE = 8192
 
 
 class Shard(NamedTuple):
@@ -53,11 +54,11 @@ class HashArrays:
 
     def write(self, shard: int, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> None:
         """Store a shard's distinct hashes. The file appears whole, and a repeated task writes the same again."""
-        keys = mix(hashes)
-        order = np.argsort(keys)
+        keys = blockwise(mix, hashes)
+        order = exact_order(keys)
         slot_bits = max((len(keys) // _KEYS_PER_SLOT).bit_length(), 1)
         slots, keys = self._split(keys[order], slot_bits)
-        codes, firsts = factorized(row_hashes(*columns)[order])
+        codes, firsts = factorized(blockwise(row_hashes, *columns)[order])
         rows = np.column_stack([column[order[firsts]] for column in columns]).ravel()
         slot_starts = offsets_of(np.bincount(slots, minlength=1 << slot_bits))
         arrays = Shard(_narrowed(slot_starts), keys, _narrowed(codes), _narrowed(rows))
@@ -76,21 +77,53 @@ class HashArrays:
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """A column of counts per stored column, with zeros for the hashes that are absent."""
-        result = np.zeros((len(hashes), self.n_columns), np.int64)
-        for number, asked in by_address(self.shard_of(hashes)):
-            shard = self.read(number)
-            if not len(shard.keys):
-                continue
-            slots, keys = self._split(mix(hashes[asked]), (len(shard.slot_starts) - 1).bit_length() - 1)
-            low, end = shard.slot_starts[slots].astype(np.int64), shard.slot_starts[slots + 1].astype(np.int64)
-            for power in reversed(range(int((end - low).max()).bit_length())):
-                probe = np.minimum(low + (1 << power), end - 1)
-                low = np.where((shard.keys[probe] <= keys) & (probe > low), probe, low)
-            found = np.flatnonzero((low < end) & (shard.keys.take(low, mode="clip") == keys))
-            result[asked[found]] = shard.distinct_rows[shard.codes[low[found]]]
-        return result.T
-
-    def _split(self, keys: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
+        counts, places = self.lookup_folded(hashes)
+        return counts.take(places, axis=1)
+
+    def lookup_folded(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`lookup` with repeated hashes folded: the columns of counts, and each hash's place in them.
+
+        The hashes are put in the order of the files, so repeats share a search and a shard is read from front to back.
+        """
+        order = rough_order(blockwise(self._file_position, hashes))
+        ordered = hashes.take(order)
+        starts = run_starts(ordered)
+        places = np.empty(len(hashes), np.int64)
+        places[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(hashes)))
+
+        asked = ordered.take(starts)
+        counts = np.empty((self.n_columns, len(asked)), np.int64)
+        for start in range(0, len(asked), _SEARCHED_AT_ONCE):
+            block = slice(start, start + _SEARCHED_AT_ONCE)
+            counts[:, block] = self._search(asked[block])
+        return counts, places
+
+    def _file_position(self, hashes: np.ndarray) -> np.ndarray:
+        shard_bits = self.n_shards.bit_length()
+        return self.shard_of(hashes) << (64 - shard_bits) | mix(hashes) >> shard_bits
+
+    def _search(self, hashes: np.ndarray) -> np.ndarray:
+        """A binary search of each hash's slot. All shards take each step together, so one more shard costs little."""
+        numbers = self.shard_of(hashes)
+        bounds = np.append(run_starts(numbers), len(hashes))
+        spans = list(starmap(slice, pairwise(bounds.tolist())))
+        slot_starts, stored, codes, rows = zip(*(_padded(self.read(one)) for one in numbers[bounds[:-1]].tolist()))
+
+        def take(arrays: Sequence[np.ndarray], places: np.ndarray) -> np.ndarray:
+            return np.concatenate([array.take(places[span], axis=0, mode="clip") for array, span in zip(arrays, spans)])
+
+        slot_bits = np.array([(len(starts) - 1).bit_length() - 1 for starts in slot_starts], np.uint64)
+        slots, keys = self._split(mix(hashes), np.repeat(slot_bits, np.diff(bounds)))
+        low = take(slot_starts, slots).astype(np.int64)
+        size = take(slot_starts, slots + 1).astype(np.int64) - low
+        for _ in range((int(size.max()) - 1).bit_length()):
+            half = size >> 1
+            size -= half
+            low += half * (take(stored, low + half) <= keys)
+        found = (size > 0) & (take(stored, low) == keys)
+        return take(rows, take(codes, low)).T * found
+
+    def _split(self, keys: np.ndarray, slot_bits: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         remainder = (keys << slot_bits) >> (64 - self.key_bits)
         return (keys >> (64 - slot_bits)).view(np.int64), remainder.astype(f"u{self.key_bits // 8}")
 
@@ -114,6 +147,14 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
+def _padded(shard: Shard) -> Shard:
+    """The shard with at least one key to read. An empty one gets a key that is in no slot, and so is never found."""
+    if len(shard.keys):
+        return shard
+    zero = np.zeros(1, np.uint8)
+    return Shard(shard.slot_starts, zero, zero, np.zeros((1, shard.distinct_rows.shape[1]), np.uint8))
+
+
 @lru_cache(maxsize=_MAPPED_SHARDS)
 def _mapped(path: str) -> Shard:
     with pa.memory_map(path) as file:

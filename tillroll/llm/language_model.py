@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from uuid import uuid4
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import Ragged, ranges, row_hashes, run_starts
+from tillroll.llm.arrays import Ragged, blockwise, exact_order, offsets_of, ranges, row_hashes, run_starts
 from tillroll.llm.chunks import CHUNK_BYTES, count_chunks
 from tillroll.llm.hash_arrays import HashArrays, make_mappable
 from tillroll.llm.parcels import PARCELS, Route, address_of, no_parcels, opened, pack
@@ -99,14 +100,15 @@ class LanguageModel:
 
     def _scores(self, texts: Ragged) -> pa.StructArray:
         ids, word_counts = self.token_ids(texts)
+        tokens = _compact(ids.values)
         probability = np.full(len(ids.values), 1 / (self.n_distinct + 1))
-        context = np.array(self.empty_context)[:, None]
+        context, before = np.array(self.empty_context)[:, None], np.zeros(len(ids.values), np.int64)
         for length, discounts in enumerate(self.discounts, 1):
-            found = self.ngrams(length).lookup(row_hashes(*_ending_at_each(ids.values, length)))
+            found, places = self.ngrams(length).lookup_folded(_hashes(_ending_at_each(tokens, length)))
             own = found[0] - np.array([0, *discounts])[np.minimum(found[0], 3)]
-            total, spare = np.roll(context[0], 1), np.roll(sum(map(np.multiply, discounts, context[1:])), 1)
-            probability = np.where(total > 0, (own + spare * probability) / np.maximum(total, 1), probability)
-            context = found[1:]
+            spare = sum(map(np.multiply, discounts, context[1:]))
+            probability = blockwise(partial(_interpolated, own, context[0], spare), places, before, probability)
+            context, before = found[1:], np.roll(places, 1)
 
         is_token = ids.values != _BEGIN
         n_tokens = ids.count(is_token)
@@ -156,6 +158,14 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
+def _interpolated(
+    own: np.ndarray, totals: np.ndarray, spare: np.ndarray, ngrams: np.ndarray, contexts: np.ndarray, lower: np.ndarray
+) -> np.ndarray:
+    """Per token its probability, from the places of its n-gram and context, and its probability one order lower."""
+    total = totals.take(contexts)
+    return np.where(total > 0, (own.take(ngrams) + spare.take(contexts) * lower) / np.maximum(total, 1), lower)
+
+
 def _count_words(texts: DataFrame, vocabulary: HashArrays) -> DataFrame:
     route = Route.to(vocabulary.n_shards)
 
@@ -178,24 +188,33 @@ def _count_ngrams(texts: DataFrame, model: LanguageModel) -> DataFrame:
     route = Route.to(model.n_shards)
 
     def send(sender: int, words: Columns, amounts: Columns) -> pa.Table:
-        # In the order of their first word, that word costs the n-grams hardly any space.
-        order = np.argsort(words[0].view(np.uint64) << 24 | row_hashes(*words) >> 40)
-        words, amounts = _summed(words, amounts, order)
-        return route.send(sender, model.ngrams(len(words)).shard_of(row_hashes(*words)), *words, *amounts)
+        shard_of = model.ngrams(len(words)).shard_of
+        parcel_shift = 64 - (model.n_shards // route.strides[0]).bit_length()
+        word_shift = parcel_shift - int(words[0].max(initial=0)).bit_length()
+
+        def position(*ngrams: np.ndarray) -> np.ndarray:
+            # Parcel by parcel, and there in the order of their first word, which then costs hardly any space.
+            hashes = row_hashes(*ngrams)
+            parcel, first_word = shard_of(hashes) // route.strides[0], ngrams[0].astype(np.uint64)
+            return parcel << parcel_shift | first_word << word_shift | hashes & ((1 << word_shift) - 1)
+
+        words, amounts = _summed(words, amounts, exact_order(blockwise(position, *words)))
+        return route.send(sender, blockwise(shard_of, _hashes(words)), *words, *amounts)
 
     def tally(task: int, part: Ragged) -> pa.Table:
-        ids = model.token_ids(part)[0].values
+        ids = _compact(model.token_ids(part)[0].values)
         words = [column[ids != _BEGIN] for column in _ending_at_each(ids, model.order)]
-        return send(task, words, [np.ones(len(words[0]), np.int64)])
+        return send(task, words, [np.ones(len(words[0]), np.int8)])
 
     def level(sent: DataFrame, length: int) -> DataFrame:
         arrays = model.ngrams(length)
 
         def store(shard: int, words: Columns, amounts: Columns) -> pa.Table:
-            arrays.write(shard, row_hashes(*words), amounts)
+            arrays.write(shard, _hashes(words), amounts)
             if length == 1:
                 return no_parcels()
-            *words, count = (column[amounts[0] > 0] for column in (*words, amounts[0]))
+            seen = np.flatnonzero(amounts[0] > 0)
+            *words, count = (column.take(seen) for column in (*words, amounts[0]))
             none = np.zeros(len(count), bool)
             return pa.concat_tables([
                 send(shard, words[1:], [~none, none, none, none, none]),
@@ -215,11 +234,31 @@ def _ending_at_each(ids: np.ndarray, length: int) -> list[np.ndarray]:
     return [np.roll(ids, back) for back in reversed(range(length))]
 
 
+def _hashes(columns: Columns) -> np.ndarray:
+    return blockwise(row_hashes, *columns)
+
+
+def _compact(values: np.ndarray) -> np.ndarray:
+    """Ids or counts in the smallest type that holds them. It is signed, so that any two mix without becoming floats."""
+    return values.astype(np.min_scalar_type(-1 - int(values.max(initial=0))))
+
+
 def _summed(keys: Columns, amounts: Columns, order: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The rows in that order, with the amounts of equal neighbours added up."""
-    ordered = [key[order] for key in keys]
-    starts = run_starts(*ordered)
-    return [key[starts] for key in ordered], [np.add.reduceat(one[order], starts, dtype=np.int64) for one in amounts]
+    ordered = [key.take(order) for key in keys]
+    bounds = np.append(run_starts(*ordered), len(order))
+
+    def sums(amount: np.ndarray) -> np.ndarray:
+        if not amount.any():
+            return np.zeros(len(bounds) - 1, np.int8)
+        return _compact(np.diff(offsets_of(amount.take(order)).take(bounds)))
+
+    return [key.take(bounds[:-1]) for key in ordered], [sums(amount) for amount in amounts]
+
+
+def _totals(keys: Columns, amounts: Columns) -> tuple[Columns, Columns]:
+    """The distinct keys and their summed amounts."""
+    return _summed(keys, amounts, exact_order(_hashes(keys)))
 
 
 def _parcels_of(texts: DataFrame, tally: Callable[[int, Ragged], pa.Table]) -> DataFrame:
@@ -236,18 +275,15 @@ def _for_each_shard(
 ) -> DataFrame:
     """`work(shard, its distinct keys, their summed amounts)` for every shard, even one that nothing was sent to."""
 
-    def totals(keys: Columns, amounts: Columns) -> tuple[Columns, Columns]:
-        return _summed(keys, amounts, np.argsort(row_hashes(*keys)))
-
     def combine(addresses: np.ndarray, records: Columns, _: range) -> tuple[np.ndarray, Columns]:
-        (addresses, *keys), amounts = totals([addresses, *records[:n_keys]], records[n_keys:])
+        (addresses, *keys), amounts = _totals([addresses, *records[:n_keys]], records[n_keys:])
         return addresses, [*keys, *amounts]
 
     def receive(parcels: pa.Table) -> tuple[Columns, Columns]:
         records = opened(parcels)
-        return totals(records[:n_keys], records[n_keys:])
+        return _totals(records[:n_keys], records[n_keys:])
 
-    nothing = F.lit(pack([np.empty(0, np.int64)] * (n_keys + n_amounts)))
+    nothing = F.lit(pack([np.empty(0, np.int8)] * (n_keys + n_amounts)))
     calls = sent.sparkSession.range(route.n_addresses, numPartitions=1).select(F.col("id").cast("int"), nothing)
     shards = route.group(route.relay(sent, combine).union(calls))
     return shards.applyInArrow(lambda parcels: work(address_of(parcels), *receive(parcels)), PARCELS)
