@@ -1,7 +1,8 @@
-"""What a job asks of Spark: the frames that it computes, and what their plans shuffle and broadcast."""
+"""What a job asks of Spark: the frames that it computes, and what their plans scan, shuffle and broadcast."""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from unittest.mock import patch
 
@@ -32,6 +33,12 @@ def count_broadcasts(plans: list[JavaObject]) -> int:
     return sum(plan.toString().count("BroadcastExchange") for plan in plans)
 
 
+def count_scans(plans: list[JavaObject]) -> Counter[str]:
+    """How often the plans scan each file."""
+    scans = (node for plan in plans for node in _nodes(plan) if node.nodeName().startswith("Scan parquet"))
+    return Counter(file for scan in scans for file in scan.relation().inputFiles())
+
+
 def _nodes(plan: JavaObject) -> Iterator[JavaObject]:
     yield plan
     children = plan.children()

@@ -11,7 +11,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.plans import physical_plans, shuffled
+from tests.support.plans import count_scans, physical_plans, shuffled
 from tests.support.tables import bag
 from tillroll.model import MONEY
 from tillroll.operators import dependencies
@@ -108,6 +108,35 @@ def test_key_dependencies_shuffle_rows_and_not_cells(spark, frame):
     assert shuffled(plans, "shuffleRecordsWritten") < 2 * 3000
 
 
+def test_key_columns_share_scans_but_never_shuffle_more_than_one_copy_at_a_time(spark, frame, monkeypatch):
+    monkeypatch.setattr(dependencies, "MAX_GATHERED_ROWS", 100)
+    lines = range(3000)
+    cells = [(row, row // 2 if row < 700 else row, max(row // 3, 250), max(row // 5, 120), "web") for row in lines]
+    rows = frame(cells, "line int, item int, buyer int, product int, channel string")
+    plans = physical_plans(spark, lambda: key_dependencies(rows, rows.columns, rows.columns))
+    # One scan counts, two gather the ordinary keys and two spread the hot ones.
+    assert count_scans(plans)[rows.inputFiles()[0]] == 5
+    gathering = [plan for plan in plans if "collect_list" in plan.toString()]
+    assert max(shuffled([plan], "shuffleRecordsWritten") for plan in gathering) < 1.1 * len(lines)
+
+
+def test_equal_values_of_different_key_columns_are_not_mixed(frame, either_plan, monkeypatch):
+    twice = [(1, "1", 1), (1, "01", 2), (None, "", 1), (None, None, None)] * 2
+    rows = frame([*twice, (8, None, None), (9, None, None)], "id int, text string, count int")
+    for max_gathered in (1, 100):
+        monkeypatch.setattr(dependencies, "MAX_GATHERED_ROWS", max_gathered)
+        assert sorted(bag(key_dependencies(rows, rows.columns, ["text", "count"]))) == [
+            ("count", "text", 6, 2, 1, 2, False), ("id", "count", 4, 1, 1, 2, False),
+            ("id", "text", 4, 1, 1, 2, False), ("text", "count", 6, 3, 0, 0, True),
+        ]
+
+
+@pytest.mark.parametrize("n_rows", [0, 3])
+def test_keys_that_never_repeat_determine_everything(frame, either_plan, n_rows):
+    rows = frame([(row, "x") for row in range(n_rows)], "id int, text string")
+    assert list(bag(key_dependencies(rows, ["id"], rows.columns))) == [("id", "text", n_rows, n_rows, 0, 0, True)]
+
+
 def test_a_short_range_of_a_large_export_prunes_the_stored_keys(spark):
     batch = spark.range(20_000_000).where("id BETWEEN 70 AND 90")
     assert near_keys(spark.range(5_000_000), batch, "id").count() == 21

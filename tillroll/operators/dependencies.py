@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +12,25 @@ from pyspark.sql.types import DateType, DecimalType, IntegralType
 
 from tillroll.operators.joins import join_parent
 from tillroll.operators.profiling import cell_slots
-from tillroll.operators.reshape import union_tagged
-from tillroll.runtime.scratch import materialize, releasing_shuffles
+from tillroll.operators.reshape import literal_rows, union_all, union_tagged
+from tillroll.runtime.scratch import materialize, materialize_parts, releasing_shuffles
 from tillroll.runtime.sizing import is_small, materialize_sparse
 
 # A key with more rows than this is counted by many tasks instead of one. It spreads work, and never changes a result.
 MAX_GATHERED_ROWS = 10_000
 
+_REPEATS_SCHEMA = "key_column string, column_name string, n_repeats bigint, n_broken_keys bigint, n_rows_off bigint"
+
+
+@dataclass(frozen=True)
+class _Selection:
+    """The rows, `n_rows` at most, whose `key` is `listed` or, with `is_listed` false, is filled but not listed."""
+
+    key: str
+    n_rows: int
+    listed: DataFrame
+    is_listed: bool = True
+
 
 def inconsistent_keys(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """The keys with several values in any attribute, and per attribute their distinct count `n_<attribute>`."""
@@ -32,9 +46,14 @@ def key_dependencies(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
     Of `n_keys` key values, `n_broken_keys` occur with several values. `n_rows_off` rows would have to change
     for the dependency to hold.
     """
+    names = list(dict.fromkeys([*columns, *keys]))
+    with releasing_shuffles(rows.sparkSession):
+        patterns, repeated = _row_counts(rows, keys, names)
+        (n_rows,) = patterns.selectExpr("ifnull(sum(count), 0)").first()
+        repeats = _repeats(rows, n_rows, repeated, names)
     return (
-        _filled_pairs(rows, keys, columns)
-        .join(_repeats(rows, keys, columns), ["key_column", "column_name"], "left")
+        _filled_pairs(patterns, keys, columns)
+        .join(repeats, ["key_column", "column_name"], "left")
         .fillna(0)
         .selectExpr(
             "key_column", "column_name", "n_rows", "n_rows - n_repeats AS n_keys", "n_broken_keys", "n_rows_off",
@@ -43,51 +62,118 @@ def key_dependencies(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
     )
 
 
-def _filled_pairs(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """For each `key_column` and other `column_name`, the `n_rows` in which neither is null.
+def _row_counts(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """From one scan: the `count` of rows per pattern of `filled` columns, and per repeated `_key` of each key."""
+    filled = F.array(*(F.col(f"`{name}`").isNotNull() for name in names))
+    aliases = {key: f"key_{number}" for number, key in enumerate(keys)}
+    groups = ["filled", *aliases.values()]
+    counts = (
+        rows.select(filled, *(_comparable(rows, key) for key in aliases)).toDF(*groups)
+        .groupingSets([[group] for group in groups], *groups).count()
+        .where("count > 1 OR filled IS NOT NULL")
+        .withColumn("part", F.coalesce(*(F.when(F.isnotnull(group), F.lit(group)) for group in groups)))
+    )
+    parts = materialize_parts(counts.hint("rebalance"), "part", groups)
+    by_name = F.struct(*(F.col("filled")[number].alias(name) for number, name in enumerate(names)))
+    repeated = {key: parts[alias].selectExpr(f"{alias} AS _key", "count") for key, alias in aliases.items()}
+    return parts["filled"].select(by_name.alias("filled"), "count"), repeated
+
 
-    Rows fall into few patterns of nulls, so those are counted first.
-    """
-    filled = (F.col(f"`{name}`").isNotNull().alias(name) for name in dict.fromkeys([*keys, *columns]))
-    patterns = rows.groupBy(*filled).agg(F.count("*").alias("_n"))
+def _filled_pairs(patterns: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """For each `key_column` and other `column_name`, the `n_rows` in which neither is null."""
     pairs = (
-        f"struct('{key}' AS key_column, '{column}' AS column_name, sum(if(`{key}` AND `{column}`, _n, 0)) AS n_rows)"
+        f"struct('{key}' AS key_column, '{column}' AS column_name, "
+        f"sum(if(filled.`{key}` AND filled.`{column}`, count, 0)) AS n_rows)"
         for key in keys for column in columns if key != column
     )
     return patterns.selectExpr(f"array({', '.join(pairs)}) AS pairs").select(F.inline("pairs"))
 
 
-def _repeats(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key column and column, what the keys with several rows contribute; `n_repeats` are rows beyond a first.
-
-    The key columns take turns, so the disk never holds more than one shuffled copy of the rows.
+def _repeats(rows: DataFrame, n_rows: int, repeated: Mapping[str, DataFrame], names: Sequence[str]) -> DataFrame:
+    """Per key column and column, what the keys with several rows contribute; `n_repeats` are rows beyond a first."""
+    is_hot = F.col("count") > MAX_GATHERED_ROWS
+    hot = {key: materialize_sparse(counts.where(is_hot)) for key, counts in repeated.items()}
+    few = {key: counts for key, counts in repeated.items() if is_small(counts)}
+    known = union_tagged({key: counts.select("count") for key, counts in (hot | few).items()}, "key_column")
+    sizes = known.groupBy("key_column").agg(F.sum("count"), F.sum(F.when(is_hot, F.col("count")).otherwise(0)))
+    n_repeated, n_hot = Counter(), Counter()
+    for key, *totals in sizes.collect():
+        n_repeated[key], n_hot[key] = totals
+
+    gathered, spread = [], []
+    for key in repeated:
+        n_ordinary = n_repeated[key] - n_hot[key]
+        if key in few and n_ordinary * len(names) <= n_rows:
+            # Fewer cells than the table has rows are not worth a scan of their own, so they go with the hot keys.
+            spread.append(_Selection(key, n_repeated[key], few[key]))
+            continue
+        spread.append(_Selection(key, n_hot[key], hot[key]))
+        # A key with one row breaks nothing, so where repeated keys are few the rows of the others are not shuffled.
+        if key in few:
+            gathered.append(_Selection(key, n_ordinary, few[key].where(~is_hot)))
+        else:
+            gathered.append(_Selection(key, n_rows - n_hot[key], hot[key], is_listed=False))
+
+    results = [
+        materialize(_repeats_of(rows, turn, names, tallies))
+        for selections, tallies in ((gathered, _gathered_tallies), (spread, _spread_tallies))
+        for turn in _turns(selections, n_rows)
+    ]
+    if not results:
+        return literal_rows(rows.sparkSession, [], _REPEATS_SCHEMA)
+    sums = (F.sum(name).alias(name) for name in ("n_repeats", "n_broken_keys", "n_rows_off"))
+    return union_all(results).groupBy("key_column", "column_name").agg(*sums)
+
+
+def _turns(selections: Sequence[_Selection], n_rows: int) -> list[list[_Selection]]:
+    """The selections that have rows, in groups that share a scan and whose keys have one type.
+
+    A group selects no more than the table's `n_rows`, so neither tasks nor the disk ever hold more than one copy.
     """
-    with releasing_shuffles(rows.sparkSession):
-        return union_tagged({key: materialize(_repeats_of(rows, key, columns)) for key in keys}, "key_column")
-
 
-def _repeats_of(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The `_repeats` of one key column. Rows are shuffled whole, as a row per cell takes many times the space."""
-    cells = [f"_cell_{number}" for number in range(len(columns))]
-    keyed = rows.select(*(_comparable(rows, name) for name in (key, *columns))).toDF("_key", *cells)
-    keyed = keyed.where("_key IS NOT NULL")
-    repeated = materialize(keyed.groupBy("_key").count().where("count > 1"))
-    is_hot = F.col("count") > MAX_GATHERED_ROWS
-    hot = materialize_sparse(repeated.where(is_hot))
-    # A key with one row breaks nothing, so where repeated keys are few the rows of the others are not shuffled.
-    if is_small(repeated):
-        ordinary = join_parent(keyed, repeated.where(~is_hot), "_key", "left_semi")
-    else:
-        ordinary = join_parent(keyed, hot, "_key", "left_anti")
-    tallies = _gathered_tallies(ordinary, cells)
-    if not hot.isEmpty():
-        tallies = tallies.unionByName(_spread_tallies(join_parent(keyed, hot, "_key", "left_semi"), cells))
-    totals = tallies.groupBy("pos").agg(
+    def load(selection: _Selection) -> int:
+        # A list too long to broadcast takes all rows through a shuffle.
+        return selection.n_rows if is_small(selection.listed) else n_rows
+
+    turns, newest = [], {}
+    for selection in sorted((selection for selection in selections if selection.n_rows), key=load):
+        kind = selection.listed.schema["_key"].dataType
+        if kind not in newest or sum(map(load, [*newest[kind], selection])) > n_rows:
+            newest[kind] = []
+            turns.append(newest[kind])
+        newest[kind].append(selection)
+    return turns
+
+
+def _repeats_of(
+    rows: DataFrame, turn: Sequence[_Selection], names: Sequence[str], tallies: Callable[..., DataFrame]
+) -> DataFrame:
+    """The `_repeats` of some selections, from one scan."""
+    cells = {name: f"_cell_{number}" for number, name in enumerate(names)}
+    comparable = rows.select(*(_comparable(rows, name).alias(cell) for name, cell in cells.items()))
+    keyed = _selected_rows(comparable, {cells[selection.key]: selection for selection in turn})
+    keys = [selection.key for selection in turn]
+    # A key column that is alone needs neither a number nor a comparison with itself.
+    by, key_no = (["key_no"], F.col("key_no")) if len(keys) > 1 else ([], F.lit(0))
+    columns = [name for name in names if keys != [name]]
+    totals = tallies(keyed, by, [cells[name] for name in columns]).groupBy(*by, "pos").agg(
         F.expr("sum(n_rows - 1) AS n_repeats"),
         F.expr("count_if(n_usual < n_rows) AS n_broken_keys"),
         F.expr("sum(n_rows - n_usual) AS n_rows_off"),
     )
-    return totals.withColumn("column_name", F.get(F.lit(list(columns)), "pos")).drop("pos")
+    labels = {"key_column": F.get(F.lit(keys), key_no), "column_name": F.get(F.lit(columns), "pos")}
+    return totals.withColumns(labels).drop(*by, "pos")
+
+
+def _selected_rows(rows: DataFrame, selections: Mapping[str, _Selection]) -> DataFrame:
+    """The rows of each selection, with its number as `key_no`, and as `_key` the column by which it is given."""
+    marked, keys = rows.dropna("all", subset=list(selections)), []
+    for column, selection in selections.items():
+        listed = selection.listed.selectExpr(f"_key AS {column}", f"true AS {column}_listed")
+        marked = join_parent(marked, listed, column, "left")
+        keys.append(F.when(F.isnotnull(f"{column}_listed") == selection.is_listed, F.col(column)))
+    copies = marked.select(*rows.columns, F.posexplode(F.array(*keys)).alias("key_no", "_key"))
+    return copies.where("_key IS NOT NULL")
 
 
 def _comparable(rows: DataFrame, column: str) -> Column:
@@ -96,10 +182,11 @@ def _comparable(rows: DataFrame, column: str) -> Column:
     return value if isinstance(kind, (IntegralType, DecimalType, DateType)) else value.cast("string")
 
 
-def _gathered_tallies(keyed: DataFrame, cells: Sequence[str]) -> DataFrame:
-    """Per key and filled cell, by its `pos`: the `n_rows` with a value, of which `n_usual` have the most frequent.
+def _gathered_tallies(keyed: DataFrame, by: Sequence[str], cells: Sequence[str]) -> DataFrame:
+    """Per key, `by` and filled cell, at `pos`: the `n_rows` with a value, of which `n_usual` have the most frequent.
 
-    Each key's values are sorted in one task, where the most frequent is the longest run.
+    Rows are shuffled whole, as a row per cell takes many times the space. Each key's values are sorted in one task,
+    where the most frequent is the longest run.
     """
 
     def tally(values: str) -> Column:
@@ -110,19 +197,19 @@ def _gathered_tallies(keyed: DataFrame, cells: Sequence[str]) -> DataFrame:
 
     lists = (F.sort_array(F.collect_list(cell)).alias(cell) for cell in cells)
     # Lists that are begun ahead of the shuffle would be larger than the rows they hold.
-    gathered = keyed.repartition("_key").groupBy("_key").agg(*lists)
-    tallies = gathered.select(F.array(*map(tally, cells)).alias("tallies"))
-    return tallies.select(F.posexplode_outer("tallies")).select("pos", "col.*").where("n_rows > 0")
+    gathered = keyed.repartition("_key").groupBy("_key", *by).agg(*lists)
+    tallies = gathered.select(*by, F.array(*map(tally, cells)).alias("tallies"))
+    return tallies.select(*by, F.posexplode_outer("tallies")).select(*by, "pos", "col.*").where("n_rows > 0")
 
 
-def _spread_tallies(keyed: DataFrame, cells: Sequence[str]) -> DataFrame:
+def _spread_tallies(keyed: DataFrame, by: Sequence[str], cells: Sequence[str]) -> DataFrame:
     """`_gathered_tallies` for keys of any size: values are counted all over the cluster, and only maxima meet."""
     slots = (cell_slots(keyed, cell) for cell in cells)
     values = F.array(*(F.struct(number.alias("number"), text.alias("text")) for number, text in slots))
     return (
-        keyed.select("_key", F.posexplode(values)).select("_key", "pos", "col.*")
+        keyed.select("_key", *by, F.posexplode(values)).select("_key", *by, "pos", "col.*")
         .dropna("all", subset=["number", "text"])
-        .groupBy("_key", "pos", "number", "text").count()
-        .groupBy("_key", "pos").agg(F.sum("count").alias("n_rows"), F.max("count").alias("n_usual"))
+        .groupBy("_key", *by, "pos", "number", "text").count()
+        .groupBy("_key", *by, "pos").agg(F.sum("count").alias("n_rows"), F.max("count").alias("n_usual"))
         .drop("_key")
     )
