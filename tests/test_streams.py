@@ -7,14 +7,16 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.export_rows import line
+from tests.support.export_rows import MONDAY, TUESDAY, line
 from tests.support.messy_shop import messy_tables
+from tests.support.plans import count_scans, physical_plans
 from tests.support.tables import ask_duckdb, assert_matches_statement, bag, write_csv, write_folder, write_parquet
 from tillroll.model import EXPORT_COLUMNS, EXPORT_SCHEMA
 from tillroll.plans import streams
 from tillroll.plans.sql import statement
-from tillroll.sources.store import Append, TableStore
+from tillroll.sources.store import Append, ReplaceKeys, TableStore
 from tillroll.streaming.csv_drop import STAGED_ROWS
+from tillroll.streaming.ingest import warehouse_ingest
 from tillroll.streaming.runner import StoredStream
 from tillroll.warehouse.compaction import compact_tables
 from tillroll.warehouse.quarantine import QUARANTINE
@@ -66,6 +68,45 @@ def test_rows_delivered_twice_are_loaded_and_quarantined_once(spark, messy_dir,
     assert bag(store.latest()[QUARANTINE], "line_no") == dict.fromkeys(faulty.fetchall(), 1)
 
 
+def test_a_large_batch_is_validated_once_and_its_readers_share_scans(spark, empty_warehouse, frame, large_plans):
+    batch = frame([line(1), line(1), line(2, item_id=1), line(3, customer_id=None), line(4, sale_date=None)])
+    changes = {}
+
+    def load():
+        changes.update(warehouse_ingest(batch).step(empty_warehouse, batch))
+        return empty_warehouse.commit(changes)["sale_items"]
+
+    plans = physical_plans(spark, load)
+
+    # The second plan picks the faulty rows of the written batch. Labels, ids and the four entities read it too.
+    (written,) = count_scans(plans[1:2])
+    assert count_scans(plans)[written] == 7
+    assert not any("Female" in plan.toString() for plan in plans[2:])
+    assert count_scans(plans)[batch.inputFiles()[0]] == 1
+    assert [name for name, change in changes.items() if isinstance(change, ReplaceKeys)] == ["customers"]
+    loaded = empty_warehouse.store.latest()
+    assert bag(loaded["sale_items"], "item_id") == {(1,): 1}
+    assert bag(loaded[QUARANTINE], "line_no") == {(3,): 1, (4,): 1}
+    assert loaded[QUARANTINE].columns == [*batch.columns, "faults"]
+
+
+def test_an_earlier_line_of_the_same_day_replaces_stored_rows_and_a_later_day_does_not(empty_warehouse, frame):
+    warehouse = empty_warehouse
+    for rows in (
+        [line(5, item_id=1, quantity=5)],
+        [line(3, item_id=1, quantity=3), line(2, item_id=1, quantity=2, channel_campaigns=None)],
+        [],
+        [line(1, sale_date=TUESDAY)],
+    ):
+        before, batch = warehouse, frame(rows)
+        warehouse = before.commit(warehouse_ingest(batch).step(before, batch))
+
+    assert bag(warehouse["sale_items"], "item_id", "quantity") == {(1, 2): 1}
+    assert bag(warehouse["sales"], "sale_date") == {(MONDAY,): 1}
+    assert bag(warehouse["channels"], "channel_name", "campaign_name") == {("Web", None): 1}
+    assert warehouse.paths["sale_items"] == before.paths["sale_items"]
+
+
 def test_each_dropped_file_is_staged_once_or_set_aside(spark, store, tmp_path):
     def run():
         return streams.stream_csv_files(spark, "", source=str(tmp_path / "drop"), target=store.root)

stream_ingest: work out what the tables share once per batch

Symptom: stream_ingest scanned a large batch 12 times, and with many faulty rows it validated all columns again in each later scan.
Evidence: Four scans only found id ranges, at about 7 CPU seconds each, and one found channels that the label offers already held. New items and sales were read twice more to learn that they replace nothing.
Fix: The batch is written with its fault flag, one scan outlines all ids, and channels come from the label offers. Rows are simply appended when no stored row near their keys can give way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1453 -> 1557 s, shuffle 2.52 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.02 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 358 -> 358 MB; at 6 GB of input CPU 5130 -> 5585 s, shuffle 22.69 -> 22.17 GB, spill 0.00 -> 0.00 GB, read 47.55 -> 18.88 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1114 -> 1270 s, shuffle 2.44 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.02 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 357 -> 357 MB.

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tillroll.operators.joins import narrowed_to
+from tillroll.runtime.scratch import materialize_parts
 from tillroll.runtime.sizing import is_small, measured
 
 # Ids are compared in blocks of 2**12 neighbours, so a billion consecutive ids make 250,000 blocks.
@@ -32,6 +33,27 @@ def near_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return narrowed_to(in_range.withColumn("_block", block), blocks, ["_block"]).drop("_block")
 
 
+def key_outlines(batch: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each `stored` table, by its id column, what `near_keys` should read in place of the batch.
+
+    The lowest and highest id of each block have the same range and blocks as all ids, and one scan finds them for
+    all columns. Small tables are never pruned, so they need no outline.
+    """
+    outlines = dict.fromkeys(stored, batch)
+    keys = [key for key, rows in stored.items() if not is_small(rows)]
+    if len(keys) > 1:
+        ends = (
+            batch.unpivot([], keys, "key_column", "id")
+            .groupBy("key_column", F.shiftright("id", ID_BLOCK_BITS))
+            .agg(F.array(F.min("id"), F.max("id")).alias("ends"))
+            .select("key_column", F.explode(F.array_distinct("ends")).alias("id"))
+        )
+        for key, ids in materialize_parts(ends, "key_column", keys).items():
+            # A single partition is aggregated without a shuffle.
+            outlines[key] = (ids.coalesce(1) if is_small(ids) else ids).toDF(key)
+    return outlines
+
+
 def absent_from(offers: DataFrame, stored: DataFrame, key: str, *, keys_from: DataFrame | None = None) -> DataFrame:
     """The offers, one per key, whose key is not stored yet.
 

@@ -84,6 +84,13 @@ class Append(Change):
         return [*paths, folder]
 
 
+class AppendIfAny(Change):
+    """Add rows to a table that often gains none, and then gains no folder either."""
+
+    def write(self, paths: list[str], folder: str) -> list[str]:
+        return paths if save(self.rows, folder).isEmpty() else [*paths, folder]
+
+
 class Replace(Change):
     """Make these rows the whole table."""
 

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tillroll.model import CHANNELS, CONTACT_COLUMNS, CUSTOMERS, ENTITIES, LOAD_ORDER, Table
 from tillroll.operators.firsts import first_rows
-from tillroll.operators.merge import near_keys, side_by_side
+from tillroll.operators.merge import key_outlines, near_keys, side_by_side
+from tillroll.runtime.scratch import materialize
 from tillroll.runtime.session import concurrently
 from tillroll.runtime.sizing import measured
-from tillroll.sources.store import Change, ReplaceKeys, Snapshot
+from tillroll.sources.store import AppendIfAny, Change, ReplaceKeys, Snapshot
 from tillroll.streaming.runner import StoredStream
-from tillroll.warehouse.faults import split_faulty
+from tillroll.warehouse.faults import split_faulty, with_fault_flag
 from tillroll.warehouse.labels import with_label_ids
 from tillroll.warehouse.merge import merge_labels
 from tillroll.warehouse.offers import conform, customer_offers, first_offers, label_offers, latest_contact_order
@@ -34,25 +35,44 @@ def warehouse_ingest(export: DataFrame) -> StoredStream:
 
 def _merge_batch(warehouse: Snapshot, batch: DataFrame) -> dict[str, Change]:
     # Spark cannot prune the columns of a batch, so a large one is written down for its many narrow readers.
-    clean, faulty = split_faulty(measured(batch))
+    clean, faulty = split_faulty(measured(with_fault_flag(batch)))
     rows = conform(clean)
-    ids, changes = merge_labels(warehouse, label_offers(rows))
-    merged = concurrently(batch.sparkSession, lambda table: _merge_table(warehouse, table, rows, ids), _CONTESTED)
+    labels = materialize(label_offers(rows))
+    ids, changes = merge_labels(warehouse, labels)
+    (first_day,) = ids.agg(F.min("first_offered").cast("string")).first()
+    outlines = key_outlines(rows, {table.key: warehouse.read(table.name, table.schema) for table in ENTITIES})
+
+    def merge(table: Table) -> Change:
+        offers = _offers(_channel_rows(labels) if table is CHANNELS else rows, ids, table)
+        return _merge_table(warehouse, table, offers, outlines.get(table.key, offers), first_day)
+
+    merged = concurrently(batch.sparkSession, merge, _CONTESTED)
     return changes | {table.name: change for table, change in zip(_CONTESTED, merged)} | quarantine(warehouse, faulty)
 
 
-def _merge_table(warehouse: Snapshot, table: Table, rows: DataFrame, ids: DataFrame) -> Change:
-    offers = _offers(rows, ids, table)
-    stored = near_keys(warehouse.read(table.name, offers.schema.toDDL()), offers if table.label else rows, table.key)
+def _merge_table(
+    warehouse: Snapshot, table: Table, offers: DataFrame, keys_from: DataFrame, first_day: str | None
+) -> Change:
+    stored = near_keys(warehouse.read(table.name, offers.schema.toDDL()), keys_from, table.key)
     wins = {column: _offer_wins(column) for column in offers.columns[1:]}
     changed = (
         side_by_side(stored, offers, table.key, "right")
         .where(" OR ".join(dict.fromkeys(wins.values())))
         .selectExpr(table.key, *(f"if({won}, new.{column}, old.{column}) AS {column}" for column, won in wins.items()))
     )
+    # Contact details aside, a row from before the batch's first day never gives way, so then all changed keys are new.
+    if table is not CUSTOMERS and stored.where(F.col("origin.sale_date") >= F.lit(first_day).cast("date")).isEmpty():
+        return AppendIfAny(changed)
     return ReplaceKeys(changed, [table.key])
 
 
+def _channel_rows(labels: DataFrame) -> DataFrame:
+    """From `label_offers`, each day's first line of every channel and campaign, under the export's column names."""
+    return labels.where(f"lookup_name = '{CHANNELS.name}'").selectExpr(
+        *LOAD_ORDER, "label_text AS channel", "campaign_name AS channel_campaigns"
+    )
+
+
 def _offers(rows: DataFrame, ids: DataFrame, table: Table) -> DataFrame:
     """The batch's best row for each key of the table, in the table's columns and with its origins."""
     origins = {"origin": F.min(F.struct(*LOAD_ORDER))}

@@ -45,13 +45,22 @@ def cell_faults(
     )
 
 
+def _has_fault(rows: DataFrame) -> Column:
+    return F.coalesce(*_rules(rows, LOADED_FIELDS)).isNotNull()
+
+
+def with_fault_flag(rows: DataFrame) -> DataFrame:
+    """The rows with `_has_fault`. If they are written down so, no reader of `split_faulty` validates them again."""
+    return rows.withColumn("_has_fault", _has_fault(rows))
+
+
 def split_faulty(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows without any fault, and the others with their `faults` as a map from column name to rule."""
     rules = _rules(rows, LOADED_FIELDS)
-    has_fault = F.coalesce(*rules).isNotNull()
+    has_fault = F.col("_has_fault") if "_has_fault" in rows.columns else _has_fault(rows)
     by_column = F.map_from_arrays(F.lit([field.name for field in LOADED_FIELDS]), F.array(*rules))
     faults = F.map_filter(by_column, lambda _, rule: rule.isNotNull())
-    faulty = materialize_sparse(rows.where(has_fault).withColumn("faults", faults))
+    faulty = materialize_sparse(rows.where(has_fault).drop("_has_fault").withColumn("faults", faults))
     if not is_small(faulty):
         return rows.where(~has_fault), faulty
     # Leaving out known lines spares each later reader the columns that it would need only to validate again.
