@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tests.support.export_rows import MONDAY, TUESDAY, WEDNESDAY, line, two_days
 from tests.support.messy_shop import messy_tables
 from tests.support.naive_warehouse import NaiveWarehouse
+from tests.support.plans import count_scans, physical_plans
 from tests.support.tables import bag, write_csv, write_folder
 from tillroll.errors import DayRejected
 from tillroll.model import EXPORT_COLUMNS, LOADED_COLUMNS, TABLES
@@ -196,6 +197,21 @@ def test_a_backfill_publishes_a_few_days_at_a_time(empty_warehouse, export, both
     assert contents(finished) == contents(both_days)
 
 
+def test_a_backfill_finds_the_id_ranges_of_all_tables_in_one_scan(spark, loaded, frame, large_plans):
+    renamed = line(7, sale_date=WEDNESDAY, sale_id=13, first_name=None)
+    export = frame([
+        renamed, renamed, line(8, sale_date=WEDNESDAY, item_id=1), line(9, sale_date=None), line(10, customer_id=None),
+    ])
+    plans = physical_plans(spark, lambda: read_ledger(continue_backfill(loaded.store, export)))
+
+    # The second plan lists the faults of the days' rows. Verdicts, labels, ids, entities and contacts read them too.
+    (day_rows,) = count_scans(plans[1:2])
+    assert count_scans(plans)[day_rows] == 10
+    assert sorted(bag(read_ledger(loaded.store.latest()))) == [
+        (MONDAY, "rejected", 1, 0, 0, 0, 0, 0, 0), (WEDNESDAY, "loaded", 3, 0, 0, 0, 1, 1, 1),
+    ]
+
+
 @given(seed=st.integers(2, 1000), turns=st.permutations(range(16)))
 def test_any_series_of_loads_equals_loading_row_by_row(spark, tmp_path_factory, seed, turns):
     rows = messy_tables(seed)["sales_export"]
